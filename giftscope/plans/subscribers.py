@@ -87,10 +87,9 @@ def subscriber_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame
     churns = rows.where(F.col("churn_offset").isNotNull()).groupBy("cohort", F.col("churn_offset").alias("month_offset")).agg(
         F.count(F.lit(1)).alias("left")
     )
-    last_month = raw.agg(F.trunc(F.to_date(F.max("created_at")), "month").alias("last_month"))
-    # last_month is a single row; joining it on a constant attaches it to every cohort.
-    grid = sizes.join(F.broadcast(last_month), F.lit(True), "inner").select(
-        "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.months_between("last_month", "cohort").cast("int"))).alias("month_offset")
+    last_month = raw.select(F.trunc(F.to_date(F.max("created_at")), "month")).scalar()
+    grid = sizes.select(
+        "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort").cast("int"))).alias("month_offset")
     )
     w = Window.partitionBy("cohort").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
