@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftscope.session import shared_dir
+from giftscope.session import checkpointed, shared_dir
 
 MAX_ROUNDS = 64
 
@@ -13,30 +13,40 @@ MAX_ROUNDS = 64
 def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) where nodes sharing any group are connected, transitively.
 
-    ``component`` is the smallest node id of the component.  Each round sends
-    every group the smallest label of its members, gives every node the
-    smallest label of its groups, and then lets each node jump to its
-    label's label.  No pairs of members are ever formed, so a group holding a
-    third of all rows costs one aggregate, not a quadratic blow-up.  Labels
-    are checkpointed to the shared folder every round, which keeps the plan
-    short and lets a lost executor recompute only the last round.
+    ``component`` is the smallest node id of the component.  Groups with a
+    single distinct node link nothing; one aggregation (min and max node per
+    group) finds the linking groups, and only their members iterate.  Each
+    round sends every group the smallest label of its members, gives every
+    node the smallest label of its groups, and lets each node jump to its
+    label's label.  No pairs of members are formed, so a group holding a
+    third of all rows costs one aggregate row, not a quadratic blow-up.
+    Labels are checkpointed to the shared folder every round, which keeps
+    the plan short and lets a lost executor recompute only the last round.
     """
     shared_dir(memberships.sparkSession)
-    pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).where(
-        F.col("node").isNotNull() & F.col("grp").isNotNull()
-    ).distinct().checkpoint()
-    labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    pairs = (
+        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
+        .where(F.col("node").isNotNull() & F.col("grp").isNotNull())
+        .distinct()
+    )
+    groups = pairs.groupBy("grp").agg(F.min("node").alias("glabel"), F.max("node").alias("gmax"))
+    linking = groups.where(F.col("glabel") != F.col("gmax")).select("grp", "glabel")
+    linked = checkpointed(pairs.join(linking, "grp"))
+    labels = checkpointed(linked.groupBy("node").agg(F.min("glabel").alias("label")))
     for _ in range(max_rounds):
-        group_min = pairs.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        node_min = pairs.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("label"))
-        jumped = (
+        group_min = linked.select("grp", "node").join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        node_min = linked.select("grp", "node").join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("label"))
+        jumped = checkpointed(
             node_min.alias("a")
             .join(node_min.alias("b"), F.col("a.label") == F.col("b.node"), "left")
             .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-            .checkpoint()
+            .join(labels.withColumnRenamed("label", "old"), "node")
+            .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    singles = pairs.select("node").distinct().join(labels, "node", "left_anti").withColumn("label", F.col("node"))
+    return labels.unionByName(singles).select(F.col("node").alias(node), F.col("label").alias("component"))

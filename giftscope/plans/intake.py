@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftscope.functions.codes import clean_code, code_status
 from giftscope.operators.dedup import one_row_per
 from giftscope.schemas import FORM_SUBMISSIONS
-from giftscope.session import new_output_path, shared_dir
+from giftscope.session import checkpointed, new_output_path, shared_dir
 from giftscope.sources.warehouse import read_table
 from giftscope.streaming.io import read_batches, stream_table, write_batch
 
@@ -37,7 +37,7 @@ def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     shared_dir(spark)
     out = output_dir or new_output_path(spark, "submission_intake")
-    classified = classify_submissions(read_table(spark, data_dir, "form_submissions")).checkpoint()
+    classified = checkpointed(classify_submissions(read_table(spark, data_dir, "form_submissions")))
     is_invalid = F.col("code_status") == "invalid"
     for name, rows in (("clean", classified.where(~is_invalid)), ("quarantine", classified.where(is_invalid))):
         # Sorted within files by creation time, so row-group statistics let readers skip by date.

@@ -19,13 +19,14 @@ from giftscope.operators.stats import exact_median
 from giftscope.plans.churn import NEUTRAL, SUBSCRIBED, UNSUBSCRIBED, churn_events, churn_time
 from giftscope.sources.warehouse import read_table
 
-WHITESPACE_EDGES = r"^\s+|\s+$"
+# White space removed from both ends of an email: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def normalized_email(email: Column | str) -> Column:
     """The email without surrounding white space, lower-cased (accents kept); null when empty."""
     c = F.col(email) if isinstance(email, str) else email
-    trimmed = F.lower(F.regexp_replace(c, WHITESPACE_EDGES, ""))
+    trimmed = F.lower(F.trim(c, F.lit(WHITESPACE)))
     return F.when(trimmed != "", trimmed)
 
 

@@ -50,3 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/giftscope/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are cached while they are written, so the plan runs once
+    rather than once to count and again to write.
+    """
+    shared_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
