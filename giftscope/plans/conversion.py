@@ -94,46 +94,49 @@ def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_touch_before_gift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each gift, the contact's latest validly coded submission at or before the gift's submission.
 
-    An as-of join without pairing rows: gifts and coded submissions of a
-    contact are merged into one time-ordered stream (touches sort before
-    gifts at equal times, touches by id), and each gift takes the last touch
-    seen so far.  Each contact's stream is sorted once with a spilling sort.
+    An as-of join without pairing rows.  Submissions (deduplicated once)
+    are left-joined to their gifts on submission_id, and every joined row
+    emits a touch event (when its code is valid) and a gift event (when it
+    has a gift).  The events of a contact form one time-ordered stream
+    (touches before gifts at equal times, touches by id), and each gift takes
+    the last touch seen so far.  A touch repeated for a submission with two
+    gifts is the same touch, so the result does not change.  Each contact's
+    stream is sorted once, with a spilling sort.
     """
     subs = submissions_once(spark, data_dir, "contact_id", "created_at", "source_code")
     gifts = read_table(spark, data_dir, "contributions").where(F.col("submission_id").isNotNull()).select("contribution_id", "submission_id")
-    gift_events = gifts.join(subs.select("submission_id", "contact_id", "created_at"), "submission_id").select(
-        "contact_id",
-        F.col("created_at").alias("at"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("bigint").alias("touch_id"),
-        "contribution_id",
-        F.lit(None).cast("struct<touch_submission_id:bigint,touch_at:timestamp_ntz,touch_code:string>").alias("touch"),
+    joined = subs.join(gifts, "submission_id", "left")
+    touch = F.struct(
+        F.col("submission_id").alias("touch_submission_id"),
+        F.col("created_at").alias("touch_at"),
+        clean_code("source_code").alias("touch_code"),
     )
-    touch_events = subs.where(is_valid_code("source_code")).select(
-        "contact_id",
-        F.col("created_at").alias("at"),
-        F.lit(0).alias("kind"),
-        F.col("submission_id").alias("touch_id"),
-        F.lit(None).cast("bigint").alias("contribution_id"),
-        F.struct(
-            F.col("submission_id").alias("touch_submission_id"),
-            F.col("created_at").alias("touch_at"),
-            clean_code("source_code").alias("touch_code"),
-        ).alias("touch"),
+    no_touch = F.lit(None).cast("struct<touch_submission_id:bigint,touch_at:timestamp_ntz,touch_code:string>")
+    events = F.array(
+        F.when(is_valid_code("source_code"), F.struct(
+            F.lit(0).alias("kind"), F.col("submission_id").alias("touch_id"), F.lit(None).cast("bigint").alias("gift_id"), touch.alias("touch")
+        )),
+        F.when(F.col("contribution_id").isNotNull(), F.struct(
+            F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("touch_id"), F.col("contribution_id").alias("gift_id"), no_touch.alias("touch")
+        )),
     )
+    stream = joined.select("contact_id", F.col("created_at").alias("at"), F.inline(F.array_compact(events)))
     w = (
         Window.partitionBy("contact_id")
         .orderBy("at", "kind", "touch_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    stream = gift_events.unionByName(touch_events).withColumn("last_touch", F.last("touch", ignorenulls=True).over(w))
-    return stream.where(F.col("kind") == 1).select(
-        "contribution_id",
-        "contact_id",
-        F.col("at").alias("gift_at"),
-        F.col("last_touch.touch_submission_id").alias("touch_submission_id"),
-        F.col("last_touch.touch_at").alias("touch_at"),
-        F.col("last_touch.touch_code").alias("touch_code"),
+    return (
+        stream.withColumn("last_touch", F.last("touch", ignorenulls=True).over(w))
+        .where(F.col("kind") == 1)
+        .select(
+            F.col("gift_id").alias("contribution_id"),
+            "contact_id",
+            F.col("at").alias("gift_at"),
+            F.col("last_touch.touch_submission_id").alias("touch_submission_id"),
+            F.col("last_touch.touch_at").alias("touch_at"),
+            F.col("last_touch.touch_code").alias("touch_code"),
+        )
     )
 
 
