@@ -64,6 +64,30 @@ def attribution_rows(spark: SparkSession, data_dir: str, dictionary_dir: str | N
     return enrich_dimensions(decoded, dictionary).select(*ATTRIBUTION_COLUMNS)
 
 
+FORM_REVENUE_COLUMNS = [
+    "submission_id", "contact_id", "form_id", "created_date", "is_new_contact", "distribution_id", "source_code", "amount",
+]
+
+
+def form_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submission (once) left-joined to its gifts, their code links and the code table.
+
+    The untrimmed fact table behind the attribution table: all codes, valid
+    or not, one row per submission, gift and code link, with the eight base
+    columns.
+    """
+    subs = submissions_once(spark, data_dir, "contact_id", "form_id", "created_at", "is_new_contact", "distribution_id", "source_code")
+    gifts = gift_code_links(
+        read_table(spark, data_dir, "contributions"),
+        read_table(spark, data_dir, "contribution_codes"),
+        read_table(spark, data_dir, "codes"),
+    )
+    return subs.join(gifts, "submission_id", "left").select(
+        "submission_id", "contact_id", "form_id", F.to_date("created_at").alias("created_date"), "is_new_contact",
+        "distribution_id", "source_code", "amount",
+    )
+
+
 def attribution_table(spark: SparkSession, data_dir: str, dictionary_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Build and write the attribution table; returns the written table.
 
@@ -166,6 +190,16 @@ LEFT JOIN dict a ON a.dimension = 'audience' AND a.k = d.audience_code
 LEFT JOIN dict cr ON cr.dimension = 'creative' AND cr.k = d.creative_code
 """
 
+FORM_REVENUE_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code
+           FROM form_submissions)
+SELECT s.submission_id, s.contact_id, s.form_id, CAST(s.created_at AS DATE) AS created_date, s.is_new_contact,
+       s.distribution_id, s.source_code, c.amount
+FROM s LEFT JOIN contributions c ON c.submission_id = s.submission_id
+       LEFT JOIN contribution_codes cc ON cc.contribution_id = c.contribution_id
+       LEFT JOIN codes k ON k.code_id = cc.code_id
+"""
+
 DECODE_SOURCE_CODE_SQL = """
 SELECT DISTINCT submission_id, source_code,
        lower(substr(source_code, 1, 3)) AS program_code, lower(substr(source_code, 4, 3)) AS platform_code,

@@ -47,6 +47,28 @@ def churn_events(subscriptions: DataFrame, dedupe: bool = True) -> DataFrame:
     return events.distinct() if dedupe else events
 
 
+def churn_events_in_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """The distinct churn events the churn report counts: (period, status, created_at, churned_at).
+
+    One row per distinct triple per period, for checking a report's churned
+    count event by event.
+    """
+    _check_grain(grain, REPORT_GRAINS + ("quarter_legacy",))
+    periods = period_pair(as_of, grain)
+    subs = read_table(spark, data_dir, "subscriptions")
+    tagged = (
+        subs.where(F.col("status").isin(UNSUBSCRIBED, NEUTRAL))
+        .select("status", "created_at", churn_time().alias("churned_at"))
+        .where(covering_filter(F.col("churned_at"), periods))
+        .withColumn("period", tag_period(F.col("churned_at"), periods))
+    )
+    created_ok = None
+    for name, _, e in periods:
+        c = (F.col("period") == name) & before_end(F.col("created_at"), e)
+        created_ok = c if created_ok is None else (created_ok | c)
+    return tagged.where(created_ok).select("period", "status", "created_at", "churned_at").distinct()
+
+
 def churn_summary(
     subscriptions: DataFrame,
     periods: list[tuple[str, Column, Column]],
@@ -348,6 +370,24 @@ SELECT daily.period, day, CAST(dayofyear(day) AS INTEGER) AS day_of_year, n,
 FROM daily JOIN p USING (period)
 """
 
+CHURN_EVENTS_SQL = """
+WITH params AS (SELECT DATE '2019-02-18' AS d),
+p AS (
+  SELECT 'current' AS period, CAST(date_trunc('quarter', d) AS DATE) AS start_date,
+         CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS end_date FROM params
+  UNION ALL
+  SELECT 'previous', CAST(date_trunc('quarter', d) - INTERVAL 3 MONTH AS DATE),
+         CAST(date_trunc('quarter', d) - INTERVAL 1 DAY AS DATE) FROM params
+)
+SELECT p.period, s.status, s.created_at, s.unsubscribed_at AS churned_at
+FROM subscriptions s JOIN p ON s.status = 0 AND s.unsubscribed_at >= p.start_date
+ AND s.unsubscribed_at < p.end_date + INTERVAL 1 DAY AND s.created_at < p.end_date + INTERVAL 1 DAY
+UNION
+SELECT p.period, s.status, s.created_at, s.modified_at
+FROM subscriptions s JOIN p ON s.status = 1 AND s.modified_at >= p.start_date
+ AND s.modified_at < p.end_date + INTERVAL 1 DAY AND s.created_at < p.end_date + INTERVAL 1 DAY
+"""
+
 DAILY_COUNTS_EXPORT_SQL = f"""
 SELECT period, day_of_year, n FROM ({CHURN_TREND_SQL})
 """

@@ -6,6 +6,7 @@ from tests.compare import assert_matches_sql, assert_rows_equal
 
 CASES = [
     (attribution.attribution_rows, attribution.ATTRIBUTION_TABLE_SQL),
+    (attribution.form_revenue, attribution.FORM_REVENUE_SQL),
     (attribution.decode_source_code, attribution.DECODE_SOURCE_CODE_SQL),
     (attribution.merge_left, attribution.MERGE_LEFT_SQL),
     (attribution.normalized_dictionary, attribution.NORMALIZED_DICTIONARY_SQL),

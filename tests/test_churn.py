@@ -19,6 +19,7 @@ T = dt.datetime
         (churn.churn_report_legacy_quarter, churn.CHURN_REPORT_LEGACY_QUARTER_SQL),
         (churn.churn_trend, churn.CHURN_TREND_SQL),
         (churn.churn_history, churn.CHURN_HISTORY_SQL),
+        (churn.churn_events_in_periods, churn.CHURN_EVENTS_SQL),
     ],
 )
 def test_churn_queries_match_sql(spark, sf_dir, duck, query, sql):
@@ -107,3 +108,9 @@ def test_daily_counts_export_writes_ordered_headerless_csv(spark, sf_dir, tmp_pa
     days = [int(line.split(",")[0]) for line in lines]
     expected = [r.day_of_year for r in trend.where("period = 'current'").orderBy("day").collect()]
     assert days == expected
+
+
+def test_churn_events_add_up_to_the_report(spark, sf_dir):
+    events = {r.period: r["count"] for r in churn.churn_events_in_periods(spark, sf_dir).groupBy("period").count().collect()}
+    report = {r.period: r.churned for r in churn.churn_report(spark, sf_dir).collect()}
+    assert events == report
