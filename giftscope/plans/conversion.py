@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftscope.functions.codes import clean_code, code_field, is_valid_code
 from giftscope.functions.formatting import safe_ratio
+from giftscope.operators.pieces import HOT, PIECE, ROWS_PER_PIECE, earlier_pieces, join_carry, piece_window, split_hot_keys
 from giftscope.plans.common import submissions_once
 from giftscope.plans.submissions import gifts_per_submission
 from giftscope.sources.warehouse import read_table
@@ -91,7 +92,7 @@ def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_touch_before_gift(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_touch_before_gift(spark: SparkSession, data_dir: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """For each gift, the contact's latest validly coded submission at or before the gift's submission.
 
     An as-of join without pairing rows.  Submissions (deduplicated once)
@@ -100,8 +101,12 @@ def last_touch_before_gift(spark: SparkSession, data_dir: str) -> DataFrame:
     has a gift).  The events of a contact form one time-ordered stream
     (touches before gifts at equal times, touches by id), and each gift takes
     the last touch seen so far.  A touch repeated for a submission with two
-    gifts is the same touch, so the result does not change.  Each contact's
-    stream is sorted once, with a spilling sort.
+    gifts is the same touch, so the result does not change.
+
+    A contact with more than ``rows_per_piece`` events is cut into time
+    pieces (see ``giftscope.operators.pieces``): each piece is sorted by its
+    own task, and a gift with no touch earlier in its piece takes the last
+    touch of the contact's earlier pieces from a one-row-per-piece summary.
     """
     subs = submissions_once(spark, data_dir, "contact_id", "created_at", "source_code")
     gifts = read_table(spark, data_dir, "contributions").where(F.col("submission_id").isNotNull()).select("contribution_id", "submission_id")
@@ -121,22 +126,24 @@ def last_touch_before_gift(spark: SparkSession, data_dir: str) -> DataFrame:
         )),
     )
     stream = joined.select("contact_id", F.col("created_at").alias("at"), F.inline(F.array_compact(events)))
-    w = (
-        Window.partitionBy("contact_id")
-        .orderBy("at", "kind", "touch_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        stream.withColumn("last_touch", F.last("touch", ignorenulls=True).over(w))
-        .where(F.col("kind") == 1)
-        .select(
-            F.col("gift_id").alias("contribution_id"),
-            "contact_id",
-            F.col("at").alias("gift_at"),
-            F.col("last_touch.touch_submission_id").alias("touch_submission_id"),
-            F.col("last_touch.touch_at").alias("touch_at"),
-            F.col("last_touch.touch_code").alias("touch_code"),
+    stream, hot_pieces = split_hot_keys(stream, "contact_id", "at", rows_per_piece)
+    w = piece_window("contact_id", "at", "kind", "touch_id")
+    gift_rows = stream.withColumn("last_touch", F.last("touch", ignorenulls=True).over(w)).where(F.col("kind") == 1)
+    if hot_pieces:
+        summary = (
+            stream.where(F.col(HOT))
+            .groupBy("contact_id", PIECE)
+            .agg(F.max_by("touch", F.when(F.col("kind") == 0, F.struct("at", "touch_id"))).alias("piece_touch"))
         )
+        carry = earlier_pieces(summary, "contact_id", {"carried": lambda before: F.last("piece_touch", ignorenulls=True).over(before)})
+        gift_rows = join_carry(gift_rows, carry, "contact_id", hot_pieces).withColumn("last_touch", F.coalesce("last_touch", "carried"))
+    return gift_rows.select(
+        F.col("gift_id").alias("contribution_id"),
+        "contact_id",
+        F.col("at").alias("gift_at"),
+        F.col("last_touch.touch_submission_id").alias("touch_submission_id"),
+        F.col("last_touch.touch_at").alias("touch_at"),
+        F.col("last_touch.touch_code").alias("touch_code"),
     )
 
 

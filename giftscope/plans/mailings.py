@@ -140,12 +140,12 @@ def send_response_lag(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESS
     """
     sends = message_sends(spark, data_dir, excluded).where(F.col("sent_at").isNotNull()).select("distribution_id", "message_id", "sent_at")
     subs = submissions_once(spark, data_dir, "distribution_id", "created_at").where(F.col("distribution_id").isNotNull())
-    lag = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("created_at")).cast("double") / 3_600_000_000.0
-    links = subs.join(sends, "distribution_id").select("message_id", lag.alias("lag"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("created_at"))
+    links = subs.join(sends, "distribution_id").select("message_id", lag.alias("lag_us"))
     counts = links.groupBy("message_id").agg(
-        F.count_if(F.col("lag") >= 0).alias("responses"), F.count_if(F.col("lag") < 0).alias("early")
+        F.count_if(F.col("lag_us") >= 0).alias("responses"), F.count_if(F.col("lag_us") < 0).alias("early")
     )
-    medians = exact_median(links.where(F.col("lag") >= 0), ["message_id"], "lag", "median_hours")
+    medians = exact_median(links.where(F.col("lag_us") >= 0), ["message_id"], "lag_us", "median_hours", scale=3_600_000_000.0)
     return counts.join(medians, "message_id", "left").select("message_id", "responses", "median_hours", "early")
 
 

@@ -15,6 +15,7 @@ from giftscope.functions.calendar import REPORT_GRAINS, as_date, fiscal_quarter,
 from giftscope.functions.codes import code_field, is_valid_code
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.periods import covering_filter, daily_series, period_pair, period_table, tag_period
+from giftscope.operators.pieces import HOT, PIECE, ROWS_PER_PIECE, earlier_pieces, join_carry, piece_window, split_hot_keys
 from giftscope.plans.common import submissions_once
 from giftscope.plans.mailings import EXCLUDED_MESSAGES
 from giftscope.sources.warehouse import read_table
@@ -160,24 +161,58 @@ def new_contacts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count_distinct("contact_id").alias("new_contacts"))
 
 
-def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes", rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Each contact's submissions grouped into sessions split by ``gap`` or more of inactivity.
 
-    Uses Spark's session windows: every submission opens a window of length
-    ``gap`` and overlapping windows of one contact merge.
+    A submission at least ``gap`` after the contact's previous one opens a
+    new session; ``session_index`` counts sessions from 1 in time order
+    (ties broken by submission id).  Rows are numbered in one pass of a
+    window per contact, and sessions are then plain aggregates.
+
+    A contact with more than ``rows_per_piece`` submissions is cut into time
+    pieces (see ``giftscope.operators.pieces``), each windowed by its own
+    task.  A one-row-per-piece summary (first and last time, sessions opened
+    inside) tells each piece whether its first row opens a session and how
+    many sessions the earlier pieces opened.
     """
     subs = submissions_once(spark, data_dir, "contact_id", "created_at")
-    sessions = subs.groupBy("contact_id", F.session_window("created_at", gap).alias("w")).agg(
+    rows, hot_pieces = split_hot_keys(subs, "contact_id", "created_at", rows_per_piece)
+    gap_len = F.expr(f"INTERVAL {gap}")
+    order = ("created_at", "submission_id")
+    prev = F.lag("created_at").over(Window.partitionBy("contact_id", PIECE).orderBy(*order))
+    rows = rows.withColumn("__prev", prev)
+    opens = F.col("__prev").isNotNull() & (F.col("created_at") >= F.col("__prev") + gap_len)
+    # Sessions opened inside the piece up to this row, not counting its first row.
+    rows = rows.withColumn("__inside", F.sum(opens.cast("int")).over(piece_window("contact_id", *order)))
+    index = F.lit(1) + F.col("__inside")
+    if hot_pieces:
+        summary = (
+            rows.where(F.col(HOT))
+            .groupBy("contact_id", PIECE)
+            .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.max("__inside").alias("inside"))
+        )
+        by_piece = Window.partitionBy("contact_id").orderBy(PIECE)
+        prev_last = F.lag("last_at").over(by_piece)
+        summary = summary.withColumn(
+            "first_opens", (prev_last.isNull() | (F.col("first_at") >= prev_last + gap_len)).cast("int")
+        )
+        carry = earlier_pieces(
+            summary, "contact_id", {"opened_before": lambda before: F.sum(F.col("inside") + F.col("first_opens")).over(before)}
+        ).join(summary.select("contact_id", PIECE, "first_opens"), ["contact_id", PIECE])
+        rows = join_carry(rows, carry, "contact_id", hot_pieces)
+        index = F.when(
+            F.col(HOT), F.coalesce(F.col("opened_before"), F.lit(0)) + F.col("first_opens") + F.col("__inside")
+        ).otherwise(index)
+    # Without hot contacts every session lies in one piece, so grouping by
+    # the piece as well needs no new shuffle; otherwise one map-side-combined
+    # aggregate also merges sessions that straddle pieces.
+    keys = ["contact_id", index.cast("int").alias("session_index")]
+    if not hot_pieces:
+        keys.insert(1, PIECE)
+    sessions = rows.groupBy(*keys).agg(
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("submissions")
     )
-    w = Window.partitionBy("contact_id").orderBy("session_start")
-    return sessions.select(
-        "contact_id",
-        F.row_number().over(w).cast("int").alias("session_index"),
-        "session_start",
-        "session_end",
-        "submissions",
-    )
+    return sessions.select("contact_id", "session_index", "session_start", "session_end", "submissions")
 
 
 def form_activity(spark: SparkSession, data_dir: str) -> DataFrame:

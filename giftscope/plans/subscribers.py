@@ -110,10 +110,13 @@ def subscription_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = read_table(spark, data_dir, "subscriptions").where(
         (F.col("status") == UNSUBSCRIBED) & F.col("unsubscribed_at").isNotNull() & (F.col("unsubscribed_at") >= F.col("created_at"))
     )
-    days = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("unsubscribed_at")).cast("double") / 86_400_000_000.0
-    rows = subs.select(F.trunc(F.to_date("created_at"), "quarter").alias("quarter_start"), days.alias("lifetime"))
-    stats = rows.groupBy("quarter_start").agg(F.count(F.lit(1)).alias("leavers"), F.avg("lifetime").alias("mean_days"))
-    med = exact_median(rows, ["quarter_start"], "lifetime", "median_days")
+    day_us = 86_400_000_000.0
+    lifetime_us = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("unsubscribed_at"))
+    rows = subs.select(F.trunc(F.to_date("created_at"), "quarter").alias("quarter_start"), lifetime_us.alias("lifetime_us"))
+    stats = rows.groupBy("quarter_start").agg(
+        F.count(F.lit(1)).alias("leavers"), (F.avg(F.col("lifetime_us").cast("double")) / F.lit(day_us)).alias("mean_days")
+    )
+    med = exact_median(rows, ["quarter_start"], "lifetime_us", "median_days", scale=day_us)
     return stats.join(med, "quarter_start").select("quarter_start", "leavers", "median_days", "mean_days")
 
 

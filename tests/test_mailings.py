@@ -30,14 +30,25 @@ def test_exact_median_against_brute_force(spark):
     from giftscope.operators.stats import exact_median
 
     rnd = random.Random(7)
-    rows = [(g, float(rnd.randint(-50, 50))) for g in range(6) for _ in range(rnd.randint(1, 40))] + [(9, None)]
-    df = spark.createDataFrame(rows, "g long, v double")
-    got = [(r.g, r.median) for r in exact_median(df, ["g"], "v").collect()]
+    rows = [(g, rnd.randint(-50, 50)) for g in range(6) for _ in range(rnd.randint(1, 40))] + [(9, None)]
+    # A wide group whose middle values sit in different coarse buckets, and one large group.
+    rows += [(7, v) for v in (-(2**41), -5, 3, 2**20 - 1, 2**20, 2**33 + 7)]
+    rows += [(8, rnd.randint(0, 2**45)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g long, v long")
     want = {}
     for g, v in rows:
         if v is not None:
             want.setdefault(g, []).append(v)
-    assert_rows_equal(got, [(g, statistics.median(vs)) for g, vs in want.items()])
+    for shifts in ((20, 0), (40, 12, 0), (0,)):
+        got = [(r.g, r.median) for r in exact_median(df, ["g"], "v", shifts=shifts).collect()]
+        assert_rows_equal(got, [(g, statistics.median(vs)) for g, vs in want.items()])
+
+
+def test_exact_median_rejects_fractional_values(spark):
+    from giftscope.operators.stats import exact_median
+
+    with pytest.raises(TypeError):
+        exact_median(spark.createDataFrame([(1, 0.5)], "g long, v double"), ["g"], "v")
 
 
 def test_exclusion_drops_test_and_null_messages(spark):
