@@ -55,7 +55,7 @@ def top_k_rows(df: DataFrame, column: str, k: int = DEFAULT_K) -> DataFrame:
     The top-k table has at most ``k`` rows, so it is broadcast.
     """
     top = top_k_values(df, column, k).select(column)
-    return df.join(F.broadcast(top), column, "left_semi")
+    return df.join(F.broadcast(top), column, "left_semi").select(*df.columns)
 
 
 def top_k_per_group(counts: DataFrame, group_cols: list[str], value: str, k: int = DEFAULT_K, n: str = "n") -> DataFrame:

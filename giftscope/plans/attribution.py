@@ -64,6 +64,26 @@ def attribution_rows(spark: SparkSession, data_dir: str, dictionary_dir: str | N
     return enrich_dimensions(decoded, dictionary).select(*ATTRIBUTION_COLUMNS)
 
 
+def valid_coded_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form submissions, once each, whose tracking code is present and 20 characters long after trailing blanks go."""
+    return submissions_once(
+        spark, data_dir, "contact_id", "form_id", "created_at", "is_new_contact", "distribution_id", "source_code", "synced_at",
+        valid_only=True,
+    )
+
+
+def labelled_submissions(spark: SparkSession, data_dir: str, dictionary_dir: str | None = None) -> DataFrame:
+    """Validly coded submissions, once each, with the eight code fields and the seven dictionary labels.
+
+    An unknown code value keeps its row with a null label; a dictionary key
+    claimed by several rows repeats the row, as in the attribution table.
+    """
+    subs = submissions_once(spark, data_dir, "source_code", valid_only=True)
+    decoded = subs.select("submission_id", "source_code", *[c.alias(n) for n, c in decode_fields("source_code").items()])
+    dictionary = read_table(spark, dictionary_dir or data_dir, "code_dictionary")
+    return enrich_dimensions(decoded, dictionary).select("submission_id", "source_code", *ATTRIBUTION_COLUMNS[8:])
+
+
 FORM_REVENUE_COLUMNS = [
     "submission_id", "contact_id", "form_id", "created_date", "is_new_contact", "distribution_id", "source_code", "amount",
 ]
@@ -190,6 +210,35 @@ LEFT JOIN dict a ON a.dimension = 'audience' AND a.k = d.audience_code
 LEFT JOIN dict cr ON cr.dimension = 'creative' AND cr.k = d.creative_code
 """
 
+VALID_CODED_SUBMISSIONS_SQL = f"""
+SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code, synced_at
+FROM form_submissions WHERE {_VALID}
+"""
+
+LABELLED_SUBMISSIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT submission_id, source_code FROM form_submissions WHERE {_VALID}),
+d AS (SELECT s.*,
+        lower(substr(source_code, 1, 3)) AS program_code, lower(substr(source_code, 4, 3)) AS platform_code,
+        lower(substr(source_code, 7, 2)) AS medium_code, lower(substr(source_code, 9, 2)) AS fiscal_year_code,
+        lower(substr(source_code, 11, 3)) AS campaign_code, lower(substr(source_code, 14, 2)) AS audience_code,
+        lower(substr(source_code, 16, 3)) AS creative_code, lower(substr(source_code, 19, 2)) AS iteration_code
+      FROM s),
+dict AS (SELECT dimension, CASE WHEN dimension = 'fiscal_year' THEN short_code ELSE lower(short_code) END AS k, label
+         FROM code_dictionary)
+SELECT submission_id, source_code, program_code, platform_code, medium_code, fiscal_year_code, campaign_code, audience_code,
+       creative_code, iteration_code,
+       p.label AS program_label, pl.label AS platform_label, m.label AS medium_label, f.label AS fiscal_year_label,
+       c.label AS campaign_label, a.label AS audience_label, cr.label AS creative_label
+FROM d
+LEFT JOIN dict p ON p.dimension = 'program' AND p.k = d.program_code
+LEFT JOIN dict pl ON pl.dimension = 'platform' AND pl.k = d.platform_code
+LEFT JOIN dict m ON m.dimension = 'medium' AND m.k = d.medium_code
+LEFT JOIN dict f ON f.dimension = 'fiscal_year' AND f.k = d.fiscal_year_code
+LEFT JOIN dict c ON c.dimension = 'campaign' AND c.k = d.campaign_code
+LEFT JOIN dict a ON a.dimension = 'audience' AND a.k = d.audience_code
+LEFT JOIN dict cr ON cr.dimension = 'creative' AND cr.k = d.creative_code
+"""
+
 FORM_REVENUE_SQL = """
 WITH s AS (SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code
            FROM form_submissions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftscope.functions.calendar import GRAINS, fiscal_quarter, period_bounds
+from giftscope.functions.calendar import GRAINS, fiscal_quarter, fiscal_year, period_bounds
 from giftscope.sources.warehouse import read_table
 
 
@@ -35,6 +35,45 @@ def period_bounds_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_bounds_for(dates)
 
 
+def _submission_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "form_submissions").select(F.to_date("created_at").alias("as_of")).distinct()
+
+
+def _grain_bounds(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    return period_bounds_for(_submission_dates(spark, data_dir)).where(F.col("grain") == grain)
+
+
+def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: its Monday-to-Sunday week and the week before."""
+    return _grain_bounds(spark, data_dir, "week")
+
+
+def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: its calendar month and the month before."""
+    return _grain_bounds(spark, data_dir, "month")
+
+
+def quarter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: its calendar quarter and the quarter before."""
+    return _grain_bounds(spark, data_dir, "quarter")
+
+
+def ytd_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: 1 January to the date, against the whole previous year."""
+    return _grain_bounds(spark, data_dir, "ytd")
+
+
+def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: its whole calendar year and the year before."""
+    return _grain_bounds(spark, data_dir, "year")
+
+
+def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: fiscal year (named by the year it ends in) and fiscal quarter; the year starts on 1 October."""
+    dates = _submission_dates(spark, data_dir)
+    return dates.select("as_of", fiscal_year(F.col("as_of")).alias("fiscal_year"), fiscal_quarter(F.col("as_of")).alias("fiscal_quarter"))
+
+
 # Reference SQL (DuckDB).
 PERIOD_BOUNDS_SQL = """
 WITH d AS (SELECT DISTINCT CAST(created_at AS DATE) AS as_of FROM form_submissions),
@@ -66,3 +105,15 @@ SELECT *, 'Q' || CAST(quarter(as_of + INTERVAL 3 MONTH) AS VARCHAR) AS fiscal_qu
        CAST(previous_end - previous_start AS INTEGER) AS previous_span
 FROM b
 """
+
+WEEK_BOUNDS_SQL = f"SELECT * FROM ({PERIOD_BOUNDS_SQL}) WHERE grain = 'week'"
+MONTH_BOUNDS_SQL = f"SELECT * FROM ({PERIOD_BOUNDS_SQL}) WHERE grain = 'month'"
+QUARTER_BOUNDS_SQL = f"SELECT * FROM ({PERIOD_BOUNDS_SQL}) WHERE grain = 'quarter'"
+YTD_BOUNDS_SQL = f"SELECT * FROM ({PERIOD_BOUNDS_SQL}) WHERE grain = 'ytd'"
+YEAR_BOUNDS_SQL = f"SELECT * FROM ({PERIOD_BOUNDS_SQL}) WHERE grain = 'year'"
+
+FISCAL_CALENDAR_SQL = """
+SELECT DISTINCT CAST(created_at AS DATE) AS as_of, CAST(year(created_at + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year,
+       'Q' || CAST(quarter(created_at + INTERVAL 3 MONTH) AS VARCHAR) AS fiscal_quarter
+FROM form_submissions
+"""

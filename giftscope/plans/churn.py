@@ -22,7 +22,9 @@ from giftscope.functions.calendar import (
     within,
 )
 from giftscope.functions.formatting import percent, safe_ratio
+from giftscope.operators.joins import append_by_name
 from giftscope.operators.periods import covering_filter, daily_series, period_pair, period_table, tag_period
+from giftscope.schemas import SUBSCRIPTIONS
 from giftscope.session import new_output_path
 from giftscope.sources.sinks import write_partitioned_csv
 from giftscope.sources.warehouse import read_table
@@ -69,6 +71,60 @@ def churn_events_in_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return tagged.where(created_ok).select("period", "status", "created_at", "churned_at").distinct()
 
 
+def _periods_and_subscriptions(spark: SparkSession, data_dir: str, as_of, grain: str):
+    _check_grain(grain, REPORT_GRAINS + ("quarter_legacy",))
+    return period_pair(as_of, grain), read_table(spark, data_dir, "subscriptions")
+
+
+def _churned_in_periods(subs: DataFrame, periods: list[tuple[str, Column, Column]], status: int) -> DataFrame:
+    """(period, status, created_at, churned_at), one row per matching subscription row, not deduplicated."""
+    churned_at = churn_time(F.lit(status))
+    tagged = (
+        subs.where((F.col("status") == status) & covering_filter(churned_at, periods))
+        .select("status", "created_at", churned_at.alias("churned_at"))
+        .withColumn("period", tag_period(F.col("churned_at"), periods))
+    )
+    created_ok = None
+    for name, _, e in periods:
+        c = (F.col("period") == name) & before_end(F.col("created_at"), e)
+        created_ok = c if created_ok is None else (created_ok | c)
+    return tagged.where(created_ok).select("period", "status", "created_at", "churned_at")
+
+
+def active_subscribers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """Subscription rows active at each period's end: status 2 and created by the end, not deduplicated.
+
+    One row per period and qualifying subscription row (a row created before
+    both ends appears for both periods); counting them per period gives the
+    churn report's ``active``.
+    """
+    periods, subs = _periods_and_subscriptions(spark, data_dir, as_of, grain)
+    created_by = F.array_compact(F.array(*[F.when(before_end(F.col("created_at"), e), F.lit(name)) for name, _, e in periods]))
+    return subs.where(F.col("status") == SUBSCRIBED).select(F.explode(created_by).alias("period"), *SUBSCRIPTIONS.fieldNames())
+
+
+def unsubscribed_in_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """Unsubscribed rows (status 0) whose unsubscribe time falls in a period and that were created by its end."""
+    periods, subs = _periods_and_subscriptions(spark, data_dir, as_of, grain)
+    return _churned_in_periods(subs, periods, UNSUBSCRIBED)
+
+
+def neutral_in_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """Neutral rows (status 1) whose modification time falls in a period and that were created by its end."""
+    periods, subs = _periods_and_subscriptions(spark, data_dir, as_of, grain)
+    return _churned_in_periods(subs, periods, NEUTRAL)
+
+
+def churned_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """Unsubscribed and neutral rows of both periods appended by column name, duplicates kept.
+
+    The per-row churn list behind ``churn_report_all_events``; its distinct
+    rows are ``churn_events_in_periods``.
+    """
+    periods, subs = _periods_and_subscriptions(spark, data_dir, as_of, grain)
+    return append_by_name(_churned_in_periods(subs, periods, UNSUBSCRIBED), _churned_in_periods(subs, periods, NEUTRAL))
+
+
 def churn_summary(
     subscriptions: DataFrame,
     periods: list[tuple[str, Column, Column]],
@@ -227,6 +283,14 @@ def daily_counts_export(
     return spark.read.schema("day_of_year int, n bigint, period string").csv(path).select("period", "day_of_year", "n")
 
 
+def daily_churn_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """(period, day_of_year, n): distinct churn events per day of year in each period; empty days are absent."""
+    _check_grain(grain)
+    periods = period_pair(as_of, grain)
+    subs = read_table(spark, data_dir, "subscriptions")
+    return churn_daily(subs, periods).select("period", F.dayofyear("day").cast("int").alias("day_of_year"), "n")
+
+
 def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn report's current-quarter figures for every calendar quarter of the data.
 
@@ -388,6 +452,36 @@ FROM subscriptions s JOIN p ON s.status = 1 AND s.modified_at >= p.start_date
  AND s.modified_at < p.end_date + INTERVAL 1 DAY AND s.created_at < p.end_date + INTERVAL 1 DAY
 """
 
+_DEFAULT_PERIODS = """
+WITH params AS (SELECT DATE '2019-02-18' AS d),
+p AS (
+  SELECT 'current' AS period, CAST(date_trunc('quarter', d) AS DATE) AS start_date,
+         CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS end_date FROM params
+  UNION ALL
+  SELECT 'previous', CAST(date_trunc('quarter', d) - INTERVAL 3 MONTH AS DATE),
+         CAST(date_trunc('quarter', d) - INTERVAL 1 DAY AS DATE) FROM params
+)"""
+
+ACTIVE_SUBSCRIBERS_SQL = f"""{_DEFAULT_PERIODS}
+SELECT p.period, s.* FROM subscriptions s JOIN p ON s.status = 2 AND s.created_at < p.end_date + INTERVAL 1 DAY
+"""
+
+UNSUBSCRIBED_IN_PERIODS_SQL = f"""{_DEFAULT_PERIODS}
+SELECT p.period, s.status, s.created_at, s.unsubscribed_at AS churned_at
+FROM subscriptions s JOIN p ON s.status = 0 AND s.unsubscribed_at >= p.start_date
+ AND s.unsubscribed_at < p.end_date + INTERVAL 1 DAY AND s.created_at < p.end_date + INTERVAL 1 DAY
+"""
+
+NEUTRAL_IN_PERIODS_SQL = f"""{_DEFAULT_PERIODS}
+SELECT p.period, s.status, s.created_at, s.modified_at AS churned_at
+FROM subscriptions s JOIN p ON s.status = 1 AND s.modified_at >= p.start_date
+ AND s.modified_at < p.end_date + INTERVAL 1 DAY AND s.created_at < p.end_date + INTERVAL 1 DAY
+"""
+
+CHURNED_ROWS_SQL = f"""
+SELECT * FROM ({UNSUBSCRIBED_IN_PERIODS_SQL}) UNION ALL BY NAME SELECT * FROM ({NEUTRAL_IN_PERIODS_SQL})
+"""
+
 DAILY_COUNTS_EXPORT_SQL = f"""
 SELECT period, day_of_year, n FROM ({CHURN_TREND_SQL})
 """
@@ -421,3 +515,5 @@ SELECT quarter_start, quarter_end, churned, active,
        CASE WHEN churned + active = 0 THEN NULL ELSE churned / (churned + active) END AS churn_rate
 FROM r
 """
+
+DAILY_CHURN_COUNTS_SQL = DAILY_COUNTS_EXPORT_SQL

@@ -33,6 +33,11 @@ def message_sends(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESSAGES
     return dist.join(broadcast_if_small(msgs), "message_id", "inner")
 
 
+def sends_without_test_messages(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESSAGES) -> DataFrame:
+    """Email distributions whose message id is known and not one of the internal test messages."""
+    return read_table(spark, data_dir, "email_distributions").where(_not_excluded(F.col("message_id"), excluded))
+
+
 def email_sends(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESSAGES) -> DataFrame:
     """One row per distribution of a known, non-excluded message, with its name and subject."""
     return message_sends(spark, data_dir, excluded).select(
@@ -150,6 +155,10 @@ def send_response_lag(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESS
 
 
 # Reference SQL (DuckDB) with default parameters.
+SENDS_WITHOUT_TEST_MESSAGES_SQL = """
+SELECT * FROM email_distributions WHERE message_id NOT IN (884, 885)
+"""
+
 EMAIL_SENDS_SQL = """
 SELECT d.message_id, d.distribution_id, d.sent_at, d.scheduled_at, m.message_name, m.subject
 FROM email_distributions d JOIN email_messages m ON m.message_id = d.message_id

@@ -32,6 +32,18 @@ def code_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def code_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions (once each) per tracking-code length without trailing blanks; null codes have a null length.
+
+    ``valid`` marks the lengths a valid code can have (only 20).
+    """
+    subs = submissions_once(spark, data_dir, "source_code")
+    length = trimmed_length(F.col("source_code"))
+    return subs.groupBy(length.cast("int").alias("code_length")).agg(F.count(F.lit(1)).alias("submissions")).withColumn(
+        "valid", F.coalesce(F.col("code_length") == CODE_LENGTH, F.lit(False))
+    )
+
+
 def _flagged(keys: DataFrame, key: str) -> DataFrame:
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__found", F.lit(True))
 
@@ -132,3 +144,10 @@ UNION ALL SELECT 'send_unknown_message',
 UNION ALL SELECT 'send_null_message', (SELECT count(*) FROM email_distributions WHERE message_id IS NULL),
        (SELECT count(*) FROM email_distributions)
 """
+
+CODE_LENGTH_PROFILE_SQL = f"""
+WITH s AS {_S}
+SELECT CAST(length(rtrim(source_code)) AS INTEGER) AS code_length, count(*) AS submissions,
+       coalesce(length(rtrim(source_code)) = 20, false) AS valid
+FROM s GROUP BY 1, 3
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftscope.functions.codes import LABELLED_DIMENSIONS, code_field
-from giftscope.operators.topk import DEFAULT_K, rank_all, top_k_per_group, top_k_values, value_counts
+from giftscope.operators.topk import DEFAULT_K, group_aggregate, rank_all, top_k_per_group, top_k_rows, top_k_values, value_counts
 from giftscope.plans.attribution import attribution_rows
 from giftscope.plans.common import submissions_once
 
@@ -37,6 +37,27 @@ def top_k_breakdown(spark: SparkSession, data_dir: str, dimension: str = "platfo
     return top_k_values(rows, "label", k).select("label", "n", F.col("rank").cast("int"))
 
 
+def label_counts(spark: SparkSession, data_dir: str, column: str = "platform_label", method: str = "count") -> DataFrame:
+    """Attribution rows grouped by ``column`` (nulls dropped) and aggregated by ``method``, largest first.
+
+    ``method`` aggregates the grouped column itself (count, nunique, min,
+    max, ...), as a frequency chart of that column would.
+    """
+    rows = attribution_rows(spark, data_dir)
+    if column not in rows.columns:
+        raise ValueError(f"unknown column {column!r}")
+    return group_aggregate(rows.select(column), column, method)
+
+
+def top_k_parent_rows(spark: SparkSession, data_dir: str, parent: str = "medium_label", k: int = DEFAULT_K) -> DataFrame:
+    """Attribution rows whose ``parent`` value is among its ``k`` most frequent values."""
+    _check_k(k)
+    rows = attribution_rows(spark, data_dir)
+    if parent not in rows.columns:
+        raise ValueError(f"unknown parent column {parent!r}")
+    return top_k_rows(rows, parent, k)
+
+
 def _unpivot_labels(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """(extra..., dimension, label) for every row and labelled dimension, null labels dropped."""
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_label").alias("label")) for d in LABELLED_DIMENSIONS])
@@ -173,3 +194,14 @@ SELECT dimension, label, n, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY n DESC, label) AS rank FROM c)
 WHERE rank <= 5
 """
+
+LABEL_COUNTS_SQL = f"""
+WITH a AS ({_attr_sql()})
+SELECT platform_label, count(platform_label) AS count FROM a WHERE platform_label IS NOT NULL GROUP BY 1
+"""
+
+TOP_K_PARENT_ROWS_SQL = f"""
+WITH a AS ({_attr_sql()}),
+t AS (SELECT medium_label FROM a WHERE medium_label IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, medium_label LIMIT 5)
+SELECT a.* FROM a WHERE medium_label IN (SELECT medium_label FROM t)
+"""

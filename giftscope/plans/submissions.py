@@ -250,6 +250,28 @@ def rolling_form_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def submissions_in_periods(spark: SparkSession, data_dir: str, as_of=dt.date(2019, 2, 18), grain: str = "quarter") -> DataFrame:
+    """Submissions (once each) of the current and previous period, tagged by whole days; the rest are dropped.
+
+    The literal range of both periods reaches the Parquet scan as a pushed
+    filter before the tagging.
+    """
+    if grain not in REPORT_GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; expected one of {REPORT_GRAINS}")
+    periods = period_pair(as_of, grain)
+    subs = read_table(spark, data_dir, "form_submissions").where(covering_filter(F.col("created_at"), periods))
+    once = subs.select("submission_id", "contact_id", "form_id", "created_at").dropDuplicates(["submission_id"])
+    return once.select(tag_period(F.col("created_at"), periods).alias("period"), "submission_id", "contact_id", "form_id", "created_at")
+
+
+def daily_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, submissions, new_contacts): submissions per calendar date, the time of day dropped."""
+    subs = submissions_once(spark, data_dir, "created_at", "is_new_contact")
+    return subs.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("submissions"), F.count_if(F.col("is_new_contact")).alias("new_contacts")
+    )
+
+
 def submission_period_comparison(spark: SparkSession, data_dir: str, as_of=dt.date(2019, 2, 18), grain: str = "quarter") -> DataFrame:
     """Daily submission counts of the current and previous period on a shared day axis."""
     if grain not in REPORT_GRAINS:
@@ -378,3 +400,23 @@ SELECT daily.period, day, CAST(dayofyear(day) AS INTEGER) AS day_of_year, n,
        CAST(day - p.start_date AS INTEGER) AS day_offset
 FROM daily JOIN p USING (period)
 """
+
+SUBMISSIONS_IN_PERIODS_SQL = f"""
+WITH params AS (SELECT DATE '2019-02-18' AS d),
+p AS (
+  SELECT 'current' AS period, CAST(date_trunc('quarter', d) AS DATE) AS start_date,
+         CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS end_date FROM params
+  UNION ALL
+  SELECT 'previous', CAST(date_trunc('quarter', d) - INTERVAL 3 MONTH AS DATE),
+         CAST(date_trunc('quarter', d) - INTERVAL 1 DAY AS DATE) FROM params
+),
+s AS {_S}
+SELECT p.period, s.submission_id, s.contact_id, s.form_id, s.created_at
+FROM s JOIN p ON s.created_at >= p.start_date AND s.created_at < p.end_date + INTERVAL 1 DAY
+"""
+
+DAILY_SUBMISSIONS_SQL = f"""
+WITH s AS {_S}
+SELECT CAST(created_at AS DATE) AS day, count(*) AS submissions, count(*) FILTER (WHERE is_new_contact) AS new_contacts
+FROM s GROUP BY 1
+"""
