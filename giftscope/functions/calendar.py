@@ -49,6 +49,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def to_timestamp_strict(c: Column | str) -> Column:
+    """Timestamps (without time zone) from a text, date or timestamp column.
+
+    Text that is not a time fails the query instead of turning into a null,
+    whatever the session's ANSI setting; nulls stay null.
+    """
+    col = _col(c)
+    parsed = col.try_cast("timestamp_ntz")
+    bad = col.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a timestamp: "), col.cast("string")))).otherwise(parsed)
+
+
 def as_date(value: str | dt.date | Column) -> Column:
     """A date literal (or column) for calendar expressions."""
     if isinstance(value, Column):

@@ -19,7 +19,7 @@ from giftscope.operators.joins import broadcast_if_small, merge_left as merge_le
 from giftscope.plans.common import submissions_once
 from giftscope.session import new_output_path
 from giftscope.sources.sinks import write_parquet
-from giftscope.sources.warehouse import read_table
+from giftscope.sources.warehouse import query_tables, read_table
 
 ATTRIBUTION_COLUMNS = [
     "submission_id", "contact_id", "form_id", "created_date", "is_new_contact", "distribution_id", "source_code", "amount",
@@ -108,6 +108,32 @@ def form_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Spark SQL text of the untrimmed fact table, as a query over the warehouse tables.
+FORM_REVENUE_QUERY = """
+SELECT s.submission_id, s.contact_id, s.form_id, to_date(s.created_at) AS created_date, s.is_new_contact,
+       s.distribution_id, s.source_code, c.amount
+FROM (SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code
+      FROM form_submissions) s
+LEFT JOIN contributions c ON c.submission_id = s.submission_id
+LEFT JOIN contribution_codes cc ON cc.contribution_id = c.contribution_id
+LEFT JOIN codes k ON k.code_id = cc.code_id
+"""
+
+
+FORM_REVENUE_TABLES = ("form_submissions", "contributions", "contribution_codes", "codes")
+
+
+def form_revenue_by_query(
+    spark: SparkSession, data_dir: str, query: str = FORM_REVENUE_QUERY, tables: tuple[str, ...] = FORM_REVENUE_TABLES
+) -> DataFrame:
+    """A SQL query's result loaded as a table: by default the untrimmed fact table of ``form_revenue``.
+
+    For users who keep their report queries as SQL text: the query runs on
+    Spark over the warehouse ``tables`` it names, not in a separate database.
+    """
+    return query_tables(spark, data_dir, query, list(tables))
+
+
 def attribution_table(spark: SparkSession, data_dir: str, dictionary_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Build and write the attribution table; returns the written table.
 

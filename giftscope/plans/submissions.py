@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftscope.functions.calendar import REPORT_GRAINS, as_date, fiscal_quarter, fiscal_year, period_bounds, week_start
+from giftscope.functions.calendar import REPORT_GRAINS, as_date, fiscal_quarter, fiscal_year, period_bounds, to_timestamp_strict, week_start
 from giftscope.functions.codes import code_field, is_valid_code
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.periods import covering_filter, daily_series, period_pair, period_table, tag_period
@@ -265,11 +265,12 @@ def submissions_in_periods(spark: SparkSession, data_dir: str, as_of=dt.date(201
 
 
 def daily_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(day, submissions, new_contacts): submissions per calendar date, the time of day dropped."""
+    """(day, submissions, new_contacts): submissions per calendar date, the time of day dropped, oldest first."""
     subs = submissions_once(spark, data_dir, "created_at", "is_new_contact")
-    return subs.groupBy(F.to_date("created_at").alias("day")).agg(
+    daily = subs.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("submissions"), F.count_if(F.col("is_new_contact")).alias("new_contacts")
     )
+    return daily.orderBy("day")
 
 
 def submission_period_comparison(spark: SparkSession, data_dir: str, as_of=dt.date(2019, 2, 18), grain: str = "quarter") -> DataFrame:
@@ -278,7 +279,7 @@ def submission_period_comparison(spark: SparkSession, data_dir: str, as_of=dt.da
         raise ValueError(f"unknown grain {grain!r}; expected one of {REPORT_GRAINS}")
     periods = period_pair(as_of, grain)
     subs = read_table(spark, data_dir, "form_submissions").where(covering_filter(F.col("created_at"), periods))
-    once = subs.select("submission_id", "created_at").dropDuplicates(["submission_id"])
+    once = subs.select("submission_id", to_timestamp_strict("created_at").alias("created_at")).dropDuplicates(["submission_id"])
     daily = (
         once.select(tag_period(F.col("created_at"), periods).alias("period"), F.to_date("created_at").alias("day"))
         .groupBy("period", "day")

@@ -31,6 +31,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def query_tables(spark: SparkSession, data_dir: str, query: str, tables: list[str]) -> DataFrame:
+    """The result of a Spark SQL ``query`` over warehouse ``tables``, as a lazy DataFrame.
+
+    Each named table becomes a temporary view of the same name, so the query
+    text refers to tables as it would in the source database; Catalyst still
+    prunes columns and pushes filters into the Parquet scans.  Only the named
+    tables are listed, which keeps file listing proportional to the query.
+    """
+    for name in tables:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of Parquet files arriving under ``path``.
 

@@ -1,7 +1,11 @@
 """The intermediate tables behind the reports, each checked against its DuckDB SQL."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from giftscope.functions.calendar import to_timestamp_strict
 from giftscope.plans import attribution, calendar, churn, mailings, quality, rankings, submissions
 from tests.compare import assert_matches_sql
 
@@ -25,6 +29,8 @@ CASES = [
     (rankings.top_k_parent_rows, rankings.TOP_K_PARENT_ROWS_SQL),
     (submissions.submissions_in_periods, submissions.SUBMISSIONS_IN_PERIODS_SQL),
     (submissions.daily_submissions, submissions.DAILY_SUBMISSIONS_SQL),
+    (attribution.form_revenue_by_query, attribution.FORM_REVENUE_SQL),
+    (attribution.attribution_rows, attribution.ATTRIBUTION_TABLE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -37,3 +43,33 @@ def test_parts_match_sql(spark, sf_dir, duck, query, sql):
 @pytest.mark.parametrize("query, sql", CASES, ids=IDS)
 def test_parts_match_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd_dir), duck_odd, sql)
+
+
+def test_daily_submissions_are_chronological(spark, sf_dir):
+    days = [r.day for r in submissions.daily_submissions(spark, sf_dir).collect()]
+    assert days == sorted(days) and len(days) == len(set(days))
+
+
+def test_sql_text_runs_over_named_tables(spark, sf_dir, duck):
+    query = "SELECT status, count(*) AS n FROM subscriptions GROUP BY status"
+    df = attribution.form_revenue_by_query(spark, sf_dir, query, ("subscriptions",))
+    assert_matches_sql(df, duck, query)
+
+
+def test_strict_timestamps_parse_text_and_keep_nulls(spark):
+    df = spark.createDataFrame([("2019-02-18 10:30:00",), ("2019-02-18",), (None,)], "t string")
+    got = [r.ts for r in df.select(to_timestamp_strict("t").alias("ts")).collect()]
+    assert got == [dt.datetime(2019, 2, 18, 10, 30), dt.datetime(2019, 2, 18), None]
+
+
+def test_strict_timestamps_pass_timestamps_through(spark, sf_dir):
+    subs = spark.read.parquet(f"{sf_dir}/form_submissions.parquet").select("created_at")
+    differing = subs.where(~to_timestamp_strict("created_at").eqNullSafe(F.col("created_at"))).count()
+    assert differing == 0
+
+
+def test_strict_timestamps_fail_on_bad_text(spark):
+    # Made-up malformed time text for the test.
+    df = spark.createDataFrame([("2019-02-18",), ("not a time",)], "t string")
+    with pytest.raises(Exception, match="not a timestamp"):
+        df.select(to_timestamp_strict("t")).collect()
