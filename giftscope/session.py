@@ -16,8 +16,18 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Scan splits and the size adaptive execution coalesces shuffle output to:
+    # large enough that a 100 TB scan is a few hundred thousand tasks, small
+    # enough that a task's sort and hash buffers fit an executor core's memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+# Shuffle partitions per core when the deployment names no number: adaptive
+# execution merges small partitions but cannot split large ones (apart from
+# skewed join sides), so the starting number follows the cluster's size.
+SHUFFLE_PARTITIONS_PER_CORE = 4
+
 
 def build_session(master: str | None = None, app_name: str = "giftscope", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
@@ -27,9 +37,15 @@ def build_session(master: str | None = None, app_name: str = "giftscope", conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    key = "spark.sql.shuffle.partitions"
+    if key not in settings and not spark.sparkContext.getConf().contains(key):
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(key, str(max(200, SHUFFLE_PARTITIONS_PER_CORE * cores)))
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
