@@ -21,6 +21,7 @@ from giftscope.functions.calendar import (
     before_end,
     within,
 )
+from giftscope.functions.codes import code_field, is_valid_code
 from giftscope.functions.formatting import percent, safe_ratio
 from giftscope.operators.joins import append_by_name
 from giftscope.operators.periods import covering_filter, daily_series, period_pair, period_table, tag_period
@@ -344,6 +345,82 @@ def churn_history_of(subs: DataFrame) -> DataFrame:
     return out.withColumn("churn_rate", safe_ratio(F.col("churned"), F.col("churned") + F.col("active")))
 
 
+CHANNEL = ["platform_code", "medium_code"]
+
+
+def first_touch_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(contact_id, platform_code, medium_code) of each contact's first validly coded submission.
+
+    First is the earliest ``created_at``, ties broken by the smaller
+    submission id.  The choice is one aggregate per contact (a minimum over
+    (time, id, code)), combined map-side, so a contact with a very large
+    share of all submissions sends one row per task to the shuffle.  Repeated
+    deliveries are exact copies and cannot change a minimum, so they are not
+    removed first.
+    """
+    subs = read_table(spark, data_dir, "form_submissions").where(is_valid_code("source_code"))
+    first = subs.groupBy("contact_id").agg(F.min(F.struct("created_at", "submission_id", "source_code")).alias("f"))
+    return first.select("contact_id", *[code_field(F.col("f.source_code"), c[: -len("_code")]).alias(c) for c in CHANNEL])
+
+
+def churn_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly churn of the email list per channel of the subscriber's first coded submission.
+
+    The channel is the (platform_code, medium_code) of the contact's first
+    validly coded submission; subscribers without one form the null channel,
+    so every subscription row counts somewhere.  Within a channel the
+    figures follow ``churn_history``: a churn event is a distinct (status,
+    created_at, churned_at) triple in the quarter of its churn time, created
+    before that quarter ends; ``active`` is every status 2 row created by the
+    quarter's end.  A channel has a row for each quarter from its first
+    quarter with a creation or counted churn event to the last such quarter
+    of any channel.
+
+    Subscriptions meet the channels in one join on contact_id (adaptive
+    execution splits a hot contact's partition).  Everything after it is
+    aggregated per (channel, quarter) first, so the quarter axis and the
+    running totals work on a table of channels times quarters.
+    """
+    subs = read_table(spark, data_dir, "subscriptions").select("contact_id", "status", "created_at", churn_time().alias("churned_at"))
+    rows = subs.join(first_touch_channels(spark, data_dir), "contact_id", "left")
+    quarter_of_churn = F.trunc(F.to_date("churned_at"), "quarter")
+    churned = (
+        rows.where(F.col("status").isin(UNSUBSCRIBED, NEUTRAL) & F.col("churned_at").isNotNull())
+        .where(F.col("created_at") < F.add_months(quarter_of_churn, 3).cast("timestamp_ntz"))
+        .select(*CHANNEL, "status", "created_at", "churned_at", quarter_of_churn.alias("quarter_start"))
+        .distinct()
+        .groupBy(*CHANNEL, "quarter_start")
+        .agg(F.count(F.lit(1)).alias("churned"), F.lit(0).cast("bigint").alias("created"))
+    )
+    created = (
+        rows.where(F.col("status") == SUBSCRIBED)
+        .groupBy(*CHANNEL, F.trunc(F.to_date("created_at"), "quarter").alias("quarter_start"))
+        .agg(F.lit(0).cast("bigint").alias("churned"), F.count(F.lit(1)).alias("created"))
+    )
+    per_quarter = churned.unionByName(created).groupBy(*CHANNEL, "quarter_start").agg(
+        F.sum("churned").alias("churned"), F.sum("created").alias("created")
+    )
+    # One row per channel; the last quarter of all channels is spread over them.
+    bounds = per_quarter.groupBy(*CHANNEL).agg(F.min("quarter_start").alias("lo"), F.max("quarter_start").alias("last"))
+    bounds = bounds.withColumn("hi", F.max("last").over(Window.partitionBy()))
+    axis = bounds.select(*CHANNEL, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 3 MONTHS"))).alias("quarter_start"))
+    g, a = axis.alias("g"), per_quarter.alias("a")
+    keys = [F.col(f"g.{c}").eqNullSafe(F.col(f"a.{c}")) for c in CHANNEL] + [F.col("g.quarter_start") == F.col("a.quarter_start")]
+    grid = g.join(a, keys, "left").select(
+        *[F.col(f"g.{c}").alias(c) for c in CHANNEL], F.col("g.quarter_start").alias("quarter_start"),
+        F.coalesce(F.col("a.churned"), F.lit(0)).alias("churned"), F.coalesce(F.col("a.created"), F.lit(0)).alias("created"),
+    )
+    running = Window.partitionBy(*CHANNEL).orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = grid.select(
+        "quarter_start",
+        F.last_day(F.add_months("quarter_start", 2)).alias("quarter_end"),
+        *CHANNEL,
+        F.col("churned").cast("bigint").alias("churned"),
+        F.sum("created").over(running).cast("bigint").alias("active"),
+    )
+    return out.withColumn("churn_rate", safe_ratio(F.col("churned"), F.col("churned") + F.col("active")))
+
+
 def _churn_sql(as_of: str, current: tuple[str, str], previous: tuple[str, str], bound: str, dedupe: bool) -> str:
     """DuckDB SQL for the churn report over a ``subscriptions`` view.
 
@@ -517,3 +594,36 @@ FROM r
 """
 
 DAILY_CHURN_COUNTS_SQL = DAILY_COUNTS_EXPORT_SQL
+
+CHURN_BY_CHANNEL_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, created_at, source_code FROM form_submissions
+           WHERE source_code IS NOT NULL AND length(rtrim(source_code)) = 20),
+f AS (SELECT contact_id, lower(substr(source_code, 4, 3)) AS platform_code, lower(substr(source_code, 7, 2)) AS medium_code
+      FROM (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY created_at, submission_id) AS rn FROM s) WHERE rn = 1),
+r AS (SELECT sub.status, sub.created_at,
+             CASE WHEN sub.status = 0 THEN sub.unsubscribed_at WHEN sub.status = 1 THEN sub.modified_at END AS churned_at,
+             f.platform_code, f.medium_code
+      FROM subscriptions sub LEFT JOIN f ON f.contact_id = sub.contact_id),
+ev AS (SELECT DISTINCT platform_code, medium_code, status, created_at, churned_at,
+              CAST(date_trunc('quarter', churned_at) AS DATE) AS quarter_start
+       FROM r WHERE status IN (0, 1) AND churned_at IS NOT NULL
+         AND created_at < date_trunc('quarter', churned_at) + INTERVAL 3 MONTH),
+c AS (SELECT platform_code, medium_code, quarter_start, count(*) AS churned FROM ev GROUP BY ALL),
+n AS (SELECT platform_code, medium_code, CAST(date_trunc('quarter', created_at) AS DATE) AS quarter_start, count(*) AS created
+      FROM r WHERE status = 2 GROUP BY ALL),
+a AS (SELECT platform_code, medium_code, quarter_start, sum(churned) AS churned, sum(created) AS created FROM (
+        SELECT platform_code, medium_code, quarter_start, churned, 0 AS created FROM c
+        UNION ALL SELECT platform_code, medium_code, quarter_start, 0, created FROM n) GROUP BY ALL),
+b AS (SELECT platform_code, medium_code, min(quarter_start) AS lo FROM a GROUP BY ALL),
+h AS (SELECT max(quarter_start) AS hi FROM a),
+g AS (SELECT b.platform_code, b.medium_code, CAST(x AS DATE) AS quarter_start
+      FROM b, h, generate_series(b.lo, h.hi, INTERVAL 3 MONTH) t(x)),
+o AS (SELECT g.quarter_start, CAST(g.quarter_start + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end,
+             g.platform_code, g.medium_code, coalesce(a.churned, 0) AS churned,
+             sum(coalesce(a.created, 0)) OVER (PARTITION BY g.platform_code, g.medium_code ORDER BY g.quarter_start) AS active
+      FROM g LEFT JOIN a ON a.platform_code IS NOT DISTINCT FROM g.platform_code
+       AND a.medium_code IS NOT DISTINCT FROM g.medium_code AND a.quarter_start = g.quarter_start)
+SELECT quarter_start, quarter_end, platform_code, medium_code, CAST(churned AS BIGINT) AS churned, CAST(active AS BIGINT) AS active,
+       CASE WHEN churned + active = 0 THEN NULL ELSE churned / (churned + active) END AS churn_rate
+FROM o
+"""

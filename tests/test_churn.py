@@ -20,13 +20,21 @@ T = dt.datetime
         (churn.churn_trend, churn.CHURN_TREND_SQL),
         (churn.churn_history, churn.CHURN_HISTORY_SQL),
         (churn.churn_events_in_periods, churn.CHURN_EVENTS_SQL),
+        (churn.churn_by_channel, churn.CHURN_BY_CHANNEL_SQL),
     ],
 )
 def test_churn_queries_match_sql(spark, sf_dir, duck, query, sql):
     assert_matches_sql(query(spark, sf_dir), duck, sql)
 
 
-@pytest.mark.parametrize("query, sql", [(churn.churn_report, churn.CHURN_REPORT_SQL), (churn.churn_history, churn.CHURN_HISTORY_SQL)])
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (churn.churn_report, churn.CHURN_REPORT_SQL),
+        (churn.churn_history, churn.CHURN_HISTORY_SQL),
+        (churn.churn_by_channel, churn.CHURN_BY_CHANNEL_SQL),
+    ],
+)
 def test_churn_queries_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd_dir), duck_odd, sql)
 
