@@ -21,10 +21,10 @@ from giftscope.functions.calendar import (
     before_end,
     within,
 )
-from giftscope.functions.codes import code_field, is_valid_code
 from giftscope.functions.formatting import percent, safe_ratio
 from giftscope.operators.joins import append_by_name
 from giftscope.operators.periods import covering_filter, daily_series, period_pair, period_table, tag_period
+from giftscope.plans.common import first_coded_touch
 from giftscope.schemas import SUBSCRIPTIONS
 from giftscope.session import new_output_path
 from giftscope.sources.sinks import write_partitioned_csv
@@ -348,21 +348,6 @@ def churn_history_of(subs: DataFrame) -> DataFrame:
 CHANNEL = ["platform_code", "medium_code"]
 
 
-def first_touch_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(contact_id, platform_code, medium_code) of each contact's first validly coded submission.
-
-    First is the earliest ``created_at``, ties broken by the smaller
-    submission id.  The choice is one aggregate per contact (a minimum over
-    (time, id, code)), combined map-side, so a contact with a very large
-    share of all submissions sends one row per task to the shuffle.  Repeated
-    deliveries are exact copies and cannot change a minimum, so they are not
-    removed first.
-    """
-    subs = read_table(spark, data_dir, "form_submissions").where(is_valid_code("source_code"))
-    first = subs.groupBy("contact_id").agg(F.min(F.struct("created_at", "submission_id", "source_code")).alias("f"))
-    return first.select("contact_id", *[code_field(F.col("f.source_code"), c[: -len("_code")]).alias(c) for c in CHANNEL])
-
-
 def churn_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly churn of the email list per channel of the subscriber's first coded submission.
 
@@ -382,7 +367,7 @@ def churn_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     running totals work on a table of channels times quarters.
     """
     subs = read_table(spark, data_dir, "subscriptions").select("contact_id", "status", "created_at", churn_time().alias("churned_at"))
-    rows = subs.join(first_touch_channels(spark, data_dir), "contact_id", "left")
+    rows = subs.join(first_coded_touch(spark, data_dir, CHANNEL), "contact_id", "left")
     quarter_of_churn = F.trunc(F.to_date("churned_at"), "quarter")
     churned = (
         rows.where(F.col("status").isin(UNSUBSCRIBED, NEUTRAL) & F.col("churned_at").isNotNull())

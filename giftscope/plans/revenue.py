@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftscope.functions.calendar import FISCAL_YEAR_START_MONTH, fiscal_quarter, fiscal_quarter_number, fiscal_year
 from giftscope.functions.codes import LABELLED_DIMENSIONS, code_field, decode_fields
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
-from giftscope.plans.common import gifts_with_amount, submissions_once
+from giftscope.plans.common import first_coded_touch, gifts_with_amount, submissions_once
 from giftscope.sources.warehouse import read_table
 
 MONEY_SUM = "decimal(29,4)"
@@ -183,6 +183,56 @@ def donor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LTV_YEARS = 3
+
+
+def donor_ltv_by_first_touch(spark: SparkSession, data_dir: str, years: int = LTV_YEARS) -> DataFrame:
+    """Cumulative revenue per donor over their first 1..``years`` fiscal years, by first-touch campaign.
+
+    A donor is a contact with a gift of positive amount; the cohort is the
+    fiscal year of the first such gift, and ``revenue_<n>y`` sums the
+    donors' gifts in the cohort year and the n - 1 years after it.  The
+    campaign is the campaign code of the contact's first validly coded
+    submission (null when there is none).  ``ltv_<n>y`` is revenue per donor.
+    Sums over years past the last fiscal year with a gift are null, since
+    those years are not yet observed.
+
+    Gifts are summed per (contact, fiscal year) first, so the window that
+    finds a contact's cohort sees at most one row per fiscal year, however
+    many gifts the contact made; every later step is an aggregate.
+    """
+    if years < 1:
+        raise ValueError("years must be at least 1")
+    gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where(F.col("amount") > 0)
+    per_year = gifts.groupBy("contact_id", fiscal_year(F.to_date("created_at")).alias("fiscal_year")).agg(
+        F.sum("amount").alias("revenue")
+    )
+    aged = per_year.withColumn("cohort_fiscal_year", F.min("fiscal_year").over(Window.partitionBy("contact_id")))
+    age = F.col("fiscal_year") - F.col("cohort_fiscal_year")
+    donors = aged.groupBy("contact_id", "cohort_fiscal_year").agg(
+        *[F.sum(F.when(age < n, F.col("revenue"))).alias(f"r{n}") for n in range(1, years + 1)],
+        F.max("fiscal_year").alias("last_year"),
+    )
+    touched = donors.join(first_coded_touch(spark, data_dir, ["campaign_code"]), "contact_id", "left")
+    cohorts = touched.groupBy("campaign_code", "cohort_fiscal_year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        *[F.sum(f"r{n}").alias(f"r{n}") for n in range(1, years + 1)],
+        F.max("last_year").alias("last_year"),
+    )
+    # One row per campaign and cohort year: the last observed year is spread over them.
+    observed = F.max("last_year").over(Window.partitionBy())
+    revenue = {
+        n: F.when(F.col("cohort_fiscal_year") + (n - 1) <= observed, F.col(f"r{n}")).cast(MONEY_SUM) for n in range(1, years + 1)
+    }
+    return cohorts.select(
+        "campaign_code",
+        F.col("cohort_fiscal_year").cast("int").alias("cohort_fiscal_year"),
+        "donors",
+        *[revenue[n].alias(f"revenue_{n}y") for n in revenue],
+        *[safe_ratio(revenue[n], F.col("donors")).alias(f"ltv_{n}y") for n in revenue],
+    )
+
+
 def campaign_label_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gifts and revenue per campaign label, each gift once per distinct label its code matches."""
     gifts = gifts_on_submissions(spark, data_dir, "source_code", valid_only=True).select(
@@ -314,3 +364,31 @@ SELECT k.code_id, k.code_name, k.code_type, coalesce(u.gifts, 0) AS gifts,
        CAST(coalesce(u.revenue, 0) AS DECIMAL(29,4)) AS revenue
 FROM codes k LEFT JOIN u ON u.code_id = k.code_id
 """
+
+DONOR_LTV_BY_FIRST_TOUCH_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, created_at, source_code FROM form_submissions),
+g AS (SELECT s.contact_id, CAST(year(s.created_at + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, c.amount
+      FROM contributions c JOIN s ON s.submission_id = c.submission_id
+      WHERE c.amount IS NOT NULL AND c.amount > 0),
+d AS (SELECT contact_id, min(fiscal_year) AS cohort, max(fiscal_year) AS last_year FROM g GROUP BY 1),
+r AS (SELECT d.contact_id, d.cohort, d.last_year,
+             sum(g.amount) FILTER (WHERE g.fiscal_year < d.cohort + 1) AS r1,
+             sum(g.amount) FILTER (WHERE g.fiscal_year < d.cohort + 2) AS r2,
+             sum(g.amount) FILTER (WHERE g.fiscal_year < d.cohort + 3) AS r3
+      FROM d JOIN g USING (contact_id) GROUP BY 1, 2, 3),
+t AS (SELECT contact_id, lower(substr(source_code, 11, 3)) AS campaign_code
+      FROM (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY created_at, submission_id) AS rn
+            FROM s WHERE source_code IS NOT NULL AND length(rtrim(source_code)) = 20) WHERE rn = 1),
+k AS (SELECT t.campaign_code, r.cohort, count(*) AS donors, sum(r1) AS r1, sum(r2) AS r2, sum(r3) AS r3,
+             max(r.last_year) AS last_year
+      FROM r LEFT JOIN t USING (contact_id) GROUP BY 1, 2),
+o AS (SELECT *, max(last_year) OVER () AS observed FROM k)
+SELECT campaign_code, CAST(cohort AS INTEGER) AS cohort_fiscal_year, donors,
+       CASE WHEN cohort <= observed THEN r1 END AS revenue_1y,
+       CASE WHEN cohort + 1 <= observed THEN r2 END AS revenue_2y,
+       CASE WHEN cohort + 2 <= observed THEN r3 END AS revenue_3y,
+       CASE WHEN cohort <= observed THEN r1 / donors END AS ltv_1y,
+       CASE WHEN cohort + 1 <= observed THEN r2 / donors END AS ltv_2y,
+       CASE WHEN cohort + 2 <= observed THEN r3 / donors END AS ltv_3y
+FROM o
+"""

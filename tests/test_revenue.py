@@ -12,6 +12,7 @@ CASES = [
     (revenue.donor_retention, revenue.DONOR_RETENTION_SQL),
     (revenue.campaign_label_revenue, revenue.CAMPAIGN_LABEL_REVENUE_SQL),
     (revenue.code_gift_usage, revenue.CODE_GIFT_USAGE_SQL),
+    (revenue.donor_ltv_by_first_touch, revenue.DONOR_LTV_BY_FIRST_TOUCH_SQL),
 ]
 
 
@@ -32,3 +33,18 @@ def test_band_bounds(spark):
     df = spark.createDataFrame([(float(a),) for a in amounts], "amount double")
     got = [r.b for r in df.select(revenue.gift_band(F.col("amount")).alias("b")).collect()]
     assert got == ["refund", "0-25", "0-25", "25-50", "50-100", "50-100", "100-250", "250-1000", "250-1000", "1000+", "1000+"]
+
+
+def test_ltv_is_cumulative_and_unobserved_years_are_null(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    subs = spark.read.parquet(f"{sf_dir}/form_submissions.parquet").select("submission_id", "contact_id", "created_at").distinct()
+    gifts = spark.read.parquet(f"{sf_dir}/contributions.parquet").where("amount > 0").join(subs, "submission_id")
+    observed = gifts.select(F.max(F.year(F.add_months("created_at", 3)))).first()[0]
+    rows = revenue.donor_ltv_by_first_touch(spark, sf_dir).collect()
+    assert sum(r.donors for r in rows) == gifts.select("contact_id").distinct().count()
+    for r in rows:
+        assert (r.revenue_2y is None) == (r.cohort_fiscal_year + 1 > observed)
+        assert (r.revenue_3y is None) == (r.cohort_fiscal_year + 2 > observed)
+        if r.revenue_3y is not None:
+            assert r.revenue_1y <= r.revenue_2y <= r.revenue_3y
