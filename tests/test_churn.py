@@ -122,3 +122,28 @@ def test_churn_events_add_up_to_the_report(spark, sf_dir):
     events = {r.period: r["count"] for r in churn.churn_events_in_periods(spark, sf_dir).groupBy("period").count().collect()}
     report = {r.period: r.churned for r in churn.churn_report(spark, sf_dir).collect()}
     assert events == report
+
+
+def test_first_coded_touch_with_a_hot_contact(spark, tmp_path):
+    from giftscope.plans.common import first_coded_touch
+    from giftscope.schemas import FORM_SUBMISSIONS
+
+    # Made-up tracking codes: 20 characters, platform in 4-6, medium in 7-8.
+    def code(platform, medium):
+        return f"abc{platform}{medium}" + "x" * 12
+
+    rows = []
+    # Contact 1 holds most rows; its earliest valid submission ties on time with a larger id.
+    for i in range(300):
+        rows.append((1000 + i, 1, 1, T(2020, 1, 2) + dt.timedelta(minutes=i), False, None, code("web", "em"), T(2020, 1, 3)))
+    rows.append((999, 1, 1, T(2020, 1, 2), False, None, code("fbk", "ad"), T(2020, 1, 3)))
+    rows.append((5, 1, 1, T(2019, 12, 1), False, None, "short", T(2020, 1, 3)))
+    rows.append((6, 1, 1, T(2019, 12, 2), False, None, None, T(2020, 1, 3)))
+    # Contact 2: a repeated delivery and trailing blanks on a valid code.
+    rows += [(7, 2, 1, T(2020, 3, 1), True, None, code("SMS", "Tx") + "  ", T(2020, 3, 2))] * 2
+    # Contact 3 has no valid code at all.
+    rows.append((8, 3, 1, T(2020, 3, 1), True, None, "x" * 19, T(2020, 3, 2)))
+    path = str(tmp_path / "form_submissions.parquet")
+    spark.createDataFrame(rows, FORM_SUBMISSIONS).write.parquet(path)
+    got = sorted(tuple(r) for r in first_coded_touch(spark, str(tmp_path), ["platform_code", "medium_code"]).collect())
+    assert got == [(1, "fbk", "ad"), (2, "sms", "tx")]
