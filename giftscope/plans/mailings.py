@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
 from giftscope.operators.stats import exact_median
 from giftscope.plans.common import submissions_once
@@ -154,6 +155,81 @@ def send_response_lag(spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESS
     return counts.join(medians, "message_id", "left").select("message_id", "responses", "median_hours", "early")
 
 
+UNSUBSCRIBE_WINDOW_DAYS = 7
+
+
+def _day_bucket(ts: Column, days: int) -> Column:
+    """Index of the ``days``-long run of calendar days, counted from 1970-01-01, holding ``ts``."""
+    return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / days).cast("long")
+
+
+def message_unsubscribe_rate(
+    spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESSAGES, days: int = UNSUBSCRIBE_WINDOW_DAYS
+) -> DataFrame:
+    """Per email message: responders and those of them who unsubscribed within ``days`` after a send.
+
+    The tables hold no recipients, so the message's audience is seen
+    through its responders: contacts with a form submission that came from
+    one of its completed sends.  A responder counts as unsubscribed when a
+    status 0 subscription row of the contact has its unsubscribe time in
+    [sent_at, sent_at + days) of a send they responded to.  The rate is
+    given per completed send and per responder.
+
+    No response is paired with every unsubscribe of its contact.
+    Unsubscribes are reduced to their first and last time per contact and
+    run of ``days`` calendar days.  A response's window ends before the run
+    after next begins, so the last time in its own run and the first time in
+    the next run decide it: each response meets at most one row of each.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    sends = message_sends(spark, data_dir, excluded).select("distribution_id", "message_id", "message_name", "sent_at")
+    per_message = sends.groupBy("message_id", "message_name").agg(F.count("sent_at").alias("sent"))
+    # Repeated deliveries are exact copies, so distinct pairs need no earlier pass over submission ids.
+    linked = (
+        read_table(spark, data_dir, "form_submissions")
+        .where(F.col("distribution_id").isNotNull())
+        .select("distribution_id", "contact_id")
+        .distinct()
+    )
+    responses = (
+        linked.join(sends.where(F.col("sent_at").isNotNull()).select("distribution_id", "message_id", "sent_at"), "distribution_id")
+        .select("message_id", "contact_id", "sent_at", _day_bucket(F.col("sent_at"), days).alias("bucket"))
+        .distinct()
+    )
+    unsubs = (
+        read_table(spark, data_dir, "subscriptions")
+        .where((F.col("status") == 0) & F.col("unsubscribed_at").isNotNull())
+        .groupBy("contact_id", _day_bucket(F.col("unsubscribed_at"), days).alias("bucket"))
+        .agg(F.min("unsubscribed_at").alias("first_at"), F.max("unsubscribed_at").alias("last_at"))
+    )
+    same = unsubs.select("contact_id", "bucket", F.col("last_at").alias("same_last"))
+    following = unsubs.select("contact_id", (F.col("bucket") - 1).alias("bucket"), F.col("first_at").alias("next_first"))
+    window_end = F.col("sent_at") + F.make_dt_interval(F.lit(days))
+    hit = (F.col("same_last") >= F.col("sent_at")) | (F.col("next_first") < window_end)
+    per_contact = (
+        responses.join(same, ["contact_id", "bucket"], "left")
+        .join(following, ["contact_id", "bucket"], "left")
+        .groupBy("message_id", "contact_id")
+        .agg(F.max(F.coalesce(hit, F.lit(False))).alias("hit"))
+    )
+    per_responder = per_contact.groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("responders"), F.count_if(F.col("hit")).alias("unsubscribed")
+    )
+    out = per_message.join(per_responder, "message_id", "left").select(
+        "message_id",
+        "message_name",
+        "sent",
+        F.coalesce("responders", F.lit(0)).alias("responders"),
+        F.coalesce("unsubscribed", F.lit(0)).alias("unsubscribed"),
+    )
+    return out.select(
+        "*",
+        safe_ratio(F.col("unsubscribed"), F.col("sent")).alias("unsubscribes_per_send"),
+        safe_ratio(F.col("unsubscribed"), F.col("responders")).alias("responder_unsubscribe_rate"),
+    )
+
+
 # Reference SQL (DuckDB) with default parameters.
 SENDS_WITHOUT_TEST_MESSAGES_SQL = """
 SELECT * FROM email_distributions WHERE message_id NOT IN (884, 885)
@@ -218,3 +294,26 @@ SELECT message_id, count(*) FILTER (WHERE lag >= 0) AS responses,
        count(*) FILTER (WHERE lag < 0) AS early
 FROM l GROUP BY message_id
 """
+
+MESSAGE_UNSUBSCRIBE_RATE_SQL = """
+WITH d AS (
+  SELECT d.distribution_id, d.message_id, m.message_name, d.sent_at
+  FROM email_distributions d JOIN email_messages m ON m.message_id = d.message_id
+  WHERE d.message_id NOT IN (884, 885)
+),
+m AS (SELECT message_id, message_name, count(sent_at) AS sent FROM d GROUP BY ALL),
+s AS (SELECT DISTINCT distribution_id, contact_id FROM form_submissions WHERE distribution_id IS NOT NULL),
+r AS (SELECT DISTINCT d.message_id, s.contact_id, d.sent_at FROM s JOIN d ON d.distribution_id = s.distribution_id
+      WHERE d.sent_at IS NOT NULL),
+u AS (SELECT contact_id, unsubscribed_at FROM subscriptions WHERE status = 0 AND unsubscribed_at IS NOT NULL),
+f AS (SELECT r.message_id, r.contact_id, bool_or(u.contact_id IS NOT NULL) AS hit
+      FROM r LEFT JOIN u ON u.contact_id = r.contact_id AND u.unsubscribed_at >= r.sent_at
+       AND u.unsubscribed_at < r.sent_at + INTERVAL 7 DAY
+      GROUP BY 1, 2),
+x AS (SELECT message_id, count(*) AS responders, count(*) FILTER (WHERE hit) AS unsubscribed FROM f GROUP BY 1)
+SELECT m.message_id, m.message_name, m.sent, coalesce(x.responders, 0) AS responders,
+       coalesce(x.unsubscribed, 0) AS unsubscribed,
+       CASE WHEN m.sent = 0 THEN NULL ELSE coalesce(x.unsubscribed, 0) / m.sent END AS unsubscribes_per_send,
+       CASE WHEN coalesce(x.responders, 0) = 0 THEN NULL ELSE x.unsubscribed / x.responders END AS responder_unsubscribe_rate
+FROM m LEFT JOIN x USING (message_id)
+"""

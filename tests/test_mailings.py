@@ -10,6 +10,7 @@ CASES = [
     (mailings.email_send_stats, mailings.EMAIL_SEND_STATS_SQL),
     (mailings.send_delay_stats, mailings.SEND_DELAY_STATS_SQL),
     (mailings.send_response_lag, mailings.SEND_RESPONSE_LAG_SQL),
+    (mailings.message_unsubscribe_rate, mailings.MESSAGE_UNSUBSCRIBE_RATE_SQL),
 ]
 
 
@@ -55,3 +56,38 @@ def test_exclusion_drops_test_and_null_messages(spark):
     dist = spark.createDataFrame([(1, 883), (2, 884), (3, 885), (4, None)], "distribution_id long, message_id long")
     kept = dist.where(mailings._not_excluded(F.col("message_id"), mailings.EXCLUDED_MESSAGES))
     assert [r.distribution_id for r in kept.collect()] == [1]
+
+
+def test_unsubscribe_window_bounds(spark, tmp_path):
+    import datetime as dt
+
+    from giftscope.schemas import EMAIL_DISTRIBUTIONS, EMAIL_MESSAGES, FORM_SUBMISSIONS, SUBSCRIPTIONS
+
+    T = dt.datetime
+    sent = T(2020, 1, 1, 12)
+    day = dt.timedelta(days=1)
+    tables = {
+        "email_messages": ([(1, "spring appeal", "subject")], EMAIL_MESSAGES),
+        "email_distributions": ([(10, 1, sent, sent), (11, 1, None, sent)], EMAIL_DISTRIBUTIONS),
+        "form_submissions": (
+            [(100 + c, c, 1, sent + day, False, 10, None, sent + day) for c in (1, 2, 3, 4, 6)]
+            + [(200, 6, 1, sent + 2 * day, False, 10, None, sent + 2 * day)],
+            FORM_SUBMISSIONS,
+        ),
+        "subscriptions": (
+            [
+                (1, 1, None, 0, T(2019, 1, 1), sent, None),
+                (2, 2, None, 0, T(2019, 1, 1), sent + 7 * day, None),
+                (3, 3, None, 0, T(2019, 1, 1), sent + 7 * day - dt.timedelta(hours=1), None),
+                (4, 4, None, 0, T(2019, 1, 1), sent - dt.timedelta(seconds=1), None),
+                (5, 5, None, 0, T(2019, 1, 1), sent + day, None),
+                (6, 6, None, 1, T(2019, 1, 1), None, sent + day),
+            ],
+            SUBSCRIPTIONS,
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = mailings.message_unsubscribe_rate(spark, str(tmp_path)).collect()
+    assert [(r.message_id, r.sent, r.responders, r.unsubscribed) for r in got] == [(1, 1, 5, 2)]
+    assert got[0].unsubscribes_per_send == 2.0 and got[0].responder_unsubscribe_rate == 0.4
