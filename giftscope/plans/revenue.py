@@ -203,10 +203,7 @@ def donor_ltv_by_first_touch(spark: SparkSession, data_dir: str, years: int = LT
     """
     if years < 1:
         raise ValueError("years must be at least 1")
-    gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where(F.col("amount") > 0)
-    per_year = gifts.groupBy("contact_id", fiscal_year(F.to_date("created_at")).alias("fiscal_year")).agg(
-        F.sum("amount").alias("revenue")
-    )
+    per_year = _revenue_per_donor_year(spark, data_dir)
     aged = per_year.withColumn("cohort_fiscal_year", F.min("fiscal_year").over(Window.partitionBy("contact_id")))
     age = F.col("fiscal_year") - F.col("cohort_fiscal_year")
     donors = aged.groupBy("contact_id", "cohort_fiscal_year").agg(
@@ -233,6 +230,42 @@ def donor_ltv_by_first_touch(spark: SparkSession, data_dir: str, years: int = LT
     )
 
 
+def _revenue_per_donor_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(contact_id, fiscal_year, revenue) over gifts of positive amount, one row per donor and year."""
+    gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where(F.col("amount") > 0)
+    return gifts.groupBy("contact_id", fiscal_year(F.to_date("created_at")).alias("fiscal_year")).agg(
+        F.sum("amount").alias("revenue")
+    )
+
+
+def donor_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal year and first-touch channel: donors, and those who came back after a gap.
+
+    A donor gave a gift of positive amount in the year.  A reactivated donor
+    gave that year, not the year before, and in some earlier year; their
+    revenue of the year is what the reactivation brought back.  The channel
+    is the (platform_code, medium_code) of the contact's first validly coded
+    submission, null when there is none.
+
+    Gifts are summed per (contact, fiscal year) first; the window that finds
+    a donor's previous giving year sees one row per year the donor gave,
+    whatever their number of gifts.
+    """
+    per_year = _revenue_per_donor_year(spark, data_dir)
+    previous = F.lag("fiscal_year").over(Window.partitionBy("contact_id").orderBy("fiscal_year"))
+    back = per_year.withColumn("previous_year", previous).withColumn(
+        "reactivated", F.coalesce(F.col("previous_year") < F.col("fiscal_year") - 1, F.lit(False))
+    )
+    channels = ["platform_code", "medium_code"]
+    touched = back.join(first_coded_touch(spark, data_dir, channels), "contact_id", "left")
+    out = touched.groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year"), *channels).agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if("reactivated").alias("reactivated"),
+        F.coalesce(F.sum(F.when(F.col("reactivated"), F.col("revenue"))), F.lit(0)).cast(MONEY_SUM).alias("reactivated_revenue"),
+    )
+    return out.withColumn("reactivated_share", safe_ratio(F.col("reactivated"), F.col("donors")))
+
+
 def campaign_label_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gifts and revenue per campaign label, each gift once per distinct label its code matches."""
     gifts = gifts_on_submissions(spark, data_dir, "source_code", valid_only=True).select(
@@ -392,3 +425,21 @@ SELECT campaign_code, CAST(cohort AS INTEGER) AS cohort_fiscal_year, donors,
        CASE WHEN cohort + 2 <= observed THEN r3 / donors END AS ltv_3y
 FROM o
 """
+
+DONOR_REACTIVATION_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, created_at, source_code FROM form_submissions),
+g AS (SELECT s.contact_id, CAST(year(s.created_at + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, sum(c.amount) AS revenue
+      FROM contributions c JOIN s ON s.submission_id = c.submission_id
+      WHERE c.amount IS NOT NULL AND c.amount > 0 GROUP BY 1, 2),
+p AS (SELECT *, lag(fiscal_year) OVER (PARTITION BY contact_id ORDER BY fiscal_year) AS previous_year FROM g),
+t AS (SELECT contact_id, lower(substr(source_code, 4, 3)) AS platform_code, lower(substr(source_code, 7, 2)) AS medium_code
+      FROM (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY created_at, submission_id) AS rn
+            FROM s WHERE source_code IS NOT NULL AND length(rtrim(source_code)) = 20) WHERE rn = 1),
+o AS (SELECT p.fiscal_year, t.platform_code, t.medium_code, count(*) AS donors,
+             count(*) FILTER (WHERE previous_year < p.fiscal_year - 1) AS reactivated,
+             coalesce(sum(revenue) FILTER (WHERE previous_year < p.fiscal_year - 1), 0) AS reactivated_revenue
+      FROM p LEFT JOIN t USING (contact_id) GROUP BY 1, 2, 3)
+SELECT fiscal_year, platform_code, medium_code, donors, reactivated, CAST(reactivated_revenue AS DECIMAL(29,4)) AS reactivated_revenue,
+       reactivated / donors AS reactivated_share
+FROM o
+"""

@@ -13,6 +13,7 @@ CASES = [
     (revenue.campaign_label_revenue, revenue.CAMPAIGN_LABEL_REVENUE_SQL),
     (revenue.code_gift_usage, revenue.CODE_GIFT_USAGE_SQL),
     (revenue.donor_ltv_by_first_touch, revenue.DONOR_LTV_BY_FIRST_TOUCH_SQL),
+    (revenue.donor_reactivation, revenue.DONOR_REACTIVATION_SQL),
 ]
 
 
