@@ -38,6 +38,9 @@ def query_tables(spark: SparkSession, data_dir: str, query: str, tables: list[st
     text refers to tables as it would in the source database; Catalyst still
     prunes columns and pushes filters into the Parquet scans.  Only the named
     tables are listed, which keeps file listing proportional to the query.
+    The views replace any temporary view of the same name in the session;
+    the returned DataFrame is resolved at once, so later replacements do
+    not change it.
     """
     for name in tables:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -73,3 +73,13 @@ def test_strict_timestamps_fail_on_bad_text(spark):
     df = spark.createDataFrame([("2019-02-18",), ("not a time",)], "t string")
     with pytest.raises(Exception, match="not a timestamp"):
         df.select(to_timestamp_strict("t")).collect()
+
+
+def test_sql_text_results_keep_their_tables_when_views_are_replaced(spark, data_root):
+    from giftscope.sources import query_tables
+
+    query = "SELECT count(*) AS n FROM subscriptions"
+    small = query_tables(spark, f"{data_root}/sf0.001", query, ["subscriptions"])
+    larger = query_tables(spark, f"{data_root}/sf0.01", query, ["subscriptions"])
+    expected = [spark.read.parquet(f"{data_root}/{sf}/subscriptions.parquet").count() for sf in ("sf0.001", "sf0.01")]
+    assert [small.first().n, larger.first().n] == expected
