@@ -49,3 +49,31 @@ def test_ltv_is_cumulative_and_unobserved_years_are_null(spark, sf_dir):
         assert (r.revenue_3y is None) == (r.cohort_fiscal_year + 2 > observed)
         if r.revenue_3y is not None:
             assert r.revenue_1y <= r.revenue_2y <= r.revenue_3y
+
+
+def test_reactivation_needs_a_skipped_year(spark, tmp_path):
+    import datetime as dt
+    import decimal
+
+    from giftscope.schemas import CONTRIBUTIONS, FORM_SUBMISSIONS
+
+    T = dt.datetime
+    D = decimal.Decimal
+    # Fiscal years start on 1 October: 2017-11-01 is in FY2018.
+    subs = [
+        (1, 1, 1, T(2017, 11, 1), True, None, None, T(2017, 11, 1)),  # contact 1, FY2018
+        (2, 1, 1, T(2019, 11, 1), False, None, None, T(2019, 11, 1)),  # contact 1, FY2020: back after FY2019
+        (3, 2, 1, T(2017, 11, 1), True, None, None, T(2017, 11, 1)),  # contact 2, FY2018
+        (4, 2, 1, T(2018, 11, 1), False, None, None, T(2018, 11, 1)),  # contact 2, FY2019: no gap
+        (5, 3, 1, T(2016, 11, 1), True, None, None, T(2016, 11, 1)),  # contact 3, FY2017, zero gift only
+        (6, 3, 1, T(2019, 11, 1), False, None, None, T(2019, 11, 1)),  # contact 3, FY2020: first real gift
+    ]
+    gifts = [
+        (10, 1, D("5.0000")), (11, 2, D("7.0000")), (12, 2, D("3.0000")),
+        (13, 3, D("1.0000")), (14, 4, D("2.0000")),
+        (15, 5, D("0.0000")), (16, 5, None), (17, 6, D("4.0000")),
+    ]
+    spark.createDataFrame(subs, FORM_SUBMISSIONS).write.parquet(str(tmp_path / "form_submissions.parquet"))
+    spark.createDataFrame(gifts, CONTRIBUTIONS).write.parquet(str(tmp_path / "contributions.parquet"))
+    got = sorted((r.fiscal_year, r.donors, r.reactivated, float(r.reactivated_revenue)) for r in revenue.donor_reactivation(spark, str(tmp_path)).collect())
+    assert got == [(2018, 2, 0, 0.0), (2019, 1, 0, 0.0), (2020, 2, 1, 10.0)]
