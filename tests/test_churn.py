@@ -147,3 +147,30 @@ def test_first_coded_touch_with_a_hot_contact(spark, tmp_path):
     spark.createDataFrame(rows, FORM_SUBMISSIONS).write.parquet(path)
     got = sorted(tuple(r) for r in first_coded_touch(spark, str(tmp_path), ["platform_code", "medium_code"]).collect())
     assert got == [(1, "fbk", "ad"), (2, "sms", "tx")]
+
+
+def test_churn_by_channel_on_built_rows(spark, tmp_path):
+    from giftscope.schemas import FORM_SUBMISSIONS
+
+    # Made-up 20-character tracking codes: platform in 4-6, medium in 7-8.
+    web = "abcwebem" + "x" * 12
+    subs = [(1, 1, 1, T(2019, 1, 5), True, None, web, T(2019, 1, 5))]
+    subscriptions = [
+        (1, 1, None, 2, T(2019, 1, 10), None, None),  # web/em, active from Q1 2019
+        (2, 1, None, 0, T(2019, 1, 11), T(2019, 5, 1), None),  # web/em, churned in Q2
+        (3, 2, None, 0, T(2019, 2, 1), T(2019, 5, 1), None),  # no coded submission: null channel
+        (4, 2, None, 0, T(2019, 2, 1), T(2019, 5, 1), None),  # same triple again: one event
+        (5, 2, None, 2, T(2019, 4, 2), None, None),  # null channel, active from Q2
+        (6, 2, None, 1, T(2019, 8, 1), None, T(2019, 6, 30)),  # created after its churn quarter ends
+    ]
+    spark.createDataFrame(subs, FORM_SUBMISSIONS).write.parquet(str(tmp_path / "form_submissions.parquet"))
+    spark.createDataFrame(subscriptions, SUBSCRIPTIONS).write.parquet(str(tmp_path / "subscriptions.parquet"))
+    got = sorted(
+        ((r.platform_code or "", r.medium_code or "", str(r.quarter_start), r.churned, r.active) for r in churn.churn_by_channel(spark, str(tmp_path)).collect())
+    )
+    # The null channel starts in Q2: its Q1 rows are churned ones, which count only where they churn.
+    assert got == [
+        ("", "", "2019-04-01", 1, 1),
+        ("web", "em", "2019-01-01", 0, 1),
+        ("web", "em", "2019-04-01", 1, 1),
+    ]
