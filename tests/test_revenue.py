@@ -77,3 +77,35 @@ def test_reactivation_needs_a_skipped_year(spark, tmp_path):
     spark.createDataFrame(gifts, CONTRIBUTIONS).write.parquet(str(tmp_path / "contributions.parquet"))
     got = sorted((r.fiscal_year, r.donors, r.reactivated, float(r.reactivated_revenue)) for r in revenue.donor_reactivation(spark, str(tmp_path)).collect())
     assert got == [(2018, 2, 0, 0.0), (2019, 1, 0, 0.0), (2020, 2, 1, 10.0)]
+
+
+def test_ltv_on_built_rows(spark, tmp_path):
+    import datetime as dt
+    import decimal
+
+    from giftscope.schemas import CONTRIBUTIONS, FORM_SUBMISSIONS
+
+    T = dt.datetime
+    D = decimal.Decimal
+    # Made-up 20-character tracking code with campaign "spr" in characters 11-13.
+    code = "abc" + "web" + "em" + "19" + "spr" + "xx" + "cre" + "01"
+    subs = [
+        (1, 1, 1, T(2017, 11, 1), True, None, code, T(2017, 11, 1)),  # FY2018
+        (2, 1, 1, T(2018, 11, 1), False, None, None, T(2018, 11, 1)),  # FY2019
+        (3, 1, 1, T(2020, 11, 1), False, None, None, T(2020, 11, 1)),  # FY2021, past the third year
+        (4, 2, 1, T(2020, 12, 1), True, None, None, T(2020, 12, 1)),  # FY2021, no coded submission
+    ]
+    gifts = [(10, 1, D("5.0000")), (11, 2, D("3.0000")), (12, 3, D("2.0000")), (13, 4, D("6.0000"))]
+    spark.createDataFrame(subs, FORM_SUBMISSIONS).write.parquet(str(tmp_path / "form_submissions.parquet"))
+    spark.createDataFrame(gifts, CONTRIBUTIONS).write.parquet(str(tmp_path / "contributions.parquet"))
+
+    def money(v):
+        return None if v is None else float(v)
+
+    got = sorted(
+        (
+            (r.campaign_code or "", r.cohort_fiscal_year, r.donors, money(r.revenue_1y), money(r.revenue_2y), money(r.revenue_3y), r.ltv_3y)
+            for r in revenue.donor_ltv_by_first_touch(spark, str(tmp_path)).collect()
+        )
+    )
+    assert got == [("", 2021, 1, 6.0, None, None, None), ("spr", 2018, 1, 5.0, 8.0, 8.0, 8.0)]
