@@ -1,52 +1,61 @@
-"""Connected components of a membership graph, by iterated min-label propagation."""
+"""Connected components of very large graphs, by alternating star contractions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftscope.session import checkpointed, shared_dir
+from giftscope.session import written
 
-MAX_ROUNDS = 64
 
+def _changed(old: tuple, edges: DataFrame) -> tuple:
+    # The set of edges as a count and an order-free checksum.
+    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
+    return (row["n"], row["x"]), (row["n"], row["x"]) != old
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) of every node that an edge links to another one.
+
+    ``component`` is the smallest node of those that edges connect.  Each
+    round hangs the larger neighbours of every node, then the node and its
+    smaller neighbours, from the smallest neighbour, until every component is
+    a star around its smallest node.  Long chains halve with every round in
+    any order of their ids, and the number of edges never grows.  Null nodes and
+    edges from a node to itself link nothing.
+    """
+    ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x != y")
+    edges = written(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "components")
+    state, changed = _changed((), edges)
+    while changed:
+        # Large star: b with its larger neighbours a; low is b's smallest neighbour or b itself.
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # The minima are written first: the join then has two plain inputs, whose oversized partitions
+        # adaptive execution can split.
+        low = written(both.groupBy("a").agg(F.min("b").alias("low")), "components")
+        large = edges.join(low.withColumnRenamed("a", "b"), "b").select("a", F.least("b", "low").alias("b"))
+        edges = written(large.distinct(), "components")
+        # Small star: a with its smaller neighbours b; all hang from the smallest of them.
+        low = written(edges.groupBy("a").agg(F.min("b").alias("low")), "components")
+        small = edges.join(low, "a")
+        hung = small.select("a", F.col("low").alias("b")).unionByName(small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        edges = written(hung.distinct(), "components")
+        state, changed = _changed(state, edges)
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """(node, component) where nodes sharing any group are connected, transitively.
 
-    ``component`` is the smallest node id of the component.  Groups with a
-    single distinct node link nothing; one aggregation (min and max node per
-    group) finds the linking groups, and only their members iterate.  Each
-    round sends every group the smallest label of its members, gives every
-    node the smallest label of its groups, and lets each node jump to its
-    label's label.  No pairs of members are formed, so a group holding a
-    third of all rows costs one aggregate row, not a quadratic blow-up.
-    Labels are checkpointed to the shared folder every round, which keeps
-    the plan short and lets a lost executor recompute only the last round.
+    ``component`` is the smallest node id of the component.  A group links its
+    members through its smallest one, so a group holding a third of all rows
+    costs one edge per member and no pairs.  Rows with a null node or group
+    are left out.
     """
-    shared_dir(memberships.sparkSession)
-    pairs = (
-        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
-        .where(F.col("node").isNotNull() & F.col("grp").isNotNull())
-        .distinct()
-    )
-    groups = pairs.groupBy("grp").agg(F.min("node").alias("glabel"), F.max("node").alias("gmax"))
-    linking = groups.where(F.col("glabel") != F.col("gmax")).select("grp", "glabel")
-    linked = checkpointed(pairs.join(linking, "grp"))
-    labels = checkpointed(linked.groupBy("node").agg(F.min("glabel").alias("label")))
-    for _ in range(max_rounds):
-        group_min = linked.select("grp", "node").join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        node_min = linked.select("grp", "node").join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("label"))
-        jumped = checkpointed(
-            node_min.alias("a")
-            .join(node_min.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-            .join(labels.withColumnRenamed("label", "old"), "node")
-            .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    singles = pairs.select("node").distinct().join(labels, "node", "left_anti").withColumn("label", F.col("node"))
-    return labels.unionByName(singles).select(F.col("node").alias(node), F.col("label").alias("component"))
+    pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
+    pairs = pairs.where(F.col("node").isNotNull() & F.col("grp").isNotNull())
+    lowest = written(pairs.groupBy("grp").agg(F.min("node").alias("first"), F.max("node").alias("last")), "components")
+    linked = edge_components(pairs.join(lowest.where("first != last"), "grp"), "node", "first")
+    nodes = pairs.select("node").distinct()
+    return nodes.join(linked, "node", "left").select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftscope.functions.codes import clean_code, code_status
 from giftscope.operators.dedup import one_row_per
 from giftscope.schemas import FORM_SUBMISSIONS
-from giftscope.session import checkpointed, new_output_path, shared_dir
+from giftscope.session import new_output_path, shared_dir
 from giftscope.sources.warehouse import read_table
 from giftscope.streaming.io import read_batches, stream_table, write_batch
 
@@ -29,21 +29,20 @@ def classify_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load raw submissions once each, write valid and missing-code rows to ``clean`` and invalid ones to ``quarantine``.
+    """Load raw submissions once each: valid and missing-code rows to ``clean``, invalid ones to ``quarantine``.
 
-    Both tables are written below ``output_dir`` (default: a fresh folder below the shared checkpoint
-    folder).  The classified rows are checkpointed once and both tables are
-    written from that copy.  Returns every row, read back from both tables.
+    Both are partitions (``destination=clean`` and ``destination=quarantine``)
+    of one table below ``output_dir`` (default: a fresh folder below the shared
+    checkpoint folder), written in a single pass over the submissions.
+    Returns every row, read back from the table.
     """
-    shared_dir(spark)
     out = output_dir or new_output_path(spark, "submission_intake")
-    classified = checkpointed(classify_submissions(read_table(spark, data_dir, "form_submissions")))
-    is_invalid = F.col("code_status") == "invalid"
-    for name, rows in (("clean", classified.where(~is_invalid)), ("quarantine", classified.where(is_invalid))):
-        # Sorted within files by creation time, so row-group statistics let readers skip by date.
-        rows.sortWithinPartitions("created_at").write.mode("errorifexists").parquet(f"{out}/{name}")
-    both = spark.read.parquet(f"{out}/clean").unionByName(spark.read.parquet(f"{out}/quarantine"))
-    return both.select(*[F.col(c) for c in INTAKE_COLUMNS])
+    classified = classify_submissions(read_table(spark, data_dir, "form_submissions"))
+    destination = F.when(F.col("code_status") == "invalid", "quarantine").otherwise("clean")
+    # Sorted within files by creation time, so row-group statistics let readers skip by date.
+    rows = classified.withColumn("destination", destination).sortWithinPartitions("destination", "created_at")
+    rows.write.mode("errorifexists").partitionBy("destination").parquet(out)
+    return spark.read.parquet(out).select(*[F.col(c) for c in INTAKE_COLUMNS])
 
 
 def latest_per_submission(rows: DataFrame) -> DataFrame:

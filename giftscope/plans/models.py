@@ -23,7 +23,7 @@ from giftscope.functions.calendar import as_date
 from giftscope.functions.codes import code_field, is_valid_code
 from giftscope.plans.churn import NEUTRAL, SUBSCRIBED, UNSUBSCRIBED, churn_time
 from giftscope.plans.common import submissions_once
-from giftscope.session import checkpointed
+from giftscope.session import written
 from giftscope.sources.warehouse import read_table
 
 DEFAULT_AS_OF = dt.date(2020, 7, 1)
@@ -147,7 +147,7 @@ def churn_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tr
     of their subscriptions was unsubscribed or turned neutral in the next
     quarter.  Returns (as_of, contact_id, churn_probability).
     """
-    train = checkpointed(_churn_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
+    train = written(_churn_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
     model = _pipeline().fit(train)
     now = spark.range(1).select(F.trunc(as_date(as_of), "quarter").alias("cutoff"))
     current = contact_features(spark, data_dir, now).where(F.col("on_list") > 0)
@@ -179,7 +179,7 @@ def gift_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tra
     labelled by a gift of positive amount through a submission in the next
     quarter.  Returns (as_of, contact_id, gift_probability).
     """
-    train = checkpointed(_gift_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
+    train = written(_gift_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
     model = _pipeline().fit(train)
     now = spark.range(1).select(F.trunc(as_date(as_of), "quarter").alias("cutoff"))
     current = contact_features(spark, data_dir, now).where((F.col("submissions") > 0) | (F.col("list_rows") > 0))
@@ -193,7 +193,7 @@ def holdout_auc(spark: SparkSession, data_dir: str, target: str, as_of=DEFAULT_A
     """
     build = {"churn": _churn_training, "gift": _gift_training}[target]
     cutoffs = _cutoffs(spark, as_of, training_quarters + 1)
-    rows = checkpointed(build(spark, data_dir, cutoffs))
+    rows = written(build(spark, data_dir, cutoffs))
     latest = F.add_months(F.trunc(as_date(as_of), "quarter"), -3)
     model = _pipeline().fit(rows.where(F.col("cutoff") < latest))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")

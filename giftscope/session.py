@@ -68,15 +68,12 @@ def new_output_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/giftscope/{job}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
+def written(df, job: str = "tables"):
+    """``df`` written as Parquet to a fresh folder below the shared one, and read back.
 
-    The rows are cached while they are written, so the plan runs once
-    rather than once to count and again to write.
+    The rows are computed once and their lineage ends there: every executor
+    can read them, so a lost executor costs no more than the tasks it ran.
     """
-    shared_dir(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = new_output_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

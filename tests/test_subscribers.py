@@ -37,6 +37,22 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert got[500] == 500 and len(got) == 91
 
 
+def test_connected_components_of_a_long_chain_in_any_order(spark, monkeypatch):
+    import random
+
+    from giftscope.operators import graph
+
+    ids = list(range(600))
+    random.Random(3).shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(599)] + [(1000, 1001), (1001, 1001), (None, 5), (7, None)]
+    rounds = []
+    changed = graph._changed
+    monkeypatch.setattr(graph, "_changed", lambda *a: rounds.append(1) or changed(*a))
+    got = {r.node: r.component for r in graph.edge_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert got == {i: 0 for i in ids} | {1000: 1000, 1001: 1000}
+    assert len(rounds) <= 12
+
+
 def test_normalized_email(spark):
     df = spark.createDataFrame([(" Ana.Gómez@Example.COM ",), ("   ",), (None,), ("x@y.z",)], "email string")
     got = [r.e for r in df.select(subscribers.normalized_email("email").alias("e")).collect()]
