@@ -45,8 +45,8 @@ def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
-    """(node, component) where nodes sharing any group are connected, transitively.
+def linked_by_group(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """(node, component) of the nodes that share a group with another one, connected transitively.
 
     ``component`` is the smallest node id of the component.  A group links its
     members through its smallest one, so a group holding a third of all rows
@@ -55,7 +55,12 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
     """
     pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
     pairs = pairs.where(F.col("node").isNotNull() & F.col("grp").isNotNull())
-    lowest = written(pairs.groupBy("grp").agg(F.min("node").alias("first"), F.max("node").alias("last")), "components")
-    linked = edge_components(pairs.join(lowest.where("first != last"), "grp"), "node", "first")
-    nodes = pairs.select("node").distinct()
+    lowest = written(pairs.groupBy("grp").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last"), "components")
+    return edge_components(pairs.join(lowest, "grp"), "node", "first")
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """(node, component) of every node with a group, as ``linked_by_group`` connects them; the others are alone."""
+    linked = linked_by_group(memberships, node, group)
+    nodes = memberships.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(F.col(node).alias("node")).distinct()
     return nodes.join(linked, "node", "left").select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
