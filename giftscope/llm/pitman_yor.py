@@ -31,10 +31,13 @@ from giftscope.session import written
 # Contexts with a restaurant of their own: the words most frequent in one document of SAMPLE_ONE_IN.
 CONTEXTS, SAMPLE_ONE_IN = 1000, 50
 # Bytes of text whose words one task holds.
-BYTES_PER_TASK = 24_000_000
-DOCS_PER_BLOCK = 50_000
+BYTES_PER_TASK = 3_000_000
+# Characters and documents whose occurrences are packed together.
+BLOCK_CHARS, BLOCK_DOCS = 4_000_000, 50_000
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 4
+# Documents whose sums a task adds up before it passes them on.
+SUMMED_DOCS = 1_000_000
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
 END = xxhash.xxh3_64_intdigest(b"\n")
@@ -96,13 +99,14 @@ def occurrences(docs: DataFrame, contexts: np.ndarray, tasks: int) -> DataFrame:
             low, high = np.searchsorted(task_of, (task, task + np.uint64(1)))
             part = slice(starts[low], starts[high])
             yield {"task": int(task), "block": block, "words": words[low:high], "entries": entries[low:high], "contexts": keys[part] >> 16 & 0xFFFF, "docs": keys[part] & 0xFFFF, "times": np.minimum(times[part], 65535), "names": np.flatnonzero(batch["held_out"])}
-        yield {"task": -1, "block": block, "names": batch["doc_id"].fillna(0), "docs": batch["held_out"].to_numpy() + 2 * batch["doc_id"].isna().to_numpy()}
+        yield {"task": -1, "block": block, "names": batch["doc_id"].fillna(0), "entries": [len(t) for t in texts], "docs": batch["held_out"].to_numpy() + 2 * batch["doc_id"].isna().to_numpy()}
 
     def spread(batches):
         block = TaskContext.get().partitionId() << 24
         for batch in batches:
-            for first in range(0, len(batch), DOCS_PER_BLOCK):
-                rows = [{k: v if np.isscalar(v) else np.asarray(v).astype(PACKED[k]).tobytes() for k, v in r.items()} for r in block_rows(block, batch[first : first + DOCS_PER_BLOCK])]
+            part = np.maximum(batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS, np.arange(len(batch)) // BLOCK_DOCS)
+            for _, docs in batch.groupby(part.to_numpy()):
+                rows = [{k: v if np.isscalar(v) else np.asarray(v).astype(PACKED[k]).tobytes() for k, v in r.items()} for r in block_rows(block, docs)]
                 yield pd.DataFrame(rows, columns=columns)
                 block += 1
 
@@ -118,21 +122,24 @@ def gathered(rows: pd.DataFrame) -> pd.DataFrame:
     of their ``entries``, and entries with block, document and times.
     """
     take = lambda c: [np.frombuffer(x, PACKED[c]) for x in rows[c]]
-    entries, contexts = take("entries"), np.concatenate(take("contexts")).astype(np.int64)
-    words = np.repeat(np.concatenate(take("words")), np.concatenate(entries))
+    entries, contexts = take("entries"), np.concatenate(take("contexts"))
+    names, which = np.unique(np.concatenate(take("words")), return_inverse=True)
+    # Word and context in one number: both are small in a task.
+    keys = np.repeat(which, np.concatenate(entries)) << 16 | contexts
     sizes = [len(d) for d in take("docs")]
     blocks, docs, times = np.repeat(np.arange(len(rows)), sizes), np.concatenate(take("docs")), np.concatenate(take("times"))
     unseen = np.concatenate([np.isin(d, held) for d, held in zip(take("docs"), take("names"))])
-    order = np.lexsort((contexts, words))
-    words, contexts = words[order], contexts[order]
-    cells = _runs(words, contexts)
-    first = _runs(words[cells])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    cells = _runs(keys)
+    words = keys[cells] >> 16
+    first = _runs(words)
     found = {
-        "words": words[cells][first],
+        "words": names[words[first]],
         "cells": np.diff(np.append(first, len(cells))),
-        "contexts": contexts[cells],
+        "contexts": keys[cells] & 0xFFFF,
         "counts": np.add.reduceat(np.where(unseen, 0, times)[order].astype(np.int64), cells),
-        "entries": np.diff(np.append(cells, len(words))),
+        "entries": np.diff(np.append(cells, len(keys))),
         "blocks": blocks[order],
         "docs": docs[order],
         "times": times[order],
@@ -274,7 +281,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         if group["task"].iloc[0] < 0:
-            return group[["task", "block", "names", "docs"]].reindex(columns=columns)
+            return group[["task", "block", "names", "entries", "docs"]].reindex(columns=columns)
         return gathered(group).assign(task=group["task"].iloc[0], block=-1).reindex(columns=columns)
 
     columns = ["task", "block", "words", "cells", "contexts", "counts", "entries", "blocks", "docs", "times", "names"]
@@ -286,38 +293,53 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
     totals = exchange(tasks, len(contexts), exchange(tasks, len(contexts), None))
     trained = float(totals.customers.sum())
 
+    def scored_entries(row):
+        task, seen = Task(row, len(contexts)), 0.0
+        for k in range(BURN_IN + SAMPLES):
+            task.sweep(totals)
+            if k >= BURN_IN:
+                share = (task.counts - totals.discount * task.tables) + (STRENGTH + totals.discount * totals.tables[task.contexts]) * task.parent(totals)[task.word]
+                seen = seen + share / (STRENGTH + totals.customers[task.contexts]) / SAMPLES
+        count = np.bincount(task.word, task.counts, minlength=len(task.words))[task.word]
+        base = np.log10((count + 0.5) / (trained + 0.5 * (totals.words + 1)))
+        blocks, docs, times, entries = (np.frombuffer(getattr(row, c), PACKED[c]) for c in ("blocks", "docs", "times", "entries"))
+        where = np.frombuffer(row.names, PACKED["names"])[blocks] << 16 | docs
+        return where, np.stack([times * np.repeat(v, entries) for v in (count > 0, base, np.log10(seen))], axis=1)
+
+    def added(parts: list) -> list:
+        where, values = (np.concatenate(p) for p in zip(*parts))
+        where, which = np.unique(where, return_inverse=True)
+        return [(where, np.stack([np.bincount(which, v, minlength=len(where)) for v in values.T], axis=1))]
+
+    def by_block(parts: list) -> pd.DataFrame:
+        where, sums = parts[0]
+        starts = _runs(where >> 16)
+        docs = [d.astype("<u2").tobytes() for d in np.split(where & 0xFFFF, starts[1:])]
+        return pd.DataFrame({"block": where[starts] >> 16, "docs": docs, "sums": [v.astype("<f4").tobytes() for v in np.split(sums, starts[1:])]})
+
     def score(batches):
+        parts: list = []
         for batch in batches:
             for row in batch.itertuples():
-                task, seen = Task(row, len(contexts)), 0.0
-                for k in range(BURN_IN + SAMPLES):
-                    task.sweep(totals)
-                    if k >= BURN_IN:
-                        share = (task.counts - totals.discount * task.tables) + (STRENGTH + totals.discount * totals.tables[task.contexts]) * task.parent(totals)[task.word]
-                        seen = seen + share / (STRENGTH + totals.customers[task.contexts]) / SAMPLES
-                count = np.bincount(task.word, task.counts, minlength=len(task.words))[task.word]
-                base = np.log10((count + 0.5) / (trained + 0.5 * (totals.words + 1)))
-                blocks, docs, times, entries = (np.frombuffer(getattr(row, c), PACKED[c]).astype(np.int64) for c in ("blocks", "docs", "times", "entries"))
-                where, which = np.unique(blocks << 16 | docs, return_inverse=True)
-                add = lambda values: np.bincount(which, times * np.repeat(values, entries), minlength=len(where))
-                sums = np.stack([add(np.ones(len(count))), add(count > 0), add(base), add(np.log10(seen))], axis=1)
-                names = np.frombuffer(row.names, PACKED["names"])
-                starts = _runs(where >> 16)
-                parts = zip(np.split(where & 0xFFFF, starts[1:]), np.split(sums, starts[1:]))
-                yield pd.DataFrame({"block": names[where[starts] >> 16], "docs": [0] * len(starts), "sums": [0] * len(starts)}).assign(**dict(zip(("docs", "sums"), map(list, zip(*[(d.astype("<u2").tobytes(), s.tobytes()) for d, s in parts])))))
+                parts = added([*parts, scored_entries(row)])
+                if len(parts[0][0]) >= SUMMED_DOCS:
+                    yield by_block(parts)
+                    parts = []
+        if parts:
+            yield by_block(parts)
 
     def total(group: pd.DataFrame) -> pd.DataFrame:
         own = group[group["names"].notna()].iloc[0]
         ids, flags = np.frombuffer(own["names"], PACKED["names"]), np.frombuffer(own["docs"], PACKED["docs"])
-        sums = np.zeros((len(ids), 4))
+        sums = np.zeros((len(ids), 3))
         for docs, part in group.loc[group["sums"].notna(), ["docs", "sums"]].itertuples(index=False):
-            sums[np.frombuffer(docs, "<u2")] += np.frombuffer(part).reshape(-1, 4)
-        found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": sums[:, 0].astype(int), "n_known": sums[:, 1].astype(int), "train_tokens": int(trained), "base_score": sums[:, 2], "score": sums[:, 3]})
+            sums[np.frombuffer(docs, "<u2")] += np.frombuffer(part, "<f4").reshape(-1, 3)
+        found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": np.frombuffer(own["entries"], PACKED["entries"]).astype(np.int64), "n_known": sums[:, 0].astype(int), "train_tokens": int(trained), "base_score": sums[:, 1], "score": sums[:, 2]})
         found.loc[flags >= 2, "doc_id"] = pd.NA
         return found
 
-    scored = tasks.mapInPandas(score, "block long, docs binary, sums binary").withColumn("names", F.lit(None).cast("binary"))
-    parts = scored.unionByName(named.select("block", "docs", F.lit(None).cast("binary").alias("sums"), "names"))
+    scored = tasks.mapInPandas(score, "block long, docs binary, sums binary")
+    parts = scored.unionByName(named.select("block", "docs", "names", "entries"), allowMissingColumns=True)
     return parts.groupBy("block").applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
