@@ -24,6 +24,7 @@ UNKNOWN = "und"
 PROFILE_SIZE = 400
 # Training documents a language's profile is counted on; more change the order of n-grams very little.
 DOCS_PER_LANGUAGE = 4000
+DOCS_AT_A_TIME = 200
 SPACE = 32
 
 
@@ -96,15 +97,17 @@ def learn_profiles(
     rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    share = rows.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    # One row per language, as few as the profiles.
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share")))
     part = F.pmod(F.xxhash64(F.col("key").cast("string")), F.lit(1_000_000)) / 1_000_000
     chosen = rows.join(share, "lang").where(part < F.col("share")).select("lang", "text")
 
     def count(batches):
         for batch in batches:
-            for name, texts in batch.groupby("lang")["text"]:
-                grams, counts = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": name, "gram": grams, "n": counts})
+            for first in range(0, len(batch), DOCS_AT_A_TIME):
+                for name, texts in batch[first : first + DOCS_AT_A_TIME].groupby("lang")["text"]:
+                    grams, counts = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
+                    yield pd.DataFrame({"lang": name, "gram": grams, "n": counts})
 
     counts = chosen.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

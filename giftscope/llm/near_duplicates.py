@@ -38,6 +38,7 @@ BROADCAST_ROWS = 2_000_000
 # Bytes kept of a shingle's hash: two of a pair's shingles clash once in some million pairs.
 KEPT = 5
 COLUMNS_AT_A_TIME = 8192
+DOCS_AT_A_TIME = 500
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -66,7 +67,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def similarity_sketch(elements: np.ndarray, bins: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """The sketch of a set of at least one element; every coordinate holds a value."""
+    """The sketch of a set of at least one element; every coordinate of up to 1000 holds a value."""
     sketch = np.full(bins, np.iinfo(np.uint64).max, dtype=np.uint64)
     at_once = max(1, 2 * bins // len(elements))
     for first in range(0, 2 * bins, at_once):
@@ -97,7 +98,7 @@ def sketched(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFr
     """(row, doc_id, n_shingles, set_key, bands, shingles) of every document; empty ones have no set key."""
 
     def sketch(batches):
-        for batch in batches:
+        for batch in (b[first : first + DOCS_AT_A_TIME] for b in batches for first in range(0, len(b), DOCS_AT_A_TIME)):
             sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({
                 "row": batch["row"],

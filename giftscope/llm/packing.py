@@ -34,7 +34,8 @@ MAX_QUEUES = 1000
 # Rows (16 bytes of numbers each) up to which the queue offsets are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+DOCS_AT_A_TIME = 500
 # The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -90,7 +91,7 @@ def tokenized(docs: DataFrame, vocabulary: str, text: str = "text", source: str
 
     def encode(batches):
         encoder, block, so_far = Encoder(shared.value), TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in (b[first : first + DOCS_AT_A_TIME] for b in batches for first in range(0, len(b), DOCS_AT_A_TIME)):
             ids = [encoder.encode(t or "") for t in batch["text"]]
             sizes = [len(x) // encoder.dtype.itemsize for x in ids]
             at = []

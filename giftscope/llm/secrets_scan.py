@@ -102,16 +102,21 @@ def common_words(docs: DataFrame, text: str = "text", key: str = "doc_id", size:
     return frozenset(r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
 
 
-def train(findings: DataFrame, label: str = "secret", max_findings: int = TRAINING_FINDINGS) -> RandomForestClassificationModel:
-    """A forest over labelled findings (``features`` and a 0/1 label), of which about ``max_findings`` are used."""
+def train(findings: DataFrame, label: str = "secret", max_findings: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
+    """A forest over labelled findings (``features`` and a 0/1 label), of which about ``max_findings`` are used; None without any."""
     rows = findings.select(array_to_vector("features").alias("x"), F.col(label).cast("double").alias("y"), F.xxhash64("doc_id", "start").alias("h"))
-    share = max_findings / max(rows.count(), 1)
+    count = rows.count()
+    if not count:
+        return None
+    share = max_findings / count
     forest = RandomForestClassifier(featuresCol="x", labelCol="y", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=2, seed=11)
     return forest.fit(rows.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000).select("x", "y"))
 
 
-def judge(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
     """``found`` with ``score``, the forest's share of votes for a secret, and ``is_secret``."""
+    if forest is None:
+        return found.withColumns({"score": F.lit(0.0), "is_secret": F.lit(False)})
     voted = forest.transform(found.withColumn("x", array_to_vector("features")))
     return voted.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))).withColumn("is_secret", F.col("score") >= SECRET_FROM).drop("x", "rawPrediction", "probability", "prediction")
 
