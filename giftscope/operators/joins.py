@@ -51,8 +51,3 @@ def append_by_name(*frames: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
-
-
-def semi_join(df: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> DataFrame:
-    """Rows of ``df`` with a match in ``keys``."""
-    return df.join(keys, on, "left_semi")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
-# Bits dropped at each narrowing step of the median search: first buckets of
-# 2**20 values, then single values.
-MEDIAN_SHIFTS = (20, 0)
+# Bits dropped at each narrowing step of the median search: a step splits a
+# bucket of the one before into at most 2**20.
+MEDIAN_SHIFTS = (40, 20, 0)
 
 
 def exact_median(

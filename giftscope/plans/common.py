@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftscope.functions.codes import code_field, is_valid_code
@@ -10,17 +10,20 @@ from giftscope.operators.dedup import one_row_per
 from giftscope.sources.warehouse import read_table
 
 
-def submissions_once(spark: SparkSession, data_dir: str, *columns: str, valid_only: bool = False) -> DataFrame:
+def submissions_once(spark: SparkSession, data_dir: str, *columns: str, valid_only: bool = False, where: Column | None = None) -> DataFrame:
     """Form submissions, one row per submission_id, with only ``columns`` (plus the id).
 
     Repeated deliveries are exact copies, so any one is kept.  With
     ``valid_only``, rows without a valid tracking code are dropped first,
-    which is the same filter on every copy and shrinks the shuffle.
+    which is the same filter on every copy and shrinks the shuffle.  So are
+    those that fail ``where``, whose date bounds reach the scan.
     """
     cols = ["submission_id"] + [c for c in columns if c != "submission_id"]
     subs = read_table(spark, data_dir, "form_submissions")
     if valid_only:
         subs = subs.where(is_valid_code("source_code"))
+    if where is not None:
+        subs = subs.where(where)
     return one_row_per(subs.select(*cols), "submission_id")
 
 

@@ -26,7 +26,7 @@ from giftscope.plans.common import submissions_once
 from giftscope.session import written
 from giftscope.sources.warehouse import read_table
 
-DEFAULT_AS_OF = dt.date(2020, 7, 1)
+DEFAULT_AS_OF = dt.date(2020, 10, 1)
 TRAINING_QUARTERS = 4
 NO_EVENT_DAYS = 3650.0
 
@@ -205,7 +205,7 @@ def submission_volume_forecast(spark: SparkSession, data_dir: str, as_of=dt.date
 
     Multiplicative model per program: the mean daily count of the 364 days
     before ``as_of`` (level), times the growth of that year over the one
-    before (trend, bounded to [0.5, 2]), times a week-of-year index (how busy
+    before (trend), times a week-of-year index (how busy
     that week is relative to its year, averaged over past years, which
     carries the year-end peak) and a day-of-week index.  All inputs are
     daily counts, so every step is a small aggregation.
@@ -225,7 +225,7 @@ def submission_volume_forecast(spark: SparkSession, data_dir: str, as_of=dt.date
     ).select(
         "program_code",
         "level",
-        F.when(F.col("year_before") > 0, F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("last_year") / F.col("year_before"))))
+        F.when(F.col("year_before") > 0, F.col("last_year") / F.col("year_before"))
         .otherwise(F.lit(1.0))
         .alias("trend"),
     )

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftscope.functions.calendar import FISCAL_YEAR_START_MONTH, fiscal_quarter, fiscal_quarter_number, fiscal_year
+from giftscope.functions.calendar import FISCAL_YEAR_START_MONTH, fiscal_quarter, fiscal_quarter_number
+from giftscope.functions.calendar import fiscal_year as fiscal_year_of
 from giftscope.functions.codes import LABELLED_DIMENSIONS, code_field, decode_fields
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
@@ -40,13 +41,13 @@ def fiscal_year_range(year: int) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime(year - 1, FISCAL_YEAR_START_MONTH, 1), dt.datetime(year, FISCAL_YEAR_START_MONTH, 1)
 
 
-def gifts_on_submissions(spark: SparkSession, data_dir: str, *columns: str, valid_only: bool = False) -> DataFrame:
+def gifts_on_submissions(spark: SparkSession, data_dir: str, *columns: str, valid_only: bool = False, where: Column | None = None) -> DataFrame:
     """Gifts with an amount, inner-joined to their submission's ``columns``.
 
     The deduplicated submissions are already partitioned by submission_id,
     so only the gifts are shuffled for the join.
     """
-    subs = submissions_once(spark, data_dir, *columns, valid_only=valid_only)
+    subs = submissions_once(spark, data_dir, *columns, valid_only=valid_only, where=where)
     return gifts_with_amount(spark, data_dir).join(subs, "submission_id")
 
 
@@ -55,7 +56,7 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at")
     day = F.to_date("created_at")
     return (
-        gifts.groupBy(fiscal_year(day).alias("fiscal_year"), fiscal_quarter(day).alias("fiscal_quarter"))
+        gifts.groupBy(fiscal_year_of(day).alias("fiscal_year"), fiscal_quarter(day).alias("fiscal_quarter"))
         .agg(
             F.sum("amount").cast(MONEY_SUM).alias("revenue"),
             F.count(F.lit(1)).alias("gifts"),
@@ -65,12 +66,11 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_pivot_fiscal_quarter(spark: SparkSession, data_dir: str, fiscal_year_value: int = 2019) -> DataFrame:
+def revenue_pivot_fiscal_quarter(spark: SparkSession, data_dir: str, fiscal_year: int = 2019) -> DataFrame:
     """Revenue of one fiscal year by program code (rows) and fiscal quarter (columns q1-q4)."""
-    start, end = fiscal_year_range(fiscal_year_value)
-    gifts = gifts_on_submissions(spark, data_dir, "created_at", "source_code", valid_only=True).where(
-        (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
-    )
+    start, end = fiscal_year_range(fiscal_year)
+    within = (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+    gifts = gifts_on_submissions(spark, data_dir, "created_at", "source_code", valid_only=True, where=within)
     quarters = ["q1", "q2", "q3", "q4"]
     return (
         gifts.select(
@@ -117,7 +117,7 @@ def gift_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and total of gifts per amount band and fiscal year."""
     gifts = gifts_on_submissions(spark, data_dir, "created_at")
     return (
-        gifts.groupBy(fiscal_year(F.to_date("created_at")).alias("fiscal_year"), gift_band(F.col("amount")).alias("band"))
+        gifts.groupBy(fiscal_year_of(F.to_date("created_at")).alias("fiscal_year"), gift_band(F.col("amount")).alias("band"))
         .agg(F.count(F.lit(1)).alias("gifts"), F.sum("amount").cast(MONEY_SUM).alias("total"))
     )
 
@@ -133,18 +133,17 @@ def campaign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_yoy(spark: SparkSession, data_dir: str, fiscal_year_value: int = 2020) -> DataFrame:
+def campaign_yoy(spark: SparkSession, data_dir: str, fiscal_year: int = 2020) -> DataFrame:
     """Revenue per campaign code in a fiscal year and the year before, with the relative change."""
-    start, _ = fiscal_year_range(fiscal_year_value - 1)
-    _, end = fiscal_year_range(fiscal_year_value)
-    gifts = gifts_on_submissions(spark, data_dir, "created_at", "source_code", valid_only=True).where(
-        (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
-    )
-    fy = fiscal_year(F.to_date("created_at"))
+    start, _ = fiscal_year_range(fiscal_year - 1)
+    _, end = fiscal_year_range(fiscal_year)
+    within = (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+    gifts = gifts_on_submissions(spark, data_dir, "created_at", "source_code", valid_only=True, where=within)
+    fy = fiscal_year_of(F.to_date("created_at"))
     zero = F.lit(0).cast(MONEY_SUM)
     per_code = gifts.groupBy(code_field("source_code", "campaign").alias("campaign_code")).agg(
-        F.coalesce(F.sum(F.when(fy == fiscal_year_value, F.col("amount"))), zero).cast(MONEY_SUM).alias("revenue"),
-        F.coalesce(F.sum(F.when(fy == fiscal_year_value - 1, F.col("amount"))), zero).cast(MONEY_SUM).alias("previous_revenue"),
+        F.coalesce(F.sum(F.when(fy == fiscal_year, F.col("amount"))), zero).cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum(F.when(fy == fiscal_year - 1, F.col("amount"))), zero).cast(MONEY_SUM).alias("previous_revenue"),
     )
     known = broadcast_if_small(campaign_keys(spark, data_dir).withColumn("known", F.lit(True)))
     return per_code.join(known, "campaign_code", "left").select(
@@ -164,7 +163,7 @@ def donor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     (year, contact) of the pairs with themselves shifted by one year.
     """
     gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where(F.col("amount") > 0)
-    donors = gifts.select(fiscal_year(F.to_date("created_at")).alias("fiscal_year"), "contact_id").distinct()
+    donors = gifts.select(fiscal_year_of(F.to_date("created_at")).alias("fiscal_year"), "contact_id").distinct()
     shifted = donors.select((F.col("fiscal_year") + 1).alias("fiscal_year"), "contact_id", F.lit(1).alias("gave_before"))
     per_year = (
         donors.join(shifted, ["fiscal_year", "contact_id"], "left")
@@ -233,7 +232,7 @@ def donor_ltv_by_first_touch(spark: SparkSession, data_dir: str, years: int = LT
 def _revenue_per_donor_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """(contact_id, fiscal_year, revenue) over gifts of positive amount, one row per donor and year."""
     gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where(F.col("amount") > 0)
-    return gifts.groupBy("contact_id", fiscal_year(F.to_date("created_at")).alias("fiscal_year")).agg(
+    return gifts.groupBy("contact_id", fiscal_year_of(F.to_date("created_at")).alias("fiscal_year")).agg(
         F.sum("amount").alias("revenue")
     )
 

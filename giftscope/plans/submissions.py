@@ -101,15 +101,14 @@ def weekly_series_vs_last_year(spark: SparkSession, data_dir: str, as_of=dt.date
     p = period_bounds(as_date(as_of), "quarter")
     qs, qe = p.start, p.end
     shift = 364
-    subs = submissions_once(spark, data_dir, "created_at")
     this_range = (F.col("created_at") >= qs.cast("timestamp_ntz")) & (F.col("created_at") < F.date_add(qe, 1).cast("timestamp_ntz"))
     last_range = (F.col("created_at") >= F.date_sub(qs, shift).cast("timestamp_ntz")) & (
         F.col("created_at") < F.date_sub(qe, shift - 1).cast("timestamp_ntz")
     )
+    subs = submissions_once(spark, data_dir, "created_at", where=this_range | last_range)
     day = F.to_date("created_at")
     counted = (
-        subs.where(this_range | last_range)
-        .select(
+        subs.select(
             F.when(this_range, F.floor(F.datediff(day, qs) / 7)).otherwise(F.floor(F.datediff(F.date_add(day, shift), qs) / 7)).cast("int").alias("week_index"),
             this_range.alias("this_year"),
         )

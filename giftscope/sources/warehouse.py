@@ -45,17 +45,3 @@ def query_tables(spark: SparkSession, data_dir: str, query: str, tables: list[st
     for name in tables:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(query)
-
-
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of Parquet files arriving under ``path``.
-
-    ``path`` is a folder (or glob) that receives new files of table ``name``;
-    files are taken in the order they arrive.
-    """
-    if name not in TABLES:
-        raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLES)}")
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -21,11 +21,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -72,3 +72,15 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_dir):
     df = rankings.top_k_all_dimensions(spark, sf_dir)
     df.write.format("noop").mode("overwrite").save()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fiscal_year_and_weekly_reports_read_only_their_dates(spark, sf_dir):
+    from giftscope.plans import revenue, submissions
+
+    for report in (
+        revenue.campaign_yoy(spark, sf_dir, fiscal_year=2019),
+        revenue.revenue_pivot_fiscal_quarter(spark, sf_dir, fiscal_year=2018),
+        submissions.weekly_series_vs_last_year(spark, sf_dir),
+    ):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(created_at" in plan
