@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,9 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
     Checkpoints, written intermediate tables and job outputs without an
     explicit location go below it, so that they survive the loss of any
     executor.  The setting is read from the session; it is an error when the
-    cluster names no such folder.
+    cluster names no such folder.  A session on a single machine that names
+    none gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="giftscope-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and outputs")
     spark.sparkContext.setCheckpointDir(path)
