@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from giftscope.llm.common import held_out, read_documents
 from giftscope.session import written
 
-# Contexts with a restaurant of their own: the words most frequent in one document of SAMPLE_ONE_IN.
-CONTEXTS, SAMPLE_ONE_IN = 1000, 50
+# Contexts with a restaurant of their own: the most frequent words.
+CONTEXTS = 1000
 # Bytes of text whose words one task holds.
 BYTES_PER_TASK = 3_000_000
 # Characters and documents whose occurrences are packed together.
@@ -57,8 +57,7 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
             words, n = np.unique(np.concatenate([word_hashes(t) for t in batch["text"]]), return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
-    some = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(SAMPLE_ONE_IN)) == 0).select("text")
-    top = some.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS)
+    top = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS)
     return np.sort(np.array([r["word"] for r in top.collect()], dtype=np.int64).view(np.uint64))
 
 

@@ -30,6 +30,7 @@ NAMING = re.compile(r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api|key|auth|b
 PATH = re.compile(r"(?i)://|www\.|\.(com|org|net|html?|php|jpe?g|png)\b|^[./~]|/.*/")
 FEATURES = ("length", "transitions", "digits", "capitals", "entropy", "dictionary", "path", "named", "assigned", "quoted", "before_digits", "after_digits")
 CANDIDATE = "doc_id long, start long, length long, value string, features array<double>"
+WORD = re.compile(r"\b[a-z]{3,}\b")
 DICTIONARY_WORDS = 20_000
 TRAINING_FINDINGS = 50_000
 TREES, DEPTH = 40, 8
@@ -95,11 +96,18 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str], text: str = "te
     return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(scan, CANDIDATE)
 
 
-def common_words(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = DICTIONARY_WORDS, one_in: int = 50) -> frozenset[str]:
-    """The most frequent words of three or more letters in one document of ``one_in``."""
-    some = docs.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(one_in)) == 0)
-    words = some.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\b([a-z]{3,})\b"))).alias("word"))
-    return frozenset(r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
+def common_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> frozenset[str]:
+    """The ``size`` most frequent words of three or more letters, counted per task and summed by Spark."""
+
+    def count(batches):
+        for batch in batches:
+            found: Counter = Counter()
+            for t in batch["text"]:
+                found.update(WORD.findall((t or "").lower()))
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": "int64"})
+
+    words = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
+    return frozenset(r["word"] for r in words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect())
 
 
 def train(findings: DataFrame, label: str = "secret", max_findings: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
