@@ -3,12 +3,11 @@
 Carrying a value forward, measuring the gap to the previous row or counting
 rows so far are windows over one key in time order.  Run as one window per
 key, a key with a third of all rows becomes one task.  ``split_hot_keys``
-cuts every key with more than ``rows_per_piece`` rows into slices of equal
-time width, about ``rows_per_piece`` rows each on average, so that windows
-run per (key, piece).  What a piece needs from the pieces before it (the
-last value, a running total) is read from a summary with one row per piece
-of a hot key, which ``earlier_pieces`` computes and which is small enough to
-broadcast: its size is the number of hot rows divided by ``rows_per_piece``.
+cuts every key with more than ``rows_per_piece`` rows into runs of at most
+that many consecutive rows, so that windows run per (key, piece), however
+close together the rows are in time.  What a piece needs from the pieces
+before it (the last value, a running total) is read from a summary with one
+row per piece of a hot key, which ``earlier_pieces`` computes.
 
 Ordinary keys stay whole in piece 0 and never touch the summaries.
 """
@@ -20,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftscope.operators.joins import BROADCAST_MAX_ROWS
+from giftscope.session import written
 
 PIECE = "__piece"
 HOT = "__hot"
@@ -29,46 +28,35 @@ HOT = "__hot"
 ROWS_PER_PIECE = 1_000_000
 
 
-def split_hot_keys(df: DataFrame, key: str, time_col: str, rows_per_piece: int = ROWS_PER_PIECE) -> tuple[DataFrame, int]:
-    """``df`` with ``__piece`` and ``__hot`` columns, and the number of pieces of hot keys.
+def split_hot_keys(df: DataFrame, key: str, order: list[str], rows_per_piece: int = ROWS_PER_PIECE) -> tuple[DataFrame, bool]:
+    """``df`` with ``__piece`` and ``__hot`` columns, and whether any key is hot.
 
-    A hot key (more than ``rows_per_piece`` rows) with n rows is cut into
-    ceil(n / rows_per_piece) slices of equal width between its first and
-    last time; ``__piece`` grows with time, so ordering by (piece, time) is
-    ordering by time.  Rows with equal times share a piece.
-
-    Finding the hot keys is one map-side-combined count per key.  Their
-    table is broadcast when it has at most ``BROADCAST_MAX_ROWS`` rows;
-    otherwise it is joined by the optimizer's shuffle join, whose skewed
-    side adaptive execution splits.
+    ``df`` is computed once and written to the shared folder; select only the
+    needed columns first.  The rows of hot keys (more than ``rows_per_piece``
+    rows) are sorted by key and ``order`` across the cluster and cut every
+    ``rows_per_piece`` rows; pieces of a key ascend in ``order``, which should
+    tell its rows apart.  Rows without a key stay together.
     """
     if rows_per_piece < 1:
         raise ValueError("rows_per_piece must be at least 1")
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(time_col).alias("__t0"), F.max(time_col).alias("__t1"))
-        .where(F.col("__n") > rows_per_piece)
-        .select(
-            key,
-            F.ceil(F.col("__n") / F.lit(rows_per_piece)).cast("long").alias("__pieces"),
-            "__t0",
-            (F.timestamp_diff("MICROSECOND", F.col("__t0"), F.col("__t1")) + 1).cast("double").alias("__span"),
-        )
-    )
-    size = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("__pieces").alias("pieces")).first()
-    if not size["keys"]:
-        return df.withColumn(PIECE, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), 0
-    hot = F.broadcast(stats) if size["keys"] <= BROADCAST_MAX_ROWS else stats
-    offset = F.timestamp_diff("MICROSECOND", F.col("__t0"), F.col(time_col)).cast("double")
-    # Floating-point rounding is monotone, so the piece never decreases with time.
-    piece = F.least(F.floor(offset * F.col("__pieces") / F.col("__span")).cast("long"), F.col("__pieces") - 1)
-    pieced = (
-        df.join(hot, key, "left")
-        .withColumn(PIECE, F.coalesce(piece, F.lit(0)).cast("long"))
-        .withColumn(HOT, F.col("__pieces").isNotNull())
-        .drop("__pieces", "__t0", "__span")
+    rows = written(df, "pieces")
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows_per_piece)
+    # A key in rows_per_piece rows at most; written, its size tells Spark whether to broadcast it.
+    hot = written(counts, "pieces")
+    total = hot.agg(F.sum("n")).first()[0]
+    whole = [F.lit(0).cast("long").alias(PIECE), F.lit(False).alias(HOT)]
+    if not total:
+        return rows.select("*", *whole), False
+    parts = min(-(-total // rows_per_piece), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_order = rows.join(hot, key, "left_semi").repartitionByRange(parts, key, *order).sortWithinPartitions(key, *order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    place = F.monotonically_increasing_id()
+    cut = in_order.withColumn(PIECE, place).withColumn(
+        PIECE, F.col(PIECE) - F.col(PIECE).bitwiseAND((1 << 33) - 1) % F.lit(rows_per_piece)
     )
-    return pieced, int(size["pieces"])
+    # Written, because sampled range bounds may differ when computed again.
+    pieces = written(cut, "pieces").withColumn(HOT, F.lit(True))
+    return rows.join(hot, key, "left_anti").select(*df.columns, *whole).unionByName(pieces), True
 
 
 def piece_window(key: str, *order: str | Column) -> Window:
@@ -87,7 +75,6 @@ def earlier_pieces(summary: DataFrame, key: str, carried: dict[str, Callable[[Wi
     return summary.select(key, PIECE, *[make(before).alias(name) for name, make in carried.items()])
 
 
-def join_carry(rows: DataFrame, carry: DataFrame, key: str, hot_pieces: int) -> DataFrame:
-    """Left-join a per-piece carry table onto ``rows``; broadcast when it has at most ``BROADCAST_MAX_ROWS`` rows."""
-    side = F.broadcast(carry) if hot_pieces <= BROADCAST_MAX_ROWS else carry
-    return rows.join(side, [key, PIECE], "left")
+def join_carry(rows: DataFrame, carry: DataFrame, key: str) -> DataFrame:
+    """Left-join a per-piece carry table onto ``rows``, which a window per piece has already partitioned alike."""
+    return rows.join(carry, [key, PIECE], "left")

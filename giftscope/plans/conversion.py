@@ -103,7 +103,7 @@ def last_touch_before_gift(spark: SparkSession, data_dir: str, rows_per_piece: i
     the last touch seen so far.  A touch repeated for a submission with two
     gifts is the same touch, so the result does not change.
 
-    A contact with more than ``rows_per_piece`` events is cut into time
+    A contact with more than ``rows_per_piece`` events is cut into
     pieces (see ``giftscope.operators.pieces``): each piece is sorted by its
     own task, and a gift with no touch earlier in its piece takes the last
     touch of the contact's earlier pieces from a one-row-per-piece summary.
@@ -126,17 +126,17 @@ def last_touch_before_gift(spark: SparkSession, data_dir: str, rows_per_piece: i
         )),
     )
     stream = joined.select("contact_id", F.col("created_at").alias("at"), F.inline(F.array_compact(events)))
-    stream, hot_pieces = split_hot_keys(stream, "contact_id", "at", rows_per_piece)
+    stream, any_hot = split_hot_keys(stream, "contact_id", ["at", "kind", "touch_id", "gift_id"], rows_per_piece)
     w = piece_window("contact_id", "at", "kind", "touch_id")
     gift_rows = stream.withColumn("last_touch", F.last("touch", ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    if hot_pieces:
+    if any_hot:
         summary = (
             stream.where(F.col(HOT))
             .groupBy("contact_id", PIECE)
             .agg(F.max_by("touch", F.when(F.col("kind") == 0, F.struct("at", "touch_id"))).alias("piece_touch"))
         )
         carry = earlier_pieces(summary, "contact_id", {"carried": lambda before: F.last("piece_touch", ignorenulls=True).over(before)})
-        gift_rows = join_carry(gift_rows, carry, "contact_id", hot_pieces).withColumn("last_touch", F.coalesce("last_touch", "carried"))
+        gift_rows = join_carry(gift_rows, carry, "contact_id").withColumn("last_touch", F.coalesce("last_touch", "carried"))
     return gift_rows.select(
         F.col("gift_id").alias("contribution_id"),
         "contact_id",

@@ -168,14 +168,14 @@ def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes"
     (ties broken by submission id).  Rows are numbered in one pass of a
     window per contact, and sessions are then plain aggregates.
 
-    A contact with more than ``rows_per_piece`` submissions is cut into time
+    A contact with more than ``rows_per_piece`` submissions is cut into
     pieces (see ``giftscope.operators.pieces``), each windowed by its own
     task.  A one-row-per-piece summary (first and last time, sessions opened
     inside) tells each piece whether its first row opens a session and how
     many sessions the earlier pieces opened.
     """
     subs = submissions_once(spark, data_dir, "contact_id", "created_at")
-    rows, hot_pieces = split_hot_keys(subs, "contact_id", "created_at", rows_per_piece)
+    rows, any_hot = split_hot_keys(subs, "contact_id", ["created_at", "submission_id"], rows_per_piece)
     gap_len = F.expr(f"INTERVAL {gap}")
     order = ("created_at", "submission_id")
     prev = F.lag("created_at").over(Window.partitionBy("contact_id", PIECE).orderBy(*order))
@@ -184,7 +184,7 @@ def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes"
     # Sessions opened inside the piece up to this row, not counting its first row.
     rows = rows.withColumn("__inside", F.sum(opens.cast("int")).over(piece_window("contact_id", *order)))
     index = F.lit(1) + F.col("__inside")
-    if hot_pieces:
+    if any_hot:
         summary = (
             rows.where(F.col(HOT))
             .groupBy("contact_id", PIECE)
@@ -198,7 +198,7 @@ def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes"
         carry = earlier_pieces(
             summary, "contact_id", {"opened_before": lambda before: F.sum(F.col("inside") + F.col("first_opens")).over(before)}
         ).join(summary.select("contact_id", PIECE, "first_opens"), ["contact_id", PIECE])
-        rows = join_carry(rows, carry, "contact_id", hot_pieces)
+        rows = join_carry(rows, carry, "contact_id")
         index = F.when(
             F.col(HOT), F.coalesce(F.col("opened_before"), F.lit(0)) + F.col("first_opens") + F.col("__inside")
         ).otherwise(index)
@@ -206,7 +206,7 @@ def contact_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes"
     # the piece as well needs no new shuffle; otherwise one map-side-combined
     # aggregate also merges sessions that straddle pieces.
     keys = ["contact_id", index.cast("int").alias("session_index")]
-    if not hot_pieces:
+    if not any_hot:
         keys.insert(1, PIECE)
     sessions = rows.groupBy(*keys).agg(
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("submissions")
@@ -274,17 +274,31 @@ def daily_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_period_comparison(spark: SparkSession, data_dir: str, as_of=dt.date(2019, 2, 18), grain: str = "quarter") -> DataFrame:
     """Daily submission counts of the current and previous period on a shared day axis."""
+    return compare_periods(submissions_in_periods(spark, data_dir, as_of, grain), "created_at", as_of, grain)
+
+
+def dated_table_comparison(
+    spark: SparkSession, data_dir: str, table: str = "email_distributions", time: str = "sent_at", as_of=dt.date(2019, 2, 18), grain: str = "quarter",
+) -> DataFrame:
+    """Daily row counts of any warehouse table in the current and previous period, by the named date or time column."""
+    return compare_periods(read_table(spark, data_dir, table), time, as_of, grain)
+
+
+def compare_periods(rows: DataFrame, time: str, as_of, grain: str = "quarter") -> DataFrame:
+    """Daily row counts of the current and previous period on a shared day axis.
+
+    Every row with a time counts, equal rows too.  A text column is read as
+    times, and text that is no time makes the job fail.  The date ranges of
+    other columns reach the scan.
+    """
     if grain not in REPORT_GRAINS:
         raise ValueError(f"unknown grain {grain!r}; expected one of {REPORT_GRAINS}")
     periods = period_pair(as_of, grain)
-    subs = read_table(spark, data_dir, "form_submissions").where(covering_filter(F.col("created_at"), periods))
-    once = subs.select("submission_id", to_timestamp_strict("created_at").alias("created_at")).dropDuplicates(["submission_id"])
-    daily = (
-        once.select(tag_period(F.col("created_at"), periods).alias("period"), F.to_date("created_at").alias("day"))
-        .groupBy("period", "day")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return daily_series(daily, period_table(spark, periods))
+    if dict(rows.dtypes)[time] != "string":
+        rows = rows.where(covering_filter(F.col(time), periods))
+    at = rows.select(to_timestamp_strict(time).alias("at"))
+    daily = at.groupBy(tag_period(F.col("at"), periods).alias("period"), F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return daily_series(daily.where(F.col("period").isNotNull()), period_table(rows.sparkSession, periods))
 
 
 _S = "(SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code FROM form_submissions)"
@@ -401,6 +415,20 @@ SELECT daily.period, day, CAST(dayofyear(day) AS INTEGER) AS day_of_year, n,
 FROM daily JOIN p USING (period)
 """
 
+DATED_TABLE_COMPARISON_SQL = """
+WITH p(period, start_date, end_date) AS (
+  VALUES ('current', DATE '2019-01-01', DATE '2019-03-31'), ('previous', DATE '2018-10-01', DATE '2018-12-31')
+),
+daily AS (
+  SELECT p.period, CAST(sent_at AS DATE) AS day, count(*) AS n
+  FROM email_distributions JOIN p ON CAST(sent_at AS DATE) BETWEEN p.start_date AND p.end_date GROUP BY 1, 2
+)
+SELECT daily.period, day, CAST(dayofyear(day) AS INTEGER) AS day_of_year, n,
+       CAST(row_number() OVER (PARTITION BY daily.period ORDER BY day) - 1 AS INTEGER) AS position,
+       CAST(day - p.start_date AS INTEGER) AS day_offset
+FROM daily JOIN p USING (period)
+"""
+
 SUBMISSIONS_IN_PERIODS_SQL = f"""
 WITH params AS (SELECT DATE '2019-02-18' AS d),
 p AS (

@@ -82,6 +82,27 @@ SUBSCRIPTIONS = _schema(
     ("modified_at", TimestampNTZType()),
 )
 
+EMAIL_RECIPIENTS = _schema(
+    ("distribution_id", LongType()),
+    ("contact_id", LongType()),
+    ("bounced", BooleanType()),
+    ("opened_at", TimestampNTZType()),
+)
+
+SUBSCRIPTION_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("subscription_id", LongType()),
+    ("status", IntegerType()),
+    ("changed_at", TimestampNTZType()),
+)
+
+CAMPAIGN_SPEND = _schema(
+    ("spend_id", LongType()),
+    ("campaign_code", StringType()),
+    ("fiscal_year", IntegerType()),
+    ("amount", MONEY),
+)
+
 TABLES: dict[str, StructType] = {
     "form_submissions": FORM_SUBMISSIONS,
     "contributions": CONTRIBUTIONS,
@@ -91,4 +112,7 @@ TABLES: dict[str, StructType] = {
     "email_messages": EMAIL_MESSAGES,
     "email_distributions": EMAIL_DISTRIBUTIONS,
     "subscriptions": SUBSCRIPTIONS,
+    "email_recipients": EMAIL_RECIPIENTS,
+    "subscription_changes": SUBSCRIPTION_CHANGES,
+    "campaign_spend": CAMPAIGN_SPEND,
 }

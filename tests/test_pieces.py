@@ -29,19 +29,27 @@ def test_split_contacts_match_sql_on_odd_rows(spark, odd_dir, duck_odd, query, s
     assert_matches_sql(query(spark, odd_dir, rows_per_piece=2), duck_odd, sql)
 
 
-def test_pieces_grow_with_time(spark, sf_dir):
-    subs = spark.read.parquet(f"{sf_dir}/form_submissions.parquet").select("contact_id", "created_at")
-    pieced, hot_pieces = split_hot_keys(subs, "contact_id", "created_at", 50)
-    assert hot_pieces > 0
+def test_pieces_grow_with_time_and_hold_no_more_rows_than_asked(spark, sf_dir):
+    subs = spark.read.parquet(f"{sf_dir}/form_submissions.parquet").select("contact_id", "created_at", "submission_id")
+    pieced, any_hot = split_hot_keys(subs, "contact_id", ["created_at", "submission_id"], 50)
+    assert any_hot and pieced.count() == subs.count()
     # Within a key, a later piece never holds an earlier time than a previous piece.
-    bounds = pieced.groupBy("contact_id", PIECE).agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
+    bounds = pieced.groupBy("contact_id", PIECE).agg(
+        F.min("created_at").alias("lo"), F.max("created_at").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
     prev = bounds.alias("a").join(
         bounds.alias("b"), (F.col("a.contact_id") == F.col("b.contact_id")) & (F.col("a." + PIECE) < F.col("b." + PIECE))
     )
     assert prev.where(F.col("a.hi") > F.col("b.lo")).count() == 0
-    # No key is split beyond ceil(n / rows_per_piece) pieces.
-    per_key = pieced.groupBy("contact_id").agg(F.count(F.lit(1)).alias("n"), F.max(PIECE).alias("top"))
-    assert per_key.where(F.col("top") >= F.ceil(F.col("n") / 50)).count() == 0
+    assert bounds.agg(F.max("n")).first()[0] <= 50
+
+
+def test_a_burst_within_a_minute_is_cut_as_well(spark):
+    # 10,000 rows at three times within one minute, and one row a year before.
+    rows = [(1, T(2020, 5, 1, 12, 0, i % 3), i) for i in range(10_000)] + [(1, T(2019, 5, 1), -1), (2, T(2020, 5, 1), 0), (None, None, None)]
+    pieced, any_hot = split_hot_keys(spark.createDataFrame(rows, "k long, at timestamp_ntz, id long"), "k", ["at", "id"], 100)
+    sizes = [r["count"] for r in pieced.groupBy("k", PIECE).count().collect()]
+    assert any_hot and max(sizes) <= 100 and sum(sizes) == len(rows) and len(sizes) < 130
 
 
 def _write(spark, d, subs, gifts):
