@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Texts handed to a Python task at a time.  Spark's own number suits rows of numbers: as
+# many texts of a few kilobytes, held by both sides in several copies, fill hundreds of megabytes.
+TEXTS_AT_A_TIME = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``TEXTS_AT_A_TIME`` rows to Python at once; a smaller setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_A_TIME:
+        spark.conf.set(key, str(TEXTS_AT_A_TIME))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 

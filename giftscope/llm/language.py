@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import held_out, read_documents
+from giftscope.llm.common import held_out, limit_batches, read_documents
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
@@ -94,6 +94,7 @@ def learn_profiles(
     text, a language or a key teach nothing.  N-grams are counted per task
     and summed by Spark; the driver receives ``size`` rows per language.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
@@ -127,6 +128,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     A text that is null or has no letter gets ``und`` and 0.  Ties go to the
     language that sorts first.
     """
+    limit_batches(docs.sparkSession)
 
     @F.pandas_udf("lang string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import read_documents
+from giftscope.llm.common import limit_batches, read_documents
 from giftscope.session import written
 
 # Words as runs of anything but ASCII white space.
@@ -140,6 +140,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     copies.  Rounding goes by batches of a scan, so the same files give the
     same copies.
     """
+    limit_batches(docs.sparkSession)
     sized = docs.withColumn("size", word_count(text))
     plan = source_targets(sized, source, "size", weights, max_repeats)
     tilt = balance(sized, "size", {source: dict(zip(plan["source"], plan["target"]))})[source] if len(plan) else {}

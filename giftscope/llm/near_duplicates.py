@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import read_documents
+from giftscope.llm.common import limit_batches, read_documents
 from giftscope.operators.graph import edge_components, linked_by_group
 from giftscope.session import written
 
@@ -96,6 +96,7 @@ def bands(sketch: np.ndarray) -> np.ndarray:
 
 def sketched(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(row, doc_id, n_shingles, set_key, bands, shingles) of every document; empty ones have no set key."""
+    limit_batches(docs.sparkSession)
 
     def sketch(batches):
         for batch in (b[first : first + DOCS_AT_A_TIME] for b in batches for first in range(0, len(b), DOCS_AT_A_TIME)):

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import read_documents
+from giftscope.llm.common import limit_batches, read_documents
 from giftscope.session import written
 
 SEQUENCE_LENGTH = 1024
@@ -87,6 +87,7 @@ def tokenized(docs: DataFrame, vocabulary: str, text: str = "text", source: str
     ``at`` counts the tokens of the same source before the document in its
     block, the part of the input that one task reads.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches):

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import read_documents
+from giftscope.llm.common import limit_batches, read_documents
 
 ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
@@ -205,6 +205,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     ``n_replaced`` is replaced.  Values that fail their checks (a card number
     with a wrong check digit, the 31st of February) stay.
     """
+    limit_batches(docs.sparkSession)
 
     @F.pandas_udf("text string, n long")
     def replaced(texts: pd.Series) -> pd.DataFrame:
