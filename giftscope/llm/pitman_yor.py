@@ -41,7 +41,7 @@ SUMMED_DOCS = 1_000_000
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
 END = xxhash.xxh3_64_intdigest(b"\n")
-PACKED = {"words": "<u8", "contexts": "<u2", "counts": "<u4", "cells": "<u4", "entries": "<u4", "blocks": "<u4", "docs": "<u2", "times": "<u2", "names": "<i8"}
+PACKED = {"words": "<u8", "contexts": "<u2", "counts": "<u8", "cells": "<u4", "entries": "<u4", "blocks": "<u4", "docs": "<u2", "times": "<u4", "names": "<i8"}
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -97,7 +97,7 @@ def occurrences(docs: DataFrame, contexts: np.ndarray, tasks: int) -> DataFrame:
         for task in np.unique(task_of):
             low, high = np.searchsorted(task_of, (task, task + np.uint64(1)))
             part = slice(starts[low], starts[high])
-            yield {"task": int(task), "block": block, "words": words[low:high], "entries": entries[low:high], "contexts": keys[part] >> 16 & 0xFFFF, "docs": keys[part] & 0xFFFF, "times": np.minimum(times[part], 65535), "names": np.flatnonzero(batch["held_out"])}
+            yield {"task": int(task), "block": block, "words": words[low:high], "entries": entries[low:high], "contexts": keys[part] >> 16 & 0xFFFF, "docs": keys[part] & 0xFFFF, "times": times[part], "names": np.flatnonzero(batch["held_out"])}
         yield {"task": -1, "block": block, "names": batch["doc_id"].fillna(0), "entries": [len(t) for t in texts], "docs": batch["held_out"].to_numpy() + 2 * batch["doc_id"].isna().to_numpy()}
 
     def spread(batches):
@@ -314,7 +314,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
         where, sums = parts[0]
         starts = _runs(where >> 16)
         docs = [d.astype("<u2").tobytes() for d in np.split(where & 0xFFFF, starts[1:])]
-        return pd.DataFrame({"block": where[starts] >> 16, "docs": docs, "sums": [v.astype("<f4").tobytes() for v in np.split(sums, starts[1:])]})
+        return pd.DataFrame({"block": where[starts] >> 16, "docs": docs, "sums": [v.astype("<f8").tobytes() for v in np.split(sums, starts[1:])]})
 
     def score(batches):
         parts: list = []
@@ -332,7 +332,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
         ids, flags = np.frombuffer(own["names"], PACKED["names"]), np.frombuffer(own["docs"], PACKED["docs"])
         sums = np.zeros((len(ids), 3))
         for docs, part in group.loc[group["sums"].notna(), ["docs", "sums"]].itertuples(index=False):
-            sums[np.frombuffer(docs, "<u2")] += np.frombuffer(part, "<f4").reshape(-1, 3)
+            sums[np.frombuffer(docs, "<u2")] += np.frombuffer(part, "<f8").reshape(-1, 3)
         found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": np.frombuffer(own["entries"], PACKED["entries"]).astype(np.int64), "n_known": sums[:, 0].astype(int), "train_tokens": int(trained), "base_score": sums[:, 1], "score": sums[:, 2]})
         found.loc[flags >= 2, "doc_id"] = pd.NA
         return found

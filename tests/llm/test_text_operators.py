@@ -185,6 +185,12 @@ def test_the_language_model_beats_word_frequencies_on_unseen_texts(spark, sf_dir
     assert r[0] > r[1]
 
 
+def test_every_repetition_of_a_word_in_a_text_counts(spark):
+    docs = spark.createDataFrame([(1, "x " * 100_000, False), (2, "x " * 100_000, True)], "doc_id long, text string, held_out boolean")
+    for r in pitman_yor.score_texts(docs).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (100_001, 100_001, 100_001)
+
+
 def test_exact_table_draws_follow_the_conditional_distribution():
     rng = np.random.default_rng(3)
     draws = pitman_yor.seat(np.full(40_000, 2), np.full(40_000, 1.0), np.full(40_000, 0.5), 0.5, rng)
