@@ -186,7 +186,9 @@ def replace_personal(text: str, key: str, back: bool = False) -> tuple[str, int]
 
     parts, done = [], 0
     while sign := SIGN.search(text, done):
-        start = max(text.rfind(space, done, sign.start()) for space in " \n\t") + 1 or done
+        start = sign.start()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
         end = AROUND.match(text, start).end()
         parts += (text[done:start], PERSONAL.sub(new, text[start:end]))
         done = end

@@ -142,6 +142,13 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(kind, value):
     assert pseudonyms.pseudonym(kind, value, "another key") != other
 
 
+# Texts and addresses made up for the test.
+@pytest.mark.parametrize("space", ["\u00a0", "\r", "\u3000", "\x1c", "\u2028"])
+def test_any_white_space_can_stand_before_personal_data(space):
+    card = "4111 1111 1111 1111"
+    assert pseudonyms.replace_personal(f"page{space}5 and{space}{card}", "key") == (f"page{space}5 and{space}{pseudonyms.pseudonym('card', card, 'key')}", 1)
+
+
 def test_a_permutation_reaches_every_value_once():
     assert sorted(pseudonyms.permute(i, 97, b"k") for i in range(97)) == list(range(97))
 
