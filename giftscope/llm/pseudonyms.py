@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 from functools import lru_cache
 
@@ -49,14 +50,14 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
     """
     if size < 2:
         return value
-    side = int(size**0.5)
-    while side * side < size:
-        side += 1
+    side = math.isqrt(size - 1) + 1
+    # Codes shorter than the side would leave the first characters of long values as they are.
+    width = max(16, side.bit_length() // 8 + 1)
     while True:
         left, right = divmod(value, side)
         for k in reversed(range(ROUNDS)) if back else range(ROUNDS):
             fixed = left if back else right
-            code = int.from_bytes(hashlib.blake2b(b"%d,%d,%d" % (k, size, fixed), key=key, digest_size=16).digest())
+            code = int.from_bytes(hashlib.blake2b(b"%d,%d,%d" % (k, size, fixed), key=key, digest_size=width).digest())
             if back:
                 left, right = (right - code) % side, left
             else:

@@ -149,6 +149,14 @@ def test_any_white_space_can_stand_before_personal_data(space):
     assert pseudonyms.replace_personal(f"page{space}5 and{space}{card}", "key") == (f"page{space}5 and{space}{pseudonyms.pseudonym('card', card, 'key')}", 1)
 
 
+@pytest.mark.parametrize("name", ["abcdefgh" * 3 + "0123456789" * 4, "abcdefgh" * 8])
+def test_long_addresses_get_pseudonyms_that_can_be_undone(name):
+    value = f"{name}@example.org"
+    other = pseudonyms.pseudonym("email", value, "key")
+    assert other[:4] != value[:4] and len(other) == len(value)
+    assert pseudonyms.pseudonym("email", other, "key", back=True) == value
+
+
 def test_a_permutation_reaches_every_value_once():
     assert sorted(pseudonyms.permute(i, 97, b"k") for i in range(97)) == list(range(97))
 
