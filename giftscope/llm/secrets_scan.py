@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
-A candidate is any run of key characters that could be a credential.  The
+A candidate is any run of key characters that could be a credential, and any
+value assigned to a name that says it is one.  The
 forest sees its length, how often characters change kind, how much of it the
 dictionary covers, whether it is part of a path or address, and the words
 around it.  It is trained on findings that were labelled before.
@@ -26,7 +27,14 @@ SIGN = re.compile(r"[0-9]|[A-Z]{12}")
 KEY_CHARS = re.compile(r"[A-Za-z0-9_+/=.~-]*")
 MIN_LENGTH = 8
 # Words that name a credential when they stand before it.
-NAMING = re.compile(r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api|key|auth|bearer|credential|private)")
+NAMES = ("password", "passwd", "passphrase", "pass", "pwd", "secret", "token", "api", "key", "auth", "bearer", "credential", "private")
+NAMING = re.compile(f"(?i){'|'.join(NAMES)}")
+ASSIGNS = re.compile("[:=]")
+# An assigned value goes up to its closing quote, or else to white space or the next parameter of an address.
+VALUE = re.compile(
+    r"""(?i)[:=]+>?[ \t]*(?:(["'])(?P<quoted>(?:\\.|(?!\1)[^\\\n])*)\1|["']?"""
+    rf"""(?!(?:{'|'.join(NAMES)})[:=])(?P<plain>(?:(?![?&]\w+=)\S)+))"""
+)
 PATH = re.compile(r"(?i)://|www\.|\.(com|org|net|html?|php|jpe?g|png)\b|^[./~]|/.*/")
 FEATURES = ("length", "transitions", "digits", "capitals", "entropy", "dictionary", "path", "named", "assigned", "quoted", "before_digits", "after_digits")
 CANDIDATE = "doc_id long, start long, length long, value string, features array<double>"
@@ -47,7 +55,7 @@ def features(text: str, start: int, end: int, dictionary: frozenset[str]) -> lis
     counts = Counter(value)
     covered = sum(len(w) for w in re.findall(r"[a-z]{3,}", value.lower()) if w in dictionary)
     # The words before an assignment's signs.
-    last = before.rstrip(" \"'=:").split()[-2:]
+    last = before.rstrip(" \t\"'=:>").split()[-2:]
     following = after.split()[:1]
     return [
         float(n),
@@ -58,17 +66,36 @@ def features(text: str, start: int, end: int, dictionary: frozenset[str]) -> lis
         covered / n,
         float(bool(PATH.search(value) or "@" in before[-1:] + after[:1])),
         float(any(NAMING.search(w) for w in last)),
-        float(before.rstrip(" \"'")[-1:] in ("=", ":")),
+        float(before.rstrip(" \t\"'").endswith(("=", ":", "=>"))),
         float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
         float(any(c.isdigit() for w in last[-1:] for c in w)),
         float(any(c.isdigit() for w in following for c in w)),
     ]
 
 
+def assigned_values(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the values that stand behind a credential's name and = or :."""
+    found, done = [], 0
+    while sign := ASSIGNS.search(text, done):
+        done = name = sign.start()
+        while name and text[name - 1] in " \t\"'])":
+            name -= 1
+        value = VALUE.match(text, done) if text[max(0, name - 10) : name].lower().endswith(NAMES) else None
+        done = value.end() if value else done + 1
+        if value:
+            start, end = value.span("plain" if value["quoted"] is None else "quoted")
+            if value["quoted"] is None:
+                end = start + len(text[start:end].rstrip(".,;"))
+            if end > start:
+                found.append((start, end))
+    return found
+
+
 def candidates(text: str | None) -> list[tuple[int, int]]:
-    """(start, end) of the runs of at least ``MIN_LENGTH`` key characters with a digit or many capitals.
+    """(start, end) of the runs of at least ``MIN_LENGTH`` key characters with a digit or many capitals, and of assigned values.
 
-    An assignment's left side is not part of the value.
+    An assignment's left side is not part of the value.  Values assigned to a
+    credential's name count whatever their length and characters.
     """
     found, done, text = [], 0, text or ""
     while sign := SIGN.search(text, done):
@@ -82,7 +109,7 @@ def candidates(text: str | None) -> list[tuple[int, int]]:
         end -= len(text[start:end]) - len(text[start:end].rstrip(".-"))
         if end - start >= MIN_LENGTH:
             found.append((start, end))
-    return found
+    return sorted((dict(found) | dict(assigned_values(text))).items())
 
 
 def find_candidates(docs: DataFrame, dictionary: frozenset[str], text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -130,9 +157,12 @@ def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> D
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """``found`` with ``secret``: 1 for values in an issuer's format or assigned to a credential's name, else 0."""
+    """``found`` with ``secret``: 1 for values in an issuer's format or assigned to a credential's name, else 0.
+
+    An assigned value that is an ordinary word, or too short for one, is taken for prose ("the key: patience").
+    """
     at = {name: k for k, name in enumerate(FEATURES)}
-    assigned = (F.col("features")[at["named"]] == 1) & (F.col("features")[at["assigned"]] == 1)
+    assigned = (F.col("features")[at["named"]] == 1) & (F.col("features")[at["assigned"]] == 1) & (F.col("features")[at["dictionary"]] < 1) & (F.col("length") > 2)
     return found.withColumn("secret", (F.col("value").rlike(ISSUED) | assigned).cast("int"))
 
 

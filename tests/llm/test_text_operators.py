@@ -213,6 +213,17 @@ def test_exact_table_draws_follow_the_conditional_distribution():
     assert np.mean(draws == 2) == pytest.approx(0.75 / 1.25, abs=0.01)
 
 
+# Credentials made up for the test.
+@pytest.mark.parametrize("text, value", [
+    ("password=correcthorsebattery", "correcthorsebattery"), ("my secret: TrustNoOneHere, he said", "TrustNoOneHere"), ("pwd = P@ssw0rd!", "P@ssw0rd!"),
+    ('{"password": "two words", "a": 1}', "two words"), ("?a=b&token=abcdef&user=me", "abcdef"), ("api: key=qwertz", "qwertz"),
+])
+def test_every_value_assigned_to_a_credentials_name_is_a_candidate(spark, text, value):
+    assert [text[a:b] for a, b in secrets_scan.candidates(text)] == [value]
+    found = secrets_scan.find_candidates(spark.createDataFrame([(1, text)], "doc_id long, text string"), frozenset(["patience"]))
+    assert [r.secret for r in secrets_scan.label_by_format(found).collect()] == [1]
+
+
 def test_secrets_are_told_from_other_candidates(spark, sf_dir):
     found = secrets_scan.document_secrets(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
     rows = found.select("is_secret", F.expr("substring(text, CAST(start - 10 AS INT), 10)").alias("before")).collect()
