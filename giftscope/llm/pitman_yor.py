@@ -1,21 +1,19 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Every frequent word is a context with a restaurant of its own, and all rarer
-words share one; they all get their dishes, the next words, from one parent
-restaurant.  A customer is an occurrence of a word after its context.  It sits
-down at a table that serves the word or opens a new one, and each table sends
-a customer to the parent.  Gibbs sampling reseats the customers again and
-again; the predictive probabilities are averaged over the samples.
-
-The work is split by word: whatever is known of a word (its occurrences after
-all contexts and its customers in the parent) lies in one task, so that only
-totals per context, of which there are few, are exchanged between sweeps.
-Occurrences travel packed, once per document, word and context.
+Every word is a context with a restaurant of its own; they all get their
+dishes, the next words, from one parent restaurant.  A customer is an
+occurrence of a word after its context.  It sits down at a table that serves
+the word or opens a new one, and each table sends a customer to the parent.
+Gibbs sampling reseats the customers again and again.
+
+Occurrences are summed to one row for each word and context.  Totals by
+context and by word are tables of their own, joined to these rows in every
+sweep, so no task holds all that is known of a word.  Texts are packed in
+blocks, and a block asks once for the probability of each pair of words in it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,20 +26,16 @@ from pyspark.sql import functions as F
 from giftscope.llm.common import held_out, read_documents
 from giftscope.session import written
 
-# Contexts with a restaurant of their own: the most frequent words.
-CONTEXTS = 1000
-# Bytes of text whose words one task holds.
-BYTES_PER_TASK = 3_000_000
-# Characters and documents whose occurrences are packed together.
+# Characters and documents that are packed together.
 BLOCK_CHARS, BLOCK_DOCS = 4_000_000, 50_000
 STRENGTH = 1.0
-BURN_IN, SAMPLES = 2, 4
-# Documents whose sums a task adds up before it passes them on.
-SUMMED_DOCS = 1_000_000
+# Sweeps over all restaurants, and draws that each of them averages.
+SWEEPS, SAMPLES = 2, 4
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
 END = xxhash.xxh3_64_intdigest(b"\n")
-PACKED = {"words": "<u8", "contexts": "<u2", "counts": "<u8", "cells": "<u4", "entries": "<u4", "blocks": "<u4", "docs": "<u2", "times": "<u4", "names": "<i8"}
+# A block's documents, their pairs of words, and the different pairs.
+PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "docs": "<u4", "pairs": "<u4", "times": "<u4", "words": "<i8", "contexts": "<i8", "counts": "<u4"}
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -49,115 +43,48 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter([*map(xxhash.xxh3_64_intdigest, (text or "").encode("utf-8", "surrogatepass").lower().split()), END], dtype=np.uint64)
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words, ends of texts included."""
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """One row for each block of documents: how often which pair of words stands in which document.
 
-    def count(batches):
-        for batch in batches:
-            words, n = np.unique(np.concatenate([word_hashes(t) for t in batch["text"]]), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
-
-    top = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS)
-    return np.sort(np.array([r["word"] for r in top.collect()], dtype=np.int64).view(np.uint64))
-
-
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys starts."""
-    new = np.ones(len(keys[0]), dtype=bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    return np.flatnonzero(new)
-
-
-def occurrences(docs: DataFrame, contexts: np.ndarray, tasks: int) -> DataFrame:
-    """Packed occurrences: a row for each block of documents and task, with the words that the task holds.
-
-    ``entries`` counts the (context, document) entries of each word.  A row
-    with task -1 names the documents of a block.
+    ``counts`` are the pairs' occurrences in the documents to learn from.
     """
 
-    def block_rows(block: int, batch: pd.DataFrame):
+    def packed(batch: pd.DataFrame) -> dict:
         texts = [word_hashes(t) for t in batch["text"]]
-        doc = np.repeat(np.arange(len(texts), dtype=np.int64), [len(t) for t in texts])
-        words, which = np.unique(np.concatenate(texts), return_inverse=True)
-        task_of = (words >> np.uint64(20)) % np.uint64(tasks)
-        order = np.argsort(task_of, kind="stable")
-        words, task_of = words[order], task_of[order]
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
-        which = place[which]
-        at = np.minimum(np.searchsorted(contexts, words), max(len(contexts) - 1, 0))
-        own = np.where(contexts[at] == words, at, len(contexts)) if len(contexts) else np.zeros(len(words), np.int64)
-        # A text begins after the end of another.
-        ends = np.flatnonzero(words == np.uint64(END))[0]
-        before = np.empty(len(which), dtype=np.int64)
-        before[1:], before[0] = own[which[:-1]], own[ends]
-        keys, times = np.unique(which << 32 | before << 16 | doc, return_counts=True)
-        entries = np.bincount(keys >> 32, minlength=len(words))
-        starts = np.concatenate([[0], np.cumsum(entries)])
-        for task in np.unique(task_of):
-            low, high = np.searchsorted(task_of, (task, task + np.uint64(1)))
-            part = slice(starts[low], starts[high])
-            yield {"task": int(task), "block": block, "words": words[low:high], "entries": entries[low:high], "contexts": keys[part] >> 16 & 0xFFFF, "docs": keys[part] & 0xFFFF, "times": times[part], "names": np.flatnonzero(batch["held_out"])}
-        yield {"task": -1, "block": block, "names": batch["doc_id"].fillna(0), "entries": [len(t) for t in texts], "docs": batch["held_out"].to_numpy() + 2 * batch["doc_id"].isna().to_numpy()}
-
-    def spread(batches):
+        sizes, unseen = np.array([len(t) for t in texts]), batch["held_out"].to_numpy(dtype=bool)
+        names, which = np.unique(np.concatenate(texts), return_inverse=True)
+        doc = np.repeat(np.arange(len(texts)), sizes)
+        # A text begins after the end of another, and every block ends with one.
+        pairs, pair = np.unique(which * len(names) + np.roll(which, 1), return_inverse=True)
+        entries, times = np.unique(doc * len(pairs) + pair, return_counts=True)
+        names = names.view(np.int64)
+        return {
+            "ids": batch["doc_id"].fillna(0), "flags": unseen + 2 * batch["doc_id"].isna().to_numpy(), "tokens": sizes,
+            "docs": entries // len(pairs), "pairs": entries % len(pairs), "times": times,
+            "words": names[pairs // len(names)], "contexts": names[pairs % len(names)], "counts": np.bincount(pair, ~unseen[doc], len(pairs)),
+        }
+
+    def pack(batches):
         block = TaskContext.get().partitionId() << 24
         for batch in batches:
             part = np.maximum(batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS, np.arange(len(batch)) // BLOCK_DOCS)
-            for _, docs in batch.groupby(part.to_numpy()):
-                rows = [{k: v if np.isscalar(v) else np.asarray(v).astype(PACKED[k]).tobytes() for k, v in r.items()} for r in block_rows(block, docs)]
-                yield pd.DataFrame(rows, columns=columns)
+            for _, rows in batch.groupby(part.to_numpy()):
+                yield pd.DataFrame([{"block": block} | {k: np.asarray(v).astype(PACKED[k]).tobytes() for k, v in packed(rows).items()}])
                 block += 1
 
-    columns = ["task", "block", "words", "entries", "contexts", "docs", "times", "names"]
-    return docs.select("doc_id", "text", "held_out").mapInPandas(spread, "task long, block long, words binary, entries binary, contexts binary, docs binary, times binary, names binary")
+    return docs.select("doc_id", "text", "held_out").mapInPandas(pack, "block long, " + ", ".join(f"{k} binary" for k in PACKED))
 
 
-def gathered(rows: pd.DataFrame) -> pd.DataFrame:
-    """All occurrences of a task's words in one row.
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """(block, place, word, context, n): the different pairs of every block."""
 
-    Words are in order with the number of their ``cells`` (contexts they
-    follow), cells with the ``counts`` of training occurrences and the number
-    of their ``entries``, and entries with block, document and times.
-    """
-    take = lambda c: [np.frombuffer(x, PACKED[c]) for x in rows[c]]
-    entries, contexts = take("entries"), np.concatenate(take("contexts"))
-    names, which = np.unique(np.concatenate(take("words")), return_inverse=True)
-    # Word and context in one number: both are small in a task.
-    keys = np.repeat(which, np.concatenate(entries)) << 16 | contexts
-    sizes = [len(d) for d in take("docs")]
-    blocks, docs, times = np.repeat(np.arange(len(rows)), sizes), np.concatenate(take("docs")), np.concatenate(take("times"))
-    unseen = np.concatenate([np.isin(d, held) for d, held in zip(take("docs"), take("names"))])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    cells = _runs(keys)
-    words = keys[cells] >> 16
-    first = _runs(words)
-    found = {
-        "words": names[words[first]],
-        "cells": np.diff(np.append(first, len(cells))),
-        "contexts": keys[cells] & 0xFFFF,
-        "counts": np.add.reduceat(np.where(unseen, 0, times)[order].astype(np.int64), cells),
-        "entries": np.diff(np.append(cells, len(keys))),
-        "blocks": blocks[order],
-        "docs": docs[order],
-        "times": times[order],
-        "names": rows["block"],
-    }
-    return pd.DataFrame([{k: np.asarray(v).astype(PACKED[k]).tobytes() for k, v in found.items()}])
-
-
-@dataclass
-class Totals:
-    """What the tasks must know of each other: customers and tables by context, and the parent's."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discount: float = 0.5
-    parent_discount: float = 0.5
-    words: int = 0
-    parent_customers: float = 0.0
-    parent_tables: float = 0.0
+    def unpack(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                word, context, n = (np.frombuffer(getattr(row, k), PACKED[k]) for k in ("words", "contexts", "counts"))
+                yield pd.DataFrame({"block": row.block, "place": np.arange(len(word)), "word": word, "context": context, "n": n.astype(np.int64)})
+
+    return blocks.select("block", "words", "contexts", "counts").mapInPandas(unpack, "block long, place int, word long, context long, n long")
 
 
 @lru_cache(maxsize=8)
@@ -209,60 +136,39 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
     return tables
 
 
-class Task:
-    """The words of one task with their customers."""
-
-    def __init__(self, row, contexts: int):
-        for name in ("words", "cells", "contexts", "counts"):
-            setattr(self, name, np.frombuffer(getattr(row, name), PACKED[name]).astype(np.uint64 if name == "words" else np.int64))
-        self.word = np.repeat(np.arange(len(self.words)), self.cells)
-        self.size = contexts + 1
-        self.tables = np.minimum(self.counts, 1).astype(np.float64)
-        self.parent_tables = np.minimum(self.parent_customers(), 1)
-        self.rng = np.random.default_rng(int(self.words[0]) if len(self.words) else 0)
+def drawn(discount: float):
+    """A column function for the mean number of tables of a dish over ``SAMPLES`` draws, from its customers, strength and parent."""
 
-    def parent_customers(self) -> np.ndarray:
-        return np.bincount(self.word, self.tables, minlength=len(self.words))
+    @F.pandas_udf("double")
+    def tables(n: pd.Series, strength: pd.Series, parent: pd.Series) -> pd.Series:
+        counts, rng = np.rint(n.to_numpy()).astype(np.int64), np.random.default_rng(len(n))
+        return pd.Series(sum(seat(counts, strength.to_numpy(), parent.to_numpy(), discount, rng) for _ in range(SAMPLES)) / SAMPLES)
 
-    def parent(self, totals: Totals) -> np.ndarray:
-        """The words' probabilities in the parent restaurant, above an even chance for each word and the unknown."""
-        rest = (STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.words + 1)
-        return (self.parent_customers() - totals.parent_discount * self.parent_tables + rest) / (STRENGTH + totals.parent_customers)
+    return tables
 
-    def sweep(self, totals: Totals) -> None:
-        strength = STRENGTH + totals.discount * np.maximum(totals.tables[self.contexts] - self.tables, 0)
-        self.tables = seat(self.counts, strength, self.parent(totals)[self.word], totals.discount, self.rng)
-        customers = self.parent_customers()
-        even = np.full(len(self.words), 1 / (totals.words + 1))
-        strength = STRENGTH + totals.parent_discount * np.maximum(totals.parent_tables - self.parent_tables, 0)
-        self.parent_tables = seat(customers, strength, even, totals.parent_discount, self.rng)
 
-    def sums(self) -> np.ndarray:
-        """Customers and tables by context, then: words, parent's customers and tables, and once and twice seen dishes of both levels."""
-        customers = self.parent_customers()
-        rest = [(customers > 0).sum(), customers.sum(), self.parent_tables.sum(), *((self.counts == k).sum() for k in (1, 2)), *((customers == k).sum() for k in (1, 2))]
-        return np.concatenate([np.bincount(self.contexts, self.counts, self.size), np.bincount(self.contexts, self.tables, self.size), rest])
+def discount_of(once: int | None, twice: int | None) -> float:
+    """The discount that the numbers of dishes with one and with two customers suggest."""
+    return float(np.clip((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05, 0.95))
 
 
-def exchange(tasks: DataFrame, contexts: int, totals: Totals | None) -> Totals:
-    """The totals over all tasks, after ``BURN_IN`` sweeps if there are totals already."""
-
-    def part(batches):
-        for batch in batches:
-            for row in batch.itertuples():
-                task = Task(row, contexts)
-                for _ in range(BURN_IN if totals else 0):
-                    task.sweep(totals)
-                sums = task.sums()
-                yield pd.DataFrame({"at": np.arange(len(sums)), "value": sums})
-
-    found = np.zeros(2 * contexts + 9)
-    for row in tasks.select("words", "cells", "contexts", "counts").mapInPandas(part, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
-        found[row["at"]] = row["value"]
-    size = contexts + 1
-    words, customers, tables, once, twice, parent_once, parent_twice = found[2 * size :]
-    discount = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.05, 0.95))
-    return Totals(found[:size], found[size : 2 * size], discount(once, twice), discount(parent_once, parent_twice), int(words), customers, tables)
+def with_totals(cells: DataFrame) -> tuple[DataFrame, int]:
+    """``cells`` with their context's ``customers`` and ``context_tables``, their word's ``parent`` probability, ``known`` and ``base``; and the training tokens."""
+    words = written(cells.groupBy("word").agg(F.sum("n").alias("count"), F.sum("tables").alias("dishes")), "pitman_yor")
+    seen = words.agg(F.sum("count"), F.count_if(F.expr("count > 0")), F.sum("dishes"), F.count_if(F.expr("round(dishes) = 1")), F.count_if(F.expr("round(dishes) = 2"))).first()
+    trained, known, customers, discount = seen[0] or 0, seen[1], seen[2] or 0.0, discount_of(seen[3], seen[4])
+    even = F.lit(1 / (known + 1))
+    # Each word's first table is its own, so the others have one less than there are words.
+    words = written(words.withColumn("own", drawn(discount)("dishes", F.lit(STRENGTH + discount * max(known - 1, 0)), even)), "pitman_yor")
+    rest = (STRENGTH + discount * (words.agg(F.sum("own")).first()[0] or 0.0)) * even
+    words = words.select(
+        "word",
+        ((F.col("dishes") - discount * F.col("own") + rest) / (STRENGTH + customers)).alias("parent"),
+        (F.col("count") > 0).cast("int").alias("known"),
+        F.log10((F.col("count") + 0.5) / (trained + 0.5 * (known + 1))).alias("base"),
+    )
+    contexts = cells.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("context_tables"))
+    return cells.join(contexts, "context").join(words, "word"), trained
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen: str = "held_out") -> DataFrame:
@@ -274,72 +180,29 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
     Repeated rows are scored each, and learnt from each.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(unseen), F.lit(True)).alias("held_out"))
-    contexts = frequent_words(rows.where(~F.col("held_out")))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = occurrences(rows, contexts, 1 + size // BYTES_PER_TASK)
-
-    def gather(group: pd.DataFrame) -> pd.DataFrame:
-        if group["task"].iloc[0] < 0:
-            return group[["task", "block", "names", "entries", "docs"]].reindex(columns=columns)
-        return gathered(group).assign(task=group["task"].iloc[0], block=-1).reindex(columns=columns)
-
-    columns = ["task", "block", "words", "cells", "contexts", "counts", "entries", "blocks", "docs", "times", "names"]
-    schema = "task long, block long, " + ", ".join(f"{c} binary" for c in columns[2:])
-    # The blocks' names are a few bytes a document and go their own way, block by block.
-    apart = F.when(F.col("task") < 0, F.col("block")).otherwise(-1)
-    tasks = written(packed.groupBy("task", apart.alias("apart")).applyInPandas(gather, schema), "pitman_yor")
-    named, tasks = tasks.where("task < 0"), tasks.where("task >= 0")
-    totals = exchange(tasks, len(contexts), exchange(tasks, len(contexts), None))
-    trained = float(totals.customers.sum())
-
-    def scored_entries(row):
-        task, seen = Task(row, len(contexts)), 0.0
-        for k in range(BURN_IN + SAMPLES):
-            task.sweep(totals)
-            if k >= BURN_IN:
-                share = (task.counts - totals.discount * task.tables) + (STRENGTH + totals.discount * totals.tables[task.contexts]) * task.parent(totals)[task.word]
-                seen = seen + share / (STRENGTH + totals.customers[task.contexts]) / SAMPLES
-        count = np.bincount(task.word, task.counts, minlength=len(task.words))[task.word]
-        base = np.log10((count + 0.5) / (trained + 0.5 * (totals.words + 1)))
-        blocks, docs, times, entries = (np.frombuffer(getattr(row, c), PACKED[c]) for c in ("blocks", "docs", "times", "entries"))
-        where = np.frombuffer(row.names, PACKED["names"])[blocks] << 16 | docs
-        return where, np.stack([times * np.repeat(v, entries) for v in (count > 0, base, np.log10(seen))], axis=1)
-
-    def added(parts: list) -> list:
-        where, values = (np.concatenate(p) for p in zip(*parts))
-        where, which = np.unique(where, return_inverse=True)
-        return [(where, np.stack([np.bincount(which, v, minlength=len(where)) for v in values.T], axis=1))]
-
-    def by_block(parts: list) -> pd.DataFrame:
-        where, sums = parts[0]
-        starts = _runs(where >> 16)
-        docs = [d.astype("<u2").tobytes() for d in np.split(where & 0xFFFF, starts[1:])]
-        return pd.DataFrame({"block": where[starts] >> 16, "docs": docs, "sums": [v.astype("<f8").tobytes() for v in np.split(sums, starts[1:])]})
-
-    def score(batches):
-        parts: list = []
-        for batch in batches:
-            for row in batch.itertuples():
-                parts = added([*parts, scored_entries(row)])
-                if len(parts[0][0]) >= SUMMED_DOCS:
-                    yield by_block(parts)
-                    parts = []
-        if parts:
-            yield by_block(parts)
-
-    def total(group: pd.DataFrame) -> pd.DataFrame:
-        own = group[group["names"].notna()].iloc[0]
-        ids, flags = np.frombuffer(own["names"], PACKED["names"]), np.frombuffer(own["docs"], PACKED["docs"])
-        sums = np.zeros((len(ids), 3))
-        for docs, part in group.loc[group["sums"].notna(), ["docs", "sums"]].itertuples(index=False):
-            sums[np.frombuffer(docs, "<u2")] += np.frombuffer(part, "<f8").reshape(-1, 3)
-        found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": np.frombuffer(own["entries"], PACKED["entries"]).astype(np.int64), "n_known": sums[:, 0].astype(int), "train_tokens": int(trained), "base_score": sums[:, 1], "score": sums[:, 2]})
+    blocks = written(packed_texts(rows), "pitman_yor")
+    pairs = block_pairs(blocks)
+    cells = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    cells = written(cells.withColumn("tables", F.least("n", F.lit(1)).cast("double")), "pitman_yor")
+    discount = discount_of(*cells.agg(F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first())
+    for _ in range(SWEEPS):
+        strength = STRENGTH + discount * F.greatest(F.col("context_tables") - F.col("tables"), F.lit(0.0))
+        cells = written(with_totals(cells)[0].select("word", "context", "n", drawn(discount)("n", strength, "parent").alias("tables")), "pitman_yor")
+    cells, trained = with_totals(cells)
+    share = F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("context_tables")) * F.col("parent")
+    scores = cells.select("word", "context", "known", "base", F.log10(share / (STRENGTH + F.col("customers"))).alias("score"))
+
+    def total(answers: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        ids, flags, tokens, docs, pairs, times = (np.frombuffer(own[k].iloc[0], PACKED[k]) for k in ("ids", "flags", "tokens", "docs", "pairs", "times"))
+        place = np.argsort(answers["place"].to_numpy())
+        known, base, score = (np.bincount(docs, times * answers[k].to_numpy()[place][pairs], len(ids)) for k in ("known", "base", "score"))
+        found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "train_tokens": trained, "base_score": base, "score": score})
         found.loc[flags >= 2, "doc_id"] = pd.NA
         return found
 
-    scored = tasks.mapInPandas(score, "block long, docs binary, sums binary")
-    parts = scored.unionByName(named.select("block", "docs", "names", "entries"), allowMissingColumns=True)
-    return parts.groupBy("block").applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    answers = pairs.drop("n").join(scores, ["word", "context"]).select("block", "place", "known", "base", "score")
+    texts = blocks.drop("words", "contexts", "counts")
+    return answers.groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,6 +206,18 @@ def test_every_repetition_of_a_word_in_a_text_counts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (100_001, 100_001, 100_001)
 
 
+def test_rare_words_are_contexts_too(spark):
+    rows = [(i, f"first{i} second{i}", k == 5) for i in range(3000) for k in range(6)]
+    scores = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out")
+    # The first word has one chance in 3000, the second and the end follow on it.
+    assert scores.agg(F.min("score")).first()[0] > -5
+
+
+def test_a_pair_of_words_is_one_row_however_many_documents_hold_it(spark):
+    docs = spark.createDataFrame([(i, "x x x", False) for i in range(500)], "doc_id long, text string, held_out boolean").coalesce(1)
+    assert sorted(r.n for r in pitman_yor.block_pairs(pitman_yor.packed_texts(docs)).collect()) == [500, 500, 1000]
+
+
 def test_exact_table_draws_follow_the_conditional_distribution():
     rng = np.random.default_rng(3)
     draws = pitman_yor.seat(np.full(40_000, 2), np.full(40_000, 1.0), np.full(40_000, 0.5), 0.5, rng)
