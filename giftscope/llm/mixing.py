@@ -117,17 +117,17 @@ def whole_copies(rates: np.ndarray, sizes: np.ndarray, chance: np.ndarray) -> np
     """Copies of each document, its rate rounded up or down so that the sizes add up.
 
     Documents of one rate are taken from the largest to the smallest; each
-    makes up for what the ones before it took too much or too little, and
-    ``chance`` (0 to 1) decides the last, so that no remainder is favoured.
+    makes up for what the ones before it took too much or too little, and its
+    ``chance`` (0 to 1) decides the remainder, so that every one can be taken.
     """
     copies = np.floor(rates + chance).astype(np.int64)
     for rate in np.unique(rates):
         own = np.flatnonzero((rates == rate) & (sizes > 0))
         own = own[np.argsort(-sizes[own], kind="stable")]
         low, high, due = np.floor(rate), np.ceil(rate), 0.0
-        for k, i in enumerate(own):
+        for i in own:
             due += rate * sizes[i]
-            copies[i] = min(high, max(low, np.floor(due / sizes[i] + (0.5 if k + 1 < len(own) else chance[i]))))
+            copies[i] = min(high, max(low, np.floor(due / sizes[i] + chance[i])))
             due -= copies[i] * sizes[i]
     return copies
 

@@ -119,6 +119,13 @@ def test_balance_meets_two_margins(spark):
     assert taken["a", "x"] + taken["a", "y"] == pytest.approx(60) and taken["a", "x"] + taken["b", "x"] == pytest.approx(50)
 
 
+def test_the_longest_document_is_taken_at_its_rate():
+    rng, sizes = np.random.default_rng(4), np.arange(30, 10, -1)
+    copies = np.array([mixing.whole_copies(np.full(20, 0.2), sizes, rng.random(20)) for _ in range(2000)])
+    assert copies[:, 0].mean() == pytest.approx(0.2, abs=0.04) and copies.max(axis=0).min() == 1
+    assert (copies @ sizes).mean() == pytest.approx(0.2 * sizes.sum(), rel=0.02)
+
+
 def test_packed_ids_are_those_of_the_tokenizer_and_fill_sequences(spark, folders):
     from tokenizers import Tokenizer
 
