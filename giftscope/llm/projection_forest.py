@@ -93,6 +93,13 @@ def forest_search(table: DataFrame, queries: DataFrame, k: int, vector: str = "e
                 scores[who[:, None], own] = part[who] @ different[own].T
             # One more than asked for, as one may be the query itself.
             size = min(k + 1, len(different))
+            # Leaves of different trees overlap: where they hold too few vectors, the queue goes on.
+            for q in np.flatnonzero((scores > -np.inf).sum(axis=1) < size):
+                for leaf in np.argsort(-places[q], kind="stable"):
+                    own = items[leaf][items[leaf] >= 0]
+                    scores[q, own] = different[own] @ part[q]
+                    if (scores[q] > -np.inf).sum() >= size:
+                        break
             best = np.argpartition(-scores, size - 1, axis=1)[:, :size]
             for q, own in enumerate(best):
                 own = own[scores[q, own] > -np.inf]

@@ -187,6 +187,14 @@ def test_the_forest_finds_nine_tenths_of_the_neighbours(spark, sf_dir):
     assert np.mean(found) >= 18
 
 
+def test_small_tables_give_as_many_neighbours_as_asked_for(spark):
+    # Two far clusters: most trees part them, so their leaves hold the same vectors.
+    rows = [(i, [float(x) for x in np.random.default_rng(i).normal(size=8) + 20 * (i % 2)]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = projection_forest.forest_search(table, projection_forest.usable_vectors(table, "embedding", "vec_id"), 20)
+    assert [r["count"] for r in found.groupBy("query_id").count().collect()] == [20] * 30
+
+
 def test_a_pair_of_terms_can_count_more_than_both():
     x = np.array([[1, 0], [0, 1], [1, 1], [0, 0]] * 50, np.float32)
     y = (x.sum(axis=1) == 2).astype(np.float32)
