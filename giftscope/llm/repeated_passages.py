@@ -120,14 +120,14 @@ def maximal_repeats(lefts: list[bytes], rights: list[bytes], length: int = LENGT
 
 
 def shared_spans(group: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
-    """(doc, n_bytes, start, size): what repeats cover in the surroundings that have no equal."""
-    found = []
-    start = (group["start"] + group["before"]).to_numpy()
-    for left, right, places in maximal_repeats(group["left_text"].tolist(), group["right_text"].tolist(), length):
-        found.append((places, start[places] - left, np.full(len(places), left + right)))
-    place, start, size = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
-    spans = pd.DataFrame({"doc": group["doc"].to_numpy()[place], "n_bytes": group["n_bytes"].to_numpy()[place], "start": start, "size": size})
-    return spans[(group["times"].to_numpy() == 1)[place]].drop_duplicates()
+    """(doc, n_bytes, start, size): what repeats cover of each of the surroundings that have no equal."""
+    # All repeats at a place hold its anchor, so together they cover one span.
+    left, right = np.zeros(len(group), dtype=np.int64), np.zeros(len(group), dtype=np.int64)
+    for before, after, places in maximal_repeats(group["left_text"].tolist(), group["right_text"].tolist(), length):
+        left[places] = np.maximum(left[places], before)
+        right[places] = np.maximum(right[places], after)
+    spans = pd.DataFrame({"doc": group["doc"], "n_bytes": group["n_bytes"], "start": group["start"] + group["before"] - left, "size": left + right})
+    return spans[(group["times"] == 1) & (spans["size"] > 0)]
 
 
 def string_spans(surroundings: DataFrame, length: int = LENGTH) -> DataFrame:
