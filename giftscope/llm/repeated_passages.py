@@ -79,6 +79,30 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
+def joined(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the spans, as one where they touch or overlap."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate((starts + sizes)[order])
+    new = np.append(True, starts[1:] > ends[:-1])
+    return starts[new], ends[np.append(new[1:], True)]
+
+
+def anchor_rows(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """(times, start, before, size, fingerprint, region): each of a text's different surroundings once.
+
+    Those that the text has several times are also covered by spans, rows with 0 times.
+    """
+    start, before, size, fingerprint, region = anchors(text, length)
+    _, first, which, times = np.unique(region, return_index=True, return_inverse=True, return_counts=True)
+    rows = times, start[first], before[first], size[first], fingerprint[first], region[first]
+    again = times[which] > 1
+    if not again.any():
+        return rows
+    starts, ends = joined(start[again], size[again])
+    none = np.zeros(len(starts), dtype=np.int64)
+    return tuple(map(np.append, rows, (none, starts, none, ends - starts, none, none)))
+
+
 def common_prefixes(strings: list[bytes], order: np.ndarray) -> np.ndarray:
     """How many bytes each string shares with the one before it in ``order``; the first shares none."""
     sizes = np.array([len(s) for s in strings], dtype=np.int64)[order]
@@ -155,18 +179,22 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -
         for batch in batches:
             for first in range(0, len(batch), 200):
                 rows = batch.iloc[first : first + 200]
-                found = [anchors(t, length) for t in rows["text"]]
+                found = [anchor_rows(t, length) for t in rows["text"]]
                 own = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
-                columns = dict(zip(("start", "before", "size", "fingerprint", "region"), map(np.concatenate, zip(*found))))
+                columns = dict(zip(("times", "start", "before", "size", "fingerprint", "region"), map(np.concatenate, zip(*found))))
                 yield pd.DataFrame({"doc": rows["doc"].to_numpy()[own], "n_bytes": rows["n_bytes"].to_numpy()[own]} | columns)
 
-    place = ["doc", "n_bytes", "start", "before", "size"]
-    every = written(texts.where(F.col("n_bytes") >= length).mapInPandas(anchored, "doc long, n_bytes long, start long, before int, size int, fingerprint long, region long"), "repeated_passages")
-    common = every.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    common = written(every.join(written(common, "repeated_passages"), "fingerprint", "left_semi"), "repeated_passages")
-    regions = written(common.groupBy("fingerprint", "region").agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("first")), "repeated_passages")
-    copied = regions.where("times > 1").select("fingerprint", "region")
-    copied = common.join(written(copied, "repeated_passages"), ["fingerprint", "region"], "left_semi").select("doc", "n_bytes", "start", F.col("size").cast("long"))
+    schema = "doc long, n_bytes long, times int, start long, before int, size long, fingerprint long, region long"
+    every = written(texts.where(F.col("n_bytes") >= length).mapInPandas(anchored, schema), "repeated_passages")
+    span = ["doc", "n_bytes", "start", "size"]
+    places = every.where("times > 0")
+    common = places.groupBy("fingerprint").agg(F.sum("times").alias("n")).where("n > 1").select("fingerprint")
+    common = written(places.join(written(common, "repeated_passages"), "fingerprint", "left_semi"), "repeated_passages")
+    regions = common.groupBy("fingerprint", "region").agg(F.sum("times").alias("times"), F.min(F.struct(*span, "before")).alias("first"))
+    regions = written(regions, "repeated_passages")
+    copied = written(regions.where("times > 1").select("fingerprint", "region"), "repeated_passages")
+    copied = common.where("times = 1").join(copied, ["fingerprint", "region"], "left_semi").select(span)
+    copied = copied.unionByName(every.where("times = 0").select(span))
 
     variants = written(regions.groupBy("fingerprint").agg(F.count("*").alias("variants")).where("variants > 1"), "repeated_passages")
     wanted = regions.join(variants, "fingerprint").select("first.*", "times", "fingerprint", "variants")
@@ -174,7 +202,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -
     cut = texts.join(written(wanted, "repeated_passages"), ["doc", "n_bytes"]).select("doc", "n_bytes", "text", F.explode("places").alias("at")).select("doc", "n_bytes", "text", "at.*")
     anchor = F.col("start") + F.col("before")
     cut = cut.withColumn("left_text", F.substring("text", F.col("start").cast("int") + 1, F.col("before")))
-    cut = cut.withColumn("right_text", F.substring("text", anchor.cast("int") + 1, F.col("size") - F.col("before"))).drop("text")
+    cut = cut.withColumn("right_text", F.substring("text", anchor.cast("int") + 1, (F.col("size") - F.col("before")).cast("int"))).drop("text")
     cut = written(cut, "repeated_passages")
     few = cut.where(F.col("variants") <= group)
     groups = max(1, -(-few.count() // group))
@@ -183,13 +211,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -
     return copied.unionByName(shared).unionByName(string_spans(cut.where(F.col("variants") > group), length))
 
 
-def without_spans(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without the spans, and the spans as (start, end), joined where they touch."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate((starts + sizes)[order])
-    new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-    starts, ends = starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist()
-    return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), list(zip(starts, ends))
+def without_spans(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[bytes, int]:
+    """The text without the spans, and how many runs of bytes they are."""
+    starts, ends = joined(starts, sizes)
+    starts, ends = starts.tolist(), ends.tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), len(starts)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, group: int = GROUP) -> DataFrame:
@@ -210,8 +236,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
 
     @F.pandas_udf("n_spans long, kept binary")
     def kept(text: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        found = [(t, []) if s is None else without_spans(t, s, z) for t, s, z in zip(text, starts, sizes)]
-        return pd.DataFrame({"n_spans": [len(s) for _, s in found], "kept": [t for t, _ in found]})
+        found = [(t, 0) if s is None else without_spans(t, s, z) for t, s, z in zip(text, starts, sizes)]
+        return pd.DataFrame(found, columns=["kept", "n_spans"])[["n_spans", "kept"]]
 
     result = rows.join(spans, ["doc", "n_bytes"], "left").select("doc_id", "n_bytes", kept("text", "starts", "sizes").alias("found"))
     return result.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("found.kept")).alias("n_removed"), "found.n_spans", "found.kept")
