@@ -78,3 +78,33 @@ def earlier_pieces(summary: DataFrame, key: str, carried: dict[str, Callable[[Wi
 def join_carry(rows: DataFrame, carry: DataFrame, key: str) -> DataFrame:
     """Left-join a per-piece carry table onto ``rows``, which a window per piece has already partitioned alike."""
     return rows.join(carry, [key, PIECE], "left")
+
+
+def running_sums(df: DataFrame, key: str, order: list[str], columns: list[str], rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """``df`` with ``<column>_so_far`` for each of ``columns``: its sum over the key's rows up to and including this one.
+
+    With ranges marked by two rows each, one before their first and one after
+    their last row, the difference of the two sums is the sum over the range.
+    """
+    rows, any_hot = split_hot_keys(df, key, order, rows_per_piece)
+    window = piece_window(key, *order)
+    total = rows.select("*", *[F.sum(c).over(window).alias(f"{c}_so_far") for c in columns])
+    if any_hot:
+        summary = rows.where(F.col(HOT)).groupBy(key, PIECE).agg(*[F.sum(c).alias(c) for c in columns])
+        carry = earlier_pieces(summary, key, {f"__{c}": lambda before, c=c: F.sum(c).over(before) for c in columns})
+        total = join_carry(total, carry, key).withColumns(
+            {f"{c}_so_far": F.col(f"{c}_so_far") + F.coalesce(f"__{c}", F.lit(0)) for c in columns}
+        )
+    return total.select(*df.columns, *[f"{c}_so_far" for c in columns])
+
+
+def previous_rows(df: DataFrame, key: str, order: list[str], column: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """``df`` with ``previous``: the value of ``column``, which has no nulls, in the key's row before this one."""
+    rows, any_hot = split_hot_keys(df, key, order, rows_per_piece)
+    in_piece = Window.partitionBy(key, PIECE).orderBy(*order)
+    found = rows.withColumn("previous", F.lag(column).over(in_piece))
+    if any_hot:
+        summary = rows.where(F.col(HOT)).groupBy(key, PIECE).agg(F.max_by(column, F.struct(*order)).alias("last"))
+        carry = earlier_pieces(summary, key, {"__last": lambda before: F.last("last").over(before)})
+        found = join_carry(found, carry, key).withColumn("previous", F.coalesce("previous", "__last"))
+    return found.select(*df.columns, "previous")

@@ -14,6 +14,7 @@ T = dt.datetime
 CASES = [
     (history.subscription_history, history.SUBSCRIPTION_HISTORY_SQL),
     (costs.campaign_cost_per_donor, costs.CAMPAIGN_COST_PER_DONOR_SQL),
+    (history.churn_history_as_reported, history.CHURN_HISTORY_AS_REPORTED_SQL),
 ]
 
 
@@ -57,3 +58,19 @@ def test_cost_of_a_few_donors(spark, tmp_path):
         spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     got = sorted(map(tuple, costs.campaign_cost_per_donor(spark, str(tmp_path)).collect()))
     assert got == [("new", 2020, 5, 0, 0, None, 0.0), ("spr", 2019, 40, 1, 20, 40.0, 0.5)]
+
+
+def test_later_changes_leave_reported_quarters_alone(spark, tmp_path):
+    def report(name, changes):
+        path = f"{tmp_path}/{name}"
+        subscriptions = [(i, i, None, 2, created, None, None) for i, created in ((1, T(2019, 1, 5)), (2, T(2019, 2, 5)), (3, T(2019, 8, 1)))]
+        spark.createDataFrame(subscriptions, TABLES["subscriptions"]).write.parquet(f"{path}/subscriptions.parquet")
+        spark.createDataFrame(changes, TABLES["subscription_changes"]).write.parquet(f"{path}/subscription_changes.parquet")
+        return [(str(r.quarter_start), r.churned, r.active, r.churn_rate) for r in history.churn_history_as_reported(spark, path).orderBy("quarter_start").collect()]
+
+    # 2 leaves at the very end of June; 3 is logged before it was created; 4 names no subscription.
+    changes = [(1, 1, 2, T(2019, 1, 5)), (2, 2, 2, T(2019, 2, 5)), (3, 2, 0, T(2019, 6, 30, 23, 59)), (4, 3, 2, T(2019, 5, 1)), (5, 4, 2, T(2018, 5, 1))]
+    first = report("first", changes)
+    assert first == [("2019-01-01", 0, 2, 0.0), ("2019-04-01", 1, 1, 0.5)]
+    later = report("later", changes + [(6, 2, 2, T(2019, 7, 1)), (7, 1, 1, T(2020, 1, 2))])
+    assert later == [*first, ("2019-07-01", 0, 3, 0.0), ("2019-10-01", 0, 3, 0.0), ("2020-01-01", 1, 2, 1 / 3)]
