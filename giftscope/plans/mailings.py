@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
+from giftscope.operators.periods import covering_filter, period_pair, tag_period
 from giftscope.operators.stats import exact_median
 from giftscope.plans.common import submissions_once
 from giftscope.sources.warehouse import read_table
@@ -163,26 +164,71 @@ def _day_bucket(ts: Column, days: int) -> Column:
     return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / days).cast("long")
 
 
+def with_unsubscribed(mailed: DataFrame, subscriptions: DataFrame, days: int = UNSUBSCRIBE_WINDOW_DAYS) -> DataFrame:
+    """``mailed`` (with contact_id and sent_at) with ``unsubscribed``: whether the contact left within ``days`` of ``sent_at``.
+
+    No row is paired with every unsubscribe of its contact.  Unsubscribes are
+    reduced to their first and last time per contact and run of ``days``
+    calendar days.  A row's window ends before the run after next begins, so
+    the last time in its own run and the first time in the next run decide it:
+    each row meets at most one row of each, and none is multiplied.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    unsubs = (
+        subscriptions.where((F.col("status") == 0) & F.col("unsubscribed_at").isNotNull())
+        .groupBy("contact_id", _day_bucket(F.col("unsubscribed_at"), days).alias("bucket"))
+        .agg(F.min("unsubscribed_at").alias("first_at"), F.max("unsubscribed_at").alias("last_at"))
+    )
+    same = unsubs.select("contact_id", "bucket", F.col("last_at").alias("same_last"))
+    following = unsubs.select("contact_id", (F.col("bucket") - 1).alias("bucket"), F.col("first_at").alias("next_first"))
+    hit = (F.col("same_last") >= F.col("sent_at")) | (F.col("next_first") < F.col("sent_at") + F.make_dt_interval(F.lit(days)))
+    joined = mailed.withColumn("bucket", _day_bucket(F.col("sent_at"), days)).join(same, ["contact_id", "bucket"], "left").join(following, ["contact_id", "bucket"], "left")
+    return joined.select(*mailed.columns, F.coalesce(hit, F.lit(False)).alias("unsubscribed"))
+
+
+def messages_sent_report(spark: SparkSession, data_dir: str, as_of="2019-02-18", grain: str = "quarter", excluded=EXCLUDED_MESSAGES) -> DataFrame:
+    """What everyone mailed did, per message sent in the current and previous period.
+
+    A mailing is one person on one send, however often it is recorded.  Who
+    answered comes from the submissions that name the send; they are gathered
+    with the recipients before each mailing becomes one row.
+    """
+    periods = period_pair(as_of, grain)
+    sends = message_sends(spark, data_dir, excluded).where(covering_filter(F.col("sent_at"), periods))
+    sends = sends.select(tag_period(F.col("sent_at"), periods).alias("period"), "message_id", "message_name", "distribution_id", "sent_at")
+    no = F.lit(False)
+    recipients = read_table(spark, data_dir, "email_recipients").select(
+        "distribution_id", "contact_id", F.lit(True).alias("mailed"), F.coalesce("bounced", no).alias("bounced"), F.col("opened_at").isNotNull().alias("opened"), no.alias("responded")
+    )
+    answers = read_table(spark, data_dir, "form_submissions").where("distribution_id IS NOT NULL")
+    answers = answers.select("distribution_id", "contact_id", no.alias("mailed"), no.alias("bounced"), no.alias("opened"), F.lit(True).alias("responded"))
+    mailings = (
+        recipients.unionByName(answers)
+        .join(sends.drop("message_name"), "distribution_id")
+        .groupBy("distribution_id", "contact_id", "period", "message_id", "sent_at")
+        .agg(*[F.max(flag).alias(flag) for flag in ("mailed", "bounced", "opened", "responded")])
+        .where("mailed")
+    )
+    counted = with_unsubscribed(mailings, read_table(spark, data_dir, "subscriptions")).groupBy("period", "message_id")
+    counts = ["recipients", "bounced", "opened", "responded", "unsubscribed"]
+    counted = counted.agg(F.count("*").alias("recipients"), *[F.count_if(F.col(c)).alias(c) for c in counts[1:]])
+    per_message = sends.groupBy("period", "message_id", "message_name").agg(F.count("*").alias("sends")).join(counted, ["period", "message_id"], "left")
+    rates = [safe_ratio(F.coalesce(c, F.lit(0)), F.col("recipients")).alias(r) for c, r in (("bounced", "bounce_rate"), ("responded", "response_rate"), ("unsubscribed", "unsubscribe_rate"))]
+    return per_message.select("period", "message_id", "message_name", "sends", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], *rates)
+
+
 def message_unsubscribe_rate(
     spark: SparkSession, data_dir: str, excluded=EXCLUDED_MESSAGES, days: int = UNSUBSCRIBE_WINDOW_DAYS
 ) -> DataFrame:
     """Per email message: responders and those of them who unsubscribed within ``days`` after a send.
 
-    The tables hold no recipients, so the message's audience is seen
-    through its responders: contacts with a form submission that came from
+    The message's audience is seen through its responders: contacts with a form submission that came from
     one of its completed sends.  A responder counts as unsubscribed when a
     status 0 subscription row of the contact has its unsubscribe time in
     [sent_at, sent_at + days) of a send they responded to.  The rate is
     given per completed send and per responder.
-
-    No response is paired with every unsubscribe of its contact.
-    Unsubscribes are reduced to their first and last time per contact and
-    run of ``days`` calendar days.  A response's window ends before the run
-    after next begins, so the last time in its own run and the first time in
-    the next run decide it: each response meets at most one row of each.
     """
-    if days < 1:
-        raise ValueError("days must be at least 1")
     sends = message_sends(spark, data_dir, excluded).select("distribution_id", "message_id", "message_name", "sent_at")
     per_message = sends.groupBy("message_id", "message_name").agg(F.count("sent_at").alias("sent"))
     # Repeated deliveries are exact copies, so distinct pairs need no earlier pass over submission ids.
@@ -194,24 +240,13 @@ def message_unsubscribe_rate(
     )
     responses = (
         linked.join(sends.where(F.col("sent_at").isNotNull()).select("distribution_id", "message_id", "sent_at"), "distribution_id")
-        .select("message_id", "contact_id", "sent_at", _day_bucket(F.col("sent_at"), days).alias("bucket"))
+        .select("message_id", "contact_id", "sent_at")
         .distinct()
     )
-    unsubs = (
-        read_table(spark, data_dir, "subscriptions")
-        .where((F.col("status") == 0) & F.col("unsubscribed_at").isNotNull())
-        .groupBy("contact_id", _day_bucket(F.col("unsubscribed_at"), days).alias("bucket"))
-        .agg(F.min("unsubscribed_at").alias("first_at"), F.max("unsubscribed_at").alias("last_at"))
-    )
-    same = unsubs.select("contact_id", "bucket", F.col("last_at").alias("same_last"))
-    following = unsubs.select("contact_id", (F.col("bucket") - 1).alias("bucket"), F.col("first_at").alias("next_first"))
-    window_end = F.col("sent_at") + F.make_dt_interval(F.lit(days))
-    hit = (F.col("same_last") >= F.col("sent_at")) | (F.col("next_first") < window_end)
     per_contact = (
-        responses.join(same, ["contact_id", "bucket"], "left")
-        .join(following, ["contact_id", "bucket"], "left")
+        with_unsubscribed(responses, read_table(spark, data_dir, "subscriptions"), days)
         .groupBy("message_id", "contact_id")
-        .agg(F.max(F.coalesce(hit, F.lit(False))).alias("hit"))
+        .agg(F.max("unsubscribed").alias("hit"))
     )
     per_responder = per_contact.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("responders"), F.count_if(F.col("hit")).alias("unsubscribed")
@@ -317,3 +352,26 @@ SELECT m.message_id, m.message_name, m.sent, coalesce(x.responders, 0) AS respon
        CASE WHEN coalesce(x.responders, 0) = 0 THEN NULL ELSE x.unsubscribed / x.responders END AS responder_unsubscribe_rate
 FROM m LEFT JOIN x USING (message_id)
 """
+
+MESSAGES_SENT_REPORT_SQL = """
+WITH p AS (SELECT 'current' AS period, TIMESTAMP '2019-01-01' AS low, TIMESTAMP '2019-04-01' AS high
+           UNION ALL SELECT 'previous', TIMESTAMP '2018-10-01', TIMESTAMP '2019-01-01'),
+d AS (SELECT period, m.message_id, message_name, distribution_id, sent_at
+      FROM email_distributions e JOIN email_messages m ON e.message_id = m.message_id JOIN p ON sent_at >= low AND sent_at < high
+      WHERE m.message_id NOT IN (884, 885)),
+r AS (SELECT distribution_id, contact_id, coalesce(bool_or(bounced), false) AS bounced, count(opened_at) > 0 AS opened FROM email_recipients GROUP BY 1, 2),
+m AS (
+  SELECT d.period, d.message_id, r.bounced, r.opened,
+         EXISTS (SELECT 1 FROM form_submissions f WHERE f.distribution_id = r.distribution_id AND f.contact_id = r.contact_id) AS responded,
+         EXISTS (SELECT 1 FROM subscriptions s WHERE s.contact_id = r.contact_id AND s.status = 0 AND s.unsubscribed_at >= d.sent_at
+                 AND s.unsubscribed_at < d.sent_at + INTERVAL 7 DAY) AS unsubscribed
+  FROM r JOIN d USING (distribution_id)
+),
+c AS (SELECT period, message_id, count(*) AS recipients, count(*) FILTER (WHERE bounced) AS bounced, count(*) FILTER (WHERE opened) AS opened,
+             count(*) FILTER (WHERE responded) AS responded, count(*) FILTER (WHERE unsubscribed) AS unsubscribed FROM m GROUP BY 1, 2),
+n AS (SELECT period, message_id, message_name, count(*) AS sends FROM d GROUP BY 1, 2, 3)
+SELECT period, message_id, message_name, sends, coalesce(recipients, 0) AS recipients, coalesce(bounced, 0) AS bounced, coalesce(opened, 0) AS opened,
+       coalesce(responded, 0) AS responded, coalesce(unsubscribed, 0) AS unsubscribed, bounced / CAST(recipients AS DOUBLE) AS bounce_rate,
+       responded / CAST(recipients AS DOUBLE) AS response_rate, unsubscribed / CAST(recipients AS DOUBLE) AS unsubscribe_rate
+FROM n LEFT JOIN c USING (period, message_id)
+"""

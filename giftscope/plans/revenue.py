@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from giftscope.functions.calendar import FISCAL_YEAR_START_MONTH, fiscal_quarter, fiscal_quarter_number
 from giftscope.functions.calendar import fiscal_year as fiscal_year_of
-from giftscope.functions.codes import LABELLED_DIMENSIONS, code_field, decode_fields
+from giftscope.functions.codes import LABELLED_DIMENSIONS, code_field, decode_fields, is_valid_code
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
 from giftscope.plans.common import first_coded_touch, gifts_with_amount, submissions_once
@@ -309,6 +309,27 @@ g AS (SELECT c.contribution_id, c.amount, s.* FROM contributions c JOIN s ON s.s
 """
 _VALID = "g.source_code IS NOT NULL AND length(rtrim(g.source_code)) = 20"
 
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gifts, donors and revenue of programs, their platforms, and the campaigns on these, with all subtotals.
+
+    ``level`` is the number of code fields that a row tells apart, so the
+    nulls of a subtotal differ from those of gifts without a valid code.
+    Gifts are summed per contact and codes first; the subtotals add these up.
+    """
+    fields = ["program_code", "platform_code", "campaign_code"]
+    gifts = gifts_on_submissions(spark, data_dir, "contact_id", "source_code")
+    codes = [F.when(is_valid_code("source_code"), code_field("source_code", f.removesuffix("_code"))).alias(f) for f in fields]
+    by_contact = gifts.groupBy(*codes, "contact_id").agg(F.count("*").alias("gifts"), F.sum("amount").alias("revenue"))
+    totals = by_contact.rollup(*fields).agg(
+        # A bit for each field that the row doesn't tell apart.
+        (len(fields) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.sum("gifts").alias("gifts"),
+        F.count_distinct("contact_id").alias("donors"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+    return totals.where("gifts > 0").select("level", *fields, "gifts", "donors", "revenue")
+
+
 # Reference SQL (DuckDB) with default parameters.
 REVENUE_SUMMARY_SQL = _GIFTS + f"""
 SELECT {_FY.replace('s.', 'g.')} AS fiscal_year, {_FQ.replace('s.', 'g.')} AS fiscal_quarter,
@@ -442,3 +463,18 @@ SELECT fiscal_year, platform_code, medium_code, donors, reactivated, CAST(reacti
        reactivated / donors AS reactivated_share
 FROM o
 """
+
+REVENUE_ROLLUP_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, source_code FROM form_submissions),
+g AS (SELECT contact_id, amount, CASE WHEN length(rtrim(source_code)) = 20 THEN lower(source_code) END AS code
+      FROM contributions JOIN s USING (submission_id) WHERE amount IS NOT NULL),
+f AS (SELECT contact_id, amount, substr(code, 1, 3) AS program_code, substr(code, 4, 3) AS platform_code, substr(code, 11, 3) AS campaign_code FROM g),
+r AS (
+  SELECT 0 AS level, NULL AS program_code, NULL AS platform_code, NULL AS campaign_code, contact_id, amount FROM f
+  UNION ALL SELECT 1, program_code, NULL, NULL, contact_id, amount FROM f
+  UNION ALL SELECT 2, program_code, platform_code, NULL, contact_id, amount FROM f
+  UNION ALL SELECT 3, program_code, platform_code, campaign_code, contact_id, amount FROM f
+)
+SELECT level, program_code, platform_code, campaign_code, count(*) AS gifts, count(DISTINCT contact_id) AS donors, CAST(sum(amount) AS DECIMAL(29, 4)) AS revenue
+FROM r GROUP BY 1, 2, 3, 4
+"""

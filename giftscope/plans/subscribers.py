@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftscope.functions.calendar import as_date
+from giftscope.functions.calendar import as_date, fiscal_year, midnight
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.graph import connected_components
 from giftscope.operators.stats import exact_median
@@ -197,6 +197,28 @@ _COUNTABLE = """
 """
 _EMAIL_NORM = r"nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '')"
 
+def list_survival(spark: SparkSession, data_dir: str, as_of="2020-10-01") -> DataFrame:
+    """The estimated share of subscribers still on the list after each day of stay, per fiscal year of joining.
+
+    A product-limit estimate: subscribers who are still there at ``as_of``
+    count among those at risk for as long as they have been seen.  Rows are
+    counted by length of stay first, so the windows run over days, not people.
+    """
+    day, joined = as_date(as_of), F.to_date("created_at")
+    left_at = F.when(churn_time() < midnight(day), F.to_date(churn_time()))
+    known = (F.col("status") == SUBSCRIBED) | (F.col("status").isin(UNSUBSCRIBED, NEUTRAL) & (F.to_date(churn_time()) >= joined))
+    stays = (
+        read_table(spark, data_dir, "subscriptions")
+        .where((F.col("created_at") < midnight(day)) & known)
+        .groupBy(fiscal_year(joined).alias("fiscal_year"), F.datediff(F.coalesce(left_at, day), joined).cast("int").alias("day"))
+        .agg(F.count("*").alias("rows"), F.count(left_at).alias("churned"))
+    )
+    longest_first = Window.partitionBy("fiscal_year").orderBy(F.desc("day"))
+    at_risk = stays.withColumn("at_risk", F.sum("rows").over(longest_first)).where("churned > 0")
+    so_far = Window.partitionBy("fiscal_year").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_risk.select("fiscal_year", "day", "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
 # Reference SQL (DuckDB) with default parameters.
 LIST_SIZE_DAILY_SQL = f"""
 WITH c AS ({_COUNTABLE}),
@@ -274,3 +296,17 @@ reach(src, dst) AS (
 c AS (SELECT src AS contact_id, min(dst) AS cluster_id FROM reach GROUP BY 1)
 SELECT contact_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
 """
+
+LIST_SURVIVAL_SQL = """
+WITH s AS (SELECT *, CASE status WHEN 0 THEN unsubscribed_at WHEN 1 THEN modified_at END AS churned_at FROM subscriptions
+           WHERE created_at < TIMESTAMP '2020-10-01' AND status IN (0, 1, 2)),
+t AS (SELECT CAST(year(created_at + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year,
+             CAST(CASE WHEN churned_at < TIMESTAMP '2020-10-01' THEN CAST(churned_at AS DATE) ELSE DATE '2020-10-01' END - CAST(created_at AS DATE) AS INTEGER) AS day,
+             coalesce(churned_at < TIMESTAMP '2020-10-01', false) AS gone
+      FROM s WHERE status = 2 OR CAST(churned_at AS DATE) >= CAST(created_at AS DATE)),
+d AS (SELECT fiscal_year, day, count(*) AS n, count(*) FILTER (WHERE gone) AS churned FROM t GROUP BY 1, 2),
+r AS (SELECT fiscal_year, day, CAST(sum(n) OVER (PARTITION BY fiscal_year ORDER BY day DESC) AS BIGINT) AS at_risk, churned FROM d),
+c AS (SELECT * FROM r WHERE churned > 0)
+SELECT a.fiscal_year, a.day, a.at_risk, a.churned, product(1 - b.churned / CAST(b.at_risk AS DOUBLE)) AS survival
+FROM c a JOIN c b ON a.fiscal_year = b.fiscal_year AND b.day <= a.day GROUP BY 1, 2, 3, 4
+"""

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from giftscope.plans import mailings
+from giftscope.schemas import TABLES
 from tests.compare import assert_matches_sql, assert_rows_equal
 
 CASES = [
@@ -11,6 +14,7 @@ CASES = [
     (mailings.send_delay_stats, mailings.SEND_DELAY_STATS_SQL),
     (mailings.send_response_lag, mailings.SEND_RESPONSE_LAG_SQL),
     (mailings.message_unsubscribe_rate, mailings.MESSAGE_UNSUBSCRIBE_RATE_SQL),
+    (mailings.messages_sent_report, mailings.MESSAGES_SENT_REPORT_SQL),
 ]
 
 
@@ -91,3 +95,20 @@ def test_unsubscribe_window_bounds(spark, tmp_path):
     got = mailings.message_unsubscribe_rate(spark, str(tmp_path)).collect()
     assert [(r.message_id, r.sent, r.responders, r.unsubscribed) for r in got] == [(1, 1, 5, 2)]
     assert got[0].unsubscribes_per_send == 2.0 and got[0].responder_unsubscribe_rate == 0.4
+
+
+def test_mailings_count_once(spark, tmp_path):
+    sent = dt.datetime(2019, 2, 1, 12)
+    tables = {
+        "email_messages": [(1, "appeal", None), (2, "quiet", None), (884, "test", None)],
+        "email_distributions": [(10, 1, sent, None), (11, 1, sent, None), (12, 2, sent - dt.timedelta(60), None), (13, 884, sent, None), (14, 1, None, sent), (15, None, sent, None)],
+        # One mailing recorded three times, one person on two sends, and one who isn't a recipient but answers.
+        "email_recipients": [(10, 1, None, None), (10, 1, True, None), (10, 1, False, sent), (10, 2, None, None), (11, 2, None, sent), (13, 1, None, None)],
+        "form_submissions": [(i, contact, 1, sent, None, 10, None, None) for i, contact in enumerate((1, 1, 7))],
+        # Contact 2 leaves twice within a week of both sends, contact 1 a week later to the second.
+        "subscriptions": [(1, 2, None, 0, sent, sent, None), (2, 2, None, 0, sent, sent + dt.timedelta(6, 86399), None), (3, 1, None, 0, sent, sent + dt.timedelta(7), None)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = sorted(map(tuple, mailings.messages_sent_report(spark, str(tmp_path)).collect()))
+    assert got == [("current", 1, "appeal", 2, 3, 1, 2, 1, 2, 1 / 3, 1 / 3, 2 / 3), ("previous", 2, "quiet", 1, 0, 0, 0, 0, 0, None, None, None)]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from giftscope.plans import revenue
 from tests.compare import assert_matches_sql
@@ -14,6 +15,7 @@ CASES = [
     (revenue.code_gift_usage, revenue.CODE_GIFT_USAGE_SQL),
     (revenue.donor_ltv_by_first_touch, revenue.DONOR_LTV_BY_FIRST_TOUCH_SQL),
     (revenue.donor_reactivation, revenue.DONOR_REACTIVATION_SQL),
+    (revenue.revenue_rollup, revenue.REVENUE_ROLLUP_SQL),
 ]
 
 
@@ -28,8 +30,6 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
 
 
 def test_band_bounds(spark):
-    from pyspark.sql import functions as F
-
     amounts = [-5, 0, 24.99, 25, 50, 99.99, 100, 250, 999.99, 1000, 25000]
     df = spark.createDataFrame([(float(a),) for a in amounts], "amount double")
     got = [r.b for r in df.select(revenue.gift_band(F.col("amount")).alias("b")).collect()]
@@ -109,3 +109,14 @@ def test_ltv_on_built_rows(spark, tmp_path):
         )
     )
     assert got == [("", 2021, 1, 6.0, None, None, None), ("spr", 2018, 1, 5.0, 8.0, 8.0, 8.0)]
+
+
+def test_every_subtotal_equals_its_own_grouping(spark, sf_dir):
+    fields = ["program_code", "platform_code", "campaign_code"]
+    rollup = revenue.revenue_rollup(spark, sf_dir).cache()
+    assert rollup.where("level = 0").count() == 1 and rollup.where("level = 1 AND program_code IS NULL").count() == 1
+    finest = rollup.where("level = 3").cache()
+    for level in range(3):
+        groups = finest.groupBy(*fields[:level]).agg(F.sum("gifts").alias("gifts"), F.sum("revenue").alias("revenue"))
+        got = rollup.where(F.col("level") == level).select(*fields[:level], "gifts", "revenue")
+        assert sorted(map(str, groups.collect())) == sorted(map(str, got.collect()))

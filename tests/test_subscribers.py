@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from giftscope.plans import subscribers
+from giftscope.schemas import TABLES
 from tests.compare import assert_matches_sql, assert_rows_equal
 
 CASES = [
@@ -11,6 +14,7 @@ CASES = [
     (subscribers.list_growth_monthly, subscribers.LIST_GROWTH_MONTHLY_SQL),
     (subscribers.resubscribed_contacts, subscribers.RESUBSCRIBED_CONTACTS_SQL),
     (subscribers.contact_identity_clusters, subscribers.CONTACT_IDENTITY_CLUSTERS_SQL),
+    (subscribers.list_survival, subscribers.LIST_SURVIVAL_SQL),
 ]
 
 
@@ -57,3 +61,18 @@ def test_normalized_email(spark):
     df = spark.createDataFrame([(" Ana.Gómez@Example.COM ",), ("   ",), (None,), ("x@y.z",)], "email string")
     got = [r.e for r in df.select(subscribers.normalized_email("email").alias("e")).collect()]
     assert got == ["ana.gómez@example.com", None, None, "x@y.z"]
+
+
+def test_survival_of_six_subscribers(spark, tmp_path):
+    joined = dt.datetime(2019, 12, 1, 23)
+    day = lambda n: dt.datetime(2019, 12, 1, 1) + dt.timedelta(n)
+    # Two leave after 10 days, one is there at the end, one leaves later, one turns neutral after 20 days; the rest can't count.
+    rows = [
+        (1, 1, None, 0, joined, day(10), None), (2, 2, None, 0, joined, day(10), None), (3, 3, None, 2, joined, None, None),
+        (4, 4, None, 0, joined, day(31), None), (5, 5, None, 1, joined, None, day(20)), (6, 6, None, 2, dt.datetime(2019, 12, 20), None, None),
+        (7, 7, None, 0, joined, None, None), (8, 8, None, 0, joined, day(-1), None), (9, 9, None, 3, joined, None, None), (10, 10, None, 2, day(31), None, None),
+    ]
+    spark.createDataFrame(rows, TABLES["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    got = [tuple(r) for r in subscribers.list_survival(spark, str(tmp_path), as_of="2020-01-01").orderBy("day").collect()]
+    # Subscriber 6 has been seen for 12 days only.
+    assert got == [(2020, 10, 6, 2, pytest.approx(2 / 3)), (2020, 20, 3, 1, pytest.approx(4 / 9))]
