@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftscope.plans.common import submissions_once
 from giftscope.session import written
+from giftscope.sources.warehouse import read_table
 
 # Costs of equal divisions can differ by rounding.
 SAME = 1e-9
@@ -62,3 +66,34 @@ def form_breakpoints(spark: SparkSession, data_dir: str, penalty: float = 15.0)
 
     schema = "form_id long, period_index int, first_day date, last_day date, submissions long, share double"
     return daily.groupBy("form_id").applyInPandas(periods, schema)
+
+
+def common_sequences(paths: DataFrame, rows: int) -> DataFrame:
+    """(forms, donors): the sequences that occur, with others in between or not, in at least ``rows`` of the ``path`` arrays."""
+    count = paths.count()
+    empty = paths.sparkSession.createDataFrame([], "forms array<bigint>, donors bigint")
+    if count < rows:
+        return empty
+    # Half a row less, so that rounding can't ask for one more.
+    miner = PrefixSpan(minSupport=(rows - 0.5) / count, maxPatternLength=2**31 - 1, sequenceCol="path")
+    found = miner.findFrequentSequentialPatterns(paths.select(F.transform("path", lambda form: F.array(form)).alias("path")))
+    return found.select(F.flatten("sequence").alias("forms"), F.col("freq").alias("donors"))
+
+
+def paths_to_first_gift(spark: SparkSession, data_dir: str, min_share: float = 0.0002) -> DataFrame:
+    """Sequences of forms that donors filled in before they first gave, and the share of donors who did.
+
+    Sequences of any length count if at least two donors, and ``min_share`` of
+    them, share them.  Donors without an earlier form count among all donors.
+    A donor's forms up to the first gift are one array.
+    """
+    gifts = read_table(spark, data_dir, "contributions").where("amount > 0 AND submission_id IS NOT NULL").select("submission_id").distinct()
+    subs = submissions_once(spark, data_dir, "contact_id", "form_id", "created_at")
+    place = F.struct("created_at", "submission_id")
+    first = written(subs.join(gifts, "submission_id").groupBy("contact_id").agg(F.min(place).alias("first")), "first_gifts")
+    donors = first.count()
+    before = subs.join(first, "contact_id").where(place < F.col("first")).groupBy("contact_id")
+    paths = before.agg(F.array_sort(F.collect_list(F.struct("created_at", "submission_id", "form_id"))).alias("forms"))
+    paths = written(paths.select(F.col("forms.form_id").alias("path")), "first_gifts")
+    found = common_sequences(paths, max(2, math.ceil(min_share * donors - SAME)))
+    return found.select("forms", "donors", (F.col("donors") / F.lit(max(donors, 1))).alias("share"))

@@ -23,14 +23,15 @@ from giftscope.sources.warehouse import read_table
 MONEY_SUM = "decimal(29,4)"
 
 
-def gifts_per_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def gifts_per_submission(spark: SparkSession, data_dir: str, with_amount: bool = False) -> DataFrame:
     """(submission_id, gifts, revenue, positive_gifts) over all contributions with a submission id.
 
     Aggregated before any join, so a submission with many gifts is one row.
+    ``with_amount`` leaves out gifts without an amount.
     """
     return (
         read_table(spark, data_dir, "contributions")
-        .where(F.col("submission_id").isNotNull())
+        .where(F.col("submission_id").isNotNull() & (F.col("amount").isNotNull() | F.lit(not with_amount)))
         .groupBy("submission_id")
         .agg(
             F.count(F.lit(1)).alias("gifts"),

@@ -1,7 +1,10 @@
 """Periods of forms with a constant share of submissions."""
 
 import datetime as dt
+import itertools
 import math
+from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -50,3 +53,29 @@ def test_periods_cover_every_day(spark, sf_dir):
     for before, after in zip(rows, rows[1:]):
         assert after.period_index == 1 or after.first_day > before.last_day
     assert len({(r.first_day) for r in rows if r.period_index == 1}) == 1
+
+
+def test_sequences_equal_a_count_of_all(spark, tmp_path):
+    rng, start = np.random.default_rng(11), dt.datetime(2020, 1, 1)
+    submissions, gifts, paths = [], [], []
+    for contact in range(40):
+        forms_filled = [int(f) for f in rng.choice([1, 2, 3], int(rng.integers(1, 7)))]
+        gave = int(rng.integers(0, len(forms_filled) + 1))
+        for k, form in enumerate(forms_filled):
+            # The first two are filled in at one time.
+            submissions.append((len(submissions), contact, form, start + dt.timedelta(max(k, 1)), None, None, None, None))
+            if k >= gave:
+                gifts += [(len(gifts), submissions[-1][0], Decimal(5)), (1000 + len(gifts), submissions[0][0], Decimal(-5))]
+        if gave < len(forms_filled):
+            paths.append(forms_filled[:gave])
+    expected = Counter(s for p in paths for s in {tuple(p[i] for i in keep) for n in range(1, len(p) + 1) for keep in itertools.combinations(range(len(p)), n)})
+    for name, rows in (("form_submissions", [*submissions, submissions[3]]), ("contributions", gifts)):
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {tuple(r.forms): (r.donors, r.share) for r in forms.paths_to_first_gift(spark, str(tmp_path), min_share=3 / len(paths)).collect()}
+    assert got == {s: (n, n / len(paths)) for s, n in expected.items() if n >= 3} and max(map(len, got)) > 1
+
+
+def test_no_paths(spark, tmp_path):
+    for name in ("form_submissions", "contributions"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert forms.paths_to_first_gift(spark, str(tmp_path)).count() == 0 and forms.form_breakpoints(spark, str(tmp_path)).count() == 0
