@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Texts handed to a Python task at a time.  Spark's own number suits rows of numbers: as
-# many texts of a few kilobytes, held by both sides in several copies, fill hundreds of megabytes.
-TEXTS_AT_A_TIME = 1000
+# Texts, and their bytes, handed to a Python task at a time.  Spark's own number suits rows of
+# numbers: as many texts, held by both sides in several copies, fill hundreds of megabytes.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Let the session hand at most ``TEXTS_AT_A_TIME`` rows to Python at once; a smaller setting stays."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_A_TIME:
-        spark.conf.set(key, str(TEXTS_AT_A_TIME))
+    """Let the session hand few texts to Python at once; smaller limits stay.  No result depends on it."""
+    for key, limit in BATCH_LIMITS.items():
+        if not 0 < int(spark.conf.get(key).removesuffix("b")) <= limit:
+            spark.conf.set(key, str(limit))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,5 +151,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     A document goes when its text is null, has no letter or shares no n-gram
     with any language's profile.
     """
-    found = identify(docs, learn_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify(docs.select(F.struct("*").alias("doc"), "text"), learn_profiles(docs))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0))
+    return found.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")

@@ -7,7 +7,7 @@ relative entropy, to taking each document once.  They have the form
 and the multipliers minimise a convex dual that Newton's method solves in a
 few steps.  Documents with the same constrained attributes share a rate, so
 the sums of each step run over attribute combinations, not documents.  The
-rates are then rounded to whole copies.
+rates are then rounded to whole copies, a source's documents in order of size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftscope.llm.common import limit_batches, read_documents
+from giftscope.llm.common import read_documents
+from giftscope.operators.pieces import ROWS_PER_PIECE, running_sums
 from giftscope.session import written
 
 # Words as runs of anything but ASCII white space.
@@ -63,111 +64,121 @@ def source_targets(docs: DataFrame, source: str = "source", size: str = "size",
     return pd.DataFrame({"source": pd.Series([r["source"] for r in names], dtype=object), "source_size": sizes, "target": targets})
 
 
-def balance(docs: DataFrame, size: str, targets: Mapping[str, Mapping]) -> dict[str, dict]:
-    """Log multipliers ``{column: {value: multiplier}}`` with which the sizes meet the targets.
+def solved(hessian: tuple[np.ndarray, np.ndarray, np.ndarray], gap: np.ndarray) -> np.ndarray:
+    """The Newton step for a gap by conjugate gradients; the Hessian has rows, columns and values."""
+    row, column, value = hessian
+    scale = np.bincount(row, value * (row == column), len(gap))
+    scale = np.where(scale > 0, scale, 1.0)
+    step, rest = np.zeros(len(gap)), gap.astype(float)
+    way = near = rest / scale
+    for _ in range(10 * len(gap)):
+        length = rest @ near
+        if length <= 1e-24 * max(1.0, gap @ gap / scale.max()):
+            break
+        along = np.bincount(row, value * way[column], len(gap))
+        if way @ along <= 0:
+            break
+        step, rest = step + length / (way @ along) * way, rest - length / (way @ along) * along
+        near = rest / scale
+        way = near + rest @ near / length * way
+    return step
+
+
+def balance(docs: DataFrame, size: str, targets: Mapping[str, Mapping]) -> tuple[dict[str, dict], int]:
+    """Log multipliers ``{column: {value: multiplier}}`` with which the sizes meet the targets, and the steps taken.
 
     ``targets`` names for each constrained column the size that each of its
     values should have; the columns' totals should agree.  A value whose
     target or size is 0 gets minus infinity: its documents are not taken.
-    Each Newton step sums the gradient and the Hessian, one row and column
-    per constrained value, over the attribute combinations on the executors.
+    The search starts with every document taken once.  Each Newton step sums
+    the gradient and the Hessian over the attribute combinations on the
+    executors.  The driver gets a number for each two values that occur together.
     """
     columns = list(targets)
     levels = [(c, v) for c in columns for v in targets[c]]
     place = {level: k for k, level in enumerate(levels)}
     aim = np.array([float(targets[c][v]) for c, v in levels])
-    cells = docs.groupBy(*columns).agg(F.sum(size).cast("double").alias("balance_mass")).where("balance_mass > 0")
-    if len(columns) > 1:
-        cells = written(cells, "balance")
+    cells = written(docs.groupBy(*columns).agg(F.sum(size).cast("double").alias("balance_mass")).where("balance_mass > 0"), "balance")
 
-    def sums(multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sums(multipliers: np.ndarray) -> tuple[np.ndarray, tuple]:
         def part(batches):
-            taken = np.zeros((len(levels), len(levels)))
             for batch in batches:
                 at = np.array([[place.get((c, None if pd.isna(v) else v), -1) for v in batch[c]] for c in columns]).T
-                at, mass = at[(at >= 0).all(axis=1)], batch["balance_mass"].to_numpy()[(at >= 0).all(axis=1)]
-                rate = mass * np.exp(multipliers[at].sum(axis=1))
+                known = (at >= 0).all(axis=1)
+                at, rate = at[known], batch["balance_mass"].to_numpy()[known]
+                rate = rate * np.exp(multipliers[at].sum(axis=1))
                 for a in at.T:
                     for b in at.T:
-                        np.add.at(taken, (a, b), rate)
-            a, b = np.nonzero(taken)
-            yield pd.DataFrame({"a": a, "b": b, "taken": taken[a, b]})
-
-        hessian = np.zeros((len(levels), len(levels)))
-        for row in cells.mapInPandas(part, "a int, b int, taken double").groupBy("a", "b").agg(F.sum("taken").alias("taken")).collect():
-            hessian[row["a"], row["b"]] = row["taken"]
-        return np.diag(hessian).copy(), hessian
-
-    have, _ = sums(np.zeros(len(levels)))
-    live = (aim > 0) & (have > 0)
-    multipliers = np.full(len(levels), -np.inf)
-    # Alone, a column is balanced by the ratio of target to size; several columns start from a share of it.
-    multipliers[live] = np.log(aim[live] / have[live]) / len(columns)
-    for _ in range(MAX_STEPS):
-        have, hessian = sums(multipliers)
-        gap = (have - aim)[live]
-        if np.abs(gap).max(initial=0.0) <= TOLERANCE * max(aim.sum(), 1.0):
-            break
-        step = np.linalg.lstsq(hessian[np.ix_(live, live)], gap, rcond=None)[0]
-        multipliers[live] -= np.clip(step, -1, 1)
-    return {c: {v: float(multipliers[place[c, v]]) for v in targets[c]} for c in columns}
-
+                        yield pd.DataFrame({"a": a, "b": b, "taken": rate})
 
-def whole_copies(rates: np.ndarray, sizes: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Copies of each document, its rate rounded up or down so that the sizes add up.
+        found = cells.mapInPandas(part, "a int, b int, taken double").groupBy("a", "b").agg(F.sum("taken").alias("taken")).toPandas()
+        hessian = tuple(found[c].to_numpy() for c in ("a", "b", "taken"))
+        own = hessian[0] == hessian[1]
+        return np.bincount(hessian[0][own], hessian[2][own], len(levels)), hessian
 
-    Documents of one rate are taken from the largest to the smallest; each
-    makes up for what the ones before it took too much or too little, and its
-    ``chance`` (0 to 1) decides the remainder, so that every one can be taken.
-    """
-    copies = np.floor(rates + chance).astype(np.int64)
-    for rate in np.unique(rates):
-        own = np.flatnonzero((rates == rate) & (sizes > 0))
-        own = own[np.argsort(-sizes[own], kind="stable")]
-        low, high, due = np.floor(rate), np.ceil(rate), 0.0
-        for i in own:
-            due += rate * sizes[i]
-            copies[i] = min(high, max(low, np.floor(due / sizes[i] + chance[i])))
-            due -= copies[i] * sizes[i]
-    return copies
+    have, hessian = sums(np.zeros(len(levels)))
+    live, steps = (aim > 0) & (have > 0), 0
+    multipliers = np.where(live, 0.0, -np.inf)
+    if not live.all():
+        have, hessian = sums(multipliers)
+    while np.abs(have - aim)[live].max(initial=0.0) > TOLERANCE * max(aim.sum(), 1.0) and steps < MAX_STEPS:
+        step = solved(hessian, np.where(live, have - aim, 0.0))
+        multipliers[live] -= np.clip(step, -2, 2)[live]
+        have, hessian = sums(multipliers)
+        steps += 1
+    return {c: {v: float(multipliers[place[c, v]]) for v in targets[c]} for c in columns}, steps
 
 
-def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights=SOURCE_WEIGHTS, max_repeats=MAX_REPEATS) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken`` (replacing columns of these names).
+def copies_of(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights=SOURCE_WEIGHTS, max_repeats=MAX_REPEATS, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """(doc_id, source, mark, size, source_size, target, rate, copies, taken): how often each document is taken.
 
     Sizes are words; a null text has none.  Every source, the null one
     included, gets a target by weight.  ``taken`` counts the words of all
-    copies.  Rounding goes by batches of a scan, so the same files give the
-    same copies.
+    copies.  ``mark`` hashes the other columns of a row that were given.
+
+    A source's documents stand in order of size, and the rates are added up
+    along them: a document is taken as often as the sum passes a whole number.
+    So the words taken differ from the target by the longest document at most,
+    however the rows are stored, and each document's chance is its rate.
     """
-    limit_batches(docs.sparkSession)
-    sized = docs.withColumn("size", word_count(text))
-    plan = source_targets(sized, source, "size", weights, max_repeats)
-    tilt = balance(sized, "size", {source: dict(zip(plan["source"], plan["target"]))})[source] if len(plan) else {}
-    rates = [min(round(float(np.exp(tilt[s])), 9), max_repeats) for s in plan["source"]]
+    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
+    sized = written(rows.withColumn("mark", _mark("doc_id", "source", "size")), "source_mix")
+    plan = source_targets(sized, "source", "size", weights, max_repeats)
+    tilt = balance(sized, "size", {"source": dict(zip(plan["source"], plan["target"]))})[0]["source"] if len(plan) else {}
     by_source = docs.sparkSession.createDataFrame(
-        [(s, int(n), float(t), r) for s, n, t, r in zip(plan["source"], plan["source_size"], plan["target"], rates)],
-        "mix_source string, source_size long, target double, rate double",
+        [(s, int(n), float(t), min(round(float(np.exp(tilt[s])), 9), max_repeats)) for s, n, t in plan.itertuples(index=False)],
+        "name string, source_size long, target double, rate double",
     )
+    # Written, its size tells Spark whether to broadcast it.
+    by_source = written(by_source, "source_mix")
+    queued = sized.withColumns({"queue": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "one": F.lit(1)})
+    placed = running_sums(queued, "queue", ["size", "mark"], ["one"], rows_per_piece).join(by_source, F.col("source").eqNullSafe(F.col("name")))
+    start = F.pmod(F.xxhash64("queue", F.lit("start")), F.lit(1 << 20)) / (1 << 20)
+    passed = lambda place: F.floor(place * F.col("rate") + start)
+    copies = passed(F.col("one_so_far")) - passed(F.col("one_so_far") - 1)
+    taken = placed.withColumn("copies", copies.cast("long")).withColumn("taken", F.col("copies") * F.col("size"))
+    return taken.select("doc_id", "source", "mark", "size", "source_size", "target", "rate", "copies", "taken")
 
-    @F.pandas_udf("long")
-    def copies(rate: pd.Series, size: pd.Series, chance: pd.Series) -> pd.Series:
-        return pd.Series(whole_copies(rate.to_numpy(), size.to_numpy(), chance.to_numpy()))
 
-    chance = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    # One row per source, as many as the driver has just handled.
-    joined = sized.drop("source_size", "target", "rate").join(F.broadcast(by_source), F.col(source).eqNullSafe(F.col("mix_source")))
-    taken = joined.drop("mix_source").withColumn("copies", copies("rate", "size", chance))
-    return taken.withColumn("taken", F.col("copies") * F.col("size"))
+def _mark(*columns: str):
+    return F.xxhash64(*columns, F.lit("mix"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document the mix takes, with its source's size and target in words."""
-    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    found = copies_of(read_documents(spark, data_dir).select("doc_id", "source", "text"))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def repeat_to_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with every document as often as the mix takes it; documents that it doesn't take go."""
-    mixed = mix(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", "text"))
-    return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    """``docs`` with every document as often as the mix takes it; documents that it doesn't take go.
+
+    Null and empty texts, which add no words, are taken at their source's rate
+    like others.  Copies are equal in all columns.
+    """
+    # Rows with equal marks are alike in id, source and size; they share their copies, rounded up.
+    copies = copies_of(docs).groupBy("mark").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    copies = written(copies.where("copies > 0"), "source_mix")
+    marked = docs.select(F.struct("*").alias("doc"), _mark(F.col("doc_id"), F.col("source").cast("string"), word_count("text")).alias("mark"))
+    taken = marked.join(copies, "mark").select("doc", F.explode(F.sequence(F.lit(1), F.ceil(F.col("copies") / F.col("rows")))).alias("copy"))
+    return taken.select("doc.*")

@@ -16,10 +16,11 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,44 +30,60 @@ from giftscope.session import written
 SEQUENCE_LENGTH = 1024
 # Tokens served at a time: a sequence mixes four chunks, and documents are cut no finer than that.
 CHUNK = 256
-# Sources with a queue of their own; beyond that many, the smallest share one.
-MAX_QUEUES = 1000
+# Pairs of a chunk and a queue that are compared at a time.
+PLACES_AT_A_TIME = 1_000_000
 # Rows (16 bytes of numbers each) up to which the queue offsets are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 DOCS_AT_A_TIME = 500
 # The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def vocabulary_ranks(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The tokens' ids by their bytes, and the special tokens' ids, of a vocabulary's JSON file."""
+    parsed = json.loads(vocabulary)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+    special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}, special
+
+
 class Encoder:
     """Token ids of a byte-level BPE vocabulary whose ids follow the order of its merges.
 
-    ``vocabulary`` is the text of its JSON file.  Special tokens' strings in a
-    text are ordinary text.  A single space between two words always starts a
-    token, so texts are cut there and words seen before come from a table.
+    A special token's string in a text gets the special token's id.  A single
+    space between two words always starts a token, so texts are cut there and
+    words seen before come from a table.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         import re
 
         import tiktoken
 
-        parsed = json.loads(vocabulary)
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        special = {t["content"] for t in parsed.get("added_tokens", [])}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.dtype = np.dtype("<u2" if max(parsed["model"]["vocab"].values()) < 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max([*ranks.values(), *special.values()]) < 1 << 16 else "<u4")
         self.cut = re.compile(r"(?<=\S) (?=\S)").split
+        self.special = {name: np.array([i], self.dtype).tobytes() for name, i in special.items()}
+        self.parts = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split
         self.known: dict[str, bytes] = {}
         self.end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text with the closing id."""
-        known, found = self.known, []
+        found = []
+        for part in self.parts(text) if any(name in text for name in self.special) else [text]:
+            if part in self.special:
+                found.append(self.special[part])
+            else:
+                self._encode_plain(part, found)
+        found.append(self.end)
+        return b"".join(found)
+
+    def _encode_plain(self, text: str, found: list[bytes]) -> None:
+        known = self.known
         for k, word in enumerate(self.cut(text)):
             word = " " + word if k else word
             ids = known.get(word)
@@ -77,21 +94,25 @@ class Encoder:
                 if len(word) < 64:
                     known[word] = ids
             found.append(ids)
-        found.append(self.end)
-        return b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def _encoder(shared: Broadcast) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(*shared.value)
 
 
 def tokenized(docs: DataFrame, vocabulary: str, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """(doc_id, source, block, at, n_tokens, ids): every document's packed ids.
+    """(row_id, doc_id, source, block, at, n_tokens, ids, width): every document's packed ids.
 
     ``at`` counts the tokens of the same source before the document in its
-    block, the part of the input that one task reads.
+    block, the part of the input that one task reads.  ``row_id`` tells rows apart.
     """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary_ranks(vocabulary))
 
     def encode(batches):
-        encoder, block, so_far = Encoder(shared.value), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, block, rows, so_far = _encoder(shared), TaskContext.get().partitionId(), 0, defaultdict(int)
         for batch in (b[first : first + DOCS_AT_A_TIME] for b in batches for first in range(0, len(b), DOCS_AT_A_TIME)):
             ids = [encoder.encode(t or "") for t in batch["text"]]
             sizes = [len(x) // encoder.dtype.itemsize for x in ids]
@@ -99,10 +120,12 @@ def tokenized(docs: DataFrame, vocabulary: str, text: str = "text", source: str
             for name, n in zip(batch["source"], sizes):
                 at.append(so_far[name])
                 so_far[name] += n
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "block": block, "at": at, "n_tokens": sizes, "ids": ids, "width": encoder.dtype.itemsize})
+            row = (block << 33) + rows + np.arange(len(batch))
+            rows += len(batch)
+            yield pd.DataFrame({"row_id": row, "doc_id": batch["doc_id"], "source": batch["source"], "block": block, "at": at, "n_tokens": sizes, "ids": ids, "width": encoder.dtype.itemsize})
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    return rows.mapInPandas(encode, "doc_id long, source string, block long, at long, n_tokens long, ids binary, width int")
+    return rows.mapInPandas(encode, "row_id long, doc_id long, source string, block long, at long, n_tokens long, ids binary, width int")
 
 
 class Queues:
@@ -118,11 +141,13 @@ class Queues:
     def place(self, queue: np.ndarray, chunk: np.ndarray) -> np.ndarray:
         """Where each chunk begins: whole chunks as their queues earn them, then the queues' ends."""
         before = np.zeros(len(queue), dtype=np.int64)
-        for other in range(len(self.lengths)):
+        own = 2 * self.weights[queue][:, None]
+        at_once = max(1, PLACES_AT_A_TIME // max(len(queue), 1))
+        for first in range(0, len(self.lengths), at_once):
+            other = np.arange(first, min(first + at_once, len(self.lengths)))
             # Chunks c of the other queue with (2c + 1) / its weight smaller than this chunk's, or as large if it comes first.
-            due = (2 * chunk + 1) * self.weights[other]
-            own = self.weights[queue]
-            before += np.minimum((due + own - (other >= queue)) // (2 * own), self.chunks[other])
+            due = (2 * chunk + 1)[:, None] * self.weights[other] + own // 2 - (other >= queue[:, None])
+            before += np.minimum(due // own, self.chunks[other]).sum(axis=1)
         return np.where(chunk < self.chunks[queue], before * CHUNK, self.rest_at[queue])
 
 
@@ -156,23 +181,21 @@ def pack(docs: DataFrame, vocabulary: str, weights: Mapping | None = None, text:
     proportions that they have, and no queue runs dry before the others.
     Sources that it doesn't name get the smallest weight named.  A null text
     is an empty document of one closing id; a null source is a queue as well.
-    Only the last sequence can be shorter than ``SEQUENCE_LENGTH``.
+    ``row_id`` is the document's row, which tells repeated documents apart.
+    Only the last sequence can be shorter than ``SEQUENCE_LENGTH``.  The driver
+    and every task hold a few numbers for each source, however many there are.
     """
     tokens = written(tokenized(docs, vocabulary, text, source, key), "packing")
-    totals = tokens.groupBy("source").agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), F.col("source").asc_nulls_last())
-    named = [(r["source"], r["n"]) for r in totals.limit(MAX_QUEUES).collect()]
-    queue_of = docs.sparkSession.createDataFrame([(s, k) for k, (s, _) in enumerate(named)], "name string, queue int")
-    blocks = tokens.groupBy("source", "block").agg(F.sum("n_tokens").alias("n"))
-    blocks = blocks.join(F.broadcast(queue_of), F.col("source").eqNullSafe(F.col("name")), "left").withColumn("queue", F.coalesce("queue", F.lit(len(named))))
-    before = Window.partitionBy("queue").orderBy("block", "source").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = written(blocks.select("source", "block", "queue", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "packing")
-    lengths = {r["queue"]: r["n"] for r in offsets.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    sizes = [lengths[k] for k in range(len(lengths))]
+    blocks = written(tokens.groupBy("source", "block").agg(F.sum("n_tokens").alias("n")), "packing")
+    totals = blocks.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.col("source").asc_nulls_last()).collect()
+    # Written, its size tells Spark whether to broadcast it.
+    queue_of = written(docs.sparkSession.createDataFrame([(r["source"], k) for k, r in enumerate(totals)], "name string, queue int"), "packing")
+    before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("source", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    side = written(offsets.join(queue_of, F.col("source").eqNullSafe(F.col("name"))).select("name", F.col("block").alias("part"), "queue", "base"), "packing")
     least = min(weights.values()) if weights else 0
-    shares = [weights.get(named[k][0] if k < len(named) else None, least) for k in range(len(sizes))] if weights else sizes
-    queues = Queues(sizes, shares)
-    side = offsets.select(F.col("source").alias("name"), F.col("block").alias("part"), "queue", "base")
-    if offsets.count() <= BROADCAST_ROWS:
+    queues = Queues([r["n"] for r in totals], [weights.get(r["source"], least) if weights else r["n"] for r in totals])
+    if side.count() <= BROADCAST_ROWS:
         side = F.broadcast(side)
 
     def place(batches):
@@ -183,11 +206,11 @@ def pack(docs: DataFrame, vocabulary: str, weights: Mapping | None = None, text:
             ids = [np.frombuffer(x, f"<u{w}").astype("<u4") for x, w in zip(batch["ids"], batch["width"])]
             crc = [zlib.crc32(ids[r][a : a + n]) for r, a, n in zip(row, found["start"], found["length"])]
             found.insert(0, "doc_id", batch["doc_id"].array[row])
-            yield found.assign(ids_crc32=crc, doc_tokens=batch["n_tokens"].to_numpy()[row])
+            yield found.assign(ids_crc32=crc, doc_tokens=batch["n_tokens"].to_numpy()[row], row_id=batch["row_id"].to_numpy()[row])
 
     placed = tokens.join(side, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("part")))
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return placed.select("doc_id", "queue", "base", "at", "n_tokens", "ids", "width").mapInPandas(place, columns)
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, row_id long"
+    return placed.select("row_id", "doc_id", "queue", "base", "at", "n_tokens", "ids", "width").mapInPandas(place, columns)
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 import math
 import re
+import secrets
 from functools import lru_cache
 
 import pandas as pd
@@ -25,7 +26,6 @@ from giftscope.llm.common import limit_batches, read_documents
 ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
-DEFAULT_KEY = "change-me"
 
 EMAIL = r"(?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,24})"
 ADDRESS = r"(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))"
@@ -196,9 +196,9 @@ def replace_personal(text: str, key: str, back: bool = False) -> tuple[str, int]
     return "".join(parts) + text[done:], count
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _remembered(key: str, back: bool):
-    return lru_cache(maxsize=100_000)(lambda kind, value: pseudonym(kind, value, key, back))
+    return lru_cache(maxsize=20_000)(lambda kind, value: pseudonym(kind, value, key, back))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -219,11 +219,16 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return found.withColumns({text: F.col("n_replaced.text"), "n_replaced": F.col("n_replaced.n")})
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Every document with its personal data replaced; pass a secret ``key`` of your own."""
-    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), key)
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced, under ``key`` or one drawn for this run alone."""
+    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), key or secrets.token_hex(32))
 
 
-def without_personal(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """All documents, their texts pseudonymized and ``n_chars`` counting the new ones."""
-    return pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+def without_personal(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """All documents, their texts pseudonymized and ``n_chars`` counting the new ones.
+
+    Without a ``key`` one is drawn for this run; nobody can undo its pseudonyms.
+    """
+    found = pseudonymize(docs.select(F.struct("*").alias("doc"), "text"), key or secrets.token_hex(32))
+    new = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return found.select(new.alias("doc")).select("doc.*")

@@ -1,5 +1,6 @@
 """Every text operator on small tables with odd rows, on empty tables, and against plain computations."""
 
+import heapq
 import os
 import re
 import zlib
@@ -35,7 +36,7 @@ def made_up_documents():
         rows.append((i, text, "en", f"s{i % 3}", len(text)))
     rows += [(100, rows[0][1], "en", None, 1), (101, rows[0][1] + " end", None, "s0", None), rows[1], rows[1]]
     rows += [(200, None, "en", "s1", None), (201, "", None, None, 0), (None, "a text without an id", "en", "s2", 9)]
-    rows += [(300, "x " * 50_000, "en", "s0", 100_000), (301, "Call +1 (212) 555-0100, idiot. 4111 1111 1111 1111", "en", "s1", 40)]
+    rows += [(302, "a <|endoftext|> b<|endoftext|>", "en", "s0", 3), (300, "x " * 50_000, "en", "s0", 100_000), (301, "Call +1 (212) 555-0100, idiot. 4111 1111 1111 1111", "en", "s1", 40)]
     return rows
 
 
@@ -114,23 +115,35 @@ def test_targets_stop_at_three_times_the_size():
 def test_balance_meets_two_margins(spark):
     rows = [("a", "x", 10), ("a", "y", 30), ("b", "x", 20), ("b", "y", 40)]
     docs = spark.createDataFrame(rows, "source string, lang string, size long")
-    tilt = mixing.balance(docs, "size", {"source": {"a": 60, "b": 40}, "lang": {"x": 50, "y": 50}})
+    tilt, steps = mixing.balance(docs, "size", {"source": {"a": 60, "b": 40}, "lang": {"x": 50, "y": 50}})
     taken = {(s, v): n * np.exp(tilt["source"][s] + tilt["lang"][v]) for s, v, n in rows}
     assert taken["a", "x"] + taken["a", "y"] == pytest.approx(60) and taken["a", "x"] + taken["b", "x"] == pytest.approx(50)
+    assert steps > 1
 
 
-def test_the_longest_document_is_taken_at_its_rate():
-    rng, sizes = np.random.default_rng(4), np.arange(30, 10, -1)
-    copies = np.array([mixing.whole_copies(np.full(20, 0.2), sizes, rng.random(20)) for _ in range(2000)])
-    assert copies[:, 0].mean() == pytest.approx(0.2, abs=0.04) and copies.max(axis=0).min() == 1
-    assert (copies @ sizes).mean() == pytest.approx(0.2 * sizes.sum(), rel=0.02)
+def test_balance_of_very_many_sources(spark):
+    docs = spark.range(100_000).select(F.col("id").cast("string").alias("source"), (F.col("id") % 7 + 1).alias("size"))
+    targets = {str(i): float(i % 5) for i in range(100_000)}
+    tilt, steps = mixing.balance(docs, "size", {"source": targets})
+    assert steps > 1 and tilt["source"]["8"] == pytest.approx(np.log(3 / 2)) and tilt["source"]["5"] == -np.inf
+
+
+def test_mix_is_near_its_targets_however_rows_are_stored(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, "w " * int(rng.integers(0, 200)), str(rng.choice(["a", "b", "c"], p=[0.1, 0.3, 0.6])) if i % 50 else None) for i in range(1500)]
+    docs = spark.createDataFrame([*rows, rows[3], rows[3]], "doc_id long, text string, source string")
+    mixes = [mixing.copies_of(d, rows_per_piece=n).toPandas().sort_values(["doc_id", "copies"]) for d, n in ((docs, 10**6), (docs.repartition(7), 10**6), (docs, 100))]
+    assert all((m["copies"].to_numpy() == mixes[0]["copies"].to_numpy()).all() for m in mixes)
+    sources = mixes[0].groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("size", "sum"), source_size=("source_size", "first"))
+    assert (sources["size"] == sources["source_size"]).all() and (sources["taken"] - sources["target"]).abs().max() <= 200
+    assert sources["target"].tolist() == pytest.approx(mixing.capped_targets(sources["size"].to_numpy(), np.array([5.0, 2.0, 1.0, 5.0])).tolist())
+    assert mixes[0]["copies"].max() <= 3
 
 
 def test_packed_ids_are_those_of_the_tokenizer_and_fill_sequences(spark, folders):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.packed_documents(spark, folders["odd"]).toPandas().sort_values(["sequence_id", "offset"])
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t, *_ in made_up_documents() if i is not None}
     for r in rows[rows.doc_id.notna()].itertuples():
@@ -140,6 +153,23 @@ def test_packed_ids_are_those_of_the_tokenizer_and_fill_sequences(spark, folders
     assert (rows.offset == rows.groupby("sequence_id").length.cumsum() - rows.length).all()
 
 
+def test_chunks_come_in_the_order_of_a_plain_round_robin():
+    rng = np.random.default_rng(12)
+    lengths, weights = rng.integers(0, 4000, 1500), rng.integers(1, 9, 1500)
+    queues = packing.Queues(lengths, weights)
+    # Every turn serves the queue that has waited longest for half a chunk more than it got.
+    waiting = [(0.5 / queues.weights[q], q, 0) for q in range(1500) if queues.chunks[q]]
+    heapq.heapify(waiting)
+    order = []
+    while waiting:
+        _, queue, chunk = heapq.heappop(waiting)
+        order.append((queue, chunk))
+        if chunk + 1 < queues.chunks[queue]:
+            heapq.heappush(waiting, ((chunk + 1.5) / queues.weights[queue], queue, chunk + 1))
+    places = queues.place(*np.array(order, dtype=np.int64).T)
+    assert (places == np.arange(len(order)) * packing.CHUNK).all()
+
+
 # Personal data made up for the test.
 @pytest.mark.parametrize("kind, value", [("card", "4111-1111-1111-1111"), ("phone", "+1 (212) 555-0100"), ("date", "2020-02-29"), ("ip", "10.0.0.1"), ("email", "ann.b7@example.org"), ("social", "123-45-6789"), ("account", "GB82 WEST 1234 5698 7654 32")])
 def test_pseudonyms_keep_the_format_and_can_be_undone(kind, value):
@@ -255,3 +285,32 @@ def test_secrets_are_told_from_other_candidates(spark, sf_dir):
     found = secrets_scan.document_secrets(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
     rows = found.select("is_secret", F.expr("substring(text, CAST(start - 10 AS INT), 10)").alias("before")).collect()
     assert all(r.is_secret for r in rows if "token = " in r.before) and any(not r.is_secret for r in rows)
+
+
+STAGE_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "score"]
+
+
+def test_pipeline_stages_keep_columns_and_clean_documents(spark, folders):
+    docs, sizes = spark.read.parquet(f"{folders['odd']}/documents.parquet"), []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folders["odd"]).cache()
+        rows = docs.collect()
+        assert docs.columns == STAGE_COLUMNS and {r.score for r in rows} == {"clash"}
+        sizes.append({r.doc_id for r in rows})
+        if name == "language":
+            # Null and empty texts have no language.
+            assert not sizes[-1] & {200, 201} and all(r.lang == "en" for r in rows)
+        if name == "near duplicates":
+            assert 100 not in sizes[-1] and sizes[-1] >= {*range(60), 300, 301} and len([r for r in rows if r.doc_id == 1]) == 1
+        if name == "personal data":
+            assert sizes[-1] == sizes[-2] and "555-0100" not in next(r.text for r in rows if r.doc_id == 301)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folders["odd"]).toPandas()
+    assert len(pieces.drop_duplicates("row_id")) == docs.count() and set(pieces["doc_id"].dropna()) == {i for i in sizes[-1] if i is not None}
+    assert (pieces.groupby("row_id")["length"].sum() == pieces.groupby("row_id")["doc_tokens"].first()).all()
+
+
+def test_pseudonyms_of_a_run_have_a_key_of_their_own(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "Call +1 (212) 555-0100 now"), (2, "or +1 (212) 555-0100")], "doc_id long, text string").withColumn("n_chars", F.lit(1))
+    runs = [[r.text.split("+")[1][:16] for r in pseudonyms.without_personal(docs).orderBy("doc_id").collect()] for _ in range(2)]
+    assert runs[0][0] == runs[0][1] != runs[1][0]
