@@ -22,9 +22,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     return near_duplicates.one_of_each(docs)
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for the personal data in their texts."""
-    return pseudonyms.without_personal(docs)
+def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents, with pseudonyms for the personal data in their texts, under ``key`` or one drawn for this run."""
+    return pseudonyms.without_personal(docs, key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +46,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The packed sequences of all documents.
+
+    With a secret ``key``, runs give a value the same pseudonym, and whoever has the key can undo it.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"corpus/{name.replace(' ', '_')}")
+        own = {"key": key} if stage is replace_personal_data else {}
+        docs = written(stage(spark, docs, data_dir, **own), f"corpus/{name.replace(' ', '_')}")
     return docs
