@@ -30,6 +30,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # How often a document may be repeated; more copies teach a model little.
 MAX_REPEATS = 3
 MAX_STEPS = 50
+# Rows (a few numbers each, one for each size of a source's documents) up to which they are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 TOLERANCE = 1e-9
 
 
@@ -129,39 +131,59 @@ def balance(docs: DataFrame, size: str, targets: Mapping[str, Mapping]) -> tuple
     return {c: {v: float(multipliers[place[c, v]]) for v in targets[c]} for c in columns}, steps
 
 
-def copies_of(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights=SOURCE_WEIGHTS, max_repeats=MAX_REPEATS, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """(doc_id, source, mark, size, source_size, target, rate, copies, taken): how often each document is taken.
+def _keyed(docs: DataFrame, text: str, source: str, key: str) -> DataFrame:
+    """``docs`` with queue (its source, never null), size in words, and mark (a hash that puts equal sizes in order)."""
+    keyed = docs.withColumns({"queue": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")), "size": word_count(text)})
+    return keyed.withColumn("mark", F.xxhash64(F.col(key).cast("string"), "queue", "size"))
 
-    Sizes are words; a null text has none.  Every source, the null one
-    included, gets a target by weight.  ``taken`` counts the words of all
-    copies.  ``mark`` hashes the other columns of a row that were given.
+
+def copies_by_size(sized: DataFrame, weights=SOURCE_WEIGHTS, max_repeats=MAX_REPEATS, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """(queue, size, source_size, target, rate, copies, last_mark): how often documents of a source and size are taken.
+
+    ``sized`` has source, queue, size and mark.  Those with marks up to
+    ``last_mark`` are taken once more than ``copies``.
 
     A source's documents stand in order of size, and the rates are added up
-    along them: a document is taken as often as the sum passes a whole number.
-    So the words taken differ from the target by the longest document at most,
-    however the rows are stored, and each document's chance is its rate.
+    along them: those of one size are taken as often as the sum passes a whole
+    number.  So the words taken differ from the target by the longest document
+    at most, however the rows are stored.
     """
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
-    sized = written(rows.withColumn("mark", _mark("doc_id", "source", "size")), "source_mix")
     plan = source_targets(sized, "source", "size", weights, max_repeats)
     tilt = balance(sized, "size", {"source": dict(zip(plan["source"], plan["target"]))})[0]["source"] if len(plan) else {}
-    by_source = docs.sparkSession.createDataFrame(
-        [(s, int(n), float(t), min(round(float(np.exp(tilt[s])), 9), max_repeats)) for s, n, t in plan.itertuples(index=False)],
-        "name string, source_size long, target double, rate double",
+    sources = sized.sparkSession.createDataFrame(
+        [("" if s is None else f"={s}", int(n), float(t), min(round(float(np.exp(tilt[s])), 9), max_repeats)) for s, n, t in plan.itertuples(index=False)],
+        "queue string, source_size long, target double, rate double",
     )
     # Written, its size tells Spark whether to broadcast it.
-    by_source = written(by_source, "source_mix")
-    queued = sized.withColumns({"queue": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "one": F.lit(1)})
-    placed = running_sums(queued, "queue", ["size", "mark"], ["one"], rows_per_piece).join(by_source, F.col("source").eqNullSafe(F.col("name")))
+    counts = running_sums(sized.groupBy("queue", "size").agg(F.count("*").alias("n")), "queue", ["size"], ["n"], rows_per_piece).join(written(sources, "source_mix"), "queue")
     start = F.pmod(F.xxhash64("queue", F.lit("start")), F.lit(1 << 20)) / (1 << 20)
     passed = lambda place: F.floor(place * F.col("rate") + start)
-    copies = passed(F.col("one_so_far")) - passed(F.col("one_so_far") - 1)
-    taken = placed.withColumn("copies", copies.cast("long")).withColumn("taken", F.col("copies") * F.col("size"))
-    return taken.select("doc_id", "source", "mark", "size", "source_size", "target", "rate", "copies", "taken")
+    due = counts.withColumn("due", passed(F.col("n_so_far")) - passed(F.col("n_so_far") - F.col("n")))
+    due = due.select("queue", "size", "source_size", "target", "rate", F.expr("due div n").alias("copies"), F.expr("due % n").alias("more"))
+    due = written(due, "source_mix")
+    ranked = sized.select(F.struct("queue", "size").alias("group"), "mark", F.lit(1).alias("place"))
+    ranked = running_sums(ranked, "group", ["mark"], ["place"], rows_per_piece).select("group.*", "mark", F.col("place_so_far").alias("more"))
+    last = ranked.join(due.where("more > 0").select("queue", "size", "more"), ["queue", "size", "more"]).select("queue", "size", F.col("mark").alias("last_mark"))
+    return written(due.drop("more").join(last, ["queue", "size"], "left"), "source_mix")
+
 
+def _with_copies(keyed: DataFrame, by_size: DataFrame) -> DataFrame:
+    if by_size.count() <= BROADCAST_ROWS:
+        by_size = F.broadcast(by_size)
+    once_more = F.coalesce(F.col("mark") <= F.col("last_mark"), F.lit(False)).cast("int")
+    return keyed.join(by_size, ["queue", "size"]).withColumn("copies", F.col("copies") + once_more)
 
-def _mark(*columns: str):
-    return F.xxhash64(*columns, F.lit("mix"))
+
+def copies_of(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights=SOURCE_WEIGHTS, max_repeats=MAX_REPEATS, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """(doc_id, source, size, source_size, target, rate, copies, taken): how often each document is taken.
+
+    Sizes are words; a null text has none.  Every source, the null one
+    included, gets a target by weight.  ``taken`` counts the words of all copies.
+    """
+    sized = _keyed(docs, text, source, key).select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"), "queue", "size", "mark")
+    sized = written(sized, "source_mix")
+    found = _with_copies(sized, copies_by_size(sized, weights, max_repeats, rows_per_piece))
+    return found.select("doc_id", "source", "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +198,8 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     Null and empty texts, which add no words, are taken at their source's rate
     like others.  Copies are equal in all columns.
     """
-    # Rows with equal marks are alike in id, source and size; they share their copies, rounded up.
-    copies = copies_of(docs).groupBy("mark").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    copies = written(copies.where("copies > 0"), "source_mix")
-    marked = docs.select(F.struct("*").alias("doc"), _mark(F.col("doc_id"), F.col("source").cast("string"), word_count("text")).alias("mark"))
-    taken = marked.join(copies, "mark").select("doc", F.explode(F.sequence(F.lit(1), F.ceil(F.col("copies") / F.col("rows")))).alias("copy"))
-    return taken.select("doc.*")
+    keyed = _keyed(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text"), "text", "source", "doc_id")
+    sized = written(keyed.select("source", "queue", "size", "mark"), "source_mix")
+    # Texts stay where they are: the numbers by source and size come to them.
+    taken = _with_copies(keyed, copies_by_size(sized)).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).select("doc.*")
