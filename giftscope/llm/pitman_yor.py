@@ -100,7 +100,20 @@ def _arrangements(discount: float) -> np.ndarray:
     return logs
 
 
-def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, rng) -> np.ndarray:
+class RowRandom:
+    """Random numbers from 0 to 1 for each row, from the rows' hashes: equal however rows are dealt to tasks and batches."""
+
+    def __init__(self, hashes: np.ndarray, sample: int):
+        self.hashes, self.sample = hashes.view(np.uint64), sample
+
+    def __call__(self, rows: np.ndarray, turn: int) -> np.ndarray:
+        mixed = self.hashes[rows] + np.uint64((self.sample << 32 | turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+
+
+def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, random: RowRandom) -> np.ndarray:
     """The number of tables of each dish, drawn anew given all other dishes.
 
     ``counts`` are the dishes' customers, ``strength`` is the restaurant's
@@ -108,7 +121,7 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
     probability in the parent.  Up to ``EXACT`` customers the draw is from the
     exact conditional distribution.  More customers sit down one after
     another; of those after the first ``EXACT`` only the ones that open a table
-    are drawn.
+    are drawn.  ``random`` draws for given dishes.
     """
     tables = np.minimum(counts, 1).astype(np.float64)
     order = np.argsort(counts, kind="stable")
@@ -118,31 +131,34 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
         if len(own):
             opened = np.log((strength[own, None] + discount * np.arange(c)) * parent[own, None]).cumsum(axis=1) + _arrangements(discount)[c, 1 : c + 1]
             chance = np.exp(opened - opened.max(axis=1, keepdims=True)).cumsum(axis=1)
-            tables[own] = 1 + (chance < rng.random((len(own), 1)) * chance[:, -1:]).sum(axis=1)
+            tables[own] = 1 + (chance < random(own, c)[:, None] * chance[:, -1:]).sum(axis=1)
     busy = order[bounds[-1] :]
     count, strength, parent, taken = counts[busy], strength[busy], parent[busy], np.ones(len(busy))
     for seated in range(1, EXACT):
         new = (strength + discount * taken) * parent
-        taken += rng.random(len(busy)) * (new + seated - discount * taken) < new
+        taken += random(busy, EXACT + seated) * (new + seated - discount * taken) < new
     seated = np.full(len(busy), float(EXACT))
+    turn = 2 * EXACT
     while len(live := np.flatnonzero(count > seated)):
+        turn += 1
         # The share of runs of customers without a new table falls as a power of their length.
         new = (strength[live] + discount * taken[live]) * parent[live]
         old = seated[live] - discount * taken[live]
         with np.errstate(over="ignore"):
-            seated[live] += np.floor((old + new) * (rng.random(len(live)) ** (-1 / np.maximum(new, 1e-12)) - 1)) + 1
+            seated[live] += np.floor((old + new) * (np.maximum(random(busy[live], turn), 1e-300) ** (-1 / np.maximum(new, 1e-12)) - 1)) + 1
         taken[live] += seated[live] <= count[live]
     tables[busy] = taken
     return tables
 
 
 def drawn(discount: float):
-    """A column function for the mean number of tables of a dish over ``SAMPLES`` draws, from its customers, strength and parent."""
+    """A column function for the mean number of tables of a dish over ``SAMPLES`` draws, from its customers, strength, parent and a hash."""
 
     @F.pandas_udf("double")
-    def tables(n: pd.Series, strength: pd.Series, parent: pd.Series) -> pd.Series:
-        counts, rng = np.rint(n.to_numpy()).astype(np.int64), np.random.default_rng(len(n))
-        return pd.Series(sum(seat(counts, strength.to_numpy(), parent.to_numpy(), discount, rng) for _ in range(SAMPLES)) / SAMPLES)
+    def tables(n: pd.Series, strength: pd.Series, parent: pd.Series, row: pd.Series) -> pd.Series:
+        counts, hashes = np.rint(n.to_numpy()).astype(np.int64), row.to_numpy(dtype=np.int64)
+        draws = [seat(counts, strength.to_numpy(), parent.to_numpy(), discount, RowRandom(hashes, k)) for k in range(SAMPLES)]
+        return pd.Series(sum(draws) / SAMPLES)
 
     return tables
 
@@ -152,14 +168,14 @@ def discount_of(once: int | None, twice: int | None) -> float:
     return float(np.clip((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05, 0.95))
 
 
-def with_totals(cells: DataFrame) -> tuple[DataFrame, int]:
+def with_totals(cells: DataFrame, sweep: int) -> tuple[DataFrame, int]:
     """``cells`` with their context's ``customers`` and ``context_tables``, their word's ``parent`` probability, ``known`` and ``base``; and the training tokens."""
     words = written(cells.groupBy("word").agg(F.sum("n").alias("count"), F.sum("tables").alias("dishes")), "pitman_yor")
     seen = words.agg(F.sum("count"), F.count_if(F.expr("count > 0")), F.sum("dishes"), F.count_if(F.expr("round(dishes) = 1")), F.count_if(F.expr("round(dishes) = 2"))).first()
     trained, known, customers, discount = seen[0] or 0, seen[1], seen[2] or 0.0, discount_of(seen[3], seen[4])
     even = F.lit(1 / (known + 1))
     # Each word's first table is its own, so the others have one less than there are words.
-    words = written(words.withColumn("own", drawn(discount)("dishes", F.lit(STRENGTH + discount * max(known - 1, 0)), even)), "pitman_yor")
+    words = written(words.withColumn("own", drawn(discount)("dishes", F.lit(STRENGTH + discount * max(known - 1, 0)), even, F.xxhash64("word", F.lit(sweep)))), "pitman_yor")
     rest = (STRENGTH + discount * (words.agg(F.sum("own")).first()[0] or 0.0)) * even
     words = words.select(
         "word",
@@ -185,10 +201,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
     cells = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
     cells = written(cells.withColumn("tables", F.least("n", F.lit(1)).cast("double")), "pitman_yor")
     discount = discount_of(*cells.agg(F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first())
-    for _ in range(SWEEPS):
+    for sweep in range(SWEEPS):
         strength = STRENGTH + discount * F.greatest(F.col("context_tables") - F.col("tables"), F.lit(0.0))
-        cells = written(with_totals(cells)[0].select("word", "context", "n", drawn(discount)("n", strength, "parent").alias("tables")), "pitman_yor")
-    cells, trained = with_totals(cells)
+        cells = written(with_totals(cells, sweep)[0].select("word", "context", "n", drawn(discount)("n", strength, "parent", F.xxhash64("word", "context", F.lit(sweep))).alias("tables")), "pitman_yor")
+    cells, trained = with_totals(cells, SWEEPS)
     share = F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("context_tables")) * F.col("parent")
     scores = cells.select("word", "context", "known", "base", F.log10(share / (STRENGTH + F.col("customers"))).alias("score"))
 
@@ -205,6 +221,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
     return answers.groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def perplexity(scores: DataFrame) -> float | None:
+    """The model's perplexity per token on the held-out texts of ``score_texts``; None without any."""
+    total = scores.where("held_out").agg(F.sum("score").alias("score"), F.sum("n_tokens").alias("tokens")).first()
+    return 10 ** (-total["score"] / total["tokens"]) if total["tokens"] else None
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document's text, learnt from four fifths of the documents."""
     return score_texts(read_documents(spark, data_dir).select("doc_id", "text", held_out("doc_id", 5, 1).alias("held_out")))
