@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.joins import broadcast_if_small
 from giftscope.operators.periods import covering_filter, period_pair, tag_period
+from giftscope.operators.pieces import running_sums
 from giftscope.operators.stats import exact_median
 from giftscope.plans.common import submissions_once
 from giftscope.sources.warehouse import read_table
@@ -265,6 +266,31 @@ def message_unsubscribe_rate(
     )
 
 
+def mailing_pressure(spark: SparkSession, data_dir: str, days: int = 30, excluded=EXCLUDED_MESSAGES) -> DataFrame:
+    """Opens and unsubscribes by the number of emails that a person had received within ``days``, the email itself included.
+
+    A mailing's emails are the difference of two running counts of its
+    contact's mailings, so none is paired with another.  Bounced mailings never arrived.
+    """
+    real = F.col("message_id").isNull() | ~F.col("message_id").isin(*excluded) if excluded else F.lit(True)
+    sends = read_table(spark, data_dir, "email_distributions").where(F.col("sent_at").isNotNull() & real).select("distribution_id", "sent_at")
+    mailings = read_table(spark, data_dir, "email_recipients").join(sends, "distribution_id").groupBy("contact_id", "distribution_id", "sent_at")
+    mailings = mailings.agg(F.max(F.coalesce("bounced", F.lit(False))).alias("bounced"), (F.count("opened_at") > 0).alias("opened")).where("NOT bounced")
+    marks = F.array(
+        F.struct((F.col("sent_at") - F.make_dt_interval(F.lit(days))).alias("at"), F.lit(0).alias("kind"), F.lit(-1).alias("sign"), F.lit(0).alias("mailing")),
+        F.struct(F.col("sent_at").alias("at"), F.lit(1).alias("kind"), F.lit(0).alias("sign"), F.lit(1).alias("mailing")),
+        F.struct(F.col("sent_at").alias("at"), F.lit(2).alias("kind"), F.lit(1).alias("sign"), F.lit(0).alias("mailing")),
+    )
+    counted = running_sums(mailings.select("contact_id", "distribution_id", "sent_at", "opened", F.inline(marks)), "contact_id", ["at", "kind"], ["mailing"])
+    received = counted.where("sign != 0").groupBy("contact_id", "distribution_id").agg(
+        F.first("sent_at").alias("sent_at"), F.first("opened").alias("opened"), F.sum(F.col("sign") * F.col("mailing_so_far")).alias("emails")
+    )
+    per_count = with_unsubscribed(received, read_table(spark, data_dir, "subscriptions")).groupBy("emails")
+    per_count = per_count.agg(F.count("*").alias("mailings"), F.count_if("opened").alias("opened"), F.count_if("unsubscribed").alias("unsubscribed"))
+    rates = [safe_ratio(F.col(c), F.col("mailings")).alias(r) for c, r in (("opened", "open_rate"), ("unsubscribed", "unsubscribe_rate"))]
+    return per_count.select("emails", "mailings", "opened", "unsubscribed", *rates)
+
+
 # Reference SQL (DuckDB) with default parameters.
 SENDS_WITHOUT_TEST_MESSAGES_SQL = """
 SELECT * FROM email_distributions WHERE message_id NOT IN (884, 885)
@@ -375,3 +401,16 @@ SELECT period, message_id, message_name, sends, coalesce(recipients, 0) AS recip
        responded / CAST(recipients AS DOUBLE) AS response_rate, unsubscribed / CAST(recipients AS DOUBLE) AS unsubscribe_rate
 FROM n LEFT JOIN c USING (period, message_id)
 """
+
+MAILING_PRESSURE_SQL = """
+WITH d AS (SELECT distribution_id, sent_at FROM email_distributions WHERE sent_at IS NOT NULL AND (message_id IS NULL OR message_id NOT IN (884, 885))),
+m AS (SELECT contact_id, r.distribution_id, sent_at, count(opened_at) > 0 AS opened FROM email_recipients r JOIN d ON d.distribution_id = r.distribution_id
+      GROUP BY 1, 2, 3 HAVING NOT coalesce(bool_or(bounced), false)),
+e AS (SELECT a.contact_id, a.distribution_id, a.sent_at, a.opened, count(*) AS emails
+      FROM m a JOIN m b ON a.contact_id = b.contact_id AND b.sent_at <= a.sent_at AND b.sent_at >= a.sent_at - INTERVAL 30 DAY GROUP BY 1, 2, 3, 4),
+u AS (SELECT e.*, EXISTS (SELECT 1 FROM subscriptions s WHERE s.contact_id = e.contact_id AND s.status = 0 AND s.unsubscribed_at >= e.sent_at
+                          AND s.unsubscribed_at < e.sent_at + INTERVAL 7 DAY) AS gone FROM e)
+SELECT emails, count(*) AS mailings, count(*) FILTER (WHERE opened) AS opened, count(*) FILTER (WHERE gone) AS unsubscribed,
+       count(*) FILTER (WHERE opened) / CAST(count(*) AS DOUBLE) AS open_rate, count(*) FILTER (WHERE gone) / CAST(count(*) AS DOUBLE) AS unsubscribe_rate
+FROM u GROUP BY 1
+"""

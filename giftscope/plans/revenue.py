@@ -330,6 +330,37 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.where("gifts > 0").select("level", *fields, "gifts", "donors", "revenue")
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each fiscal year's giving differs from the year before: donors and the change in their totals by movement.
+
+    Donors are new, returned, upgraded, downgraded, the same or lapsed.  Gifts
+    are summed per donor and year, and each sum is also carried into the
+    following year, where it meets that year's own, so no two years are joined.
+    """
+    gifts = gifts_on_submissions(spark, data_dir, "contact_id", "created_at").where("amount > 0")
+    totals = gifts.groupBy("contact_id", fiscal_year_of(F.to_date("created_at")).alias("fiscal_year")).agg(F.sum("amount").alias("given"))
+    years = F.array(F.struct("fiscal_year", F.col("given").alias("now")), F.struct((F.col("fiscal_year") + 1).alias("fiscal_year"), F.lit(None).alias("now")))
+    both = totals.select("contact_id", F.col("given"), F.inline(years)).groupBy("contact_id", "fiscal_year")
+    both = both.agg(F.sum("now").alias("now"), F.sum(F.when(F.col("now").isNull(), F.col("given"))).alias("before"))
+    # A donor has one row a year, so these windows stay small.
+    first = F.min("fiscal_year").over(Window.partitionBy("contact_id"))
+    movement = (
+        F.when(F.col("now").isNull(), "lapsed")
+        .when(F.col("before").isNull(), F.when(F.col("fiscal_year") == first, "new").otherwise("returned"))
+        .when(F.col("now") > F.col("before"), "upgraded")
+        .when(F.col("now") < F.col("before"), "downgraded")
+        .otherwise("same")
+    )
+    zero = F.lit(0).cast(MONEY_SUM)
+    change = F.coalesce(F.col("now").cast(MONEY_SUM), zero) - F.coalesce(F.col("before").cast(MONEY_SUM), zero)
+    rows = both.withColumn("movement", movement).groupBy("fiscal_year", "movement")
+    rows = rows.agg(F.count("*").alias("donors"), F.sum(change).cast(MONEY_SUM).alias("change"), F.count("now").alias("gave"))
+    # In the year after the last one everybody has lapsed.  These windows run over a few rows a year.
+    gave = F.sum("gave").over(Window.partitionBy("fiscal_year")) > 0
+    last = F.max(F.when(F.col("some_gave"), F.col("fiscal_year"))).over(Window.partitionBy())
+    return rows.withColumn("some_gave", gave).withColumn("last", last).where("fiscal_year <= last").drop("gave", "some_gave", "last")
+
+
 # Reference SQL (DuckDB) with default parameters.
 REVENUE_SUMMARY_SQL = _GIFTS + f"""
 SELECT {_FY.replace('s.', 'g.')} AS fiscal_year, {_FQ.replace('s.', 'g.')} AS fiscal_quarter,
@@ -478,3 +509,17 @@ r AS (
 SELECT level, program_code, platform_code, campaign_code, count(*) AS gifts, count(DISTINCT contact_id) AS donors, CAST(sum(amount) AS DECIMAL(29, 4)) AS revenue
 FROM r GROUP BY 1, 2, 3, 4
 """
+
+REVENUE_BRIDGE_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, contact_id, created_at FROM form_submissions),
+t AS (SELECT contact_id, CAST(year(created_at + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, sum(amount) AS given
+      FROM contributions JOIN s USING (submission_id) WHERE amount > 0 GROUP BY 1, 2),
+f AS (SELECT contact_id, min(fiscal_year) AS first_year FROM t GROUP BY 1),
+p AS (SELECT coalesce(a.contact_id, b.contact_id) AS contact_id, coalesce(a.fiscal_year, b.fiscal_year + 1) AS fiscal_year, a.given AS now, b.given AS before
+      FROM t a FULL JOIN t b ON a.contact_id = b.contact_id AND a.fiscal_year = b.fiscal_year + 1)
+SELECT fiscal_year,
+       CASE WHEN now IS NULL THEN 'lapsed' WHEN before IS NULL AND fiscal_year = first_year THEN 'new' WHEN before IS NULL THEN 'returned'
+            WHEN now > before THEN 'upgraded' WHEN now < before THEN 'downgraded' ELSE 'same' END AS movement,
+       count(*) AS donors, CAST(sum(coalesce(now, 0) - coalesce(before, 0)) AS DECIMAL(29, 4)) AS change
+FROM p JOIN f USING (contact_id) WHERE fiscal_year <= (SELECT max(fiscal_year) FROM t) GROUP BY 1, 2
+"""

@@ -17,6 +17,8 @@ from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.graph import connected_components
 from giftscope.operators.stats import exact_median
 from giftscope.plans.churn import NEUTRAL, SUBSCRIBED, UNSUBSCRIBED, churn_events, churn_time
+from giftscope.session import new_output_path, written
+from giftscope.sources.sinks import write_parquet
 from giftscope.sources.warehouse import read_table
 
 # White space removed from both ends of an email: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -219,6 +221,37 @@ def list_survival(spark: SparkSession, data_dir: str, as_of="2020-10-01") -> Dat
     return at_risk.select("fiscal_year", "day", "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far).alias("survival"))
 
 
+def mailing_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every email address once, with whom to address and, if it may not be written to, the reason.
+
+    An address is barred if nobody subscribes with it, if a subscription with
+    it ended after the latest one began, or if its contact's latest mailing
+    bounced.  The list is written below ``output_dir`` (default: a fresh folder
+    below the shared checkpoint folder) as ``mailing_list``, and the barred
+    addresses with their reason as ``barred``.
+    """
+    subs = read_table(spark, data_dir, "subscriptions").withColumn("email", normalized_email("email")).where("email IS NOT NULL")
+    join = F.when(F.col("status") == SUBSCRIBED, F.struct("created_at", "subscription_id", "contact_id"))
+    # An end without a time may have been at any time, so it counts as the latest.
+    end = F.when(F.col("status").isin(UNSUBSCRIBED, NEUTRAL), F.coalesce(churn_time(), F.lit("9999-12-31").cast("timestamp_ntz")))
+    emails = subs.groupBy("email").agg(F.max(join).alias("join"), F.max(end).alias("left_at"))
+    emails = emails.select("email", F.col("join.contact_id").alias("contact_id"), F.col("join.created_at").alias("joined_at"), "left_at")
+    sends = read_table(spark, data_dir, "email_distributions").where("sent_at IS NOT NULL").select("distribution_id", "sent_at")
+    mailed = read_table(spark, data_dir, "email_recipients").join(sends, "distribution_id")
+    # Of the rows of one mailing, a bounced one is the largest.
+    latest = mailed.groupBy("contact_id").agg(F.max(F.struct("sent_at", "distribution_id", F.coalesce("bounced", F.lit(False)).alias("bounced"))).alias("latest"))
+    barred = (
+        F.when(F.col("joined_at").isNull(), "not_subscribed")
+        .when(F.col("left_at") >= F.col("joined_at"), "left")
+        .when(F.col("latest.bounced"), "bounced")
+    )
+    found = written(emails.join(latest, "contact_id", "left").select("email", "contact_id", "joined_at", barred.alias("barred")), "mailing_list")
+    path = output_dir or new_output_path(spark, "mailing_list")
+    write_parquet(found.where("barred IS NULL").drop("barred"), f"{path}/mailing_list")
+    write_parquet(found.where("barred IS NOT NULL"), f"{path}/barred")
+    return found
+
+
 # Reference SQL (DuckDB) with default parameters.
 LIST_SIZE_DAILY_SQL = f"""
 WITH c AS ({_COUNTABLE}),
@@ -310,3 +343,19 @@ c AS (SELECT * FROM r WHERE churned > 0)
 SELECT a.fiscal_year, a.day, a.at_risk, a.churned, product(1 - b.churned / CAST(b.at_risk AS DOUBLE)) AS survival
 FROM c a JOIN c b ON a.fiscal_year = b.fiscal_year AND b.day <= a.day GROUP BY 1, 2, 3, 4
 """
+
+MAILING_LIST_SQL = """
+WITH s AS (SELECT *, lower(trim(email, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS address FROM subscriptions WHERE email IS NOT NULL),
+j AS (SELECT address, contact_id, created_at, row_number() OVER (PARTITION BY address ORDER BY created_at DESC, subscription_id DESC) AS place
+      FROM s WHERE status = 2),
+e AS (SELECT DISTINCT s.address AS email, j.contact_id, j.created_at AS joined_at FROM s LEFT JOIN j ON j.address = s.address AND place = 1 WHERE s.address <> ''),
+m AS (SELECT contact_id, r.distribution_id, coalesce(bool_or(bounced), false) AS bounced,
+             row_number() OVER (PARTITION BY contact_id ORDER BY max(sent_at) DESC, r.distribution_id DESC) AS place
+      FROM email_recipients r JOIN email_distributions d ON d.distribution_id = r.distribution_id WHERE sent_at IS NOT NULL GROUP BY 1, 2)
+SELECT email, e.contact_id, joined_at,
+       CASE WHEN joined_at IS NULL THEN 'not_subscribed'
+            WHEN EXISTS (SELECT 1 FROM s WHERE s.address = e.email AND ((status = 0 AND (unsubscribed_at IS NULL OR unsubscribed_at >= joined_at))
+                         OR (status = 1 AND (modified_at IS NULL OR modified_at >= joined_at)))) THEN 'left'
+            WHEN bounced THEN 'bounced' END AS barred
+FROM e LEFT JOIN m ON m.contact_id = e.contact_id AND place = 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (mailings.send_response_lag, mailings.SEND_RESPONSE_LAG_SQL),
     (mailings.message_unsubscribe_rate, mailings.MESSAGE_UNSUBSCRIBE_RATE_SQL),
     (mailings.messages_sent_report, mailings.MESSAGES_SENT_REPORT_SQL),
+    (mailings.mailing_pressure, mailings.MAILING_PRESSURE_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (revenue.donor_ltv_by_first_touch, revenue.DONOR_LTV_BY_FIRST_TOUCH_SQL),
     (revenue.donor_reactivation, revenue.DONOR_REACTIVATION_SQL),
     (revenue.revenue_rollup, revenue.REVENUE_ROLLUP_SQL),
+    (revenue.revenue_bridge, revenue.REVENUE_BRIDGE_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (subscribers.resubscribed_contacts, subscribers.RESUBSCRIBED_CONTACTS_SQL),
     (subscribers.contact_identity_clusters, subscribers.CONTACT_IDENTITY_CLUSTERS_SQL),
     (subscribers.list_survival, subscribers.LIST_SURVIVAL_SQL),
+    (subscribers.mailing_list, subscribers.MAILING_LIST_SQL),
 ]
 
 
@@ -76,3 +77,25 @@ def test_survival_of_six_subscribers(spark, tmp_path):
     got = [tuple(r) for r in subscribers.list_survival(spark, str(tmp_path), as_of="2020-01-01").orderBy("day").collect()]
     # Subscriber 6 has been seen for 12 days only.
     assert got == [(2020, 10, 6, 2, pytest.approx(2 / 3)), (2020, 20, 3, 1, pytest.approx(4 / 9))]
+
+
+def test_barred_addresses(spark, tmp_path):
+    # Addresses made up for the test.
+    day = lambda n: dt.datetime(2020, 1, n)
+    subscriptions = [
+        (1, 1, " Ann@example.org", 2, day(5), None, None), (2, 2, "ann@EXAMPLE.org", 2, day(6), None, None), (3, 3, "ann@example.org", 0, day(1), day(5), None),
+        (4, 4, "bob@example.org", 2, day(5), None, None), (5, 4, "bob@example.org", 1, day(1), None, None),
+        (6, 6, "cy@example.org", 2, day(5), None, None), (7, 7, "dee@example.org", 3, day(5), None, None), (8, 8, " ", 2, day(5), None, None),
+    ]
+    tables = {
+        "subscriptions": subscriptions,
+        "email_distributions": [(1, None, day(1), None), (2, None, day(1), None), (3, None, None, None)],
+        # The latest mailing of contact 6 bounced in one of its rows; that of contact 2 is fine.
+        "email_recipients": [(2, 6, True, None), (2, 6, False, None), (1, 6, False, None), (1, 2, True, None), (2, 2, None, None), (3, 2, True, None)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = sorted(map(tuple, subscribers.mailing_list(spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()))
+    assert got == [("ann@example.org", 2, day(6), None), ("bob@example.org", 4, day(5), "left"), ("cy@example.org", 6, day(5), "bounced"), ("dee@example.org", None, None, "not_subscribed")]
+    assert [r.email for r in spark.read.parquet(f"{tmp_path}/out/mailing_list").collect()] == ["ann@example.org"]
+    assert spark.read.parquet(f"{tmp_path}/out/barred").count() == 3
