@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup (in bytes of its values) that is shipped whole to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one count of the lookup)."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes`` (one pass over the lookup)."""
+    texts = [F.coalesce(F.octet_length(F.col(name)), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum(texts, F.lit(16 * len(df.columns))).cast("long")
+    return (df.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if its values take at most ``max_bytes``.
 
-    The count runs once, on the (small) lookup only.  Beyond the bound the
-    join falls back to a shuffle join chosen by the optimizer.
+    The sizes are summed once, on the (small) lookup only.  Beyond the bound
+    the join falls back to a shuffle join chosen by the optimizer.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def merge_left(left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
+from giftscope.session import written
+
 # Bits dropped at each narrowing step of the median search: a step splits a
 # bucket of the one before into at most 2**20.
 MEDIAN_SHIFTS = (40, 20, 0)
@@ -24,14 +26,15 @@ def exact_median(
     buckets are single values.  Every step is an aggregate combined
     map-side, and each window sees at most one row per bucket of one group
     (at most 2**20 per step with the default shifts after the first), so a
-    group holding most of the rows costs no more than a small one.
+    group holding most of the rows costs no more than a small one.  Groups and
+    values are written once, so ``df`` isn't computed again for each step.
     """
     dtype = df.schema[value].dataType
     if not isinstance(dtype, (LongType, IntegerType, ShortType, ByteType)):
         raise TypeError(f"exact_median needs an integer column; {value!r} is {dtype.simpleString()}")
     if not shifts or shifts[-1] != 0 or list(shifts) != sorted(shifts, reverse=True):
         raise ValueError("shifts must decrease and end with 0")
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("long").alias("__v"))
+    vals = written(df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("long").alias("__v")), "medians")
     sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
     # The one or two middle ranks of each group, each to be located.
     targets = sizes.select(

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftscope.functions.calendar import as_date
@@ -229,9 +229,12 @@ def submission_volume_forecast(spark: SparkSession, data_dir: str, as_of=dt.date
         .otherwise(F.lit(1.0))
         .alias("trend"),
     )
-    year = F.year(F.col("day"))
-    yearly = daily.groupBy("program_code", year.alias("y")).agg((F.sum("n") / F.count_distinct("day")).alias("year_mean"))
-    rel = daily.withColumn("y", year).join(yearly, ["program_code", "y"]).select(
+    # Years are runs of 364 days that end with the day before ``as_of``.  In a part of one the busy season would
+    # look ordinary, so the oldest days count only where a program has no whole year.
+    whole = F.floor(F.max(days_before).over(Window.partitionBy("program_code")) / 364)
+    in_years = daily.withColumn("y", F.floor((days_before - 1) / 364)).withColumn("whole", whole).where(F.col("y") < F.greatest("whole", F.lit(1)))
+    yearly = in_years.groupBy("program_code", "y").agg((F.sum("n") / F.count_distinct("day")).alias("year_mean"))
+    rel = in_years.join(yearly, ["program_code", "y"]).select(
         "program_code", "day", (F.col("n") / F.col("year_mean")).alias("rel")
     )
     week_index = rel.groupBy("program_code", F.weekofyear("day").alias("week")).agg(F.avg("rel").alias("week_factor"))

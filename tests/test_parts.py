@@ -83,3 +83,18 @@ def test_sql_text_results_keep_their_tables_when_views_are_replaced(spark, data_
     larger = query_tables(spark, f"{data_root}/sf0.01", query, ["subscriptions"])
     expected = [spark.read.parquet(f"{data_root}/{sf}/subscriptions.parquet").count() for sf in ("sf0.001", "sf0.01")]
     assert [small.first().n, larger.first().n] == expected
+
+
+def test_lookups_are_measured_in_bytes(spark):
+    from giftscope.operators.joins import fits_broadcast
+
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "CAST(NULL AS STRING) AS none")
+    assert fits_broadcast(wide, 10_480) and not fits_broadcast(wide, 10_479) and fits_broadcast(wide.limit(0), 0)
+
+
+def test_a_median_reads_its_input_once(spark, tmp_path):
+    from giftscope.operators.stats import exact_median
+
+    spark.range(100).selectExpr("id % 3 AS g", "id AS v").write.parquet(f"{tmp_path}/values")
+    plan = exact_median(spark.read.parquet(f"{tmp_path}/values"), ["g"], "v")._jdf.queryExecution().optimizedPlan().toString()
+    assert f"{tmp_path}/values" not in plan
