@@ -264,8 +264,8 @@ def test_a_pair_of_words_is_one_row_however_many_documents_hold_it(spark):
 
 
 def test_exact_table_draws_follow_the_conditional_distribution():
-    rng = np.random.default_rng(3)
-    draws = pitman_yor.seat(np.full(40_000, 2), np.full(40_000, 1.0), np.full(40_000, 0.5), 0.5, rng)
+    random = pitman_yor.RowRandom(np.arange(40_000), 0)
+    draws = pitman_yor.seat(np.full(40_000, 2), np.full(40_000, 1.0), np.full(40_000, 0.5), 0.5, random)
     # Two customers: one table weighs 1 - 0.5, two tables weigh (1 + 0.5) * 0.5.
     assert np.mean(draws == 2) == pytest.approx(0.75 / 1.25, abs=0.01)
 
