@@ -7,28 +7,40 @@ from pyspark.sql import functions as F
 
 from giftscope.functions.formatting import safe_ratio
 from giftscope.operators.dedup import one_row_per
+from giftscope.operators.pieces import HOT, PIECE, ROWS_PER_PIECE, earlier_pieces, join_carry, split_hot_keys
 from giftscope.plans.churn import NEUTRAL, SUBSCRIBED, UNSUBSCRIBED
 from giftscope.session import new_output_path, written
 from giftscope.sources.warehouse import read_table
 
 
-def status_intervals(changes: DataFrame) -> DataFrame:
+def status_intervals(changes: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """(subscription_id, interval_index, status, valid_from, valid_to) without gaps or overlaps.
 
     Of several changes at one time the one with the largest change_id counts,
     which also makes repeated deliveries harmless.  Changes to the status that
     a subscription has already extend its interval; the last one stays open.
+    No task sorts more than ``rows_per_piece`` changes of one subscription.
     """
-    settled = changes.groupBy("subscription_id", "changed_at").agg(F.max_by("status", "change_id").alias("status"))
-    in_order = Window.partitionBy("subscription_id").orderBy("changed_at")
-    starts = settled.withColumn("before", F.lag("status").over(in_order)).where(~F.col("status").eqNullSafe(F.col("before")))
-    return starts.select(
-        "subscription_id",
-        F.row_number().over(in_order).cast("int").alias("interval_index"),
-        "status",
-        F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(in_order).alias("valid_to"),
-    )
+    key = "subscription_id"
+    settled = changes.groupBy(key, "changed_at").agg(F.max_by("status", "change_id").alias("status"))
+    rows, any_hot = split_hot_keys(settled, key, ["changed_at"], rows_per_piece)
+    in_order = Window.partitionBy(key, PIECE).orderBy("changed_at")
+    rows = rows.withColumn("before", F.lag("status").over(in_order))
+    if any_hot:
+        ends = rows.where(F.col(HOT)).groupBy(key, PIECE).agg(F.max_by("status", "changed_at").alias("status"))
+        carry = earlier_pieces(ends, key, {"carried": lambda before: F.last("status").over(before)})
+        rows = join_carry(rows, carry, key).withColumn("before", F.coalesce("before", "carried"))
+    starts = rows.where(~F.col("status").eqNullSafe(F.col("before")))
+    index, until = F.row_number().over(in_order), F.lead("changed_at").over(in_order)
+    intervals = starts.select(key, PIECE, "status", F.col("changed_at").alias("valid_from"), index.alias("interval_index"), until.alias("valid_to"))
+    if any_hot:
+        pieces = starts.where(F.col(HOT)).groupBy(key, PIECE).agg(F.count("*").alias("n"), F.min("changed_at").alias("begins"))
+        by_piece = Window.partitionBy(key).orderBy(PIECE)
+        around = pieces.select(key, PIECE, (F.sum("n").over(by_piece) - F.col("n")).alias("earlier"), F.lead("begins").over(by_piece).alias("later"))
+        intervals = join_carry(intervals, around, key).withColumns(
+            {"interval_index": F.col("interval_index") + F.coalesce("earlier", F.lit(0)), "valid_to": F.coalesce("valid_to", "later")}
+        )
+    return intervals.select(key, F.col("interval_index").cast("int").alias("interval_index"), "status", "valid_from", "valid_to")
 
 
 def subscription_history(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from giftscope.functions.codes import clean_code, code_status
 from giftscope.operators.dedup import one_row_per
@@ -17,6 +18,11 @@ INTAKE_COLUMNS = [
     "source_code", "synced_at", "code_status", "clean_code",
 ]
 
+SUBMISSION_COLUMNS = [f.name for f in FORM_SUBMISSIONS.fields]
+# The merged table's rows, and the submission ids that share one of its folders.
+TARGET = StructType([*FORM_SUBMISSIONS.fields, StructField("id_range", LongType())])
+IDS_PER_RANGE = 10_000_000
+
 
 def classify_submissions(submissions: DataFrame) -> DataFrame:
     """One row per submission_id with code_status ('missing', 'valid', 'invalid') and clean_code."""
@@ -51,26 +57,31 @@ def latest_per_submission(rows: DataFrame) -> DataFrame:
     return rows.groupBy("submission_id").agg(F.max_by(F.struct(*cols), "synced_at").alias("r")).select("submission_id", "r.*")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: int, ids_per_range: int = IDS_PER_RANGE) -> None:
     """Merge one batch of synced rows into the target.
 
-    The target is the set of batch folders below ``target_dir``.  A batch
-    writes only rows that are new ids or newer than the target's row
-    (later synced_at); repeats change nothing.  It reads only batches
-    before its own id, so a replayed batch writes the same folder again.
+    The target is the set of batch folders below ``target_dir``, each parted
+    by ranges of ``ids_per_range`` submission ids.  A batch writes only rows
+    that are new ids or newer than the target's row (later synced_at);
+    repeats change nothing.  Of the target it reads the ranges that its own
+    ids fall in, mostly the newest, and only batches before its own id, so a
+    replayed batch writes the same folder again.
     """
-    rows = latest_per_submission(batch.select(*[f.name for f in FORM_SUBMISSIONS.fields]))
-    current = read_batches(spark, target_dir, FORM_SUBMISSIONS, below=batch_id)
+    id_range = F.expr(f"submission_id DIV {ids_per_range}").alias("id_range")
+    rows = latest_per_submission(batch.select(*SUBMISSION_COLUMNS)).select("*", id_range)
+    # One number for each range of ids.
+    touched = [r.id_range for r in batch.where("submission_id IS NOT NULL").select(id_range).distinct().collect()]
+    current = read_batches(spark, target_dir, TARGET, below=batch_id).where(F.col("id_range").isin(touched))
     known = current.groupBy("submission_id").agg(F.max("synced_at").alias("known_synced_at"))
     changes = rows.join(known, "submission_id", "left").where(
         F.col("known_synced_at").isNull() | (F.col("synced_at") > F.col("known_synced_at"))
     ).drop("known_synced_at")
-    write_batch(changes, target_dir, batch_id)
+    write_batch(changes.repartition("id_range"), target_dir, batch_id, "id_range")
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
     """The merged target: one row per submission_id, the latest synced version."""
-    return latest_per_submission(read_batches(spark, target_dir, FORM_SUBMISSIONS)).select(*[f.name for f in FORM_SUBMISSIONS.fields])
+    return latest_per_submission(read_batches(spark, target_dir, TARGET).select(*SUBMISSION_COLUMNS))
 
 
 def submission_upsert(

@@ -47,9 +47,9 @@ def batch_folder(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) the output of one micro-batch."""
-    df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, *parted_by: str) -> None:
+    """Write (or rewrite, on replay) the output of one micro-batch, in folders by the columns ``parted_by``."""
+    df.write.mode("overwrite").partitionBy(*parted_by).parquet(batch_folder(out_dir, batch_id))
 
 
 def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
@@ -71,7 +71,8 @@ def read_batches(spark: SparkSession, out_dir: str, schema, below: int | None =
     ids = [i for i in committed_batches(spark, out_dir) if below is None or i < below]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_folder(out_dir, i) for i in ids])
+    # Named as the base, so that batches may have folders of their own.
+    return spark.read.option("basePath", out_dir).schema(schema).parquet(*[batch_folder(out_dir, i) for i in ids]).drop("batch")
 
 
 def read_latest_batch(spark: SparkSession, out_dir: str, schema) -> DataFrame:

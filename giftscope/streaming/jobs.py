@@ -20,8 +20,6 @@ from giftscope.plans.churn import NEUTRAL, UNSUBSCRIBED, churn_time
 from giftscope.schemas import FORM_SUBMISSIONS
 from giftscope.session import new_output_path
 from giftscope.streaming.io import (
-    batch_folder,
-    committed_batches,
     event_time,
     read_batches,
     read_latest_batch,
@@ -167,7 +165,7 @@ def streaming_code_quarantine(
     return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
 
-CAMPAIGN_REVENUE_SCHEMA = "campaign_code string, gifts bigint, revenue decimal(29,4)"
+MATCHED_GIFTS_SCHEMA = "submission_id bigint, campaign_code string, gifts bigint, revenue decimal(29,4)"
 
 
 def streaming_campaign_revenue(
@@ -176,41 +174,26 @@ def streaming_campaign_revenue(
 ) -> DataFrame:
     """Running gifts and revenue per campaign code from gift and submission streams joined as they arrive.
 
-    A stream-stream inner join holds unmatched rows of either side in state
-    until the partner arrives.  Each micro-batch adds its new matches to the
-    previous batch's totals and writes the result as a new version, so a
-    replayed batch recomputes the same version from the same predecessor.
+    Both streams are summed by submission, whichever side comes first.  The
+    state holds one small row for each submission with a valid code or a gift:
+    its campaign and the number and sum of its gifts so far.  Repeated
+    submissions change nothing.  Each micro-batch writes the submissions with
+    a campaign and gifts that it changed, and the result adds up the latest
+    row of each.
     """
     out, ckpt = _folders(spark, "streaming_campaign_revenue", output_dir, checkpoint_dir)
-    subs = (
-        unique_submissions(spark, data_dir, max_files_per_trigger)
-        .where(is_valid_code("source_code"))
-        .select("submission_id", code_field("source_code", "campaign").alias("campaign_code"))
+    subs = stream_table(spark, data_dir, "form_submissions", max_files_per_trigger).where(is_valid_code("source_code"))
+    gifts = stream_table(spark, data_dir, "contributions", max_files_per_trigger).where(F.col("amount").isNotNull())
+    both = subs.select("submission_id", code_field("source_code", "campaign").alias("campaign_code"), F.lit(None).alias("amount")).unionByName(
+        gifts.select("submission_id", F.lit(None).alias("campaign_code"), "amount")
     )
-    gifts = (
-        stream_table(spark, data_dir, "contributions", max_files_per_trigger)
-        .where(F.col("amount").isNotNull() & F.col("submission_id").isNotNull())
-        .select("contribution_id", F.col("submission_id").alias("gift_submission_id"), "amount")
+    matched = (
+        both.where(F.col("submission_id").isNotNull())
+        .groupBy("submission_id")
+        .agg(F.max("campaign_code").alias("campaign_code"), F.count("amount").alias("gifts"), F.sum("amount").cast("decimal(29,4)").alias("revenue"))
+        .where(F.col("campaign_code").isNotNull() & (F.col("gifts") > 0))
     )
-    matched = gifts.join(subs, F.col("gift_submission_id") == F.col("submission_id"), "inner").select("campaign_code", "amount")
-
-    def accumulate(df: DataFrame, batch_id: int) -> None:
-        delta = df.groupBy("campaign_code").agg(F.count(F.lit(1)).alias("gifts"), F.sum("amount").alias("revenue"))
-        totals = _latest_totals(spark, out, batch_id)
-        merged = (
-            totals.unionByName(delta.select("campaign_code", "gifts", F.col("revenue").cast("decimal(29,4)")))
-            .groupBy("campaign_code")
-            .agg(F.sum("gifts").cast("bigint").alias("gifts"), F.sum("revenue").cast("decimal(29,4)").alias("revenue"))
-        )
-        write_batch(merged, out, batch_id)
-
-    _run(matched.writeStream.outputMode("append").foreachBatch(accumulate), ckpt, available_now)
-    return read_latest_batch(spark, out, CAMPAIGN_REVENUE_SCHEMA)
-
-
-def _latest_totals(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """The totals written by the newest completed batch before ``batch_id``."""
-    earlier = [i for i in committed_batches(spark, out) if i < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], CAMPAIGN_REVENUE_SCHEMA)
-    return spark.read.schema(CAMPAIGN_REVENUE_SCHEMA).parquet(batch_folder(out, earlier[-1]))
+    _run(matched.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, out, i)), ckpt, available_now)
+    # A submission's gifts only grow in number, so the row with most of them is its latest.
+    latest = read_batches(spark, out, MATCHED_GIFTS_SCHEMA).groupBy("submission_id").agg(F.max_by(F.struct("campaign_code", "gifts", "revenue"), "gifts").alias("r"))
+    return latest.groupBy("r.campaign_code").agg(F.sum("r.gifts").alias("gifts"), F.sum("r.revenue").cast("decimal(29,4)").alias("revenue"))

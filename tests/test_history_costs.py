@@ -28,6 +28,18 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd_dir), duck_odd, sql)
 
 
+@pytest.mark.parametrize("rows_per_piece", [1, 2, 7])
+def test_a_long_history_in_pieces_equals_one_in_one_piece(spark, rows_per_piece):
+    start = T(2020, 1, 1)
+    # Runs of one status of up to six changes, so that some runs span pieces.
+    changes = [(i, 1, i * i // 11 % 3, start + dt.timedelta(hours=i)) for i in range(60)] + [(100 + i, 2 + i, 2, start) for i in range(5)]
+    rows = spark.createDataFrame(changes, TABLES["subscription_changes"])
+    expected = sorted(map(str, history.status_intervals(rows).collect()))
+    assert sorted(map(str, history.status_intervals(rows, rows_per_piece).collect())) == expected
+    plain = [c for before, c in zip([None, *changes], changes[:60]) if before is None or before[2] != c[2]]
+    assert len(expected) == len(plain) + 5
+
+
 def test_history_of_a_few_changes(spark, tmp_path):
     days = [T(2020, 1, d) for d in range(1, 10)]
     # Out of order, one delivered twice, one repeating the status, two at one time, and two incomplete.

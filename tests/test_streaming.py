@@ -1,7 +1,11 @@
+import datetime as dt
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from giftscope.plans import intake
+from giftscope.schemas import CONTRIBUTIONS, FORM_SUBMISSIONS
 from giftscope.streaming import jobs, sql
 from tests.compare import assert_matches_sql
 
@@ -80,3 +84,39 @@ def test_upsert_replayed_batch_changes_nothing(spark, odd_dir, duck_odd, tmp_pat
     intake.merge_batch(spark, batch, target, 1)
     assert sorted(map(tuple, intake.read_target(spark, target).collect())) == first
     assert_matches_sql(intake.read_target(spark, target), duck_odd, intake.SUBMISSION_UPSERT_SQL)
+
+
+def test_upsert_reads_only_the_ranges_that_a_batch_touches(spark, tmp_path):
+    target, at = str(tmp_path / "target"), dt.datetime(2020, 1, 1)
+    rows = lambda ids, hours: spark.createDataFrame([(i, 1, 1, at, True, None, None, at + dt.timedelta(hours=hours)) for i in ids], FORM_SUBMISSIONS)
+    intake.merge_batch(spark, rows([1, 2, 25], 0), target, 0, ids_per_range=10)
+    kept = {p: p.read_bytes() for p in (tmp_path / "target/batch=0/id_range=0").glob("part-*")}
+    for path in kept:
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        path.write_bytes(b"not a table")
+    intake.merge_batch(spark, rows([25, 31], 1), target, 1, ids_per_range=10)
+    intake.merge_batch(spark, rows([25, 31], 1), target, 2, ids_per_range=10)
+    for path, content in kept.items():
+        path.write_bytes(content)
+    assert not list((tmp_path / "target/batch=2").glob("id_range=*"))
+    got = {r.submission_id: r.synced_at.hour for r in intake.read_target(spark, target).collect()}
+    assert got == {1: 0, 2: 0, 25: 1, 31: 1}
+
+
+def test_gifts_and_repeated_submissions_in_any_order(spark, tmp_path):
+    data, at = tmp_path / "data", dt.datetime(2020, 1, 1)
+    code = "0123456789ABC3456789"
+    submission = lambda i, c=code: (i, 1, 1, at, True, None, c, at)
+    gift = lambda i, s, amount: {"contribution_id": i, "submission_id": s, "amount": amount}
+    steps = [
+        ([submission(1)], [gift(1, 2, 5), gift(2, 1, 1)]),
+        ([submission(2), submission(1), submission(3, "short")], [gift(3, 1, -1), gift(4, 3, 9)]),
+        ([submission(4)], [gift(5, 2, 7), gift(6, None, 9), gift(7, 2, None)]),
+    ]
+    for i, (subs, gifts) in enumerate(steps):
+        spark.createDataFrame(subs, FORM_SUBMISSIONS).write.mode("append").parquet(f"{data}/form_submissions.parquet")
+        names = CONTRIBUTIONS.names
+        rows = [tuple(Decimal(g["amount"]) if n == "amount" and g["amount"] is not None else g.get(n) for n in names) for g in gifts]
+        spark.createDataFrame(rows, CONTRIBUTIONS).write.mode("append").parquet(f"{data}/contributions.parquet")
+        got = jobs.streaming_campaign_revenue(spark, str(data), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        assert [tuple(r) for r in got.collect()] == [("abc", *[(1, 1), (3, 5), (4, 12)][i])]
