@@ -166,13 +166,24 @@ def label_by_format(found: DataFrame) -> DataFrame:
     return found.withColumn("secret", (F.col("value").rlike(ISSUED) | assigned).cast("int"))
 
 
+def partly_unnamed(findings: DataFrame) -> DataFrame:
+    """``findings``, half of them by hash as if no name and no sign of assignment stood before them.
+
+    A forest that learns from these can't just repeat that named values are
+    secrets: it has to know secrets by their shape and other surroundings too.
+    """
+    hidden = F.array(*[F.lit(0.0) if name in ("named", "assigned") else F.col("features")[at] for at, name in enumerate(FEATURES)])
+    return findings.withColumn("features", F.when(F.xxhash64("start", "doc_id") % 2 == 0, hidden).otherwise(F.col("features")))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate secret of every document with the forest's judgement.
 
-    The findings that the forest learns from are labelled by format; it
-    then judges values of any format by what they and their surroundings are like.
+    The findings that the forest learns from are labelled by format and name,
+    and the name is hidden from it in half of them; it then judges values of
+    any format by what they and their surroundings are like.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     found = written(find_candidates(docs, common_words(docs)), "secrets")
-    forest = train(label_by_format(found))
+    forest = train(partly_unnamed(label_by_format(found)))
     return judge(found, forest).select("doc_id", "start", "length", "score", "is_secret")
