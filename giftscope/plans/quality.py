@@ -44,60 +44,47 @@ def code_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _flagged(keys: DataFrame, key: str) -> DataFrame:
-    return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__found", F.lit(True))
+def _references(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """One row: ``total`` rows, those whose ``key`` is null (``missing``), and those whose other ``key`` isn't in ``known`` (``unknown``).
 
+    References and known keys are counted by key together.  The counts are
+    combined before the shuffle, so a key that most rows share, null above
+    all, arrives as one row per task.
+    """
+    both = rows.select(key, F.lit(1).alias("refers"), F.lit(0).alias("exists")).unionAll(
+        known.where(F.col(key).isNotNull()).select(key, F.lit(0), F.lit(1))
+    )
+    keys = both.groupBy(key).agg(F.sum("refers").alias("refers"), F.max("exists").alias("exists"))
+    return keys.agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in {
+            "total": F.col("refers"),
+            "missing": F.when(F.col(key).isNull(), F.col("refers")),
+            "unknown": F.when(F.col(key).isNotNull() & (F.col("exists") == 0), F.col("refers")),
+        }.items()]
+    )
 
-def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reference check with failing and total row counts.
 
-    Each checked table is scanned once and left-joined to the distinct keys
-    it references; the counts are conditional aggregates of that join.
-    """
+def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reference check with failing and total row counts."""
     subs = submissions_once(spark, data_dir, "distribution_id")
-    gifts = read_table(spark, data_dir, "contributions").select("contribution_id", "submission_id")
-    links = read_table(spark, data_dir, "contribution_codes").select("contribution_id", "code_id")
-    codes = read_table(spark, data_dir, "codes").select("code_id")
-    dists = read_table(spark, data_dir, "email_distributions").select("distribution_id", "message_id")
-    msgs = read_table(spark, data_dir, "email_messages").select("message_id")
-
-    def check(name: str, failing, total):
-        return F.struct(F.lit(name).alias("check"), failing.cast("bigint").alias("failing"), total.cast("bigint").alias("total"))
-
-    g = gifts.join(_flagged(subs, "submission_id"), "submission_id", "left").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("submission_id").isNotNull() & F.col("__found").isNull()).alias("without"),
-        F.count_if(F.col("submission_id").isNull()).alias("null_sub"),
-    ).select(F.array(
-        check("gift_without_submission", F.col("without"), F.col("total")),
-        check("gift_null_submission", F.col("null_sub"), F.col("total")),
-    ).alias("c"))
-    lk = (
-        links.join(_flagged(gifts, "contribution_id").withColumnRenamed("__found", "__gift"), "contribution_id", "left")
-        .join(_flagged(codes, "code_id").withColumnRenamed("__found", "__code"), "code_id", "left")
-        .agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("__gift").isNull()).alias("unknown_gift"),
-            F.count_if(F.col("code_id").isNotNull() & F.col("__code").isNull()).alias("unknown_code"),
-        )
-        .select(F.array(
-            check("link_unknown_gift", F.col("unknown_gift"), F.col("total")),
-            check("link_unknown_code", F.col("unknown_code"), F.col("total")),
-        ).alias("c"))
+    gifts = read_table(spark, data_dir, "contributions")
+    links = read_table(spark, data_dir, "contribution_codes")
+    dists = read_table(spark, data_dir, "email_distributions")
+    unknown, missing = F.col("unknown"), F.col("missing")
+
+    def checks(rows: DataFrame, key: str, known: DataFrame, **failing) -> DataFrame:
+        lines = [F.struct(F.lit(name).alias("check"), n.alias("failing"), F.col("total")) for name, n in failing.items()]
+        return _references(rows, key, known).select(F.inline(F.array(*lines)))
+
+    # Whether a submission exists doesn't depend on how often it was delivered.
+    delivered = read_table(spark, data_dir, "form_submissions")
+    return (
+        checks(gifts, "submission_id", delivered, gift_without_submission=unknown, gift_null_submission=missing)
+        .unionByName(checks(links, "contribution_id", gifts, link_unknown_gift=unknown + missing))
+        .unionByName(checks(links, "code_id", read_table(spark, data_dir, "codes"), link_unknown_code=unknown))
+        .unionByName(checks(subs, "distribution_id", dists, submission_unknown_send=unknown))
+        .unionByName(checks(dists, "message_id", read_table(spark, data_dir, "email_messages"), send_unknown_message=unknown, send_null_message=missing))
     )
-    s = subs.join(_flagged(dists, "distribution_id"), "distribution_id", "left").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("distribution_id").isNotNull() & F.col("__found").isNull()).alias("unknown"),
-    ).select(F.array(check("submission_unknown_send", F.col("unknown"), F.col("total"))).alias("c"))
-    d = dists.join(_flagged(msgs, "message_id"), "message_id", "left").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("message_id").isNotNull() & F.col("__found").isNull()).alias("unknown"),
-        F.count_if(F.col("message_id").isNull()).alias("null_msg"),
-    ).select(F.array(
-        check("send_unknown_message", F.col("unknown"), F.col("total")),
-        check("send_null_message", F.col("null_msg"), F.col("total")),
-    ).alias("c"))
-    return g.unionByName(lk).unionByName(s).unionByName(d).select(F.inline("c"))
 
 
 _S = "(SELECT DISTINCT submission_id, contact_id, form_id, created_at, is_new_contact, distribution_id, source_code FROM form_submissions)"

@@ -49,3 +49,11 @@ def test_last_touch_ties_and_own_submission(spark, tmp_path):
         (11, 7, T(2019, 1, 1), 1, T(2019, 1, 1), code),
         (12, 8, T(2019, 1, 2), None, None, None),
     ])
+
+
+def test_null_references_are_counted_before_they_move(spark, sf_dir):
+    rows = spark.createDataFrame([(None,)] * 50 + [(1,), (1,), (2,)], "id long")
+    counts = quality._references(rows, "id", spark.createDataFrame([(1,), (1,), (None,), (3,)], "id long")).first()
+    assert (counts.total, counts.missing, counts.unknown) == (53, 50, 1)
+    # A join would bring all rows without a reference to one task.
+    assert "Join" not in quality.referential_integrity(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
