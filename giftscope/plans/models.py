@@ -4,7 +4,7 @@ Features are aggregations over the warehouse tables as of a cutoff date,
 using only events before the cutoff.  Models are trained on several past
 cutoffs, whose outcomes are already known, and score the contacts as of
 ``as_of``.  Feature building and model fitting run on Spark (``pyspark.ml``);
-nothing is collected to the driver.
+only the cutoff dates are collected to the driver.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ TRAINING_QUARTERS = 4
 NO_EVENT_DAYS = 3650.0
 
 
-def _cutoffs(spark: SparkSession, as_of, count: int) -> DataFrame:
-    """(cutoff) rows: the ``count`` quarter starts before ``as_of``'s quarter, most recent first."""
+def _cutoffs(spark: SparkSession, as_of, count: int, current: bool = False) -> DataFrame:
+    """(cutoff) rows: the ``count`` quarter starts before ``as_of``'s quarter, most recent first; with ``current`` also its own."""
     start = F.trunc(as_date(as_of), "quarter")
-    return spark.range(1, count + 1).select(F.add_months(start, -3 * F.col("id").cast("int")).alias("cutoff"))
+    return spark.range(0 if current else 1, count + 1).select(F.add_months(start, -3 * F.col("id").cast("int")).alias("cutoff"))
 
 
 def _days_since(ts: Column, cutoff: Column) -> Column:
@@ -59,36 +59,61 @@ def _contact_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def contact_features(spark: SparkSession, data_dir: str, cutoffs: DataFrame) -> DataFrame:
     """(cutoff, contact_id, features...) from events strictly before each cutoff.
 
-    The cutoff table has a handful of rows and is broadcast; each history
-    table is tagged with every cutoff it precedes and aggregated per
-    (cutoff, contact), so the work is a few aggregations, never pairs of
-    events.
+    The handful of cutoffs become columns: each history table is aggregated
+    once, to one row per contact, and only these rows are repeated for every
+    cutoff.
     """
     subs, gifts, lists = _contact_history(spark, data_dir)
-    cut = F.broadcast(cutoffs)
-    c = F.col("cutoff")
-    s = subs.join(cut, F.col("created_at") < c.cast("timestamp_ntz")).groupBy("cutoff", "contact_id").agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.count_if(F.col("created_at") >= F.date_sub(c, 90).cast("timestamp_ntz")).alias("submissions_90d"),
-        F.count_if(is_valid_code("source_code")).alias("coded"),
-        F.count_distinct(F.when(is_valid_code("source_code"), code_field("source_code", "platform"))).alias("platforms"),
-        F.max("created_at").alias("last_submission_at"),
-    )
-    g = gifts.join(cut, F.col("gift_at") < c.cast("timestamp_ntz")).groupBy("cutoff", "contact_id").agg(
-        F.count(F.lit(1)).alias("gifts"),
-        F.sum("amount").alias("given"),
-        F.count_if(F.col("gift_at") >= F.date_sub(c, 365).cast("timestamp_ntz")).alias("gifts_365d"),
-        F.max("gift_at").alias("last_gift_at"),
-    )
-    on_list = (F.col("status") == SUBSCRIBED) | (F.col("churned_at") >= c.cast("timestamp_ntz"))
-    l = lists.join(cut, F.col("created_at") < c.cast("timestamp_ntz")).groupBy("cutoff", "contact_id").agg(
-        F.count(F.lit(1)).alias("list_rows"),
-        F.count_if(on_list).alias("on_list"),
-        F.count_if(~on_list).alias("past_churns"),
-        F.min("created_at").alias("first_listed_at"),
+    dates = [row.cutoff for row in cutoffs.collect()]
+
+    def at_each(**columns) -> list[Column]:
+        """The columns, which are functions of a cutoff and of its number, for every cutoff."""
+        return [make(F.lit(date), i).alias(f"{name}_{i}") for name, make in columns.items() for i, date in enumerate(dates)]
+
+    def before(ts: str, c: Column, days: int | None = None) -> Column:
+        """Whether ``ts`` is before the cutoff, by ``days`` at most."""
+        past = F.col(ts) < c.cast("timestamp_ntz")
+        return past & (F.col(ts) >= F.date_sub(c, days).cast("timestamp_ntz")) if days else past
+
+    platform = F.when(is_valid_code("source_code"), code_field("source_code", "platform"))
+    by_platform = subs.groupBy("contact_id", platform.alias("platform")).agg(
+        F.min("created_at").alias("first_at"),
+        *at_each(
+            n=lambda c, i: F.count_if(before("created_at", c)),
+            recent=lambda c, i: F.count_if(before("created_at", c, 90)),
+            last=lambda c, i: F.max(F.when(before("created_at", c), F.col("created_at"))),
+        ),
     )
-    joined = s.join(g, ["cutoff", "contact_id"], "full").join(l, ["cutoff", "contact_id"], "full")
-    return joined.select(
+    coded = F.col("platform").isNotNull()
+    s = by_platform.groupBy("contact_id").agg(*at_each(
+        submissions=lambda c, i: F.sum(f"n_{i}"),
+        submissions_90d=lambda c, i: F.sum(f"recent_{i}"),
+        coded=lambda c, i: F.sum(F.when(coded, F.col(f"n_{i}"))),
+        platforms=lambda c, i: F.count_if(coded & before("first_at", c)),
+        last_submission_at=lambda c, i: F.max(f"last_{i}"),
+    ))
+    g = gifts.groupBy("contact_id").agg(*at_each(
+        gifts=lambda c, i: F.count_if(before("gift_at", c)),
+        given=lambda c, i: F.sum(F.when(before("gift_at", c), F.col("amount"))),
+        gifts_365d=lambda c, i: F.count_if(before("gift_at", c, 365)),
+        last_gift_at=lambda c, i: F.max(F.when(before("gift_at", c), F.col("gift_at"))),
+    ))
+
+    def on_list(c: Column) -> Column:
+        return (F.col("status") == SUBSCRIBED) | (F.col("churned_at") >= c.cast("timestamp_ntz"))
+
+    l = lists.groupBy("contact_id").agg(*at_each(
+        list_rows=lambda c, i: F.count_if(before("created_at", c)),
+        on_list=lambda c, i: F.count_if(before("created_at", c) & on_list(c)),
+        past_churns=lambda c, i: F.count_if(before("created_at", c) & ~on_list(c)),
+        first_listed_at=lambda c, i: F.min(F.when(before("created_at", c), F.col("created_at"))),
+    ))
+    joined = s.join(g, "contact_id", "full").join(l, "contact_id", "full")
+    names = [x.removesuffix("_0") for x in joined.columns if x.endswith("_0")]
+    at_cutoffs = [F.struct(F.lit(date).alias("cutoff"), *[F.col(f"{x}_{i}").alias(x) for x in names]) for i, date in enumerate(dates)]
+    c = F.col("cutoff")
+    # A contact is known at a cutoff from its first event on.
+    return joined.select("contact_id", F.inline(F.array(*at_cutoffs))).where("submissions > 0 or gifts > 0 or list_rows > 0").select(
         "cutoff",
         "contact_id",
         # Counts and amounts are heavy-tailed (a few contacts submit hundreds of times): log1p tames them.
@@ -132,8 +157,15 @@ def _churn_training(spark: SparkSession, data_dir: str, cutoffs: DataFrame) -> D
     )
 
 
-def _score(model, rows: DataFrame, name: str) -> DataFrame:
-    scored = model.transform(rows)
+def _score(build, spark: SparkSession, data_dir: str, as_of, training_quarters: int, name: str) -> DataFrame:
+    """(as_of, contact_id, ``name``) for ``as_of``'s quarter, learnt from the quarters before.
+
+    The histories are read and aggregated once for all quarters.
+    """
+    rows = written(build(spark, data_dir, _cutoffs(spark, as_of, training_quarters, current=True)))
+    now = F.trunc(as_date(as_of), "quarter")
+    model = _pipeline().fit(rows.where(F.col("cutoff") < now))
+    scored = model.transform(rows.where(F.col("cutoff") == now))
     return scored.select(
         F.col("cutoff").alias("as_of"), "contact_id", vector_to_array("probability")[1].alias(name)
     )
@@ -147,11 +179,7 @@ def churn_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tr
     of their subscriptions was unsubscribed or turned neutral in the next
     quarter.  Returns (as_of, contact_id, churn_probability).
     """
-    train = written(_churn_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
-    model = _pipeline().fit(train)
-    now = spark.range(1).select(F.trunc(as_date(as_of), "quarter").alias("cutoff"))
-    current = contact_features(spark, data_dir, now).where(F.col("on_list") > 0)
-    return _score(model, current, "churn_probability")
+    return _score(_churn_training, spark, data_dir, as_of, training_quarters, "churn_probability")
 
 
 def _gift_labels(spark: SparkSession, data_dir: str, cutoffs: DataFrame) -> DataFrame:
@@ -179,11 +207,7 @@ def gift_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, tra
     labelled by a gift of positive amount through a submission in the next
     quarter.  Returns (as_of, contact_id, gift_probability).
     """
-    train = written(_gift_training(spark, data_dir, _cutoffs(spark, as_of, training_quarters)))
-    model = _pipeline().fit(train)
-    now = spark.range(1).select(F.trunc(as_date(as_of), "quarter").alias("cutoff"))
-    current = contact_features(spark, data_dir, now).where((F.col("submissions") > 0) | (F.col("list_rows") > 0))
-    return _score(model, current, "gift_probability")
+    return _score(_gift_training, spark, data_dir, as_of, training_quarters, "gift_probability")
 
 
 def holdout_auc(spark: SparkSession, data_dir: str, target: str, as_of=DEFAULT_AS_OF, training_quarters: int = TRAINING_QUARTERS) -> float:

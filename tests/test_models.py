@@ -23,6 +23,13 @@ def test_scores_are_probabilities_one_row_per_contact(spark, sf_dir):
         assert 0.0 <= stats.lo <= stats.hi <= 1.0
 
 
+def test_histories_are_aggregated_once_for_all_quarters(spark, sf_dir, monkeypatch):
+    asked, features = [], models.contact_features
+    monkeypatch.setattr(models, "contact_features", lambda spark, data_dir, cutoffs: asked.append(cutoffs.count()) or features(spark, data_dir, cutoffs))
+    assert models.churn_propensity(spark, sf_dir, training_quarters=2).count() > 0
+    assert asked == [3]
+
+
 def test_forecast_beats_flat_level_on_held_out_year_end(spark, sf_dir):
     as_of = dt.date(2019, 10, 1)
     fc = models.submission_volume_forecast(spark, sf_dir, as_of=as_of)
