@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -131,6 +131,10 @@ FEATURES = [
 ]
 
 
+# Spark keeps the training rows in memory, where they take many times their size on disk.
+TRAINING_ROWS_PER_TASK = 500_000
+
+
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -139,6 +143,12 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def _fitted(rows: DataFrame) -> PipelineModel:
+    """The model fitted on ``rows``, dealt to tasks by their number instead of by the size of their files."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TRAINING_ROWS_PER_TASK))
+    return _pipeline().fit(rows.select("cutoff", "contact_id", "label", *FEATURES).repartition(tasks, "cutoff", "contact_id"))
+
+
 def _churn_labels(spark: SparkSession, data_dir: str, cutoffs: DataFrame) -> DataFrame:
     """(cutoff, contact_id, label): 1 when a subscription of the contact churned in the quarter from the cutoff."""
     _, _, lists = _contact_history(spark, data_dir)
@@ -164,7 +174,7 @@ def _score(build, spark: SparkSession, data_dir: str, as_of, training_quarters:
     """
     rows = written(build(spark, data_dir, _cutoffs(spark, as_of, training_quarters, current=True)))
     now = F.trunc(as_date(as_of), "quarter")
-    model = _pipeline().fit(rows.where(F.col("cutoff") < now))
+    model = _fitted(rows.where(F.col("cutoff") < now))
     scored = model.transform(rows.where(F.col("cutoff") == now))
     return scored.select(
         F.col("cutoff").alias("as_of"), "contact_id", vector_to_array("probability")[1].alias(name)
@@ -219,7 +229,7 @@ def holdout_auc(spark: SparkSession, data_dir: str, target: str, as_of=DEFAULT_A
     cutoffs = _cutoffs(spark, as_of, training_quarters + 1)
     rows = written(build(spark, data_dir, cutoffs))
     latest = F.add_months(F.trunc(as_date(as_of), "quarter"), -3)
-    model = _pipeline().fit(rows.where(F.col("cutoff") < latest))
+    model = _fitted(rows.where(F.col("cutoff") < latest))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     return evaluator.evaluate(model.transform(rows.where(F.col("cutoff") == latest)))
 

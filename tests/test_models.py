@@ -1,4 +1,5 @@
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,14 @@ def test_histories_are_aggregated_once_for_all_quarters(spark, sf_dir, monkeypat
     assert asked == [3]
 
 
+def test_training_rows_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(models, "_pipeline", lambda: SimpleNamespace(fit=lambda rows: rows))
+    rows = spark.range(0, 400, numPartitions=1).select(F.lit(dt.date(2020, 1, 1)).alias("cutoff"), F.col("id").alias("contact_id"), *[F.lit(0.0).alias(x) for x in ["label", *models.FEATURES]])
+    sizes = [r["count"] for r in models._fitted(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 40
+
+
 def test_forecast_beats_flat_level_on_held_out_year_end(spark, sf_dir):
     as_of = dt.date(2019, 10, 1)
     fc = models.submission_volume_forecast(spark, sf_dir, as_of=as_of)
