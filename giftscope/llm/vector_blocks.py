@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from giftscope.session import written
 
+# Blocks of a large table that share one copy of the queries.
+GROUP_BLOCKS = 8
 PACKED = "block long, n long, width long, ids binary, rows binary, vectors binary"
 
 
@@ -58,10 +60,15 @@ def best_of_all(blocks: DataFrame, queries: DataFrame, search: Callable, k: int,
     those of a block of queries, and returns arrays (query number, id, score)
     with at least the pair's own best ``k`` for every query.
     """
-    count = blocks.agg(F.max("block")).first()[0]
+    count = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    # The queries go to every group of blocks.  Up to some tasks per core a block is a group of its own.
+    groups = min(count, max(4 * blocks.sparkSession.sparkContext.defaultParallelism, -(-count // GROUP_BLOCKS)))
     asked = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns])
-    asked = asked.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count or 0).cast("long"))))
-    pairs = blocks.join(asked, (F.col("block") == F.col("met")) & (F.col("width") == F.col("q_width")))
+    asked = asked.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    # Spark takes the repeated queries for as small as the queries and would send them all through its driver, so
+    # a merge join is asked for.  It holds the blocks of a group, on its right, and lets the queries pass.
+    grouped = blocks.withColumn("group", F.col("block") % groups)
+    pairs = asked.hint("merge").join(grouped, (F.col("met") == F.col("group")) & (F.col("q_width") == F.col("width")))
 
     def find(batches):
         for batch in batches:

@@ -21,6 +21,7 @@ from giftscope.llm import (
     secrets_scan,
     segment_search,
     toxicity,
+    vector_blocks,
 )
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -198,6 +199,19 @@ def test_a_permutation_reaches_every_value_once():
     assert sorted(pseudonyms.permute(i, 97, b"k") for i in range(97)) == list(range(97))
 
 
+def test_queries_meet_all_blocks_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(segment_search, "BLOCK_ROWS", 1)
+    vectors = np.random.default_rng(5).integers(-9, 9, (90, 3)).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = segment_search.exact_search(table, vector_blocks.usable_vectors(table, "embedding", "vec_id").where("id % 30 = 0"), 4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = []
+    for q in range(0, 90, 30):
+        scores = sorted((-int(v @ vectors[q]) * segment_search.SCALE**2, i) for i, v in enumerate(vectors) if i != q)[:4]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_exact_search_matches_all_products(spark, folders):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folders['odd']}/embeddings.parquet").collect()]
     rows = [(i, np.floor(256 * np.array(v, float)).astype(int)) for i, v in rows if i is not None and v and None not in v and np.isfinite(v).all()]
