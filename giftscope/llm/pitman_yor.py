@@ -6,14 +6,17 @@ occurrence of a word after its context.  It sits down at a table that serves
 the word or opens a new one, and each table sends a customer to the parent.
 Gibbs sampling reseats the customers again and again.
 
-Occurrences are summed to one row for each word and context.  Totals by
-context and by word are tables of their own, joined to these rows in every
-sweep, so no task holds all that is known of a word.  Texts are packed in
-blocks, and a block asks once for the probability of each pair of words in it.
+Most pairs of words occur once, and a single customer always has one table.
+So only pairs that occur again are rows of their own; what the others add to a
+context and to a word follows from the number of its occurrences.  Texts are
+packed in blocks.  A block sends its pairs and words as packed arrays, dealt out
+by hash to parts of bounded size, and gets arrays of answers back.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -24,18 +27,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftscope.llm.common import held_out, read_documents
-from giftscope.session import written
+from giftscope.session import Steps
 
-# Characters and documents that are packed together.
-BLOCK_CHARS, BLOCK_DOCS = 4_000_000, 50_000
+# Tokens and documents from which on a block is full, and tokens for each part of the pairs and words.
+BLOCK_TOKENS, BLOCK_DOCS, PART_TOKENS = 1_500_000, 50_000, 1_000_000
 STRENGTH = 1.0
 # Sweeps over all restaurants, and draws that each of them averages.
 SWEEPS, SAMPLES = 2, 4
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
 END = xxhash.xxh3_64_intdigest(b"\n")
-# A block's documents, their pairs of words, and the different pairs.
-PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "docs": "<u4", "pairs": "<u4", "times": "<u4", "words": "<i8", "contexts": "<i8", "counts": "<u4"}
+# A block's documents, its different words in order, and the place among them of each token.
+PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "words": "<u8", "places": "<u4"}
+
+
+def packed(values: np.ndarray, kind: str) -> bytes:
+    return zlib.compress(np.asarray(values).astype(kind).tobytes(), 1)
+
+
+def unpacked(values: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(values), kind)
+
+
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash."""
+    return zlib.compress(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes(), 1)
+
+
+def unpacked_hashes(values: bytes) -> np.ndarray:
+    """Hashes without their lower two bytes."""
+    six = np.frombuffer(zlib.decompress(values), np.uint8).reshape(-1, 6)
+    return np.pad(six, ((0, 0), (2, 0))).view("<u8").ravel()
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -44,47 +66,130 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
-    """One row for each block of documents: how often which pair of words stands in which document.
+    """One row for each block of documents, with its number of tokens as ``size``."""
 
-    ``counts`` are the pairs' occurrences in the documents to learn from.
-    """
-
-    def packed(batch: pd.DataFrame) -> dict:
-        texts = [word_hashes(t) for t in batch["text"]]
-        sizes, unseen = np.array([len(t) for t in texts]), batch["held_out"].to_numpy(dtype=bool)
-        names, which = np.unique(np.concatenate(texts), return_inverse=True)
-        doc = np.repeat(np.arange(len(texts)), sizes)
-        # A text begins after the end of another, and every block ends with one.
-        pairs, pair = np.unique(which * len(names) + np.roll(which, 1), return_inverse=True)
-        entries, times = np.unique(doc * len(pairs) + pair, return_counts=True)
-        names = names.view(np.int64)
-        return {
-            "ids": batch["doc_id"].fillna(0), "flags": unseen + 2 * batch["doc_id"].isna().to_numpy(), "tokens": sizes,
-            "docs": entries // len(pairs), "pairs": entries % len(pairs), "times": times,
-            "words": names[pairs // len(names)], "contexts": names[pairs % len(names)], "counts": np.bincount(pair, ~unseen[doc], len(pairs)),
-        }
+    def block_of(block: int, rows: list[tuple], texts: list[np.ndarray]) -> pd.DataFrame:
+        words, places = np.unique(np.concatenate(texts), return_inverse=True)
+        ids, flags = zip(*rows)
+        values = {"ids": ids, "flags": flags, "tokens": [len(t) for t in texts], "words": words, "places": places}
+        return pd.DataFrame([{"block": block, "size": len(places)} | {k: packed(v, PACKED[k]) for k, v in values.items()}])
 
     def pack(batches):
-        block = TaskContext.get().partitionId() << 24
+        block, rows, texts, size = TaskContext.get().partitionId() << 24, [], [], 0
         for batch in batches:
-            part = np.maximum(batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS, np.arange(len(batch)) // BLOCK_DOCS)
-            for _, rows in batch.groupby(part.to_numpy()):
-                yield pd.DataFrame([{"block": block} | {k: np.asarray(v).astype(PACKED[k]).tobytes() for k, v in packed(rows).items()}])
-                block += 1
+            for doc_id, flag, text in zip(batch["id"], batch["flag"], batch["text"]):
+                rows.append((doc_id, flag))
+                texts.append(word_hashes(text))
+                size += len(texts[-1])
+                if size >= BLOCK_TOKENS or len(rows) >= BLOCK_DOCS:
+                    yield block_of(block, rows, texts)
+                    block, rows, texts, size = block + 1, [], [], 0
+        if rows:
+            yield block_of(block, rows, texts)
+
+    flag = F.col("held_out").cast("int") + 2 * F.col("doc_id").isNull().cast("int")
+    rows = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), flag.alias("flag"), "text")
+    return rows.mapInPandas(pack, "block long, size long, " + ", ".join(f"{k} binary" for k in PACKED))
+
+
+class Block:
+    """A block's documents, words and different pairs of words; ``counts`` are the pairs' occurrences in the documents to learn from."""
+
+    def __init__(self, row):
+        self.ids, self.flags, self.tokens, self.words, places = (unpacked(getattr(row, k), kind) for k, kind in PACKED.items())
+        self.doc = np.repeat(np.arange(len(self.ids)), self.tokens)
+        # A text begins after the end of another, and every block ends with one.
+        pairs, self.pair = np.unique(places.astype(np.int64) * len(self.words) + np.roll(places, 1), return_inverse=True)
+        self.word, self.context = pairs // len(self.words), pairs % len(self.words)
+        self.counts = np.bincount(self.pair, self.flags[self.doc] % 2 == 0, len(pairs)).astype(np.int64)
+
+    def keys(self) -> np.ndarray:
+        return pair_keys(self.words[self.word], self.words[self.context])
+
+
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """A hash for each pair of words, from the upper six bytes of theirs; its own lower two bytes are 0."""
+    mixed = (words >> np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) + (contexts >> np.uint64(16)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ (mixed >> np.uint64(29))) & ~np.uint64(0xFFFF)
+
+
+def parts_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key: an equal share of the range of their upper 24 bits."""
+    return ((keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
 
-    return docs.select("doc_id", "text", "held_out").mapInPandas(pack, "block long, " + ", ".join(f"{k} binary" for k in PACKED))
+
+def slices(keys: np.ndarray, parts: int):
+    """Each part with keys, and where it lies among the ordered ``keys``."""
+    found, starts = np.unique(parts_of(keys, parts), return_index=True)
+    return zip(found.tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
 
 def block_pairs(blocks: DataFrame) -> DataFrame:
-    """(block, place, word, context, n): the different pairs of every block."""
+    """(word, n): a row for each different pair of words of every block."""
 
     def unpack(batches):
+        for batch in batches:
+            for block in map(Block, batch.itertuples()):
+                yield pd.DataFrame({"word": block.words.view(np.int64)[block.word], "n": block.counts})
+
+    return blocks.mapInPandas(unpack, "word long, n long")
+
+
+def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
+    """(part, word, context, n): pairs that occur again, be it in a text that isn't learnt from; words without their lower two bytes."""
+
+    def send(batches):
+        for batch in batches:
+            for block in map(Block, batch.itertuples()):
+                part = parts_of(block.keys(), parts)
+                order = np.argsort(part, kind="stable")
+                found, starts = np.unique(part[order], return_index=True)
+                for own, rows in zip(found.tolist(), np.split(order, starts[1:])):
+                    words, contexts = (packed_hashes(block.words[x[rows]]) for x in (block.word, block.context))
+                    yield pd.DataFrame([{"part": own, "words": words, "contexts": contexts, "counts": packed(block.counts[rows], "<u4")}])
+
+    def count(pieces: pd.DataFrame) -> pd.DataFrame:
+        words, contexts = (np.concatenate([*map(unpacked_hashes, pieces[k])]) for k in ("words", "contexts"))
+        counts = np.concatenate([unpacked(x, "<u4") for x in pieces["counts"]])
+        _, first, pair = np.unique(pair_keys(words, contexts), return_index=True, return_inverse=True)
+        n = np.bincount(pair, counts).astype(np.int64)
+        again = (n > 1) | (n == 1) & (np.bincount(pair, counts == 0) > 0)
+        own = first[again]
+        return pd.DataFrame({"part": pieces["part"].iloc[0], "word": words[own].view(np.int64), "context": contexts[own].view(np.int64), "n": n[again]})
+
+    pieces = blocks.mapInPandas(send, "part long, words binary, contexts binary, counts binary")
+    return pieces.groupBy("part").applyInPandas(count, "part long, word long, context long, n long")
+
+
+def answers(blocks: DataFrame, table: DataFrame, parts: int, asked: Callable, key: Callable, values: list[str]) -> DataFrame:
+    """(block, part, found): the ``values`` in ``table`` for the keys that each block has asked for, in order; 0 where it has none.
+
+    ``asked`` gives a block's ordered keys and ``key`` those of the table's rows.
+    """
+
+    def ask(batches):
         for batch in batches:
             for row in batch.itertuples():
-                word, context, n = (np.frombuffer(getattr(row, k), PACKED[k]) for k in ("words", "contexts", "counts"))
-                yield pd.DataFrame({"block": row.block, "place": np.arange(len(word)), "word": word, "context": context, "n": n.astype(np.int64)})
+                keys = asked(row)
+                yield pd.DataFrame([{"block": row.block, "part": part, "keys": packed_hashes(keys[own])} for part, own in slices(keys, parts)])
 
-    return blocks.select("block", "words", "contexts", "counts").mapInPandas(unpack, "block long, place int, word long, context long, n long")
+    def look_up(pieces: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        known = key(rows) & ~np.uint64(0xFFFF)
+        order = np.argsort(known)
+        # The last row stands for keys that the table doesn't have.
+        known, found = known[order], np.vstack([rows[values].to_numpy(dtype=np.float64)[order], np.zeros(len(values))])
+
+        def answer(keys: bytes) -> bytes:
+            wanted = unpacked_hashes(keys)
+            at = np.searchsorted(known, wanted)
+            at[at < len(known)] = np.where(known[at[at < len(known)]] == wanted[at < len(known)], at[at < len(known)], len(known))
+            return packed(found[at].T, "<f8")
+
+        return pd.DataFrame({"block": pieces["block"], "part": pieces["part"], "found": [*map(answer, pieces["keys"])]})
+
+    pieces = blocks.mapInPandas(ask, "block long, part long, keys binary")
+    return pieces.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(look_up, "block long, part long, found binary")
 
 
 @lru_cache(maxsize=8)
@@ -113,17 +218,17 @@ class RowRandom:
         return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
 
-def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, random: RowRandom) -> np.ndarray:
-    """The number of tables of each dish, drawn anew given all other dishes.
+def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, *randoms: RowRandom) -> np.ndarray:
+    """The number of tables of each dish, drawn anew given all other dishes; the mean of a draw with each of ``randoms``.
 
     ``counts`` are the dishes' customers, ``strength`` is the restaurant's
     pull towards new tables without the dish's own, and ``parent`` the dish's
     probability in the parent.  Up to ``EXACT`` customers the draw is from the
     exact conditional distribution.  More customers sit down one after
     another; of those after the first ``EXACT`` only the ones that open a table
-    are drawn.  ``random`` draws for given dishes.
+    are drawn.
     """
-    tables = np.minimum(counts, 1).astype(np.float64)
+    tables = np.minimum(counts, 1).astype(np.float64) * len(randoms)
     order = np.argsort(counts, kind="stable")
     bounds = np.searchsorted(counts[order], np.arange(2, EXACT + 2))
     for c in range(2, EXACT + 1):
@@ -131,8 +236,14 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
         if len(own):
             opened = np.log((strength[own, None] + discount * np.arange(c)) * parent[own, None]).cumsum(axis=1) + _arrangements(discount)[c, 1 : c + 1]
             chance = np.exp(opened - opened.max(axis=1, keepdims=True)).cumsum(axis=1)
-            tables[own] = 1 + (chance < random(own, c)[:, None] * chance[:, -1:]).sum(axis=1)
+            tables[own] = sum(1 + (chance < random(own, c)[:, None] * chance[:, -1:]).sum(axis=1) for random in randoms)
     busy = order[bounds[-1] :]
+    tables[busy] = sum(_seat_many(counts, strength, parent, discount, random, busy) for random in randoms)
+    return tables / len(randoms)
+
+
+def _seat_many(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, random: RowRandom, busy: np.ndarray) -> np.ndarray:
+    """The tables of the ``busy`` dishes, whose customers sit down one after another."""
     count, strength, parent, taken = counts[busy], strength[busy], parent[busy], np.ones(len(busy))
     for seated in range(1, EXACT):
         new = (strength + discount * taken) * parent
@@ -147,8 +258,7 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
         with np.errstate(over="ignore"):
             seated[live] += np.floor((old + new) * (np.maximum(random(busy[live], turn), 1e-300) ** (-1 / np.maximum(new, 1e-12)) - 1)) + 1
         taken[live] += seated[live] <= count[live]
-    tables[busy] = taken
-    return tables
+    return taken
 
 
 def drawn(discount: float):
@@ -157,8 +267,7 @@ def drawn(discount: float):
     @F.pandas_udf("double")
     def tables(n: pd.Series, strength: pd.Series, parent: pd.Series, row: pd.Series) -> pd.Series:
         counts, hashes = np.rint(n.to_numpy()).astype(np.int64), row.to_numpy(dtype=np.int64)
-        draws = [seat(counts, strength.to_numpy(), parent.to_numpy(), discount, RowRandom(hashes, k)) for k in range(SAMPLES)]
-        return pd.Series(sum(draws) / SAMPLES)
+        return pd.Series(seat(counts, strength.to_numpy(), parent.to_numpy(), discount, *(RowRandom(hashes, k) for k in range(SAMPLES))))
 
     return tables
 
@@ -168,23 +277,23 @@ def discount_of(once: int | None, twice: int | None) -> float:
     return float(np.clip((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05, 0.95))
 
 
-def with_totals(cells: DataFrame, sweep: int) -> tuple[DataFrame, int]:
-    """``cells`` with their context's ``customers`` and ``context_tables``, their word's ``parent`` probability, ``known`` and ``base``; and the training tokens."""
-    words = written(cells.groupBy("word").agg(F.sum("n").alias("count"), F.sum("tables").alias("dishes")), "pitman_yor")
-    seen = words.agg(F.sum("count"), F.count_if(F.expr("count > 0")), F.sum("dishes"), F.count_if(F.expr("round(dishes) = 1")), F.count_if(F.expr("round(dishes) = 2"))).first()
-    trained, known, customers, discount = seen[0] or 0, seen[1], seen[2] or 0.0, discount_of(seen[3], seen[4])
+def with_totals(words: DataFrame, cells: DataFrame, sweep: int, steps: Steps) -> tuple[DataFrame, float]:
+    """(word, count, context_tables, parent) of all known words, and the ``parent`` probability of an unknown one."""
+    # Pairs that aren't in ``cells`` have a table for each customer.
+    shared = F.sum(F.col("n") - F.col("tables"))
+    after = cells.groupBy(F.col("context").alias("word")).agg(shared.alias("after"))
+    words = words.join(cells.groupBy("word").agg(shared.alias("shared")), "word", "left").join(after, "word", "left").select(
+        "word", "count", (F.col("count") - F.coalesce("shared", F.lit(0.0))).alias("dishes"), (F.col("count") - F.coalesce("after", F.lit(0.0))).alias("context_tables")
+    )
+    words = steps.written(words)
+    seen = words.agg(F.count("*"), F.sum("dishes"), F.count_if(F.expr("round(dishes) = 1")), F.count_if(F.expr("round(dishes) = 2"))).first()
+    known, customers, discount = seen[0], seen[1] or 0.0, discount_of(seen[2], seen[3])
     even = F.lit(1 / (known + 1))
     # Each word's first table is its own, so the others have one less than there are words.
-    words = written(words.withColumn("own", drawn(discount)("dishes", F.lit(STRENGTH + discount * max(known - 1, 0)), even, F.xxhash64("word", F.lit(sweep)))), "pitman_yor")
-    rest = (STRENGTH + discount * (words.agg(F.sum("own")).first()[0] or 0.0)) * even
-    words = words.select(
-        "word",
-        ((F.col("dishes") - discount * F.col("own") + rest) / (STRENGTH + customers)).alias("parent"),
-        (F.col("count") > 0).cast("int").alias("known"),
-        F.log10((F.col("count") + 0.5) / (trained + 0.5 * (known + 1))).alias("base"),
-    )
-    contexts = cells.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("context_tables"))
-    return cells.join(contexts, "context").join(words, "word"), trained
+    words = steps.written(words.withColumn("own", drawn(discount)("dishes", F.lit(STRENGTH + discount * max(known - 1, 0)), even, F.xxhash64("word", F.lit(sweep)))))
+    rest = (STRENGTH + discount * (words.agg(F.sum("own")).first()[0] or 0.0)) / (known + 1)
+    parent = (F.col("dishes") - discount * F.col("own") + rest) / (STRENGTH + customers)
+    return words.select("word", "count", "context_tables", parent.alias("parent")), rest / (STRENGTH + customers)
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen: str = "held_out") -> DataFrame:
@@ -196,29 +305,54 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
     Repeated rows are scored each, and learnt from each.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(unseen), F.lit(True)).alias("held_out"))
-    blocks = written(packed_texts(rows), "pitman_yor")
-    pairs = block_pairs(blocks)
-    cells = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    cells = written(cells.withColumn("tables", F.least("n", F.lit(1)).cast("double")), "pitman_yor")
-    discount = discount_of(*cells.agg(F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first())
+    with Steps(docs.sparkSession, "pitman_yor") as steps:
+        return _scores(steps.written(packed_texts(rows)), steps)
+
+
+def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
+    parts = (blocks.agg(F.sum("size")).first()[0] or 0) // PART_TOKENS + 1
+    words = steps.written(block_pairs(blocks).groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"))
+    trained, known = words.agg(F.sum("count"), F.count("*")).first()
+    trained = trained or 0
+    cells = steps.written(repeated_pairs(blocks, parts))
+    for name in ("word", "context"):
+        whole = words.select(F.expr("word & ~65535L").alias(name), F.col("word").alias("whole"))
+        cells = cells.join(whole, name).withColumn(name, F.col("whole")).drop("whole")
+    cells = steps.written(cells.select("part", "word", "context", "n", F.lit(1.0).alias("tables")))
+    steps.keep(blocks, words, cells)
+    again, twice = cells.agg(F.sum("n"), F.count_if(F.expr("n = 2"))).first()
+    discount = discount_of(trained - (again or 0) + cells.where("n = 1").count(), twice)
     for sweep in range(SWEEPS):
+        totals = with_totals(words, cells, sweep, steps)[0]
         strength = STRENGTH + discount * F.greatest(F.col("context_tables") - F.col("tables"), F.lit(0.0))
-        cells = written(with_totals(cells, sweep)[0].select("word", "context", "n", drawn(discount)("n", strength, "parent", F.xxhash64("word", "context", F.lit(sweep))).alias("tables")), "pitman_yor")
-    cells, trained = with_totals(cells, SWEEPS)
-    share = F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("context_tables")) * F.col("parent")
-    scores = cells.select("word", "context", "known", "base", F.log10(share / (STRENGTH + F.col("customers"))).alias("score"))
-
-    def total(answers: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        ids, flags, tokens, docs, pairs, times = (np.frombuffer(own[k].iloc[0], PACKED[k]) for k in ("ids", "flags", "tokens", "docs", "pairs", "times"))
-        place = np.argsort(answers["place"].to_numpy())
-        known, base, score = (np.bincount(docs, times * answers[k].to_numpy()[place][pairs], len(ids)) for k in ("known", "base", "score"))
-        found = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": flags % 2 == 1, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "train_tokens": trained, "base_score": base, "score": score})
-        found.loc[flags >= 2, "doc_id"] = pd.NA
-        return found
-
-    answers = pairs.drop("n").join(scores, ["word", "context"]).select("block", "place", "known", "base", "score")
-    texts = blocks.drop("words", "contexts", "counts")
-    return answers.groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        seated = cells.join(totals.select(F.col("word").alias("context"), "context_tables"), "context").join(totals.select("word", "parent"), "word")
+        cells = steps.written(seated.select("part", "word", "context", "n", drawn(discount)("n", strength, "parent", F.xxhash64("word", "context", F.lit(sweep))).alias("tables")))
+        steps.keep(blocks, words, cells)
+    totals, unknown = with_totals(words, cells, SWEEPS, steps)
+    hashes = lambda rows, name: rows[name].to_numpy(dtype=np.int64).view(np.uint64)
+    of_pairs = answers(blocks, cells, parts, lambda row: np.sort(Block(row).keys()), lambda rows: pair_keys(hashes(rows, "word"), hashes(rows, "context")), ["n", "tables"])
+    totals = totals.withColumn("part", F.shiftright(F.shiftrightunsigned("word", 40) * parts, 24))
+    of_words = answers(blocks, totals, parts, lambda row: unpacked(row.words, PACKED["words"]), lambda rows: hashes(rows, "word"), ["count", "context_tables", "parent"])
+    found = [steps.written(x.withColumn("pairs", F.lit(pairs))) for x, pairs in ((of_pairs, True), (of_words, False))]
+    steps.keep(blocks, *found)
+
+    def total(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        block, found = Block(next(own.itertuples())), found.sort_values("part")
+        n, tables = np.hstack([unpacked(x, "<f8").reshape(2, -1) for x in found["found"][found["pairs"]]])
+        count, context_tables, parent = np.hstack([unpacked(x, "<f8").reshape(3, -1) for x in found["found"][~found["pairs"]]])
+        place = np.argsort(np.argsort(block.keys(), kind="stable"))
+        n, tables = (np.where(n[place] > 0, x[place], block.counts) for x in (n, tables))
+        parent = np.where(count > 0, parent, unknown)
+        share = n - discount * tables + (STRENGTH + discount * context_tables[block.context]) * parent[block.word]
+        score = np.log10(share / (STRENGTH + count[block.context]))
+        base = np.log10((count + 0.5) / (trained + 0.5 * (known + 1)))[block.word]
+        sums = (np.bincount(block.doc, x[block.pair], len(block.ids)) for x in (count[block.word] > 0, base, score))
+        n_known, base, score = sums
+        scored = pd.DataFrame({"doc_id": pd.array(block.ids, "Int64"), "held_out": block.flags % 2 == 1, "n_tokens": block.tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "train_tokens": trained, "base_score": base, "score": score})
+        scored.loc[block.flags >= 2, "doc_id"] = pd.NA
+        return scored
+
+    return blocks.groupBy("block").cogroup(found[0].union(found[1]).groupBy("block")).applyInPandas(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def perplexity(scores: DataFrame) -> float | None:

@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from giftscope.llm import pitman_yor
+from giftscope.session import new_output_path
 
 
 def made_up_rows():
@@ -57,3 +59,21 @@ def test_scores_do_not_depend_on_batches(spark, scored):
 def test_perplexity_of_unseen_texts(spark, scored):
     scores = spark.createDataFrame([(True, -4.0, 3), (True, -2.0, 3), (False, -100.0, 1)], "held_out boolean, score double, n_tokens long")
     assert pitman_yor.perplexity(scores) == pytest.approx(10) and pitman_yor.perplexity(scores.limit(0)) is None
+
+
+def test_tables_on_disk_stay_small_beside_the_texts(spark):
+    """Random words, made up for the test: nearly every pair of them occurs once."""
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"word{w}" for w in rng.integers(0, 5000, 1000)), i % 5 == 0) for i in range(300)]
+    folder = Path(new_output_path(spark, "pitman_yor").removeprefix("file:")).parent
+    before = {*folder.glob("*")}
+    scores = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    size = sum(f.stat().st_size for made in {*folder.glob("*")} - before for f in made.rglob("*.parquet"))
+    assert 0 < size < sum(len(text) for _, text, _ in rows) and scores.count() == len(rows)
+
+
+def test_only_pairs_that_occur_again_are_rows(spark):
+    docs = spark.createDataFrame([(1, "a b c", False), (2, "a b d", False), (3, "b c", True)], "doc_id long, text string, held_out boolean")
+    pairs = pitman_yor.repeated_pairs(pitman_yor.packed_texts(docs.coalesce(1)), 3).collect()
+    # Twice: a after an end, and b after a.  In a block that learns from one of its texts, "b c" needs no row.
+    assert sorted(r.n for r in pairs) == [2, 2]
