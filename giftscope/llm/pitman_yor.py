@@ -15,12 +15,12 @@ by hash to parts of bounded size, and gets arrays of answers back.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,28 +36,58 @@ STRENGTH = 1.0
 SWEEPS, SAMPLES = 2, 4
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
+# Dishes whose tables are drawn together; each draw takes a step for every number of customers.
+DISHES = 100_000
 END = xxhash.xxh3_64_intdigest(b"\n")
+# Hashes in order are packed as the steps from one to the next, which are smaller numbers, byte by byte.
+STEPS = "steps"
 # A block's documents, its different words in order, and the place among them of each token.
-PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "words": "<u8", "places": "<u4"}
+PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "words": STEPS, "places": "<u4"}
+# Pairs on their way to a part: their words, the words before them, and their occurrences.
+PAIRS = {"words": STEPS, "contexts": "<u8", "counts": "<u4"}
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
-    return zlib.compress(np.asarray(values).astype(kind).tobytes(), 1)
+    values = np.asarray(values)
+    if kind == STEPS:
+        values, kind = np.diff(values, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T, "u1"
+    values = values.astype(kind)
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(values: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(values), kind)
+    plain = pa.decompress(values[8:], int.from_bytes(values[:8], "little"), "zstd", asbytes=True)
+    if kind == STEPS:
+        return np.cumsum(np.frombuffer(plain, np.uint8).reshape(8, -1).T.copy(order="C").view("<u8").ravel(), dtype=np.uint64)
+    return np.frombuffer(plain, kind)
 
 
-def packed_hashes(hashes: np.ndarray) -> bytes:
-    """The upper six bytes of each hash."""
-    return zlib.compress(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes(), 1)
+def order_of(keys: np.ndarray, shift: int = 0) -> np.ndarray:
+    """An order of the keys by their upper bits, after a shift to the left; the lower ones, as many as the keys' places take, don't count."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys << np.uint64(shift)
+    order &= ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low
+    return order.view(np.int64)
 
 
-def unpacked_hashes(values: bytes) -> np.ndarray:
-    """Hashes without their lower two bytes."""
-    six = np.frombuffer(zlib.decompress(values), np.uint8).reshape(-1, 6)
-    return np.pad(six, ((0, 0), (2, 0))).view("<u8").ravel()
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different value stands first, by ascending value, and the number of each value among them.
+
+    The result is that of ``np.unique``, which takes much longer and is only
+    needed where the upper bits don't tell all values apart.
+    """
+    order = order_of(values, min(64 - int(values.max()).bit_length(), 63))
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(values, return_index=True, return_inverse=True)[1:]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    del ordered
+    which = np.empty(len(values), np.uint32)
+    which[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return order[new], which
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -69,9 +99,10 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     """One row for each block of documents, with its number of tokens as ``size``."""
 
     def block_of(block: int, rows: list[tuple], texts: list[np.ndarray]) -> pd.DataFrame:
-        words, places = np.unique(np.concatenate(texts), return_inverse=True)
+        hashes = np.concatenate(texts)
+        first, places = distinct(hashes)
         ids, flags = zip(*rows)
-        values = {"ids": ids, "flags": flags, "tokens": [len(t) for t in texts], "words": words, "places": places}
+        values = {"ids": ids, "flags": flags, "tokens": [len(t) for t in texts], "words": hashes[first], "places": places}
         return pd.DataFrame([{"block": block, "size": len(places)} | {k: packed(v, PACKED[k]) for k, v in values.items()}])
 
     def pack(batches):
@@ -97,11 +128,16 @@ class Block:
 
     def __init__(self, row):
         self.ids, self.flags, self.tokens, self.words, places = (unpacked(getattr(row, k), kind) for k, kind in PACKED.items())
-        self.doc = np.repeat(np.arange(len(self.ids)), self.tokens)
+        self.doc = np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.tokens)
         # A text begins after the end of another, and every block ends with one.
-        pairs, self.pair = np.unique(places.astype(np.int64) * len(self.words) + np.roll(places, 1), return_inverse=True)
-        self.word, self.context = pairs // len(self.words), pairs % len(self.words)
-        self.counts = np.bincount(self.pair, self.flags[self.doc] % 2 == 0, len(pairs)).astype(np.int64)
+        contexts = np.roll(places, 1)
+        pairs = places.astype(np.uint64)
+        pairs *= np.uint64(len(self.words))
+        pairs += contexts
+        first, self.pair = distinct(pairs)
+        del pairs
+        self.word, self.context = places[first], contexts[first]
+        self.counts = np.bincount(self.pair, self.flags[self.doc] % 2 == 0, len(first)).astype(np.int64)
 
     def keys(self) -> np.ndarray:
         return pair_keys(self.words[self.word], self.words[self.context])
@@ -125,34 +161,34 @@ def slices(keys: np.ndarray, parts: int):
     return zip(found.tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
 
-def block_pairs(blocks: DataFrame) -> DataFrame:
-    """(word, n): a row for each different pair of words of every block."""
+def block_words(blocks: DataFrame) -> DataFrame:
+    """(word, n): a row for each different word of every block, with its occurrences in the documents to learn from."""
 
     def unpack(batches):
         for batch in batches:
-            for block in map(Block, batch.itertuples()):
-                yield pd.DataFrame({"word": block.words.view(np.int64)[block.word], "n": block.counts})
+            for row in batch.itertuples():
+                flags, tokens, words, places = (unpacked(getattr(row, k), PACKED[k]) for k in ("flags", "tokens", "words", "places"))
+                n = np.bincount(places[np.repeat(flags % 2 == 0, tokens)], minlength=len(words))
+                yield pd.DataFrame({"word": words.view(np.int64), "n": n})[n > 0]
 
     return blocks.mapInPandas(unpack, "word long, n long")
 
 
 def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
-    """(part, word, context, n): pairs that occur again, be it in a text that isn't learnt from; words without their lower two bytes."""
+    """(part, word, context, n): pairs that occur again, be it in a text that isn't learnt from."""
 
     def send(batches):
         for batch in batches:
             for block in map(Block, batch.itertuples()):
-                part = parts_of(block.keys(), parts)
+                part = parts_of(block.keys(), parts).astype(np.min_scalar_type(parts))
                 order = np.argsort(part, kind="stable")
                 found, starts = np.unique(part[order], return_index=True)
-                for own, rows in zip(found.tolist(), np.split(order, starts[1:])):
-                    words, contexts = (packed_hashes(block.words[x[rows]]) for x in (block.word, block.context))
-                    yield pd.DataFrame([{"part": own, "words": words, "contexts": contexts, "counts": packed(block.counts[rows], "<u4")}])
+                columns = {"words": block.words[block.word[order]], "contexts": block.words[block.context[order]], "counts": block.counts[order]}
+                yield pd.DataFrame({"part": found} | {k: [packed(x, PAIRS[k]) for x in np.split(v, starts[1:])] for k, v in columns.items()})
 
     def count(pieces: pd.DataFrame) -> pd.DataFrame:
-        words, contexts = (np.concatenate([*map(unpacked_hashes, pieces[k])]) for k in ("words", "contexts"))
-        counts = np.concatenate([unpacked(x, "<u4") for x in pieces["counts"]])
-        _, first, pair = np.unique(pair_keys(words, contexts), return_index=True, return_inverse=True)
+        words, contexts, counts = (np.concatenate([unpacked(x, kind) for x in pieces[k]]) for k, kind in PAIRS.items())
+        first, pair = distinct(pair_keys(words, contexts))
         n = np.bincount(pair, counts).astype(np.int64)
         again = (n > 1) | (n == 1) & (np.bincount(pair, counts == 0) > 0)
         own = first[again]
@@ -165,26 +201,25 @@ def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
 def answers(blocks: DataFrame, table: DataFrame, parts: int, asked: Callable, key: Callable, values: list[str]) -> DataFrame:
     """(block, part, found): the ``values`` in ``table`` for the keys that each block has asked for, in order; 0 where it has none.
 
-    ``asked`` gives a block's ordered keys and ``key`` those of the table's rows.
+    ``asked`` gives a block's keys, ordered by part, and ``key`` those of the table's rows.
     """
 
     def ask(batches):
         for batch in batches:
             for row in batch.itertuples():
                 keys = asked(row)
-                yield pd.DataFrame([{"block": row.block, "part": part, "keys": packed_hashes(keys[own])} for part, own in slices(keys, parts)])
+                yield pd.DataFrame([{"block": row.block, "part": part, "keys": packed(keys[own], STEPS)} for part, own in slices(keys, parts)])
 
     def look_up(pieces: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        known = key(rows) & ~np.uint64(0xFFFF)
+        known = key(rows)
         order = np.argsort(known)
         # The last row stands for keys that the table doesn't have.
-        known, found = known[order], np.vstack([rows[values].to_numpy(dtype=np.float64)[order], np.zeros(len(values))])
+        known, found = np.append(known[order], ~np.uint64(0)), np.vstack([rows[values].to_numpy(dtype=np.float64)[order], np.zeros(len(values))])
 
         def answer(keys: bytes) -> bytes:
-            wanted = unpacked_hashes(keys)
+            wanted = unpacked(keys, STEPS)
             at = np.searchsorted(known, wanted)
-            at[at < len(known)] = np.where(known[at[at < len(known)]] == wanted[at < len(known)], at[at < len(known)], len(known))
-            return packed(found[at].T, "<f8")
+            return packed(found[np.where(known[at] == wanted, at, len(rows))].T, "<f8")
 
         return pd.DataFrame({"block": pieces["block"], "part": pieces["part"], "found": [*map(answer, pieces["keys"])]})
 
@@ -264,10 +299,20 @@ def _seat_many(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, dis
 def drawn(discount: float):
     """A column function for the mean number of tables of a dish over ``SAMPLES`` draws, from its customers, strength, parent and a hash."""
 
+    def tables_of(batches: list[tuple[pd.Series, ...]]) -> pd.Series:
+        n, strength, parent, hashes = (np.concatenate(column) for column in zip(*batches))
+        return pd.Series(seat(np.rint(n).astype(np.int64), strength, parent, discount, *(RowRandom(hashes, k) for k in range(SAMPLES))))
+
     @F.pandas_udf("double")
-    def tables(n: pd.Series, strength: pd.Series, parent: pd.Series, row: pd.Series) -> pd.Series:
-        counts, hashes = np.rint(n.to_numpy()).astype(np.int64), row.to_numpy(dtype=np.int64)
-        return pd.Series(seat(counts, strength.to_numpy(), parent.to_numpy(), discount, *(RowRandom(hashes, k) for k in range(SAMPLES))))
+    def tables(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(len(n) for n, *_ in waiting) >= DISHES:
+                yield tables_of(waiting)
+                waiting = []
+        if waiting:
+            yield tables_of(waiting)
 
     return tables
 
@@ -311,14 +356,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
 
 def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
     parts = (blocks.agg(F.sum("size")).first()[0] or 0) // PART_TOKENS + 1
-    words = steps.written(block_pairs(blocks).groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"))
+    words = steps.written(block_words(blocks).groupBy("word").agg(F.sum("n").alias("count")))
     trained, known = words.agg(F.sum("count"), F.count("*")).first()
     trained = trained or 0
-    cells = steps.written(repeated_pairs(blocks, parts))
-    for name in ("word", "context"):
-        whole = words.select(F.expr("word & ~65535L").alias(name), F.col("word").alias("whole"))
-        cells = cells.join(whole, name).withColumn(name, F.col("whole")).drop("whole")
-    cells = steps.written(cells.select("part", "word", "context", "n", F.lit(1.0).alias("tables")))
+    cells = steps.written(repeated_pairs(blocks, parts).withColumn("tables", F.lit(1.0)))
     steps.keep(blocks, words, cells)
     again, twice = cells.agg(F.sum("n"), F.count_if(F.expr("n = 2"))).first()
     discount = discount_of(trained - (again or 0) + cells.where("n = 1").count(), twice)
@@ -329,8 +370,10 @@ def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
         cells = steps.written(seated.select("part", "word", "context", "n", drawn(discount)("n", strength, "parent", F.xxhash64("word", "context", F.lit(sweep))).alias("tables")))
         steps.keep(blocks, words, cells)
     totals, unknown = with_totals(words, cells, SWEEPS, steps)
+    totals = steps.written(totals)
+    steps.keep(blocks, cells, totals)
     hashes = lambda rows, name: rows[name].to_numpy(dtype=np.int64).view(np.uint64)
-    of_pairs = answers(blocks, cells, parts, lambda row: np.sort(Block(row).keys()), lambda rows: pair_keys(hashes(rows, "word"), hashes(rows, "context")), ["n", "tables"])
+    of_pairs = answers(blocks, cells, parts, lambda row: (keys := Block(row).keys())[order_of(keys)], lambda rows: pair_keys(hashes(rows, "word"), hashes(rows, "context")), ["n", "tables"])
     totals = totals.withColumn("part", F.shiftright(F.shiftrightunsigned("word", 40) * parts, 24))
     of_words = answers(blocks, totals, parts, lambda row: unpacked(row.words, PACKED["words"]), lambda rows: hashes(rows, "word"), ["count", "context_tables", "parent"])
     found = [steps.written(x.withColumn("pairs", F.lit(pairs))) for x, pairs in ((of_pairs, True), (of_words, False))]
@@ -338,10 +381,13 @@ def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
 
     def total(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         block, found = Block(next(own.itertuples())), found.sort_values("part")
-        n, tables = np.hstack([unpacked(x, "<f8").reshape(2, -1) for x in found["found"][found["pairs"]]])
+        order = order_of(block.keys())
+        n, tables = pairs = np.empty((2, len(order)))
+        pairs[:, order] = np.hstack([unpacked(x, "<f8").reshape(2, -1) for x in found["found"][found["pairs"]]])
+        del order
+        single = n == 0
+        pairs[:, single] = block.counts[single]
         count, context_tables, parent = np.hstack([unpacked(x, "<f8").reshape(3, -1) for x in found["found"][~found["pairs"]]])
-        place = np.argsort(np.argsort(block.keys(), kind="stable"))
-        n, tables = (np.where(n[place] > 0, x[place], block.counts) for x in (n, tables))
         parent = np.where(count > 0, parent, unknown)
         share = n - discount * tables + (STRENGTH + discount * context_tables[block.context]) * parent[block.word]
         score = np.log10(share / (STRENGTH + count[block.context]))

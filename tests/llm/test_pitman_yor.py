@@ -77,3 +77,27 @@ def test_only_pairs_that_occur_again_are_rows(spark):
     pairs = pitman_yor.repeated_pairs(pitman_yor.packed_texts(docs.coalesce(1)), 3).collect()
     # Twice: a after an end, and b after a.  In a block that learns from one of its texts, "b c" needs no row.
     assert sorted(r.n for r in pairs) == [2, 2]
+
+
+def test_words_are_counted_once_a_block(spark):
+    docs = spark.createDataFrame([(1, "a b a c a", False), (2, "b c b", True), (3, "d", True)], "doc_id long, text string, held_out boolean")
+    words = pitman_yor.block_words(pitman_yor.packed_texts(docs.coalesce(1))).collect()
+    # a, b, c and the end of a text; what only unseen texts have isn't known.
+    assert sorted(r.n for r in words) == [1, 1, 1, 3]
+
+
+@pytest.mark.parametrize("high", [1, 50, 1 << 40, 1 << 64], ids=str)
+def test_distinct_values_are_those_of_numpy(high):
+    values = np.random.default_rng(3).integers(0, high, 3000, dtype=np.uint64)
+    # The last ones differ in their lowest bit alone and are not in order.
+    values = np.concatenate([values, values[:500], np.array([high - 1, high - 1 ^ 1, high - 1], dtype=np.uint64)])
+    _, first, which = np.unique(values, return_index=True, return_inverse=True)
+    found = pitman_yor.distinct(values)
+    assert (found[0] == first).all() and (found[1] == which).all()
+
+
+def test_packed_hashes_take_less_when_in_order():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 1000, dtype=np.uint64)
+    for some in (hashes, np.sort(hashes), hashes[:0]):
+        assert (pitman_yor.unpacked(pitman_yor.packed(some, pitman_yor.STEPS), pitman_yor.STEPS) == some).all()
+    assert len(pitman_yor.packed(np.sort(hashes), pitman_yor.STEPS)) < 7.5 * len(hashes)
