@@ -21,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +30,27 @@ from pyspark.sql import functions as F
 from giftscope.llm.common import held_out, read_documents
 from giftscope.session import Steps
 
-# Tokens and documents from which on a block is full, and tokens for each part of the pairs and words.
+# Tokens and documents that a block has at most, unless one text is longer, and tokens for each part of the pairs and words.
 BLOCK_TOKENS, BLOCK_DOCS, PART_TOKENS = 1_500_000, 50_000, 1_000_000
+# Bytes of text that are added to a block at a time.
+PIECE_BYTES = 1 << 20
+# Bytes of a word above which it is hashed by itself.
+LONG_WORD = 64
 STRENGTH = 1.0
 # Sweeps over all restaurants, and draws that each of them averages.
 SWEEPS, SAMPLES = 2, 4
 # Customers of a dish up to which its tables are drawn exactly.
 EXACT = 64
 # Dishes whose tables are drawn together; each draw takes a step for every number of customers.
-DISHES = 100_000
-END = xxhash.xxh3_64_intdigest(b"\n")
+DISHES = 300_000
 # Hashes in order are packed as the steps from one to the next, which are smaller numbers, byte by byte.
 STEPS = "steps"
 # A block's documents, its different words in order, and the place among them of each token.
 PACKED = {"ids": "<i8", "flags": "<u1", "tokens": "<u4", "words": STEPS, "places": "<u4"}
 # Pairs on their way to a part: their words, the words before them, and their occurrences.
 PAIRS = {"words": STEPS, "contexts": "<u8", "counts": "<u4"}
+# Words on their way to a part, and their occurrences.
+WORDS = {"words": STEPS, "counts": "<u4"}
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
@@ -90,64 +96,117 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], which
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words and of its end; ASCII letters are lower-cased and ASCII white space parts the words."""
-    return np.fromiter([*map(xxhash.xxh3_64_intdigest, (text or "").encode("utf-8", "surrogatepass").lower().split()), END], dtype=np.uint64)
+def fingerprints(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Numbers that tell words apart, eight bytes of all words at a time; ``raw`` goes on for seven bytes after the last word."""
+    eight, found = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)), lengths.astype(np.uint64)
+    for done in range(0, LONG_WORD, 8):
+        live = np.flatnonzero(lengths > done)
+        unused = np.maximum(8 * (8 - (lengths[live] - done)), 0).astype(np.uint64)
+        mixed = (found[live] ^ eight[starts[live] + done] << unused) * np.uint64(0x9E3779B97F4A7C15)
+        found[live] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        found[i] = xxhash.xxh3_64_intdigest(raw[starts[i] : starts[i] + lengths[i]])
+    return found
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words: ASCII letters are lower-cased and ASCII white space parts them."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+
+
+def word_hashes(split: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of tokens of each text, hashes of the different words in order, and the place among them of each token.
+
+    A text's last token is its end, which counts as the word of a line feed.
+    Every different word is hashed once, which takes much longer than to tell it apart.
+    """
+    words = split.flatten().cast(pa.large_binary())
+    _, offsets, plain = words.buffers()
+    offsets, plain = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1], plain.to_pybytes() if plain else b""
+    lengths = np.diff(offsets)
+    # White space at the start or end of a text leaves an empty word there.
+    own = lengths > 0
+    ends = np.append(0, np.cumsum(own))[np.cumsum(pc.list_value_length(split).to_numpy())]
+    raw, starts, lengths = plain + b"\n" + bytes(7), np.append(offsets[:-1][own], len(plain)), np.append(lengths[own], 1)
+    first, which = distinct(fingerprints(raw, starts, lengths))
+    spans = zip(starts[first].tolist(), (starts + lengths)[first].tolist())
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in spans), np.uint64, len(first))
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    return np.diff(ends, prepend=0) + 1, hashes[order], np.insert(place[which[:-1]], ends, place[which[-1]])
+
+
+def pieces_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of the batch, with about ``PIECE_BYTES`` of text or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // PIECE_BYTES, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(ends)]):
+        yield batch.slice(start, end - start)
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
     """One row for each block of documents, with its number of tokens as ``size``."""
 
-    def block_of(block: int, rows: list[tuple], texts: list[np.ndarray]) -> pd.DataFrame:
-        hashes = np.concatenate(texts)
-        first, places = distinct(hashes)
-        ids, flags = zip(*rows)
-        values = {"ids": ids, "flags": flags, "tokens": [len(t) for t in texts], "words": hashes[first], "places": places}
-        return pd.DataFrame([{"block": block, "size": len(places)} | {k: packed(v, PACKED[k]) for k, v in values.items()}])
+    def block_of(block: int, pieces: list[tuple]) -> pa.RecordBatch:
+        ids, flags, split = map(pa.concat_arrays, zip(*pieces))
+        tokens, words, places = word_hashes(split)
+        values = {"ids": ids, "flags": flags, "tokens": tokens, "words": words, "places": places}
+        return pa.RecordBatch.from_pylist([{"block": block, "size": len(places)} | {k: packed(v, PACKED[k]) for k, v in values.items()}])
 
     def pack(batches):
-        block, rows, texts, size = TaskContext.get().partitionId() << 24, [], [], 0
+        block, pieces, size, docs = TaskContext.get().partitionId() << 24, [], 0, 0
         for batch in batches:
-            for doc_id, flag, text in zip(batch["id"], batch["flag"], batch["text"]):
-                rows.append((doc_id, flag))
-                texts.append(word_hashes(text))
-                size += len(texts[-1])
-                if size >= BLOCK_TOKENS or len(rows) >= BLOCK_DOCS:
-                    yield block_of(block, rows, texts)
-                    block, rows, texts, size = block + 1, [], [], 0
-        if rows:
-            yield block_of(block, rows, texts)
+            for piece in pieces_of(batch):
+                split = split_words(piece["text"])
+                tokens = len(split.flatten()) + len(split)
+                if pieces and (size + tokens > BLOCK_TOKENS or docs + len(split) > BLOCK_DOCS):
+                    yield block_of(block, pieces)
+                    block, pieces, size, docs = block + 1, [], 0, 0
+                pieces.append((piece["id"], piece["flag"], split))
+                size, docs = size + tokens, docs + len(split)
+        if pieces:
+            yield block_of(block, pieces)
 
     flag = F.col("held_out").cast("int") + 2 * F.col("doc_id").isNull().cast("int")
     rows = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), flag.alias("flag"), "text")
-    return rows.mapInPandas(pack, "block long, size long, " + ", ".join(f"{k} binary" for k in PACKED))
+    return rows.mapInArrow(pack, "block long, size long, " + ", ".join(f"{k} binary" for k in PACKED))
+
+
+def token_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The key of each token's pair; a text begins after the end of another, and every block ends with one."""
+    return pair_keys(words[places], words[np.roll(places, 1)])
+
+
+def asked_pairs(row) -> np.ndarray:
+    """The keys of a block's different pairs in order, as ``Block`` has them."""
+    keys = token_keys(*(unpacked(getattr(row, k), PACKED[k]) for k in ("words", "places")))
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
 class Block:
-    """A block's documents, words and different pairs of words; ``counts`` are the pairs' occurrences in the documents to learn from."""
+    """A block's documents, words and different pairs of words by ascending key; ``counts`` are the pairs' occurrences in the documents to learn from."""
 
     def __init__(self, row):
         self.ids, self.flags, self.tokens, self.words, places = (unpacked(getattr(row, k), kind) for k, kind in PACKED.items())
+        keys = token_keys(self.words, places)
+        first, self.pair = distinct(keys)
+        self.keys = keys[first]
+        del keys
+        self.word, self.context = places[first], places[first - 1]
         self.doc = np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.tokens)
-        # A text begins after the end of another, and every block ends with one.
-        contexts = np.roll(places, 1)
-        pairs = places.astype(np.uint64)
-        pairs *= np.uint64(len(self.words))
-        pairs += contexts
-        first, self.pair = distinct(pairs)
-        del pairs
-        self.word, self.context = places[first], contexts[first]
-        self.counts = np.bincount(self.pair, self.flags[self.doc] % 2 == 0, len(first)).astype(np.int64)
-
-    def keys(self) -> np.ndarray:
-        return pair_keys(self.words[self.word], self.words[self.context])
+        self.counts = np.bincount(self.pair, np.repeat(self.flags % 2 == 0, self.tokens), len(first)).astype(np.int64)
 
 
 def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """A hash for each pair of words, from the upper six bytes of theirs; its own lower two bytes are 0."""
     mixed = (words >> np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) + (contexts >> np.uint64(16)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed ^ (mixed >> np.uint64(29))) & ~np.uint64(0xFFFF)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(29)
+    mixed &= ~np.uint64(0xFFFF)
+    return mixed
 
 
 def parts_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -161,17 +220,23 @@ def slices(keys: np.ndarray, parts: int):
     return zip(found.tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
 
-def block_words(blocks: DataFrame) -> DataFrame:
-    """(word, n): a row for each different word of every block, with its occurrences in the documents to learn from."""
+def block_words(blocks: DataFrame, parts: int = 1) -> DataFrame:
+    """(word, n): the different words of all blocks, with their occurrences in the documents to learn from."""
 
-    def unpack(batches):
+    def send(batches):
         for batch in batches:
             for row in batch.itertuples():
                 flags, tokens, words, places = (unpacked(getattr(row, k), PACKED[k]) for k in ("flags", "tokens", "words", "places"))
                 n = np.bincount(places[np.repeat(flags % 2 == 0, tokens)], minlength=len(words))
-                yield pd.DataFrame({"word": words.view(np.int64), "n": n})[n > 0]
+                words, n = words[n > 0], n[n > 0]
+                yield pd.DataFrame([(part, packed(words[own], STEPS), packed(n[own], WORDS["counts"])) for part, own in slices(words, parts)], columns=["part", *WORDS])
+
+    def count(pieces: pd.DataFrame) -> pd.DataFrame:
+        words, counts = (np.concatenate([unpacked(x, kind) for x in pieces[k]]) for k, kind in WORDS.items())
+        first, word = distinct(words)
+        return pd.DataFrame({"word": words[first].view(np.int64), "n": np.bincount(word, counts).astype(np.int64)})
 
-    return blocks.mapInPandas(unpack, "word long, n long")
+    return blocks.mapInPandas(send, "part long, words binary, counts binary").groupBy("part").applyInPandas(count, "word long, n long")
 
 
 def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
@@ -180,11 +245,12 @@ def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
     def send(batches):
         for batch in batches:
             for block in map(Block, batch.itertuples()):
-                part = parts_of(block.keys(), parts).astype(np.min_scalar_type(parts))
-                order = np.argsort(part, kind="stable")
-                found, starts = np.unique(part[order], return_index=True)
+                found, places = zip(*slices(block.keys, parts))
+                # Within a part, pairs go by their words, which take less when in order.
+                by_word = parts_of(block.keys, parts).astype(np.uint64) * np.uint64(len(block.words)) + block.word
+                order = order_of(by_word, min(64 - int(by_word.max()).bit_length(), 63))
                 columns = {"words": block.words[block.word[order]], "contexts": block.words[block.context[order]], "counts": block.counts[order]}
-                yield pd.DataFrame({"part": found} | {k: [packed(x, PAIRS[k]) for x in np.split(v, starts[1:])] for k, v in columns.items()})
+                yield pd.DataFrame({"part": found} | {k: [packed(v[own], PAIRS[k]) for own in places] for k, v in columns.items()})
 
     def count(pieces: pd.DataFrame) -> pd.DataFrame:
         words, contexts, counts = (np.concatenate([unpacked(x, kind) for x in pieces[k]]) for k, kind in PAIRS.items())
@@ -244,10 +310,10 @@ class RowRandom:
     """Random numbers from 0 to 1 for each row, from the rows' hashes: equal however rows are dealt to tasks and batches."""
 
     def __init__(self, hashes: np.ndarray, sample: int):
-        self.hashes, self.sample = hashes.view(np.uint64), sample
+        self.hashes = hashes.view(np.uint64) + np.uint64((sample << 32) * 0x9E3779B97F4A7C15 % (1 << 64))
 
-    def __call__(self, rows: np.ndarray, turn: int) -> np.ndarray:
-        mixed = self.hashes[rows] + np.uint64((self.sample << 32 | turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    def __call__(self, rows: np.ndarray | slice, turn: int) -> np.ndarray:
+        mixed = self.hashes[rows] + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
         return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
@@ -269,21 +335,25 @@ def seat(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount:
     for c in range(2, EXACT + 1):
         own = order[bounds[c - 2] : bounds[c - 1]]
         if len(own):
-            opened = np.log((strength[own, None] + discount * np.arange(c)) * parent[own, None]).cumsum(axis=1) + _arrangements(discount)[c, 1 : c + 1]
-            chance = np.exp(opened - opened.max(axis=1, keepdims=True)).cumsum(axis=1)
-            tables[own] = sum(1 + (chance < random(own, c)[:, None] * chance[:, -1:]).sum(axis=1) for random in randoms)
+            # A row for each number of tables: numpy is fast along long rows.
+            opened = np.log((strength[own] + discount * np.arange(c)[:, None]) * parent[own]).cumsum(axis=0) + _arrangements(discount)[c, 1 : c + 1, None]
+            chance = np.exp(opened - opened.max(axis=0)).cumsum(axis=0)
+            tables[own] = sum(1 + (chance < random(own, c) * chance[-1]).sum(axis=0) for random in randoms)
     busy = order[bounds[-1] :]
-    tables[busy] = sum(_seat_many(counts, strength, parent, discount, random, busy) for random in randoms)
+    # All draws of the busy dishes take their turns together, as a turn costs about the same for few dishes as for many.
+    draws = (np.tile(column[busy], len(randoms)) for column in (counts, strength, parent))
+    together = RowRandom(np.concatenate([random.hashes[busy] for random in randoms]), 0)
+    tables[busy] = _seat_many(*draws, discount, together).reshape(len(randoms), -1).sum(axis=0)
     return tables / len(randoms)
 
 
-def _seat_many(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, random: RowRandom, busy: np.ndarray) -> np.ndarray:
-    """The tables of the ``busy`` dishes, whose customers sit down one after another."""
-    count, strength, parent, taken = counts[busy], strength[busy], parent[busy], np.ones(len(busy))
+def _seat_many(count: np.ndarray, strength: np.ndarray, parent: np.ndarray, discount: float, random: RowRandom) -> np.ndarray:
+    """The tables of dishes with more than ``EXACT`` customers, who sit down one after another."""
+    taken = np.ones(len(count))
     for seated in range(1, EXACT):
         new = (strength + discount * taken) * parent
-        taken += random(busy, EXACT + seated) * (new + seated - discount * taken) < new
-    seated = np.full(len(busy), float(EXACT))
+        taken += random(slice(None), EXACT + seated) * (new + seated - discount * taken) < new
+    seated = np.full(len(count), float(EXACT))
     turn = 2 * EXACT
     while len(live := np.flatnonzero(count > seated)):
         turn += 1
@@ -291,7 +361,7 @@ def _seat_many(counts: np.ndarray, strength: np.ndarray, parent: np.ndarray, dis
         new = (strength[live] + discount * taken[live]) * parent[live]
         old = seated[live] - discount * taken[live]
         with np.errstate(over="ignore"):
-            seated[live] += np.floor((old + new) * (np.maximum(random(busy[live], turn), 1e-300) ** (-1 / np.maximum(new, 1e-12)) - 1)) + 1
+            seated[live] += np.floor((old + new) * (np.maximum(random(live, turn), 1e-300) ** (-1 / np.maximum(new, 1e-12)) - 1)) + 1
         taken[live] += seated[live] <= count[live]
     return taken
 
@@ -356,7 +426,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", unseen
 
 def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
     parts = (blocks.agg(F.sum("size")).first()[0] or 0) // PART_TOKENS + 1
-    words = steps.written(block_words(blocks).groupBy("word").agg(F.sum("n").alias("count")))
+    words = steps.written(block_words(blocks, parts).withColumnRenamed("n", "count"))
     trained, known = words.agg(F.sum("count"), F.count("*")).first()
     trained = trained or 0
     cells = steps.written(repeated_pairs(blocks, parts).withColumn("tables", F.lit(1.0)))
@@ -366,14 +436,14 @@ def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
     for sweep in range(SWEEPS):
         totals = with_totals(words, cells, sweep, steps)[0]
         strength = STRENGTH + discount * F.greatest(F.col("context_tables") - F.col("tables"), F.lit(0.0))
-        seated = cells.join(totals.select(F.col("word").alias("context"), "context_tables"), "context").join(totals.select("word", "parent"), "word")
+        seated = cells.join(totals.select(F.col("word").alias("context"), "context_tables").hint("shuffle_hash"), "context").join(totals.select("word", "parent").hint("shuffle_hash"), "word")
         cells = steps.written(seated.select("part", "word", "context", "n", drawn(discount)("n", strength, "parent", F.xxhash64("word", "context", F.lit(sweep))).alias("tables")))
         steps.keep(blocks, words, cells)
     totals, unknown = with_totals(words, cells, SWEEPS, steps)
     totals = steps.written(totals)
     steps.keep(blocks, cells, totals)
     hashes = lambda rows, name: rows[name].to_numpy(dtype=np.int64).view(np.uint64)
-    of_pairs = answers(blocks, cells, parts, lambda row: (keys := Block(row).keys())[order_of(keys)], lambda rows: pair_keys(hashes(rows, "word"), hashes(rows, "context")), ["n", "tables"])
+    of_pairs = answers(blocks, cells, parts, asked_pairs, lambda rows: pair_keys(hashes(rows, "word"), hashes(rows, "context")), ["n", "tables"])
     totals = totals.withColumn("part", F.shiftright(F.shiftrightunsigned("word", 40) * parts, 24))
     of_words = answers(blocks, totals, parts, lambda row: unpacked(row.words, PACKED["words"]), lambda rows: hashes(rows, "word"), ["count", "context_tables", "parent"])
     found = [steps.written(x.withColumn("pairs", F.lit(pairs))) for x, pairs in ((of_pairs, True), (of_words, False))]
@@ -381,10 +451,7 @@ def _scores(blocks: DataFrame, steps: Steps) -> DataFrame:
 
     def total(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         block, found = Block(next(own.itertuples())), found.sort_values("part")
-        order = order_of(block.keys())
-        n, tables = pairs = np.empty((2, len(order)))
-        pairs[:, order] = np.hstack([unpacked(x, "<f8").reshape(2, -1) for x in found["found"][found["pairs"]]])
-        del order
+        n, tables = pairs = np.hstack([unpacked(x, "<f8").reshape(2, -1) for x in found["found"][found["pairs"]]])
         single = n == 0
         pairs[:, single] = block.counts[single]
         count, context_tables, parent = np.hstack([unpacked(x, "<f8").reshape(3, -1) for x in found["found"][~found["pairs"]]])

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from giftscope.llm import pitman_yor
@@ -101,3 +102,24 @@ def test_packed_hashes_take_less_when_in_order():
     for some in (hashes, np.sort(hashes), hashes[:0]):
         assert (pitman_yor.unpacked(pitman_yor.packed(some, pitman_yor.STEPS), pitman_yor.STEPS) == some).all()
     assert len(pitman_yor.packed(np.sort(hashes), pitman_yor.STEPS)) < 7.5 * len(hashes)
+
+
+def test_each_different_word_is_hashed_once(monkeypatch):
+    """Texts made up for the test, with all kinds of white space, long words and letters that aren't ASCII."""
+    texts = [None, "", " ", " A b\tb\x0bC\x0cd\r\ne \x1c f\x85g ", "É é a", "\n", "many many  ", "\x00 \x00\x00", "q" * 64 + " " + "q" * 65 + " b " + "q" * 64]
+    words = [[*(text or "").encode().lower().split(), b"\n"] for text in texts]
+    hashed, plain = [], pitman_yor.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(pitman_yor, "LONG_WORD", 1 << 10)
+    monkeypatch.setattr(pitman_yor.xxhash, "xxh3_64_intdigest", lambda word: hashed.append(word) or plain(word))
+    tokens, hashes, places = pitman_yor.word_hashes(pitman_yor.split_words(pa.array(texts)))
+    assert tokens.tolist() == [len(w) for w in words] and hashes[places].tolist() == [plain(w) for own in words for w in own]
+    assert sorted(hashed) == sorted({w for own in words for w in own})
+
+
+def test_draws_of_busy_dishes_take_their_turns_together(monkeypatch):
+    rng, turns, plain = np.random.default_rng(3), [], pitman_yor.RowRandom.__call__
+    counts, hashes = rng.integers(65, 3000, 50), rng.integers(0, 1 << 62, 50)
+    draw = lambda *samples: pitman_yor.seat(counts, np.full(50, 9.0), np.full(50, 0.1), 0.5, *(pitman_yor.RowRandom(hashes, k) for k in samples))
+    apart = np.mean([draw(k) for k in range(4)], axis=0)
+    monkeypatch.setattr(pitman_yor.RowRandom, "__call__", lambda self, rows, turn: turns.append(turn) or plain(self, rows, turn))
+    assert (draw(0, 1, 2, 3) == apart).all() and len(turns) == len({*turns})
