@@ -239,6 +239,18 @@ def block_words(blocks: DataFrame, parts: int = 1) -> DataFrame:
     return blocks.mapInPandas(send, "part long, words binary, counts binary").groupBy("part").applyInPandas(count, "word long, n long")
 
 
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """(word, context, n): a row for each different pair of words of every block, with its occurrences in the documents to learn from."""
+
+    def unpack(batches):
+        for batch in batches:
+            for block in map(Block, batch.itertuples()):
+                words = block.words.view(np.int64)
+                yield pd.DataFrame({"word": words[block.word], "context": words[block.context], "n": block.counts})
+
+    return blocks.mapInPandas(unpack, "word long, context long, n long")
+
+
 def repeated_pairs(blocks: DataFrame, parts: int) -> DataFrame:
     """(part, word, context, n): pairs that occur again, be it in a text that isn't learnt from."""
 
